@@ -55,7 +55,8 @@ def summarise(
     if not hot:
         return gathered(df)
     small, large = hot.split(df)
-    return gathered(small).unionByName(_summarise_large(large, by, col, quantiles, aggs, times))
+    searched = _summarise_large(large, by, col, quantiles, aggs, times)
+    return gathered(small).unionByName(searched) if by else searched
 
 
 def annotate(

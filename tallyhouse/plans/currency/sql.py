@@ -24,10 +24,8 @@ responses AS (
 ),
 sheets AS (SELECT *, coalesce(json_type(doc, '$.rates') = 'OBJECT', false) AS readable FROM responses),
 pairs AS (
-    SELECT file_id, quote,
-           CASE WHEN json_type(doc -> 'rates' -> quote) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-                THEN (doc -> 'rates' ->> quote)::DOUBLE END AS rate
-    FROM (SELECT *, unnest(json_keys(doc, '$.rates')) AS quote FROM sheets WHERE readable)
+    SELECT file_id, key AS quote, CASE WHEN type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN value::DOUBLE END AS rate
+    FROM (FROM sheets WHERE readable), json_each(doc -> 'rates')
 )"""
 
 _ERROR = """

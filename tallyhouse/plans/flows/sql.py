@@ -21,7 +21,7 @@ FROM layout JOIN present USING (column_name)
 COLUMN_STATS = """
 SELECT column_name, count(value) AS n, avg(value) AS mean, median(value) AS median,
        stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value
-FROM (SELECT COLUMNS(* EXCLUDE (src_addr, dst_addr, attack))::DOUBLE FROM flows)
+FROM (SELECT COLUMNS(* EXCLUDE (src_addr, dst_addr, attack))::DOUBLE FROM flows UNION ALL BY NAME SELECT NULL AS label)
      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name
 """

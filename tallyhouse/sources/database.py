@@ -67,7 +67,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     manager = spark._jvm.java.sql.DriverManager
     manager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        # Derby cannot compare long text, and ignores trailing spaces in short text, so Spark does the filtering.
+        yield Database(url, {"pushDownPredicate": "false"})
     finally:
         try:
             manager.getConnection(f"{url};drop=true")

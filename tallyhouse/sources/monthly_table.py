@@ -35,6 +35,8 @@ class MonthlyTable:
 
     def read(self, months: Collection[dt.date] | None = None) -> DataFrame:
         """Return the current rows, of all months or only of some. An absent table is empty."""
+        if glob(self.spark, self.path, "*=*"):
+            raise ValueError(f"{self.path} is partitioned in a way of its own; copy it to a flat folder first")
         current, _, replaced = self._month_folders()
         original = self._read_files(glob(self.spark, self.path, "*.parquet")).where(~self.in_months(replaced))
         if months is not None:
@@ -61,6 +63,10 @@ class MonthlyTable:
         spanned = F.col(self.date).between(F.lit(min(months)), F.last_day(F.lit(max(months))))
         return spanned & F.trunc(self.date, "month").isin(list(months))
 
+    def writes(self) -> list[str]:
+        """List the folders of all writes so far, unfinished ones too."""
+        return glob(self.spark, self.path, _WRITES)
+
     def superseded_folders(self) -> list[str]:
         """List the month folders that later writes have replaced, which a retention job may remove."""
         return self._month_folders()[1]
@@ -80,7 +86,7 @@ class MonthlyTable:
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         # Unfinished writes keep their numbers, so a retry never meets their leftovers.
-        number = max(map(_number_of, glob(self.spark, self.path, _WRITES)), default=0) + 1
+        number = max(map(_number_of, self.writes()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}"
         month = F.coalesce(F.trunc(self.date, "month"), F.raise_error(f"{self.date} must not be null"))
         writer = df.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month")

@@ -9,6 +9,8 @@ from tallyhouse.plans.weather.daily import DAY_COLUMNS, daily_rollup
 from tallyhouse.plans.weather.ingest import daily_table, failed_runs_path, merge_earliest_runs, roll_up_runs
 from tallyhouse.streaming.control import start
 
+LATENESS_HOURS = 24
+
 
 def start_weather_ingest(
     payloads: DataFrame, target: str, checkpoint: str, part: str = "all", every: str | None = None
@@ -26,7 +28,7 @@ def start_weather_ingest(
     return start(payloads.writeStream.foreachBatch(merge), checkpoint, every)
 
 
-def finished_days(readings: DataFrame, lateness_hours: int = 24) -> DataFrame:
+def finished_days(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Roll readings up to city-days that close ``lateness_hours`` after their end.
 
     A reading is judged late by its own ``received_at``, not by the batch that it happens to arrive in.
@@ -41,7 +43,7 @@ def finished_days(readings: DataFrame, lateness_hours: int = 24) -> DataFrame:
 
 
 def start_daily_rollup(
-    readings: DataFrame, output: str, checkpoint: str, lateness_hours: int = 24, every: str | None = None
+    readings: DataFrame, output: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS, every: str | None = None
 ) -> StreamingQuery:
     """Append each finished day to the Parquet folder ``output`` exactly once."""
     writer = finished_days(readings, lateness_hours).writeStream.outputMode("append").format("parquet")
