@@ -1,7 +1,6 @@
 """Helpers for comparing results."""
 
 import math
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,10 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
