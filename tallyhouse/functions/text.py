@@ -1,13 +1,14 @@
 """Reading words, lists and numbers out of text."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column, holds
+from tallyhouse.functions.columns import ColumnOrName, column, holds, with_value
 
 _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
@@ -19,27 +20,39 @@ class Phrase:
     parts: tuple[str, ...]
     unless: tuple[str, ...] = ()
 
-    def pattern(self) -> str:
-        """Return a regular expression that finds the phrase in lower-cased text in linear time."""
-        parts = [re.escape(part.lower()) for part in self.parts]
-        if len(parts) == 1 and not self.unless:
-            return parts[0]
-        vetoes = "".join(f"(?!.*?{re.escape(word.lower())})" for word in self.unless)
-        return r"\A" + vetoes + "".join(f"(?>.*?{part})" for part in parts)
+    def found_in(self, lowered: Column) -> Column:
+        """Tell whether lower-cased text contains the phrase."""
+        tests, rest = [], lowered
+        for part in map(str.lower, self.parts):
+            tests.append(rest.contains(part))
+            rest = F.substr(rest, F.instr(rest, part) + len(part))
+        tests += [~lowered.contains(word.lower()) for word in self.unless]
+        return reduce(and_, tests)
 
 
-KeywordRule = Iterable[str | Phrase]
+KeywordRule = Sequence[str | Phrase]
 
 
 def mentions(col: ColumnOrName, rule: KeywordRule) -> Column:
     """Tell whether the text contains any of the rule's substrings or phrases, ignoring case.
 
-    Null text mentions nothing.
+    Null text mentions nothing. To filter by this test, use :func:`where_mentions`.
     """
-    patterns = [(Phrase((term,)) if isinstance(term, str) else term).pattern() for term in rule]
-    if not patterns:
-        return F.lit(False)
-    return holds(F.lower(column(col)).rlike("(?s)" + "|".join(patterns)))
+    return _any_found(F.lower(column(col)), rule)
+
+
+def where_mentions(df: DataFrame, col: ColumnOrName, rule: KeywordRule) -> DataFrame:
+    """Keep the rows whose text mentions the rule.
+
+    Spark shares a repeated expression within a projection but not within a filter, which would therefore
+    lower-case the text again for each keyword.
+    """
+    return df.where(with_value(F.lower(column(col)), lambda lowered: _any_found(lowered, rule)))
+
+
+def _any_found(lowered: Column, rule: KeywordRule) -> Column:
+    phrases = [Phrase((term,)) if isinstance(term, str) else term for term in rule]
+    return holds(reduce(or_, (phrase.found_in(lowered) for phrase in phrases), F.lit(False)))
 
 
 def words(col: ColumnOrName) -> Column:

@@ -25,6 +25,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # The first cells are about 0.1% wide at every magnitude, so they need no knowledge of the value range.
 _BANDS_PER_LOG_UNIT = 1024
 _BAND_LIMIT = 1_000_000
+_NULL_BAND = 3 * _BAND_LIMIT
 _PARTS_PER_CELL = 4096
 
 
@@ -116,8 +117,11 @@ def _summarise_large(
     weight: Column,
 ) -> DataFrame:
     values = df.select(*map(column, by), _as_number(col).alias("_value"), weight.alias("_weight"))
+    found = _search(values, by, quantiles)
+    if not aggs:
+        return found
     # Stacking the two partial rows of each group joins them, even if there is no key to join on.
-    halves = union_all([_aggregate(df, by, {"_rows": F.count("*"), **aggs}), _search(values, by, quantiles)])
+    halves = union_all([_aggregate(df, by, aggs), found])
     return _aggregate(halves, by, {name: F.first(column(name), True) for name in (*aggs, *quantiles)})
 
 
@@ -125,21 +129,21 @@ def _search(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
     """Narrow each wanted rank down to a cell of one value, and interpolate between those cells.
 
     A cell holds ``_n`` values from ``_low`` to ``_high``. ``_before`` values of its group are smaller,
-    out of ``_total``.
+    out of ``_total``. Nulls form a cell of no values, which keeps a group that has nothing else.
     """
     keys = [column(key) for key in by]
     positions = [(F.col("_total") - 1) * float(p) for p in quantiles.values()]
     wanted = reduce(or_, (_holds_rank(side(at)) for at in positions for side in (F.floor, F.ceil)))
 
-    values = values.where(F.col("_value").isNotNull()).withColumn("_band", _band(F.col("_value")))
+    values = values.withColumn("_band", _band(F.col("_value")))
     group = Window.partitionBy(*keys)
     cells = _count_cells(values, [*keys, "_band"]).withColumns(
         {"_total": F.sum("_n").over(group), "_before": F.sum("_n").over(group.orderBy("_low")) - F.col("_n")}
     )
     settled = []
     while True:
-        cells = materialize(cells.where(wanted))
-        settled.append(cells.where(F.col("_low") == F.col("_high")))
+        cells = materialize(cells.where(wanted | (F.col("_total") == 0)))
+        settled.append(cells.where(F.col("_low").eqNullSafe(F.col("_high"))))
         unsettled = cells.where(F.col("_low") < F.col("_high"))
         if unsettled.isEmpty():
             break
@@ -150,13 +154,12 @@ def _search(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 
 def _band(value: Column) -> Column:
     magnitude = F.least(F.rint(F.log(F.abs(value)) * _BANDS_PER_LOG_UNIT), F.lit(_BAND_LIMIT))
-    return (F.signum(value) * (magnitude + _BAND_LIMIT)).cast("int")
+    return F.coalesce((F.signum(value) * (magnitude + _BAND_LIMIT)).cast("int"), F.lit(_NULL_BAND))
 
 
 def _count_cells(values: DataFrame, cell: Sequence[ColumnOrName]) -> DataFrame:
-    return values.groupBy(*cell).agg(
-        F.sum("_weight").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+    n = F.sum(F.when(F.col("_value").isNull(), 0).otherwise(F.col("_weight")))
+    return values.groupBy(*cell).agg(n.alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
 
 
 def _divide_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -53,7 +53,7 @@ class HotKeys:
         )
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return bool(self.fingerprints) or self.more_than_listed
 
     def is_listed(self) -> Column:
         """Tell whether a row has one of the listed keys."""
@@ -65,6 +65,11 @@ class HotKeys:
         return df.where(~may_be_hot), df.where(may_be_hot)
 
 
+# For rows that a caller has already split.
+ALL_SMALL = HotKeys(keys=(), fingerprints=(), largest=0, more_than_listed=False)
+ALL_LARGE = HotKeys(keys=(), fingerprints=(), largest=0, more_than_listed=True)
+
+
 def _fingerprint(keys: Sequence[StructField]) -> Column:
     # The cast makes equal keys hash alike in tables that store them in different widths.
     return F.xxhash64(F.lit(0), *(column(key.name).try_cast(key.dataType) for key in keys))
@@ -108,7 +113,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     if not keys:
         return rows.withColumns({name: summary.select(column(name)).scalar() for name in summary.columns})
     if _measure_bytes(summary) <= max_broadcast_bytes(rows.sparkSession):
-        return _join(rows, F.broadcast(summary), keys, "inner", match_nulls=True)
+        return _broadcast_join(rows, summary, keys)
     return salted_join(rows, summary, keys, match_nulls=True)
 
 
@@ -118,6 +123,15 @@ def _measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _broadcast_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Spark probes a single integer key several times faster than null-safe keys. The real keys are compared
+    # on each hit, as a range so that the planner does not add them to the join key.
+    group = F.struct(*map(column, keys))
+    keyed = summary.withColumns({"_hash": F.xxhash64(*map(column, keys)), "_group": group}).drop(*keys)
+    same = (F.xxhash64(*map(column, keys)) == F.col("_hash")) & group.between(F.col("_group"), F.col("_group"))
+    return rows.join(F.broadcast(keyed), same).drop("_hash", "_group")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     twins = {key: f"_key{index}" for index, key in enumerate(keys)}
     condition = [

@@ -8,20 +8,23 @@ from tallyhouse.operators.histograms import histogram_auto
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.operators.quantiles import annotate
 from tallyhouse.operators.reshape import with_columns_once
-from tallyhouse.plans.uploads.columns import COLUMN_KEY, is_text, parse_by_size
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.plans.uploads.columns import COLUMN_KEY, by_file_size, is_text
 from tallyhouse.sources.uploads import SEPARATOR, read_cells, read_records
 
 
 def column_histograms(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Return a histogram of every numeric column, with the number of bins chosen from its values."""
 
-    def present_numbers(some: DataFrame) -> DataFrame:
-        return read_cells(some, sep).dropna(subset="value").select(*COLUMN_KEY, parse_decimal("value").alias("number"))
+    def parse(some: DataFrame) -> DataFrame:
+        present = read_cells(some, sep).dropna(subset="value")
+        return present.select(*COLUMN_KEY, parse_decimal("value").alias("number"))
 
-    cells, hot = parse_by_size(files, present_numbers)
-    numeric = annotate(cells, COLUMN_KEY, {"has_text": F.max(F.isnull("number"))}, hot=hot).where("NOT has_text")
-    bins = histogram_auto(numeric, "number", COLUMN_KEY, detect_whole=True, hot=hot)
-    return bins.withColumnRenamed("n", "n_values")
+    def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
+        marked = annotate(cells, COLUMN_KEY, {"has_text": F.max(F.isnull("number"))}, hot=hot)
+        return histogram_auto(marked.where("NOT has_text"), "number", COLUMN_KEY, detect_whole=True, hot=hot)
+
+    return by_file_size(files, parse, analyse).withColumnRenamed("n", "n_values")
 
 
 def line_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
@@ -30,16 +33,16 @@ def line_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     ``point`` numbers them by x and then by record. A file with fewer than two pairs has no line.
     """
 
-    def complete_pairs(some: DataFrame) -> DataFrame:
+    def parse(some: DataFrame) -> DataFrame:
         records = read_records(some.join(_axes(some, sep), "file_id"), sep).where(F.col("record_no") > 0)
-        records = with_columns_once(records, {"cells": F.col("fields")})
-        values = {name: parse_decimal(F.try_element_at("cells", F.col("axes")[at])) for at, name in enumerate("xy")}
-        return with_columns_once(records, values).select("file_id", "record_no", "x", "y").dropna()
-
-    pairs, hot = parse_by_size(files.select("file_id", "content"), complete_pairs)
-    drawable = annotate(pairs, ["file_id"], {"n_points": F.count("*")}, hot=hot).where(F.col("n_points") >= 2)
-    points = number_within(drawable, ["file_id"], ["x", "record_no"], "point", hot=hot)
-    return points.select("file_id", "point", "record_no", "x", "y")
+        x, y = (parse_decimal(F.try_element_at("fields", F.col("axes")[at])) for at in (0, 1))
+        return with_columns_once(records, {"x": x, "y": y}).select("file_id", "record_no", "x", "y").dropna()
+
+    def analyse(pairs: DataFrame, hot: HotKeys) -> DataFrame:
+        drawable = annotate(pairs, ["file_id"], {"n_points": F.count("*")}, hot=hot).where("n_points >= 2")
+        return number_within(drawable, ["file_id"], ["x", "record_no"], "point", hot=hot)
+
+    return by_file_size(files, parse, analyse).select("file_id", "point", "record_no", "x", "y")
 
 
 def _axes(files: DataFrame, sep: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import DATE_FORMATS, parse_timestamp
 from tallyhouse.functions.text import mentions, parse_decimal
 from tallyhouse.operators.cleaning import DATE_KEYWORDS
 from tallyhouse.operators.quantiles import MEDIAN, annotate, summarise
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import ALL_LARGE, ALL_SMALL, HotKeys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.uploads import SEPARATOR, large_files, read_cells, read_records
 
@@ -40,13 +40,6 @@ def profile_columns(files: DataFrame, sep: str = SEPARATOR, keywords: Sequence[s
 
     A column that is not numeric is of the kind ``datetime`` if its name holds a keyword, else ``text``.
     """
-
-    def typed_cells(some: DataFrame) -> DataFrame:
-        return read_cells(some, sep, with_header=True).select(
-            *COLUMN_KEY, "column_name", F.isnotnull("value").alias("present"), parse_decimal("value").alias("number")
-        )
-
-    cells, hot = parse_by_size(files, typed_cells)
     figures = {
         "n_rows": F.count("*") - 1,
         "n_present": F.count_if("present"),
@@ -54,7 +47,15 @@ def profile_columns(files: DataFrame, sep: str = SEPARATOR, keywords: Sequence[s
         "mean": F.avg("number"),
         "stddev": F.stddev_samp("number"),
     }
-    columns = summarise(cells, [*COLUMN_KEY, "column_name"], "number", MEDIAN, figures, hot=hot)
+
+    def parse(some: DataFrame) -> DataFrame:
+        typed = [F.isnotnull("value").alias("present"), parse_decimal("value").alias("number")]
+        return read_cells(some, sep, with_header=True).select(*COLUMN_KEY, "column_name", *typed)
+
+    def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
+        return summarise(cells, [*COLUMN_KEY, "column_name"], "number", MEDIAN, figures, hot=hot)
+
+    columns = by_file_size(files, parse, analyse)
     numeric = F.col("n_numbers") == F.col("n_present")
     kind = F.when(numeric, "numeric").when(mentions("column_name", keywords), "datetime").otherwise("text")
     return columns.select(
@@ -75,11 +76,13 @@ def parse_date_columns(
 ) -> DataFrame:
     """Return every cell of the ``datetime`` columns as ``parsed``, which is null if it is no date."""
 
-    def candidates(some: DataFrame) -> DataFrame:
-        return read_cells(some, sep).where(mentions("column_name", keywords))
+    def parse(some: DataFrame) -> DataFrame:
+        return read_cells(some, sep, named=lambda name: mentions(name, keywords))
 
-    cells, hot = parse_by_size(files.select("file_id", "content"), candidates)
-    textual = annotate(cells, COLUMN_KEY, {"has_text": F.max(is_text())}, hot=hot).where("has_text")
+    def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
+        return annotate(cells, COLUMN_KEY, {"has_text": F.max(is_text())}, hot=hot).where("has_text")
+
+    textual = by_file_size(files, parse, analyse)
     parsed = parse_timestamp("value", formats).alias("parsed")
     return textual.select("file_id", "record_no", "position", "column_name", parsed)
 
@@ -89,13 +92,16 @@ def is_text() -> Column:
     return F.col("value").isNotNull() & parse_decimal("value").isNull()
 
 
-def parse_by_size(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, HotKeys]:
-    """Return ``parse(files)`` and the files that are too large for one task.
+def by_file_size(
+    files: DataFrame, parse: Callable[[DataFrame], DataFrame], analyse: Callable[[DataFrame, HotKeys], DataFrame]
+) -> DataFrame:
+    """Parse and analyse the small files, and apart from them those that are too large for one task.
 
-    Operators pass over a large group several times, so those files are parsed once and materialized.
+    Operators pass over a large group several times, so the large files are parsed once and materialized.
     """
+    files = files.select("file_id", "content")
     hot = large_files(files)
     if not hot:
-        return parse(files), hot
+        return analyse(parse(files), ALL_SMALL)
     small, large = hot.split(files)
-    return parse(small).unionByName(materialize(parse(large))), hot
+    return analyse(parse(small), ALL_SMALL).unionByName(analyse(materialize(parse(large)), ALL_LARGE))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.functions.text import KeywordRule, Phrase, mentions
+from tallyhouse.functions.text import KeywordRule, Phrase, mentions, where_mentions
 
 # Title keywords, in English and Russian, of work with data in general and of data science.
 DATA_TITLES = ("data", "данн")
@@ -43,7 +43,7 @@ def is_non_junior() -> Column:
 
 def filter_title_rule(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
     """Keep the vacancies whose title matches the rule."""
-    return vacancies.where(mentions("name", rule))
+    return where_mentions(vacancies, "name", rule)
 
 
 def filter_non_junior(vacancies: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def daily_rollup(hourly: DataFrame, by: Sequence[ColumnOrName] = ("city",)) -> D
 def observed_days(hourly: DataFrame, min_readings: int = 24) -> DataFrame:
     """Roll up the last revision of each hour, and keep the days that are fully observed."""
     readings = hourly.withColumns({name: nan_to_null(name) for name in HOURLY_MEASURES})
-    latest = dedup_keep_first(readings, ["city", "ts"], ["received_at", *HOURLY_MEASURES], keep="last")
+    latest = dedup_keep_first(readings, ["ts", "city"], ["received_at", *HOURLY_MEASURES], keep="last")
     return daily_rollup(latest).where(F.col("n_readings") >= min_readings).select(*DAY_COLUMNS)
 
 

@@ -33,14 +33,17 @@ def backtest_windows(stored: DataFrame, measure: str = "avg_temp", windows: Sequ
     """
     days = drop_missing(first_writes(stored.select("row_id", *DAY_KEY, measure)), [measure])
     series = Window.partitionBy("city").orderBy("date")
-    lags = [F.lag(measure, back, 0.0).over(series).alias(f"lag_{back}") for back in range(1, max(windows) + 1)]
-    history = days.select("city", measure, (F.row_number().over(series) - 1).alias("n_earlier"), *lags)
-
-    def error(window: int) -> dict:
-        total = F.expr(" + ".join(f"lag_{back}" for back in range(1, window + 1)))
-        return {"window_rows": window, "error": total / F.least("n_earlier", F.lit(window)) - F.col(measure)}
-
-    errors = history.where(F.col("n_earlier") > 0).select("city", as_rows(map(error, windows)))
+    reach = range(1, max(windows) + 1)
+    lags = [F.lag(measure, back).over(series).alias(f"lag_{back}") for back in reach]
+    n_earlier = (F.row_number().over(series) - 1).alias("n_earlier")
+    history = days.select("city", measure, n_earlier, *lags, F.lit(0.0).alias("sum_0")).where("n_earlier > 0")
+    # Each sum extends the one before; spelling them all out would outgrow what the JVM compiles.
+    for back in reach:
+        history = history.withColumn(f"sum_{back}", F.col(f"sum_{back - 1}") + F.zeroifnull(f"lag_{back}"))
+
+    sums = as_rows({"window_rows": window, "total": F.col(f"sum_{window}")} for window in windows)
+    forecast = F.col("total") / F.least("n_earlier", "window_rows")
+    errors = history.select("city", measure, "n_earlier", sums).withColumn("error", forecast - F.col(measure))
     return errors.groupBy("city", "window_rows").agg(
         F.count("*").alias("n_forecasts"),
         F.avg(F.abs("error")).alias("mae"),

@@ -8,6 +8,7 @@ a large file.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,49 +40,59 @@ def read_records(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     Records end with LF or CRLF outside double quotes, and empty lines are skipped. The header is record 0.
     A file without one gives a single row with nulls, so that every file appears.
     """
+    return _explode_records(_read_chunks(files, sep), sep)
+
+
+def read_cells(
+    files: DataFrame,
+    sep: str = SEPARATOR,
+    *,
+    named: Callable[[Column], Column] | None = None,
+    with_header: bool = False,
+) -> DataFrame:
+    """Return one row per cell, with ``record_no``, ``position``, ``column_name`` and ``value``.
+
+    Values are untrimmed text, or null if missing. Short records are padded and surplus fields dropped.
+    ``named`` is a test on the name that a column must pass. ``with_header`` adds a record 0 of nulls, so
+    that the columns of a file without data appear too.
+    """
+    columns = F.transform("header", lambda name, at: F.struct((at + 1).alias("position"), name.alias("column_name")))
+    if named is not None:
+        columns = F.filter(columns, lambda each: named(each["column_name"]))
+    chunks = _read_chunks(files, sep).withColumn("columns", columns).drop("encoding", "header")
+    records = _explode_records(chunks, sep).where(F.col("record_no") >= (0 if with_header else 1))
+    field = F.try_element_at("fields", F.col("position"))
+    value = F.when((F.col("record_no") > 0) & ~field.isin(*MISSING_WORDS), field)
+    return records.select("*", F.inline("columns")).withColumn("value", value).drop("columns", "fields")
+
+
+def _read_chunks(files: DataFrame, sep: str) -> DataFrame:
+    """Cut each file into decoded chunks of ``RECORDS_PER_CHUNK`` records, each with the file's header."""
     if len(sep) != 1 or not sep.isascii() or sep in '"\r\n':
-        raise ValueError(f"the separator must be one ASCII character other than a quote or line break: {sep!r}")
-    kept = _file_columns(files)
+        raise ValueError(f"the separator must be one ASCII character, but no quote or line break: {sep!r}")
     record = _record_pattern(sep)
     chunk = rf"(?:{record}(?:\r?\n)*+){{1,{RECORDS_PER_CHUNK}}}+"
-
     content = F.col("content")
-    texts = with_columns_once(files, {"encoding": choose_encoding(fits_utf8(content), fits_cp1251(content))})
-    texts = texts.select(*kept, "encoding", _rough_text(content).alias("text"))
-    first_record = F.nullif(_restore_cyrillic(F.regexp_extract("text", record, 0)), F.lit(""))
-    chunks = (
-        texts.withColumn("header", first_record)
+    judged = with_columns_once(files, {"encoding": choose_encoding(fits_utf8(content), fits_cp1251(content))})
+    return (
+        with_columns_once(judged, {"chunks": F.regexp_extract_all(_rough_text(content), F.lit(chunk), 0)})
+        .withColumn("header", _restore_cyrillic(F.regexp_extract(F.get("chunks", 0), record, 0)))
         .withColumn("header", _split_fields(F.col("header"), sep))
-        .select(*kept, "encoding", "header", _numbered_matches("text", chunk).alias("chunk_no", "chunk"))
+        .select("*", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
+        .drop("content", "chunks")
         .repartition(task_count(files.sparkSession), "file_id", "chunk_no")
         .withColumn("chunk", _restore_cyrillic(F.col("chunk")))
     )
-    records = chunks.select("*", _numbered_matches("chunk", record).alias("place", "record"))
-    return records.select(
-        *kept,
-        "encoding",
-        "header",
-        (F.col("chunk_no").cast("long") * RECORDS_PER_CHUNK + F.col("place")).alias("record_no"),
-        _split_fields(F.col("record"), sep).alias("fields"),
-    )
 
 
-def read_cells(files: DataFrame, sep: str = SEPARATOR, with_header: bool = False) -> DataFrame:
-    """Return one row per cell, with ``record_no``, ``position``, ``column_name`` and ``value``.
-
-    Values are untrimmed text, or null if missing. Short records are padded and surplus fields dropped.
-    ``with_header`` adds a record 0 of nulls, so that the columns of a file without data appear too.
-    """
-    kept = [*_file_columns(files), "record_no"]
-    records = read_records(files, sep).where(F.col("record_no") >= (0 if with_header else 1))
-    cells = records.select(*kept, "fields", F.posexplode("header").alias("index", "column_name"))
-    field = F.get("fields", F.col("index"))
-    value = F.when((F.col("record_no") > 0) & ~field.isin(*MISSING_WORDS), field)
-    return cells.select(*kept, (F.col("index") + 1).alias("position"), "column_name", value.alias("value"))
-
-
-def _file_columns(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "content"]
+def _explode_records(chunks: DataFrame, sep: str) -> DataFrame:
+    records = F.regexp_extract_all("chunk", F.lit(_record_pattern(sep)), 0)
+    return (
+        chunks.select("*", F.posexplode_outer(records).alias("place", "record"))
+        .withColumn("record_no", F.col("chunk_no").cast("long") * RECORDS_PER_CHUNK + F.col("place"))
+        .withColumn("fields", _split_fields(F.col("record"), sep))
+        .drop("chunk_no", "chunk", "place", "record")
+    )
 
 
 def _rough_text(content: Column) -> Column:
@@ -101,10 +112,6 @@ def _record_pattern(sep: str) -> str:
     return rf'(?:[^"\r\n]++|(?<![^{re.escape(sep)}\n]){_QUOTED}|"|\r(?!\n))++'
 
 
-def _numbered_matches(name: str, pattern: str) -> Column:
-    return F.posexplode_outer(F.regexp_extract_all(name, F.lit(pattern), 0))
-
-
 def _split_fields(record: Column, sep: str) -> Column:
     mark = re.escape(sep)
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(f"((?:{_QUOTED})?+[^{mark}]*+){mark}"))

@@ -31,8 +31,10 @@ def run(spark, awkward_tables, tmp_path, monkeypatch):
 
 @pytest.fixture
 def database(spark):
-    with embedded_database(spark) as embedded, settings(spark, {JDBC_PREFIX + "url": embedded.url}):
-        yield embedded
+    with embedded_database(spark) as embedded:
+        connection = {"url": embedded.url, **embedded.options}
+        with settings(spark, {JDBC_PREFIX + key: value for key, value in connection.items()}):
+            yield embedded
 
 
 def test_any_report_runs_by_name(run, capsys):
