@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.cli import options
 from tallyhouse.cli.command import Commands, assignment, option, path
 from tallyhouse.functions.text import Phrase
+from tallyhouse.operators.timeseries import PERIODS
 from tallyhouse.plans.churn.model import fit_risk_model, score_customers
 from tallyhouse.plans.churn.segments import run_churn_report
 from tallyhouse.plans.currency.conversion import CURRENCY_NAMES, convert_as_sent
@@ -23,9 +24,8 @@ from tallyhouse.plans.weather import ingest
 from tallyhouse.plans.weather.daily import MEASURES
 from tallyhouse.plans.weather.dashboard import DashboardView, run_dashboard
 from tallyhouse.plans.weather.database import append_days, read_days
-from tallyhouse.plans.weather.trend import WINDOWS
-from tallyhouse.operators.timeseries import PERIODS
-from tallyhouse.reports import named_reports
+from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
+from tallyhouse.reports import named_reports, summary
 from tallyhouse.sources.database import JDBC_PREFIX, Database, configured_database, run_sql
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.uploads import SEPARATOR
@@ -43,8 +43,9 @@ _MARKET_SOURCE = option("--data-dir", "folder of the Parquet tables; without it
 
 
 @COMMANDS.add(
-    option("name", "one of: %(choices)s", choices=sorted(named_reports()), metavar="NAME"),
+    option("name", "one of the reports below", choices=named_reports(), metavar="NAME"),
     path("--data-dir", "folder that holds each table as <table>.parquet"),
+    epilog="reports:\n" + "\n".join(f"  {name}\n      {summary(build)}" for name, build in named_reports().items()),
 )
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any named report, with its default settings, over a data folder."""
@@ -87,7 +88,7 @@ def weather_to_database(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--start", "first date to show", type=dt.date.fromisoformat),
     option("--end", "last date to show", type=dt.date.fromisoformat),
     option("--measure", "measure to smooth", choices=MEASURES, default=DashboardView.measure),
-    option("--window", "3 to 30 rows to smooth over", type=int, choices=WINDOWS, metavar="N", default=DashboardView.window),
+    option("--window", "3 to 30 rows to smooth over", type=int, choices=WINDOWS, metavar="N", default=DEFAULT_WINDOW),
     option("--period", "period to roll up to", choices=PERIODS, default=DashboardView.period),
 )
 def weather_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -16,11 +16,18 @@ class Command:
 
     run: Runner
     options: tuple[Option, ...]
+    epilog: str | None = None
 
     def add_to(self, subparsers: argparse.Action) -> argparse.ArgumentParser:
         """Create and return the command's own parser."""
         name = self.run.__name__.replace("_", "-")
-        parser = subparsers.add_parser(name, help=self.run.__doc__, description=self.run.__doc__)
+        parser = subparsers.add_parser(
+            name,
+            help=self.run.__doc__,
+            description=self.run.__doc__,
+            epilog=self.epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for flag, details in self.options:
             parser.add_argument(flag, **details)
         parser.set_defaults(run=self.run)
@@ -30,11 +37,11 @@ class Command:
 class Commands(list[Command]):
     """A list of commands that grows by decoration."""
 
-    def add(self, *options: Option) -> Callable[[Runner], Runner]:
-        """Register the decorated function with these options."""
+    def add(self, *options: Option, epilog: str | None = None) -> Callable[[Runner], Runner]:
+        """Register the decorated function with these options, and any text to end its help with."""
 
         def register(run: Runner) -> Runner:
-            self.append(Command(run, options))
+            self.append(Command(run, options, epilog))
             return run
 
         return register

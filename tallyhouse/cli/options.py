@@ -10,7 +10,5 @@ MODE = option("--mode", "which days of each run to load", choices=PARTS, default
 FLOWS = path("--flows", "Parquet of network flows")
 MESSAGES = path("--messages", "Parquet of chat messages")
 RATES = path("--rates", "Parquet of landed files, with the rate responses in its folder 'rates'")
-CURRENCIES = option(
-    "--currencies", "the names that users type, in place of the built-in ones", nargs="+", type=assignment, metavar="NAME=CODE"
-)
+CURRENCIES = option("--currencies", "all currency names to accept", nargs="+", type=assignment, metavar="NAME=CODE")
 OUTPUT = path("--output", "folder to write to")

@@ -21,7 +21,7 @@ def round_as(col: ColumnOrName, digits: int, mode: str) -> Column:
     ``scaled_even``
         Scale in doubles, then ties go to the even neighbour, like pandas and NumPy.
     ``binary_even``
-        Judge the exact binary value, ties to even, like Python's ``round``: 2.675 gives 2.67.
+        Go by the exact binary value, ties to even, like Python's ``round``: 2.675 gives 2.67.
     """
     value, scale = column(col), 10.0**digits
     if mode == "half_away":

@@ -1,5 +1,6 @@
 """Training MLlib classifiers on counted examples."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
@@ -10,24 +11,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column
 from tallyhouse.operators.reshape import constant_rows, union_all
 from tallyhouse.scratch import materialize
-from tallyhouse.session import task_count
 
 TARGET = "_target"
 WEIGHT = "_weight"
 
+_EXAMPLES_PER_TASK = 20_000
+_MAX_TASKS = 4000
+
 
 def counted_examples(df: DataFrame, features: Mapping[str, Column], target: Column) -> DataFrame:
     """Reduce training rows to their distinct combinations of coarse features and 0/1 target, with weights.
 
     The table is scanned once, and the learner's many passes run over the much smaller counts. Their layout
-    is fixed, so the model does not depend on how the input was partitioned. One blank example of each
+    depends only on their content, so the model is the same however the input was partitioned. One blank example of each
     class is added, which lets a model be fitted to a table that is empty or holds a single class.
     """
     blanks = constant_rows(df.sparkSession, [{TARGET: 0}, {TARGET: 1}])
     examples = union_all([df.withColumn(TARGET, target.cast("int")), blanks])
     cell = [*features, TARGET]
-    counts = examples.withColumns(dict(features)).groupBy(*cell).agg(F.count("*").alias(WEIGHT))
-    return materialize(counts.repartition(task_count(df.sparkSession), *cell).sortWithinPartitions(*cell))
+    counts = materialize(examples.withColumns(dict(features)).groupBy(*cell).agg(F.count("*").alias(WEIGHT)))
+    tasks = min(math.ceil(counts.count() / _EXAMPLES_PER_TASK), _MAX_TASKS)
+    return materialize(counts.repartition(tasks, *cell).sortWithinPartitions(*cell))
 
 
 def with_probability(df: DataFrame, model: PipelineModel, features: Mapping[str, Column], name: str) -> DataFrame:

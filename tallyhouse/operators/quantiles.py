@@ -17,7 +17,7 @@ from tallyhouse.functions.columns import ColumnOrName, column, nan_to_null
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.skew import HotKeys, attach
 from tallyhouse.scratch import materialize
-from tallyhouse.session import max_group_rows
+from tallyhouse.session import hot_group_rows
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -167,7 +167,7 @@ def _divide_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> Dat
     keys = [column(key) for key in by]
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     inside = attach(values, cells, [*by, "_band"]).where(value.between(low, high))
-    part = F.when(F.col("_n") <= max_group_rows(values.sparkSession), value).otherwise(
+    part = F.when(F.col("_n") <= hot_group_rows(values.sparkSession), value).otherwise(
         F.rint((value - low) / (high - low) * _PARTS_PER_CELL)
     )
     parts = _count_cells(inside, [*keys, "_band", "_total", "_before", part.alias("_part")]).drop("_part")

@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.session import max_broadcast_bytes, max_group_rows, task_count
+from tallyhouse.session import hot_group_rows, max_broadcast_bytes, task_count
 
 MAX_LISTED_KEYS = 4096
+# No group of more than this many times the hot size is ever left to one task.
+_UNLISTED_ALLOWANCE = 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more rows than ``spark.tallyhouse.maxGroupRows``. False if there are none.
+    """The keys with more rows than ``spark.tallyhouse.hotGroupRows``. False if there are none.
 
     Only 64-bit fingerprints of the ``MAX_LISTED_KEYS`` largest are held. Operators give the same result
-    for a hot and an ordinary key, so a colliding fingerprint costs time but never accuracy.
+    for a hot and an ordinary key, so a colliding fingerprint costs time but never accuracy. If there are
+    more, the rest are numerous enough to balance each other; should even they be too large for one task,
+    ``split_all`` is set and every group is treated as hot.
     """
 
-    keys: tuple[StructField, ...]
-    fingerprints: tuple[int, ...]
-    largest: int
-    more_than_listed: bool
+    keys: tuple[StructField, ...] = ()
+    fingerprints: tuple[int, ...] = ()
+    largest: int = 0
+    split_all: bool = False
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -39,9 +43,10 @@ class HotKeys:
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], rows: ColumnOrName) -> HotKeys:
         """Pick the hot keys from one row per key, where ``rows`` is at least the size of its group."""
         fields = tuple(sizes.schema[key] for key in keys)
+        limit = hot_group_rows(sizes.sparkSession)
         found = (
             sizes.select(_fingerprint(fields).alias("fingerprint"), column(rows).alias("rows"))
-            .where(F.col("rows") > max_group_rows(sizes.sparkSession))
+            .where(F.col("rows") > limit)
             .orderBy(F.desc("rows"), "fingerprint")
             .take(MAX_LISTED_KEYS + 1)
         )
@@ -49,11 +54,11 @@ class HotKeys:
             keys=fields,
             fingerprints=tuple(row.fingerprint for row in found[:MAX_LISTED_KEYS]),
             largest=found[0].rows if found else 0,
-            more_than_listed=len(found) > MAX_LISTED_KEYS,
+            split_all=len(found) > MAX_LISTED_KEYS and found[-1].rows > limit * _UNLISTED_ALLOWANCE,
         )
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints) or self.more_than_listed
+        return bool(self.fingerprints) or self.split_all
 
     def is_listed(self) -> Column:
         """Tell whether a row has one of the listed keys."""
@@ -61,13 +66,13 @@ class HotKeys:
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the rows of groups that are known to be small, and all other rows."""
-        may_be_hot = F.lit(True) if self.more_than_listed else self.is_listed()
+        may_be_hot = F.lit(True) if self.split_all else self.is_listed()
         return df.where(~may_be_hot), df.where(may_be_hot)
 
 
 # For rows that a caller has already split.
-ALL_SMALL = HotKeys(keys=(), fingerprints=(), largest=0, more_than_listed=False)
-ALL_LARGE = HotKeys(keys=(), fingerprints=(), largest=0, more_than_listed=True)
+ALL_SMALL = HotKeys()
+ALL_LARGE = HotKeys(split_all=True)
 
 
 def _fingerprint(keys: Sequence[StructField]) -> Column:
@@ -95,7 +100,7 @@ def salted_join(
     if not hot:
         return _join(rows, lookup, keys, how, match_nulls)
     spark = rows.sparkSession
-    shares = min(4 * math.ceil(hot.largest / max_group_rows(spark)), 4 * task_count(spark))
+    shares = min(4 * math.ceil(hot.largest / hot_group_rows(spark)), 4 * task_count(spark))
     ways = F.when(hot.is_listed(), shares).otherwise(1)
     # A retried task sees the same rows under the same partition id, so it deals them out the same way.
     # The partition id is what separates identical rows.

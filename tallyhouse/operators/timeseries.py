@@ -10,7 +10,7 @@ from tallyhouse.operators.ordering import number_rows, sort_keys
 from tallyhouse.operators.reshape import fill_index_gaps, union_all
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
-from tallyhouse.session import max_group_rows, task_count
+from tallyhouse.session import hot_group_rows, task_count
 
 PERIODS = ("day", "week", "month")
 
@@ -39,7 +39,7 @@ def moving_average(
     if not hot:
         return smoothed(df, [key], order)
     short, long = hot.split(df)
-    block_rows = max(max_group_rows(df.sparkSession) // 4, window)
+    block_rows = max(hot_group_rows(df.sparkSession) // 4, window)
     own = F.floor(F.col("_row") / block_rows)
     reached = F.floor((F.col("_row") + (window - 1)) / block_rows)
     blocks = number_rows(long, [key, *order], "_row").withColumn("_block", F.explode(F.sequence(own, reached)))

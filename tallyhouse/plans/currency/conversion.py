@@ -38,7 +38,9 @@ def convert_as_sent(messages: DataFrame, rate_files: DataFrame, names: Mapping[s
     return converted.select("request_id", *details, "result", "error")
 
 
-def convert_currency(messages: DataFrame, rate_files: DataFrame, names: Mapping[str, str] = CURRENCY_NAMES) -> DataFrame:
+def convert_currency(
+    messages: DataFrame, rate_files: DataFrame, names: Mapping[str, str] = CURRENCY_NAMES
+) -> DataFrame:
     """Convert each request at the latest usable rates, adding ``result``, ``error`` and the ``reply`` text."""
     # At most one row per known currency, each with at most one rate per known currency.
     sheets = latest_rate_sheets(rate_files, set(names.values())).select("base", "rates")
@@ -60,6 +62,7 @@ def _apply_rates(requests: DataFrame) -> DataFrame:
 
 
 def _reply() -> Column:
-    equation = [F.col("amount").cast("string"), "base_name", F.lit("="), F.expr("format_number(result, '0.00')"), "quote_name"]
+    result = F.expr("format_number(result, '0.00')")
+    equation = [F.col("amount").cast("string"), "base_name", F.lit("="), result, "quote_name"]
     problem = F.concat(F.lit("Error ("), "error", F.lit("): "), map_values("error", ERROR_TEXTS))
     return F.coalesce(problem, F.concat_ws(" ", *equation))

@@ -25,7 +25,13 @@ def fit_attack_model(flows: DataFrame, max_depth: int = 10) -> PipelineModel:
     features = _features()
     examples = counted_examples(flows.where(F.col("label").isNotNull()), features, is_attack())
     tree = DecisionTreeClassifier(
-        labelCol=TARGET, weightCol=WEIGHT, impurity="entropy", maxDepth=max_depth, maxBins=256, minInstancesPerNode=10, seed=0
+        labelCol=TARGET,
+        weightCol=WEIGHT,
+        impurity="entropy",
+        maxDepth=max_depth,
+        maxBins=256,
+        minInstancesPerNode=10,
+        seed=0,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), tree]).fit(examples)
 

@@ -78,9 +78,8 @@ def threshold_sweep(
         F.sum(F.when(flagged, F.col("n_attacks")).otherwise(0)).alias("true_attacks"),
         F.sum("n_attacks").alias("all_attacks"),
     )
-    return scores.withColumns(
-        {"rule_precision": _share("true_attacks", "total_flagged"), "rule_recall": _share("true_attacks", "all_attacks")}
-    ).drop("all_attacks")
+    precision, recall = _share("true_attacks", "total_flagged"), _share("true_attacks", "all_attacks")
+    return scores.withColumns({"rule_precision": precision, "rule_recall": recall}).drop("all_attacks")
 
 
 def _share(part: str, whole: str) -> Column:

@@ -9,7 +9,7 @@ from tallyhouse.operators.ordering import number_within, ranked, top_k
 from tallyhouse.operators.profiling import table_profile
 from tallyhouse.operators.reshape import as_rows
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.files import sink_parquet
+from tallyhouse.sources.files import sink_tables
 from tallyhouse.sources.tables import read_table
 
 DURATION = "flow_duration_milliseconds"
@@ -28,8 +28,11 @@ def run_attack_report(spark: SparkSession, flows_path: str, output: str) -> Data
     Both are Parquet folders below ``output`` and replace earlier ones. Returns the summary as stored.
     """
     flows = read_table(spark, "flows", flows_path)
-    sink_parquet(table_profile(flows, KEY_COLUMNS).select("column_name", "n_null", "n_rows"), f"{output}/null_counts")
-    return sink_parquet(ranked(attack_summary(flows), _heaviest_first()), f"{output}/summary")
+    tables = {
+        "null_counts": lambda: table_profile(flows, KEY_COLUMNS).select("column_name", "n_null", "n_rows"),
+        "summary": lambda: ranked(attack_summary(flows), _heaviest_first()),
+    }
+    return sink_tables(spark, output, tables)["summary"]
 
 
 def attack_summary(flows: DataFrame) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rounding import to_cents
 from tallyhouse.plans.loans.schedule import instalments, repayment_schedule
 from tallyhouse.plans.loans.validation import valid_loans, validate_loans
-from tallyhouse.sources.files import sink_parquet
+from tallyhouse.sources.files import sink_tables
 from tallyhouse.sources.tables import read_table
 
 
 def run_loan_book(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
     """Write the Parquet tables ``rejected``, ``schedule`` and ``summary`` below ``output``; return the last."""
     loans = read_table(spark, "loans", loans_path)
-    sink_parquet(validate_loans(loans).where("NOT is_valid").drop("is_valid"), f"{output}/rejected")
-    accepted = valid_loans(loans)
-    sink_parquet(repayment_schedule(accepted), f"{output}/schedule")
-    return sink_parquet(loan_summary(accepted), f"{output}/summary")
+    tables = {
+        "rejected": lambda: validate_loans(loans).where("NOT is_valid").drop("is_valid"),
+        "schedule": lambda: repayment_schedule(valid_loans(loans)),
+        "summary": lambda: loan_summary(valid_loans(loans)),
+    }
+    return sink_tables(spark, output, tables)["summary"]
 
 
 def loan_summary(loans: DataFrame) -> DataFrame:

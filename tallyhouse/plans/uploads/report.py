@@ -1,10 +1,12 @@
 """The profile of a folder of CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.uploads.charts import column_histograms, line_series
 from tallyhouse.plans.uploads.columns import file_inventory, parse_date_columns, profile_columns
-from tallyhouse.sources.files import scan_raw_files, sink_parquet
+from tallyhouse.sources.files import scan_raw_files, sink_tables
 from tallyhouse.sources.uploads import SEPARATOR
 
 
@@ -18,7 +20,7 @@ def run_csv_profile(
     that is no proper CSV gets an odd profile but does not stop the others.
     """
     files = scan_raw_files(spark, folder)
-    extras = {"histograms": column_histograms, "lines": line_series, "dates": parse_date_columns}
-    for name, build in {"files": file_inventory, **(extras if details else {})}.items():
-        sink_parquet(build(files, sep), f"{output}/{name}")
-    return sink_parquet(profile_columns(files, sep), f"{output}/columns")
+    tables = {"files": file_inventory, "columns": profile_columns}
+    if details:
+        tables |= {"histograms": column_histograms, "lines": line_series, "dates": parse_date_columns}
+    return sink_tables(spark, output, {name: partial(build, files, sep) for name, build in tables.items()})["columns"]

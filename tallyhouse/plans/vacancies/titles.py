@@ -51,11 +51,13 @@ def filter_non_junior(vacancies: DataFrame) -> DataFrame:
     return vacancies.where(is_non_junior())
 
 
-def flag_titles(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
+def flag_titles(
+    vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES, data_rule: KeywordRule = DATA_TITLES
+) -> DataFrame:
     """Add ``is_data``, ``is_data_science``, ``is_junior`` and ``is_non_junior``, none of them ever null."""
     return vacancies.withColumns(
         {
-            "is_data": mentions("name", DATA_TITLES),
+            "is_data": mentions("name", data_rule),
             "is_data_science": mentions("name", rule),
             "is_junior": is_junior(),
             "is_non_junior": is_non_junior(),
@@ -64,14 +66,17 @@ def flag_titles(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -
 
 
 def data_science_report(
-    vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES, skills: Mapping[str, KeywordRule] = SKILL_WORDS
+    vacancies: DataFrame,
+    rule: KeywordRule = DATA_SCIENCE_TITLES,
+    skills: Mapping[str, KeywordRule] = SKILL_WORDS,
+    data_rule: KeywordRule = DATA_TITLES,
 ) -> DataFrame:
     """Count data titles and data-science titles in one pass.
 
     Among the latter it counts junior posts and, as ``ds_<skill>``, those that ask for each of ``skills``.
     """
     matches = F.col("is_data_science")
-    return flag_titles(vacancies, rule).agg(
+    return flag_titles(vacancies, rule, data_rule).agg(
         F.count_if("is_data").alias("data_titles"),
         F.count_if(matches).alias("ds_titles"),
         F.count_if(matches & is_junior()).alias("ds_junior"),

@@ -20,7 +20,7 @@ from tallyhouse.operators.skew import attach
 from tallyhouse.operators.timeseries import PERIODS, moving_average, resample
 from tallyhouse.plans.weather.daily import MEASURES, comfort_index
 from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
-from tallyhouse.sources.files import sink_parquet
+from tallyhouse.sources.files import sink_tables
 
 # Band edges in °C and mm; each band includes its upper edge.
 TEMPERATURE_EDGES, TEMPERATURE_LABELS = (-100, 5, 20, 50), ("cold", "mild", "hot")
@@ -60,16 +60,15 @@ def run_dashboard(stored: DataFrame, output: str, view: DashboardView = Dashboar
     order = [name for name in ("date", "row_id") if name in days.columns]
     series = days.select("city", *order, view.measure)
     panels = {
-        "days": days,
-        "histograms": histogram_fixed(days, MEASURES),
-        "temperature_box": temperature_box(days),
-        "city_means": group_means(days, ["city"], MEASURES),
-        "moving_average": moving_average(series, "city", order, {"moving_average": view.measure}, view.window),
-        "periods": period_rollup(days, view.period),
+        "days": lambda: days,
+        "histograms": lambda: histogram_fixed(days, MEASURES),
+        "temperature_box": lambda: temperature_box(days),
+        "city_means": lambda: group_means(days, ["city"], MEASURES),
+        "moving_average": lambda: moving_average(series, "city", order, {"moving_average": view.measure}, view.window),
+        "periods": lambda: period_rollup(days, view.period),
+        "headline": lambda: add_headline(weather_kpis(days)),
     }
-    for name, panel in panels.items():
-        sink_parquet(panel, f"{output}/{name}")
-    return sink_parquet(add_headline(weather_kpis(days)), f"{output}/headline")
+    return sink_tables(stored.sparkSession, output, panels)["headline"]
 
 
 def fill_gaps(stored: DataFrame, rank_error: float | None = None) -> DataFrame:

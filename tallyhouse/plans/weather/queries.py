@@ -50,7 +50,7 @@ def weather_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_ingest_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after loading history and forecast together, one row per city-day."""
-    table = _copy_of_store(spark, data_dir)
+    table = _scratch_table(load(spark, data_dir, "weather"))
     ingest.run_ingest(spark, table_path(data_dir, "weather_payloads"), table.path, "all")
     return table.read().select(*DAY_COLUMNS, "run_id")
 
@@ -67,15 +67,14 @@ def weather_ingest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_dedup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after removing all but the first write of each city-day."""
-    table = _copy_of_store(spark, data_dir)
+    table = _scratch_table(load(spark, data_dir, "weather"))
     ingest.deduplicate(table)
     return table.read().select(*DAY_KEY, "row_id", *MEASURES, "is_rainy")
 
 
 def weather_upsert_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated daily table after fully observed days have replaced the stored ones."""
-    table = _copy_of_store(spark, data_dir)
-    ingest.deduplicate(table)
+    table = _scratch_table(ingest.first_writes(load(spark, data_dir, "weather")))
     merged = ingest.upsert_observed(table, load(spark, data_dir, "weather_hourly"))
     return merged.select(*DAY_KEY, *MEASURES, "is_rainy", "action")
 
@@ -181,13 +180,13 @@ def _filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.fill_gaps(load(spark, data_dir, "weather"))
 
 
-def _copy_of_store(spark: SparkSession, data_dir: str) -> MonthlyTable:
-    path = new_folder(spark, "daily-weather")
-    sink_append(load(spark, data_dir, "weather"), path)
-    return ingest.daily_table(spark, path)
+def _scratch_table(stored: DataFrame) -> MonthlyTable:
+    path = new_folder(stored.sparkSession, "daily-weather")
+    sink_append(stored, path)
+    return ingest.daily_table(stored.sparkSession, path)
 
 
 def _added_by_load(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    target = _copy_of_store(spark, data_dir).path
+    target = _scratch_table(load(spark, data_dir, "weather")).path
     added = ingest.run_ingest(spark, table_path(data_dir, "weather_payloads"), target, part)
     return added.select(*DAY_COLUMNS, "run_id")

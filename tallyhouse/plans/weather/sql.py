@@ -3,7 +3,8 @@
 _CLEAN = """
 clean AS (
     SELECT row_id, date, city, if(isnan(avg_temp), NULL, avg_temp) AS avg_temp,
-           if(isnan(total_precip), NULL, total_precip) AS total_precip, if(isnan(avg_wind), NULL, avg_wind) AS avg_wind, is_rainy
+           if(isnan(total_precip), NULL, total_precip) AS total_precip,
+           if(isnan(avg_wind), NULL, avg_wind) AS avg_wind, is_rainy
     FROM weather
 )"""
 
@@ -136,7 +137,8 @@ latest AS (
     QUALIFY row_number() OVER (
         PARTITION BY city, ts
         ORDER BY received_at DESC, if(isnan(temperature), NULL, temperature) DESC NULLS LAST,
-                 if(isnan(precipitation), NULL, precipitation) DESC NULLS LAST, if(isnan(wind_speed), NULL, wind_speed) DESC NULLS LAST
+                 if(isnan(precipitation), NULL, precipitation) DESC NULLS LAST,
+                 if(isnan(wind_speed), NULL, wind_speed) DESC NULLS LAST
     ) = 1
 ),
 observed AS (SELECT city, ts::DATE AS date, {_DAY_FIGURES} FROM latest GROUP BY city, date HAVING count(*) >= 24)

@@ -25,3 +25,8 @@ def named_reports() -> dict[str, Report]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def summary(report: Report) -> str:
+    """Say in one line what a report returns."""
+    return (report.__doc__ or "").partition("\n")[0]

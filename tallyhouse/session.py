@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-MAX_GROUP_ROWS = "spark.tallyhouse.maxGroupRows"
+HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 
 
@@ -24,9 +24,9 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given. Larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is shared out among many tasks."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

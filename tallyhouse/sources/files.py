@@ -1,8 +1,11 @@
 """Parquet and CSV files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -67,6 +70,22 @@ def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sink_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build independent results and write each as by :func:`sink_parquet` to its name below ``folder``.
+
+    Their jobs are submitted side by side, so that the small stages of one do not leave the cluster idle.
+    """
+
+    def write(name: str) -> DataFrame:
+        return sink_parquet(tables[name](), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in tables}
+    return {name: result.result() for name, result in pending.items()}
+
+
 def sink_append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add rows to a Parquet table, creating it if absent.
 
@@ -77,15 +96,17 @@ def sink_append(df: DataFrame, path: str, partition_by: str | None = None) -> No
     df.write.parquet(path, mode="append", partitionBy=partition_by)
 
 
-def unseen_rows(df: DataFrame, path: str, key: str, among: Column | None = None) -> DataFrame:
-    """Return the rows whose unique ``key`` the Parquet table at ``path`` lacks; it need not exist yet.
+def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partitions: Sequence | None = None) -> None:
+    """Append the rows whose unique ``key`` a partitioned Parquet table lacks, which makes a retry harmless.
 
-    Appending only these makes a retry harmless. ``among`` narrows the stored rows that have to be read.
+    If the rows are known to fall into certain ``partitions``, only those are searched.
     """
-    if not exists(df.sparkSession, path):
-        return df
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return df.join((stored if among is None else stored.where(among)).select(key), key, "left_anti")
+    if exists(df.sparkSession, path):
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        if partitions is not None:
+            stored = stored.where(column(partition_by).isin(list(partitions)))
+        df = df.join(stored.select(column(key)), key, "left_anti")
+    sink_append(df, path, partition_by)
 
 
 def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -17,7 +17,7 @@ from tallyhouse.functions.encodings import choose_encoding, cp1251_from_latin1,
 from tallyhouse.functions.text import count_items
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.session import max_group_rows, task_count
+from tallyhouse.session import hot_group_rows, task_count
 
 SEPARATOR = ";"
 # Field values that stand for a missing one.
@@ -30,7 +30,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 
 def large_files(files: DataFrame) -> HotKeys:
     """Find the files that may have too many records for one task, by counting lines instead of parsing."""
-    candidates = files.where(F.length("content") > max_group_rows(files.sparkSession))
+    candidates = files.where(F.length("content") > hot_group_rows(files.sparkSession))
     return HotKeys.from_sizes(candidates, ["file_id"], count_items(F.col("content").cast("string"), "\n"))
 
 

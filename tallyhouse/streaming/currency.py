@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.currency.conversion import CURRENCY_NAMES, convert_currency
 from tallyhouse.plans.currency.rates import read_rate_files
-from tallyhouse.sources.files import scan_parquet, sink_append, unseen_rows
+from tallyhouse.sources.files import scan_parquet, sink_unseen
 from tallyhouse.streaming.control import start
 
 _REPLY_SCHEMA = "request_id bigint, chat_id bigint, result double, error string, reply string, sent_on date"
@@ -34,8 +34,7 @@ def start_replies(
         days = [row.sent_on for row in batch.select(sent_on).distinct().collect()]
         converted = convert_currency(batch, read_rate_files(batch.sparkSession, landed_files_path), names)
         replies = converted.select("request_id", "chat_id", "result", "error", "reply", sent_on)
-        unanswered = unseen_rows(replies, output, "request_id", among=F.col("sent_on").isin(days))
-        sink_append(unanswered, output, partition_by="sent_on")
+        sink_unseen(replies, output, "request_id", "sent_on", days)
 
     return start(messages.writeStream.foreachBatch(answer), checkpoint, every)
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.weather.daily import DAY_COLUMNS
 from tallyhouse.plans.weather.ingest import daily_table
 from tallyhouse.scratch import new_folder
-from tallyhouse.sources.files import scan_parquet
 from tallyhouse.sources.tables import stream_table, table_path
 from tallyhouse.streaming import currency, flows, weather
 from tallyhouse.streaming.control import wait_for
@@ -22,7 +21,7 @@ def stream_weather_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     """The days that the stream of hourly readings finishes, without the readings that came too late."""
     output, checkpoint = _folders(spark)
     wait_for(weather.start_daily_rollup(_follow(spark, data_dir, "weather_hourly"), output, checkpoint))
-    return scan_parquet(spark, output)
+    return weather.read_finished_days(spark, output)
 
 
 def stream_fx_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Weather streams: landed responses into the daily table, and single readings into finished days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import utc_instant
 from tallyhouse.plans.weather.daily import DAY_COLUMNS, daily_rollup
-from tallyhouse.plans.weather.ingest import daily_table, failed_runs_path, merge_earliest_runs, roll_up_runs
+from tallyhouse.plans.weather.ingest import daily_table, merge_earliest_runs, roll_up_runs
+from tallyhouse.sources.files import scan_parquet
 from tallyhouse.streaming.control import start
 
 LATENESS_HOURS = 24
 
+_FINISHED_DAY_SCHEMA = (
+    "city string, date date, avg_temp double, total_precip double, avg_wind double, is_rainy int, "
+    "comfort_index double, n_readings bigint"
+)
+
 
 def start_weather_ingest(
     payloads: DataFrame, target: str, checkpoint: str, part: str = "all", every: str | None = None
@@ -23,7 +29,7 @@ def start_weather_ingest(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         table = daily_table(batch.sparkSession, target)
-        merge_earliest_runs(table, roll_up_runs(batch, failed_runs_path(table), part))
+        merge_earliest_runs(table, roll_up_runs(batch, table, part))
 
     return start(payloads.writeStream.foreachBatch(merge), checkpoint, every)
 
@@ -48,3 +54,8 @@ def start_daily_rollup(
     """Append each finished day to the Parquet folder ``output`` exactly once."""
     writer = finished_days(readings, lateness_hours).writeStream.outputMode("append").format("parquet")
     return start(writer, checkpoint, every, output)
+
+
+def read_finished_days(spark: SparkSession, output: str) -> DataFrame:
+    """Return the days finished so far."""
+    return scan_parquet(spark, output, _FINISHED_DAY_SCHEMA)

@@ -122,8 +122,9 @@ def _job_market(pick: random.Random) -> dict:
     employers = _draw(pick, 65, names, [None, *range(-3, 12)], keyed=True)
     areas = ["Москва", "Москва", "Омск", None, "Уфа", "москва", "Пермь", "Село", "Казань", "Уфа", None, None, "Б", "А"]
     industries = [None, "Разработка программного обеспечения", "Разработка программного обеспечения ", "Ёлки"]
+    postings = (titles, employer_ids, area_ids, salaries, salaries, experience, employment, skills)
     return {
-        "vacancies": _draw(pick, 600, titles, employer_ids, area_ids, salaries, salaries, experience, employment, skills, keyed=True),
+        "vacancies": _draw(pick, 600, *postings, keyed=True),
         "employers": [(key, "Яндекс" if key in (1, 2) else name, area) for key, name, area in employers],
         "areas": list(enumerate(areas, start=-3)),
         "employers_industries": _draw(pick, 420, employer_ids, [None, *range(9)], industries),
@@ -134,24 +135,22 @@ def _flows_and_customers(pick: random.Random) -> dict:
     hosts = ["10.0.0.1"] * 5 + [f"10.0.1.{at}" for at in range(10)]
     inbound = [None, 0, 10, 11, 2**40, *(int(pick.lognormvariate(6, 2)) for _ in range(60))]
     attacks = [None, "", "Benign", "Benign", "scan ", *(f"Type {at}" for at in range(16))]
-    flows = _draw(
-        pick, 500, hosts, range(-5, 20), hosts, [0, 80, 443, 40_000], [None, 1, 6, 6, 17], inbound,
-        [None, -1, 0, 0, 9, 2**63 - 1], [None, 1, 10, 11, 60], [None, 0, 100, 499, 500, 9000], [None, 0, 0, 1, 2, -1, 10],
-        attacks,
-    )
+    endpoints = (hosts, range(-5, 20), hosts, [0, 80, 443, 40_000], [None, 1, 6, 6, 17])
+    sizes = (inbound, [None, -1, 0, 0, 9, 2**63 - 1], [None, 1, 10, 11, 60], [None, 0, 100, 499, 500, 9000])
+    flows = _draw(pick, 500, *endpoints, *sizes, [None, 0, 0, 1, 2, -1, 10], attacks)
+
     balances = [None, nan, -9.5, 0.0, 0.0, 2500.0, 3e6, *(round(pick.gauss(9e4, 3e4), 2) for _ in range(40))]
     scores = [None, 299, 300, 499, 500, 600, 601, 660, 661, 780, 781, 850]
     countries = [None, "", "France", " France", "germany", "Spain", 'A, "B"\\', "Line\nbreak\r\n", "#1", "null"]
-    customers = _draw(
-        pick, 400, scores, countries, [None, "Female", "Male ", " "], [None, *range(18, 80)], [None, -1, *range(12)],
-        balances, [None, -1, 1, 2, 6], [None, 0, 1], [None, nan, 5e4, 7e4], [None, 0, 0, 0, 1, 1, 2], keyed=True,
-    )
-    loans = _draw(
-        pick, 400, [None, nan, inf, -1.0, 0.0, 0.01, 2.675, 1000.25, 1e5, 123456.78, 4.4e7] + [5e4] * 4,
-        [None, nan, 0.0, 0.1, 6.0, 10.0, 12.0, 17.3, 55.0], [None, -12, 0, 1, 2, 12, 13, 60, 1030],
-        [None, "аннуитетный"] + ["Аннуитетный", "Дифференцированный"] * 4,
-        [None, dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2023, 12, 1), dt.date(2024, 3, 10)], keyed=True,
-    )
+    people = (scores, countries, [None, "Female", "Male ", " "], [None, *range(18, 80)], [None, -1, *range(12)])
+    accounts = (balances, [None, -1, 1, 2, 6], [None, 0, 1], [None, nan, 5e4, 7e4])
+    customers = _draw(pick, 400, *people, *accounts, [None, 0, 0, 0, 1, 1, 2], keyed=True)
+
+    amounts = [None, nan, inf, -1.0, 0.0, 0.01, 2.675, 1000.25, 1e5, 123456.78, 4.4e7] + [5e4] * 4
+    rates, terms = [None, nan, 0.0, 0.1, 6.0, 10.0, 12.0, 17.3, 55.0], [None, -12, 0, 1, 2, 12, 13, 60, 1030]
+    types = [None, "аннуитетный"] + ["Аннуитетный", "Дифференцированный"] * 4
+    starts = [None, dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2023, 12, 1), dt.date(2024, 3, 10)]
+    loans = _draw(pick, 400, amounts, rates, terms, types, starts, keyed=True)
     return {"flows": flows + flows[:1] * 200, "churn": customers, "loans": loans}
 
 
@@ -160,11 +159,10 @@ def _requests_and_files(pick: random.Random) -> dict:
     currencies = ["доллар", "ЕВРО", "Рубль"] * 3 + ["фунт", "USD"]
     amounts = ["1", "+40", ".5", "7.", "2.5E-1", "2.675", "100"] * 3
     amounts += ["0", "-20", "1e-999", "1,5", "nan", "inf", "1d", "0x1p3", "1e999", "١", "."]
-    texts = [
-        f"{lead}{base}{gap}{quote} {amount}{lead}"
-        for lead, base, gap, quote, amount in _draw(pick, 300, ["", "\n"], currencies, " \t\xa0 \x85", currencies, amounts)
-    ]
-    texts += [None, "", " ", "/start", " /help me now", "/values", "/START", "/started", "евро рубль", "евро рубль 1 2"] * 4
+    parts = _draw(pick, 300, ["", "\n"], currencies, " \t\xa0\u2003\x85", currencies, amounts)
+    texts = [f"{lead}{base}{gap}{quote} {amount}{lead}" for lead, base, gap, quote, amount in parts]
+    others = [None, "", " ", "/start", " /help me now", "/values", "/START", "/started", "евро рубль", "евро рубль 1 2"]
+    texts += others * 4
     messages = _draw(pick, 500, [1, 1, 2], moments + moments[15:16] * 15, texts, keyed=True)
 
     names = ["USD.json", "EUR.json", "RUB.json"] * 3 + ["GBP.json", "usd.json", "x.json.json"]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 from tests.awkward import write_awkward_tables
 from tests.support import settings
 
@@ -57,14 +57,14 @@ def data_dir(request, spark, sample_data):
     elif request.param == "empty":
         yield request.getfixturevalue("empty_tables")
     else:
-        with settings(spark, {MAX_GROUP_ROWS: 20} if request.param == "awkward-split" else {}):
+        with settings(spark, {HOT_GROUP_ROWS: 20} if request.param == "awkward-split" else {}):
             yield request.getfixturevalue("awkward_tables")
 
 
 @pytest.fixture(params=["whole", "split", "split-unbroadcast"])
 def any_group_size(request, spark):
     """Run a test with groups kept whole, with groups of over 20 rows split, and also without broadcasts."""
-    split = {MAX_GROUP_ROWS: 20}
+    split = {HOT_GROUP_ROWS: 20}
     unbroadcast = {**split, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, {"whole": {}, "split": split, "split-unbroadcast": unbroadcast}[request.param]):
         yield

@@ -64,7 +64,8 @@ def test_whiskers_stop_at_the_last_value_within_reach():
 def test_density_equals_a_sum_over_all_values(approximate, error):
     draw = np.random.default_rng(4)
     values = np.concatenate([np.zeros(700), draw.normal(1e5, 3e4, 1400), [4e9]])
-    rows = [("real", float(value)) for value in values] + [("real", math.nan), ("flat", 0.1), ("flat", 0.1), ("one", 1.0)]
+    rows = [("real", float(value)) for value in values]
+    rows += [("real", math.nan), ("flat", 0.1), ("flat", 0.1), ("one", 1.0)]
     curve = kde(frame("g string, v double", rows), "v", ["g"], approximate=approximate).toPandas().sort_values("point")
 
     width = values.std(ddof=1) * len(values) ** -0.2

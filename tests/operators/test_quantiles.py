@@ -63,8 +63,9 @@ def test_annotate_keeps_every_row():
     assert rows_of(found) == [("a", v, 4, 1.0) for v in (1, 1, 4, None)] + [(None, v, 40, 20.0) for v in range(41)]
 
 
-def test_more_hot_keys_than_can_be_listed(monkeypatch):
+@pytest.mark.parametrize("half", [15, 250], ids=["rest left whole", "all split"])
+def test_more_hot_keys_than_can_be_listed(monkeypatch, half):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
-    rows = [(group, value + group) for group in range(5) for value in range(31)] + [(9, 1)]
+    rows = [(group, value + group) for group in range(5) for value in range(2 * half + 1)] + [(9, 1)]
     found = summarise(frame("g int, v int", rows), ["g"], "v", MEDIAN)
-    assert rows_of(found) == [(group, 15.0 + group) for group in range(5)] + [(9, 1.0)]
+    assert rows_of(found) == [(group, half + group) for group in range(5)] + [(9, 1.0)]

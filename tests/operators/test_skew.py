@@ -2,16 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys, attach, salted_join
-from tallyhouse.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 from tests.support import frame, rows_of, settings
 
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_GROUP_ROWS: 100}
+SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 100}
 
 
 def test_only_keys_over_the_limit_are_hot(spark):
     df = frame("k string", [("big",)] * 4 + [(None,)] * 5 + [("small",)] * 3)
     assert not HotKeys.find(df, ["k"])
-    with settings(spark, {MAX_GROUP_ROWS: 3}):
+    with settings(spark, {HOT_GROUP_ROWS: 3}):
         small, large = HotKeys.find(df, ["k"]).split(df)
     assert rows_of(small) == [("small",)] * 3
     assert rows_of(large.distinct()) == [("big",), (None,)]

@@ -14,15 +14,15 @@ from tests.support import area_under_roc, evaluate, frame, rows_of, run_duckdb
 
 
 def test_a_band_includes_its_start():
-    bands = {299: "Deep", 300: "Very_Poor", 600: "Poor", 601: "Fair", 661: "Good", 850: "Excellent", 851: "Top", None: None}
-    assert evaluate(credit_band("x"), "int", list(bands)) == list(bands.values())
+    bands = {299: "Deep", 300: "Very_Poor", 600: "Poor", 601: "Fair", 661: "Good", 850: "Excellent", 851: "Top"}
+    assert evaluate(credit_band("x"), "int", [*bands, None]) == [*bands.values(), None]
 
 
 def test_an_export_with_capitalised_and_extra_columns_is_understood(spark, tmp_path):
     # A made-up customer.
     (tmp_path / "bank.csv").write_text('RowNumber,Surname,Exited,NumOfProducts,Gender\n1,Doe,1,2,""\n')
     customers = read_customers_csv(spark, str(tmp_path))
-    assert customers.dtypes == [("surname", "string"), ("exited", "int"), ("num_of_products", "int"), ("gender", "string")]
+    assert customers.schema.simpleString() == "struct<surname:string,exited:int,num_of_products:int,gender:string>"
     assert rows_of(customers) == [("Doe", 1, 2, None)]
 
 

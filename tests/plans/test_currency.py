@@ -27,7 +27,8 @@ def test_the_last_entry_of_a_repeated_key_wins():
 
 
 def test_a_request_gets_the_response_in_force_and_never_an_older_one():
-    files = responses((1, b'{"rates":{"EUR":0.5}}'), (1, b'{"rates":{"EUR":0.875}}'), (3, b"<html>"), (5, b'{"rates":{}}'))
+    tied = [(1, b'{"rates":{"EUR":0.5}}'), (1, b'{"rates":{"EUR":0.875}}')]
+    files = responses(*tied, (3, b"<html>"), (5, b'{"rates":{}}'))
     converted = convert_as_sent(messages(*((hour, "ДОЛЛАР евро 100") for hour in (0, 1, 3, 5))), files)
     assert rows_of(converted, "request_id", "result", "error") == [
         (0, None, "bad_payload"),

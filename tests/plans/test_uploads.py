@@ -45,13 +45,13 @@ def read_uploads(data_dir):
             continue
         for encoding in ("utf-8", "cp1251", "latin-1"):
             try:
-                text = file["content"].decode(encoding).removeprefix("﻿")
+                text = file["content"].decode(encoding).removeprefix("\ufeff")
                 break
             except UnicodeDecodeError:
                 continue
         # The csv module would end a record at a lone CR, which is plain text here.
-        reader = csv.reader(io.StringIO(re.sub("\r(?!\n)", "", text), newline=""), delimiter=";")
-        records = [[field.replace("", "\r") for field in record] for record in reader if record]
+        reader = csv.reader(io.StringIO(re.sub("\r(?!\n)", "\ue000", text), newline=""), delimiter=";")
+        records = [[field.replace("\ue000", "\r") for field in record] for record in reader if record]
         yield Upload(file["file_id"], file["file_name"], encoding, records[0] if records else [], records[1:])
 
 
@@ -145,7 +145,8 @@ def test_a_very_long_quoted_field_is_read_whole():
 def test_other_separators(sep):
     content = 'a#b\n"1#2"#3;4\n5\n'.replace("#", sep).encode()
     found = read_cells(frame("file_id bigint, content binary", [(1, content)]), sep)
-    assert rows_of(found, "record_no", "position", "value") == [(1, 1, f"1{sep}2"), (1, 2, "3;4"), (2, 1, "5"), (2, 2, None)]
+    expected = [(1, 1, f"1{sep}2"), (1, 2, "3;4"), (2, 1, "5"), (2, 2, None)]
+    assert rows_of(found, "record_no", "position", "value") == expected
 
 
 def test_one_large_file_is_parsed_by_many_tasks():

@@ -76,8 +76,8 @@ def test_loads_give_the_same_table_in_any_order_and_when_repeated(spark, payload
     assert sum(added) == 3
     rain = {YESTERDAY: 2.4, TODAY: 4.8, TOMORROW: 2.4}
     assert rows_of(table.read(), "date", "run_id", "total_precip") == [(d, 2, pytest.approx(rain[d])) for d in rain]
-    failed = spark.read.parquet(ingest.failed_runs_path(table))
-    assert rows_of(failed) == [(1, "Omsk", TODAY, "archive: not_json")]
+    failed = rows_of(ingest.read_failed_runs(table), "run_id", "city", "as_of", "fault")
+    assert failed == [(1, "Omsk", TODAY, "archive: not_json")]
 
 
 def test_a_load_that_stops_between_its_steps_can_be_retried(spark, payloads, table, tmp_path, monkeypatch):
@@ -98,7 +98,8 @@ def test_a_load_that_stops_between_its_steps_can_be_retried(spark, payloads, tab
 def test_observed_days_replace_forecasts_and_a_second_merge_changes_no_value(spark, payloads, table):
     ingest.run_ingest(spark, payloads, table.path)
     hours = [MIDNIGHT + dt.timedelta(hours=at) for at in range(47)]
-    readings = frame(SCHEMAS["weather_hourly"], [(ts, city, None, 0.0, 1.0, ts) for ts in hours for city in ("Omsk", "Ufa")])
+    rows = [(ts, city, None, 0.0, 1.0, ts) for ts in hours for city in ("Omsk", "Ufa")]
+    readings = frame(SCHEMAS["weather_hourly"], rows)
 
     assert rows_of(ingest.upsert_observed(table, readings), "city", "date", "avg_temp", "action") == [
         ("Omsk", YESTERDAY, 20.0, "kept"),

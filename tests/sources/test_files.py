@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from tallyhouse.sources.files import scan_csv, scan_parquet, sink_append, sink_csv, sink_parquet, unseen_rows
+from tallyhouse.sources.files import scan_csv, scan_parquet, sink_csv, sink_parquet, sink_tables, sink_unseen
 from tallyhouse.sources.tolerant_csv import scan_csv_any_encoding
 from tests.support import frame, rows_of
 
@@ -25,11 +25,17 @@ def test_a_result_replaces_the_previous_one(tmp_path):
     assert rows_of(sink_parquet(frame("x int", [(2,)]), str(tmp_path / "result"))) == [(2,)]
 
 
+def test_a_failure_among_several_results_is_raised(spark, tmp_path):
+    tables = {"good": lambda: spark.range(1), "bad": lambda: spark.range(1).selectExpr("1 / id AS x")}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        sink_tables(spark, str(tmp_path), tables)
+
+
 def test_appending_unseen_rows_twice_adds_them_once(spark, tmp_path):
     path = str(tmp_path / "table")
-    for batch in ([(1,)], [(1,), (2,)], [(2,)]):
-        sink_append(unseen_rows(frame("x int", batch), path, "x"), path)
-    assert rows_of(scan_parquet(spark, path)) == [(1,), (2,)]
+    for batch in ([], [(1, 0)], [(1, 0), (2, 0)], [(2, 0)]):
+        sink_unseen(frame("x int, part int", batch), path, "x", "part")
+    assert rows_of(scan_parquet(spark, path)) == [(1, 0), (2, 0)]
 
 
 def test_files_of_different_encodings_make_one_typed_table(spark, tmp_path):
@@ -37,7 +43,7 @@ def test_files_of_different_encodings_make_one_typed_table(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes("Дата;Город;n;x\r\nx;Уфа;NA;2.5\r\n".encode("cp1251"))
     (tmp_path / "c.csv").write_bytes(b"n;note\n3;\xe9\x98\n")
     df = scan_csv_any_encoding(spark, str(tmp_path))
-    assert dict(df.dtypes) == {"Дата": "timestamp_ntz", "Город": "string", "n": "bigint", "x": "double", "note": "string"}
+    assert df.schema.simpleString() == "struct<Дата:timestamp_ntz,Город:string,n:bigint,x:double,note:string>"
     assert rows_of(df) == [
         (dt.datetime(2024, 3, 4), "Омск", 1, 1.0, None),
         (None, "Уфа", None, 2.5, None),

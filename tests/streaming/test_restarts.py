@@ -10,7 +10,7 @@ from tallyhouse.plans.currency import sql as currency_sql
 from tallyhouse.plans.flows import sql as flows_sql
 from tallyhouse.plans.weather import sql as weather_sql
 from tallyhouse.plans.weather.daily import DAY_COLUMNS
-from tallyhouse.plans.weather.ingest import daily_table, failed_runs_path
+from tallyhouse.plans.weather.ingest import daily_table, read_failed_runs
 from tallyhouse.sources.tables import SCHEMAS, stream_table
 from tallyhouse.streaming import currency, flows, weather
 from tallyhouse.streaming.control import start, wait_for
@@ -52,7 +52,7 @@ def test_the_earliest_run_wins_even_if_it_lands_last(spark, feed, output, awkwar
     table = daily_table(spark, output)
     assert table.superseded_folders()
     assert_matches_sql(table.read().select(*DAY_COLUMNS, "run_id"), weather_sql.DAYS_OF_EARLIEST_RUNS, awkward_tables)
-    failed = spark.read.parquet(failed_runs_path(table)).select("run_id")
+    failed = read_failed_runs(table).select("run_id")
     assert_matches_sql(failed, f"SELECT run_id FROM ({weather_sql.PAYLOAD_CHECKS}) WHERE NOT is_valid", awkward_tables)
 
 
