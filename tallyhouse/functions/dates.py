@@ -49,3 +49,9 @@ def utc_instant(col: ColumnOrName) -> Column:
     moment = column(col)
     days = F.unix_date(moment.cast("date")).cast("long")
     return F.timestamp_seconds(((days * 24 + F.hour(moment)) * 60 + F.minute(moment)) * 60 + F.second(moment))
+
+
+def utc_clock_time(col: ColumnOrName) -> Column:
+    """Turn an instant into the zone-less timestamp that a clock in UTC shows."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.unix_micros(column(col)) * F.expr("INTERVAL 1 MICROSECOND")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.operators.boxplots import box_stats
+from tallyhouse.operators.boxplots import box_stats, mark_outliers
 from tallyhouse.operators.density import kde
 from tallyhouse.operators.histograms import histogram_stacked
 from tallyhouse.operators.selection import filter_compare, xy_series
@@ -58,6 +58,12 @@ def churn_balance_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(_with_outcome(spark, data_dir).select("exited", "balance"), "balance", ["exited"])
 
 
+def churn_balance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that the balance box plot of their class shows as points beyond the whiskers."""
+    customers = _with_outcome(spark, data_dir).select("row_num", "exited", "balance")
+    return mark_outliers(customers, "balance", ["exited"]).where("is_outlier").select(*customers.columns, "q1", "q3")
+
+
 def churn_age_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of age for customers who stayed and who left."""
     return kde(_stayed_or_left(spark, data_dir), "age", ["exited"])

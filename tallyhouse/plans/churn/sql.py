@@ -75,18 +75,23 @@ FROM (FROM bins, (SELECT DISTINCT exited FROM known)) LEFT JOIN known USING (num
 GROUP BY num_of_products, exited
 """
 
-BALANCE_BOX = """
-WITH quartiles AS (
-    SELECT exited, balance, quantile_cont(balance, 0.25) OVER class AS q1, median(balance) OVER class AS median,
+_MARKED_BALANCES = """
+quartiles AS (
+    SELECT *, quantile_cont(balance, 0.25) OVER class AS q1, median(balance) OVER class AS median,
            quantile_cont(balance, 0.75) OVER class AS q3
     FROM churn WHERE exited IS NOT NULL AND NOT isnan(balance) WINDOW class AS (PARTITION BY exited)
 ),
-marked AS (SELECT *, balance BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM quartiles)
+marked AS (SELECT *, balance BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM quartiles)"""
+
+BALANCE_BOX = f"""
+WITH {_MARKED_BALANCES}
 SELECT exited, count(*) AS n, q1, median, q3, min(balance) FILTER (inside) AS whisker_low,
        max(balance) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS n_outliers
 FROM marked GROUP BY ALL
 """
 
+BALANCE_OUTLIERS = f"WITH {_MARKED_BALANCES} SELECT row_num, exited, balance, q1, q3 FROM marked WHERE NOT inside"
+
 _DENSITY = """
 WITH samples AS (
     SELECT exited, {column}::DOUBLE AS value FROM churn WHERE exited IN (0, 1) AND isfinite({column}::DOUBLE)

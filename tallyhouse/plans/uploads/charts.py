@@ -1,9 +1,17 @@
-"""The charts of each uploaded file: a histogram per numeric column, and a line through the first two."""
+"""The charts of each uploaded file: a histogram per numeric column, and lines through pairs of columns.
 
-from pyspark.sql import DataFrame
+A line consists of the records in which both ``x`` and ``y`` are present. ``point`` numbers them by x and then
+by record, and a file with fewer than two has no line.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import parse_decimal
+from tallyhouse.functions.dates import parse_timestamp
+from tallyhouse.functions.text import mentions, parse_decimal
+from tallyhouse.operators.cleaning import DATE_KEYWORDS
 from tallyhouse.operators.histograms import histogram_auto
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.operators.quantiles import annotate
@@ -28,15 +36,22 @@ def column_histograms(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 
 
 def line_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """Return the complete pairs ``x``, ``y`` of each file's first two numeric columns that have values.
+    """Return the line through each file's first two numeric columns that have values."""
+    return _lines(files, sep, F.get("numeric", 0), F.get("numeric", 1), parse_decimal)
+
+
+def time_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+    """Return the line of each file's first numeric column over its first date column that holds a date."""
+    return _lines(files, sep, F.get("dated", 0), F.get("numeric", 0), parse_timestamp)
 
-    ``point`` numbers them by x and then by record. A file with fewer than two pairs has no line.
-    """
 
+def _lines(files: DataFrame, sep: str, x_at: Column, y_at: Column, read_x: Callable[[Column], Column]) -> DataFrame:
     def parse(some: DataFrame) -> DataFrame:
-        records = read_records(some.join(_axes(some, sep), "file_id"), sep).where(F.col("record_no") > 0)
-        x, y = (parse_decimal(F.try_element_at("fields", F.col("axes")[at])) for at in (0, 1))
-        return with_columns_once(records, {"x": x, "y": y}).select("file_id", "record_no", "x", "y").dropna()
+        axes = _plottable_positions(some, sep).select("file_id", x_at.alias("x_at"), y_at.alias("y_at")).dropna()
+        records = read_records(some.join(axes, "file_id"), sep).where(F.col("record_no") > 0)
+        x, y = (F.try_element_at("fields", F.col(position)) for position in ("x_at", "y_at"))
+        pairs = with_columns_once(records, {"x": read_x(x), "y": parse_decimal(y)})
+        return pairs.select("file_id", "record_no", "x", "y").dropna()
 
     def analyse(pairs: DataFrame, hot: HotKeys) -> DataFrame:
         drawable = annotate(pairs, ["file_id"], {"n_points": F.count("*")}, hot=hot).where("n_points >= 2")
@@ -45,9 +60,15 @@ def line_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     return by_file_size(files, parse, analyse).select("file_id", "point", "record_no", "x", "y")
 
 
-def _axes(files: DataFrame, sep: str) -> DataFrame:
-    columns = read_cells(files, sep).dropna(subset="value").groupBy(*COLUMN_KEY).agg(F.max(is_text()).alias("has_text"))
-    # A file's list of positions is no longer than its header.
-    first_two = F.slice(F.sort_array(F.collect_list("position")), 1, 2)
-    axes = columns.where("NOT has_text").groupBy("file_id").agg(first_two.alias("axes"))
-    return axes.where(F.size("axes") == 2)
+def _plottable_positions(files: DataFrame, sep: str) -> DataFrame:
+    """List per file the positions of its ``numeric`` and ``dated`` columns; the header bounds their number."""
+    columns = (
+        read_cells(files, sep)
+        .dropna(subset="value")
+        .groupBy(*COLUMN_KEY, "column_name")
+        .agg(F.max(is_text()).alias("has_text"), F.count(parse_timestamp("value")).alias("n_dates"))
+    )
+    kinds = {"numeric": ~F.col("has_text"), "dated": (F.col("n_dates") > 0) & mentions("column_name", DATE_KEYWORDS)}
+    return columns.groupBy("file_id").agg(
+        *(F.sort_array(F.collect_list(F.when(fits, F.col("position")))).alias(name) for name, fits in kinds.items())
+    )

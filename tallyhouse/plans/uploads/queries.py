@@ -38,6 +38,11 @@ def csv_line_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.line_series(_uploads(spark, data_dir))
 
 
+def csv_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's line chart of its first numeric column over its first date column."""
+    return charts.time_series(_uploads(spark, data_dir))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load(spark, data_dir, "landed_files").where(F.col("folder") == "uploads")
     return files.select("file_id", "file_name", "content")

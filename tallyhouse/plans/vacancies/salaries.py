@@ -12,9 +12,11 @@ from tallyhouse.plans.vacancies.titles import DATA_SCIENCE_TITLES, filter_non_ju
 from tallyhouse.scratch import materialize
 
 
-def salary_midpoint(low: ColumnOrName = "salary_from", high: ColumnOrName = "salary_to") -> Column:
-    """Return the mean of both bounds, or the one that is stated, or null."""
-    low, high = column(low).cast("double"), column(high).cast("double")
+def salary_midpoint(
+    low: ColumnOrName = "salary_from", high: ColumnOrName = "salary_to", kind: str = "double"
+) -> Column:
+    """Return the mean of both bounds, or the one that is stated, or null, computed in the type ``kind``."""
+    low, high = column(low).cast(kind), column(high).cast(kind)
     return F.coalesce((low + high) / 2, low, high)
 
 
@@ -30,7 +32,7 @@ def salary_overview(vacancies: DataFrame) -> DataFrame:
 def salary_by_experience(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
     """Return the mean salary of matching non-junior vacancies for each level of experience."""
     offers = filter_title_rule(filter_non_junior(vacancies), rule).select(
-        F.trim("experience").alias("experience"), salary_midpoint().alias("salary")
+        F.trim("experience").alias("experience"), salary_midpoint(kind="decimal(21,1)").alias("salary")
     )
     avg_salary = rounded_mean("salary", mode="half_ceiling").cast("long")
     return offers.dropna().groupBy("experience").agg(avg_salary.alias("avg_salary"), F.count("*").alias("n_vacancies"))

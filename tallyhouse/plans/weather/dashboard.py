@@ -20,7 +20,7 @@ from tallyhouse.operators.skew import attach
 from tallyhouse.operators.timeseries import PERIODS, moving_average, resample
 from tallyhouse.plans.weather.daily import MEASURES, comfort_index
 from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
-from tallyhouse.sources.files import sink_tables
+from tallyhouse.sources.files import sink_parquet, sink_tables
 
 # Band edges in °C and mm; each band includes its upper edge.
 TEMPERATURE_EDGES, TEMPERATURE_LABELS = (-100, 5, 20, 50), ("cold", "mild", "hot")
@@ -55,12 +55,13 @@ def run_dashboard(stored: DataFrame, output: str, view: DashboardView = Dashboar
         stored = stored.withColumn("comfort_index", F.lit(None))
     # Comfort is judged on what was measured, before any gap is filled.
     scored = stored.withColumn("comfort_index", F.coalesce("comfort_index", comfort_index(*MEASURES)))
-    days = filter_keys_dates(label_days(fill_gaps(scored)), "city", view.cities, view.start, view.end)
+    selected = filter_keys_dates(label_days(fill_gaps(scored)), "city", view.cities, view.start, view.end)
+    # The other panels read this one, and so never go back to the whole table.
+    days = sink_parquet(selected, f"{output}/days")
 
     order = [name for name in ("date", "row_id") if name in days.columns]
     series = days.select("city", *order, view.measure)
     panels = {
-        "days": lambda: days,
         "histograms": lambda: histogram_fixed(days, MEASURES),
         "temperature_box": lambda: temperature_box(days),
         "city_means": lambda: group_means(days, ["city"], MEASURES),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.functions.dates import utc_clock_time
 
 # Quotes are doubled inside quoted fields, and spaces around a value are part of it.
 _CSV_DIALECT = {
@@ -47,10 +48,11 @@ def scan_raw_files(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     ``file_id`` is a hash of the path, and ``landed_at`` the time of the last change in UTC.
     """
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    name = F.substring_index("path", "/", -1)
-    changed = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return files.select(
-        F.xxhash64("path").alias("file_id"), name.alias("file_name"), changed.alias("landed_at"), "content"
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        utc_clock_time("modificationTime").alias("landed_at"),
+        "content",
     )
 
 

@@ -109,12 +109,24 @@ def histograms(upload):
         yield from ((position, at + 1, low + at * span / k, low + (at + 1) * span / k, counts[at]) for at in range(k))
 
 
-def line(upload):
-    axes = [values for _, _, kind, values in upload.columns() if kind == "numeric" and any(values)][:2]
+def typed_columns(upload, wanted_kind, read):
+    columns = [values for _, _, kind, values in upload.columns() if kind == wanted_kind]
+    typed = [[read(value) if value else None for value in values] for values in columns]
+    return [values for values in typed if values.count(None) < len(values)]
+
+
+def points(axes):
     records = enumerate(zip(*axes), start=1) if len(axes) == 2 else []
-    pairs = sorted((float(x), number, float(y)) for number, (x, y) in records if x and y)
-    if len(pairs) >= 2:
-        yield from ((point, number, x, y) for point, (x, number, y) in enumerate(pairs, start=1))
+    pairs = sorted((x, number, y) for number, (x, y) in records if None not in (x, y))
+    return [(point, number, x, y) for point, (x, number, y) in enumerate(pairs, start=1) if len(pairs) >= 2]
+
+
+def line(upload):
+    return points(typed_columns(upload, "numeric", float)[:2])
+
+
+def timeline(upload):
+    return points(typed_columns(upload, "datetime", moment)[:1] + typed_columns(upload, "numeric", float)[:1])
 
 
 @pytest.mark.parametrize(
@@ -126,6 +138,7 @@ def line(upload):
         (queries.csv_date_columns, dates),
         (queries.csv_auto_histograms, histograms),
         (queries.csv_line_series, line),
+        (queries.csv_time_series, timeline),
     ],
 )
 def test_report_equals_reading_each_file_by_hand(spark, data_dir, report, by_hand):

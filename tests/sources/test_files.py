@@ -1,8 +1,17 @@
 import datetime as dt
+import os
 
 import pytest
 
-from tallyhouse.sources.files import scan_csv, scan_parquet, sink_csv, sink_parquet, sink_tables, sink_unseen
+from tallyhouse.sources.files import (
+    scan_csv,
+    scan_parquet,
+    scan_raw_files,
+    sink_csv,
+    sink_parquet,
+    sink_tables,
+    sink_unseen,
+)
 from tallyhouse.sources.tolerant_csv import scan_csv_any_encoding
 from tests.support import frame, rows_of
 
@@ -20,6 +29,14 @@ def test_csv_types_are_inferred(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path)).dtypes == [("n", "int"), ("x", "double"), ("name", "string")]
 
 
+def test_raw_files_keep_their_name_time_and_bytes(spark, tmp_path):
+    file, changed = tmp_path / "выгрузка 1+1.csv", dt.datetime(2024, 11, 3, 4, 45, 1, tzinfo=dt.timezone.utc)
+    file.write_bytes(b"\xff\x00")
+    os.utime(file, (0, changed.timestamp()))
+    found = rows_of(scan_raw_files(spark, str(tmp_path)), "file_name", "landed_at", "content")
+    assert found == [(file.name, changed.replace(tzinfo=None), b"\xff\x00")]
+
+
 def test_a_result_replaces_the_previous_one(tmp_path):
     sink_parquet(frame("x int", [(1,)]), str(tmp_path / "result"))
     assert rows_of(sink_parquet(frame("x int", [(2,)]), str(tmp_path / "result"))) == [(2,)]

@@ -43,6 +43,8 @@ def evaluate(expression, kind: str, values: list) -> list:
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation,filter_pushdown'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
