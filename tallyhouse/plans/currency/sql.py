@@ -1,6 +1,6 @@
 """What the currency queries return, stated in DuckDB's SQL."""
 
-_REQUESTS = r"""
+REQUESTS = r"""
 tokenised AS (
     SELECT DISTINCT *, regexp_extract_all(text, '[^\pZ\t-\r\x{85}]+') AS tokens
     FROM fx_requests WHERE text IS NOT NULL
@@ -16,7 +16,7 @@ requests AS (
     FROM tokenised WHERE coalesce(tokens[1], '') NOT IN ('/start', '/help', '/values')
 )"""
 
-_SHEETS = r"""
+SHEETS = r"""
 responses AS (
     SELECT file_id, regexp_replace(file_name, '\.json$', '') AS base, landed_at,
            try_cast(try(decode(content)) AS JSON) AS doc
@@ -28,46 +28,35 @@ pairs AS (
     FROM (FROM sheets WHERE readable), json_each(doc -> 'rates')
 )"""
 
-_ERROR = """
+ERROR = """
 coalesce(fault, CASE WHEN codes[1] IS NULL THEN 'unknown_base' WHEN codes[2] IS NULL THEN 'unknown_quote'
                      WHEN readable IS NOT TRUE THEN 'bad_payload' WHEN rate IS NULL THEN 'no_rate' END)"""
 
-_RESULT = "if(error IS NULL, printf('%.2f', rate * number)::DOUBLE, NULL)"
+RESULT = "if(error IS NULL, printf('%.2f', rate * number)::DOUBLE, NULL)"
 
 PARSED_REQUESTS = f"""
-WITH {_REQUESTS}
+WITH {REQUESTS}
 SELECT request_id, if(fault IS NULL, tokens[1], NULL) AS base_name,
        if(fault IS NULL, tokens[2], NULL) AS quote_name, if(fault IS NULL, number, NULL) AS amount, fault AS error
 FROM requests
 """
 
 CURRENCY_PAIRS = f"""
-WITH {_SHEETS}
+WITH {SHEETS}
 SELECT file_id, quote, base, landed_at, rate,
        CASE WHEN NOT readable THEN 'bad_payload' WHEN rate IS NULL THEN 'no_rate' END AS error
 FROM sheets LEFT JOIN pairs USING (file_id)
 """
 
 CONVERSIONS_AS_SENT = f"""
-WITH {_REQUESTS}, {_SHEETS},
+WITH {REQUESTS}, {SHEETS},
 in_force AS (FROM sheets QUALIFY file_id = max(file_id) OVER (PARTITION BY base, landed_at)),
 matched AS (FROM requests ASOF LEFT JOIN in_force ON base = codes[1] AND sent_at >= landed_at),
 priced AS (
-    SELECT request_id, codes, number, rate, {_ERROR} AS error
+    SELECT request_id, codes, number, rate, {ERROR} AS error
     FROM matched LEFT JOIN pairs ON pairs.file_id = matched.file_id AND quote = codes[2]
 )
 SELECT request_id, if(error IS NULL, codes[1], NULL) AS base, if(error IS NULL, codes[2], NULL) AS quote,
-       if(error IS NULL, number, NULL) AS amount, if(error IS NULL, rate, NULL) AS rate, {_RESULT} AS result, error
+       if(error IS NULL, number, NULL) AS amount, if(error IS NULL, rate, NULL) AS rate, {RESULT} AS result, error
 FROM priced
 """
-
-CONVERSIONS_AT_LATEST_RATES = f"""
-WITH {_REQUESTS}, {_SHEETS},
-latest AS (SELECT DISTINCT ON (base) * FROM sheets WHERE readable ORDER BY landed_at DESC, file_id DESC),
-priced AS (
-    SELECT request_id, chat_id, number, rate, {_ERROR} AS error
-    FROM requests LEFT JOIN latest ON base = codes[1]
-    LEFT JOIN pairs ON pairs.file_id = latest.file_id AND quote = codes[2]
-)
-SELECT request_id, chat_id, {_RESULT} AS result, error FROM priced
-"""

@@ -2,7 +2,7 @@
 
 _RATIO = "in_bytes / nullif(out_bytes::DOUBLE + 1, 0)"
 _SUSPICIOUS = f"{_RATIO} > 10 AND flow_duration_milliseconds < 500 AND in_pkts > 10"
-_RULE_SCORES = f"""
+RULE_SCORES = f"""
     count(*) FILTER ({_SUSPICIOUS}) AS total_flagged,
     count(*) FILTER ({_SUSPICIOUS} AND label <> 0) AS true_attacks,
     coalesce(true_attacks / nullif(total_flagged, 0), 0) AS rule_precision"""
@@ -99,9 +99,7 @@ SELECT * EXCLUDE (label, attack), (label <> 0)::INT AS is_attack, {_RATIO} AS by
 FROM flows
 """
 
-RULE_PRECISION = f"SELECT {_RULE_SCORES} FROM flows"
-
-RULE_PRECISION_BY_HOST = f"SELECT dst_addr, count(*) AS n_flows, {_RULE_SCORES} FROM flows GROUP BY dst_addr"
+RULE_PRECISION = f"SELECT {RULE_SCORES} FROM flows"
 
 THRESHOLD_SWEEP = f"""
 SELECT min_ratio, max_ms, min_pkts, count(dst_addr) AS total_flagged,

@@ -30,7 +30,7 @@ long AS (
 _FIRST_WRITES = """
 first_writes AS (FROM weather QUALIFY row_id = min(row_id) OVER (PARTITION BY city, date))"""
 
-_DAY_FIGURES = f"""
+DAY_FIGURES = f"""
     avg(if(isnan(temperature), NULL, temperature)) AS avg_temp,
     coalesce(sum(if(isnan(precipitation), NULL, precipitation)), 0) AS total_precip,
     avg(if(isnan(wind_speed), NULL, wind_speed)) AS avg_wind,
@@ -78,12 +78,12 @@ hours AS (
     FROM (FROM bodies QUALIFY bool_and(status = 'ok') OVER (PARTITION BY run_id))
 )"""
 
-_RUN_DAYS = f"""{_HOURS},
+RUN_DAYS = f"""{_HOURS},
 run_days AS (
-    SELECT city, ts::DATE AS date, {_DAY_FIGURES}, run_id, as_of FROM hours GROUP BY city, date, run_id, as_of
+    SELECT city, ts::DATE AS date, {DAY_FIGURES}, run_id, as_of FROM hours GROUP BY city, date, run_id, as_of
 )"""
 
-_FROM_EARLIEST_RUN = "QUALIFY run_id = min(run_id) OVER (PARTITION BY city, date)"
+FROM_EARLIEST_RUN = "QUALIFY run_id = min(run_id) OVER (PARTITION BY city, date)"
 _NEW_DAYS = "SELECT * EXCLUDE (as_of) FROM run_days ANTI JOIN weather USING (city, date)"
 
 REQUEST_WINDOWS = """
@@ -105,24 +105,16 @@ FROM bodies GROUP BY run_id, city, as_of
 PAYLOAD_HOURS = f"WITH {_HOURS} SELECT * EXCLUDE (as_of) FROM hours"
 
 DAILY_ROLLUP = f"""
-SELECT city, ts::DATE AS date, {_DAY_FIGURES}, count(*) AS n_readings FROM weather_hourly GROUP BY city, date
+SELECT city, ts::DATE AS date, {DAY_FIGURES}, count(*) AS n_readings FROM weather_hourly GROUP BY city, date
 """
 
-FINISHED_DAYS = f"""
-WITH kept AS (FROM weather_hourly WHERE received_at < ts::DATE + INTERVAL 2 DAYS)
-SELECT city, ts::DATE AS date, {_DAY_FIGURES}, count(*) AS n_readings
-FROM kept WHERE ts::DATE + INTERVAL 2 DAYS <= (SELECT max(ts) FROM kept) GROUP BY city, date
-"""
-
-DAYS_OF_EARLIEST_RUNS = f"WITH {_RUN_DAYS} SELECT * EXCLUDE (as_of) FROM run_days {_FROM_EARLIEST_RUN}"
-
-ADDED_HISTORY = f"WITH {_RUN_DAYS} {_NEW_DAYS} WHERE date < as_of {_FROM_EARLIEST_RUN}"
+ADDED_HISTORY = f"WITH {RUN_DAYS} {_NEW_DAYS} WHERE date < as_of {FROM_EARLIEST_RUN}"
 
-ADDED_FORECAST = f"WITH {_RUN_DAYS} {_NEW_DAYS} WHERE date >= as_of {_FROM_EARLIEST_RUN}"
+ADDED_FORECAST = f"WITH {RUN_DAYS} {_NEW_DAYS} WHERE date >= as_of {FROM_EARLIEST_RUN}"
 
 TABLE_AFTER_FULL_LOAD = f"""
-WITH {_RUN_DAYS}, {_FIRST_WRITES}
-({_NEW_DAYS} {_FROM_EARLIEST_RUN})
+WITH {RUN_DAYS}, {_FIRST_WRITES}
+({_NEW_DAYS} {FROM_EARLIEST_RUN})
 UNION ALL SELECT city, date, avg_temp, total_precip, avg_wind, is_rainy, NULL, NULL FROM first_writes
 """
 
@@ -141,7 +133,7 @@ latest AS (
                  if(isnan(wind_speed), NULL, wind_speed) DESC NULLS LAST
     ) = 1
 ),
-observed AS (SELECT city, ts::DATE AS date, {_DAY_FIGURES} FROM latest GROUP BY city, date HAVING count(*) >= 24)
+observed AS (SELECT city, ts::DATE AS date, {DAY_FIGURES} FROM latest GROUP BY city, date HAVING count(*) >= 24)
 SELECT o.* EXCLUDE (comfort_index), CASE WHEN s.row_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM observed o LEFT JOIN first_writes s USING (city, date)
 UNION ALL
@@ -218,7 +210,7 @@ FROM errors WHERE miss IS NOT NULL GROUP BY city, window_rows
 """
 
 COMFORT_TREND = f"""
-WITH days AS (SELECT city, ts::DATE AS date, {_DAY_FIGURES} FROM weather_hourly GROUP BY city, date),
+WITH days AS (SELECT city, ts::DATE AS date, {DAY_FIGURES} FROM weather_hourly GROUP BY city, date),
 filled AS (
     SELECT * REPLACE (coalesce(avg_temp, (SELECT median(avg_temp) FROM days)) AS avg_temp,
                       coalesce(avg_wind, (SELECT median(avg_wind) FROM days)) AS avg_wind)

@@ -1,7 +1,9 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not is_local(spark):
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        # Spark qualifies the folder and adds a subfolder for this application.
+        if current is None or posixpath.normpath(urlparse(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 

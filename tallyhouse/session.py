@@ -5,17 +5,28 @@ from pyspark.sql import SparkSession
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state grows with the number of hosts and cities, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(app_name: str) -> SparkSession:
-    """Return a session for one job. Master, memory and partition counts come from ``spark-submit``."""
-    return (
+    """Return a session for one job. Master, memory and any SQL settings come from ``spark-submit``."""
+    spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    submitted = spark.sparkContext.getConf()
+    for key, default in _SQL_DEFAULTS.items():
+        spark.conf.set(key, submitted.get(key, default))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

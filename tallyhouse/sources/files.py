@@ -1,11 +1,13 @@
 """Parquet and CSV files on any file system that Spark can reach."""
 
+import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -68,7 +70,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a result as Parquet in place of the previous one, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    _replacing(df, path, "parquet").save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -113,7 +115,7 @@ def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partition
 
 def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write CSV with a header, ISO dates and nulls as empty fields, in place of the previous export."""
-    df.write.options(**_CSV_DIALECT, sep=sep).mode("overwrite").csv(path)
+    _replacing(df, path, "csv").options(**_CSV_DIALECT, sep=sep).save(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -133,6 +135,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
+def _replacing(df: DataFrame, path: str, file_format: str) -> DataFrameWriter:
+    """Prepare to overwrite a previous result, but refuse a path that holds anything else."""
+    system, location = _locate(df.sparkSession, path)
+    names = [posixpath.basename(entry) for entry in glob(df.sparkSession, path, "[^_.]*")]
+    if system.isFile(location) or not all(fnmatchcase(name, f"part-*.{file_format}*") for name in names):
+        raise FileExistsError(f"{path} holds something other than a previous {file_format} result")
+    return df.write.format(file_format).mode("overwrite")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     # PySpark has no public way to list files, so this goes to Hadoop's file system API.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -42,6 +42,16 @@ def test_a_result_replaces_the_previous_one(tmp_path):
     assert rows_of(sink_parquet(frame("x int", [(2,)]), str(tmp_path / "result"))) == [(2,)]
 
 
+@pytest.mark.parametrize("sink", [sink_parquet, sink_csv])
+def test_a_mistyped_path_destroys_nothing(tmp_path, sink):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            sink(frame("x int", [(1,)]), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_failure_among_several_results_is_raised(spark, tmp_path):
     tables = {"good": lambda: spark.range(1), "bad": lambda: spark.range(1).selectExpr("1 / id AS x")}
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

@@ -6,13 +6,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.currency import sql as currency_sql
-from tallyhouse.plans.flows import sql as flows_sql
-from tallyhouse.plans.weather import sql as weather_sql
 from tallyhouse.plans.weather.daily import DAY_COLUMNS
 from tallyhouse.plans.weather.ingest import daily_table, read_failed_runs
+from tallyhouse.plans.weather.sql import PAYLOAD_CHECKS
 from tallyhouse.sources.tables import SCHEMAS, stream_table
-from tallyhouse.streaming import currency, flows, weather
+from tallyhouse.streaming import currency, flows, sql, weather
 from tallyhouse.streaming.control import start, wait_for
 from tests.support import assert_matches_sql, rows_of, write_rows
 
@@ -51,14 +49,14 @@ def test_the_earliest_run_wins_even_if_it_lands_last(spark, feed, output, awkwar
     feed("weather_payloads", None, lambda runs, progress: [weather.start_weather_ingest(runs, output, progress)])
     table = daily_table(spark, output)
     assert table.superseded_folders()
-    assert_matches_sql(table.read().select(*DAY_COLUMNS, "run_id"), weather_sql.DAYS_OF_EARLIEST_RUNS, awkward_tables)
+    assert_matches_sql(table.read().select(*DAY_COLUMNS, "run_id"), sql.DAYS_OF_EARLIEST_RUNS, awkward_tables)
     failed = read_failed_runs(table).select("run_id")
-    assert_matches_sql(failed, f"SELECT run_id FROM ({weather_sql.PAYLOAD_CHECKS}) WHERE NOT is_valid", awkward_tables)
+    assert_matches_sql(failed, f"SELECT run_id FROM ({PAYLOAD_CHECKS}) WHERE NOT is_valid", awkward_tables)
 
 
 def test_open_days_survive_a_restart(spark, feed, output, awkward_tables):
     feed("weather_hourly", "received_at", lambda hours, progress: [weather.start_daily_rollup(hours, output, progress)])
-    assert_matches_sql(spark.read.parquet(output), weather_sql.FINISHED_DAYS, awkward_tables)
+    assert_matches_sql(spark.read.parquet(output), sql.FINISHED_DAYS, awkward_tables)
 
 
 def test_no_request_is_answered_twice(spark, feed, output, awkward_tables):
@@ -66,13 +64,13 @@ def test_no_request_is_answered_twice(spark, feed, output, awkward_tables):
     feed("fx_requests", None, lambda chat, progress: [currency.start_replies(chat, rates, output, progress)])
     replies = currency.read_replies(spark, output)
     assert replies.where("reply IS NULL").isEmpty()
-    assert_matches_sql(replies.drop("reply"), currency_sql.CONVERSIONS_AT_LATEST_RATES, awkward_tables)
+    assert_matches_sql(replies.drop("reply"), sql.CONVERSIONS_AT_LATEST_RATES, awkward_tables)
 
 
 def test_no_flow_is_counted_twice(spark, feed, output, awkward_tables):
     feed("flows", None, lambda traffic, progress: flows.start_rule_monitor(traffic, output, progress))
     scores = flows.read_scores(spark, output)
-    assert_matches_sql(scores, flows_sql.RULE_PRECISION_BY_HOST, awkward_tables)
+    assert_matches_sql(scores, sql.RULE_PRECISION_BY_HOST, awkward_tables)
     assert spark.read.parquet(f"{output}/alerts").count() == scores.toPandas().total_flagged.sum() > 0
 
 

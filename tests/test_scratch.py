@@ -6,24 +6,31 @@ from tallyhouse.scratch import materialize, shared_folder
 from tests.support import frame
 
 
-def session_without_checkpoints(master, configured):
+def session(master, configured, current=None):
     spark = Mock()
     spark.sparkContext.master = master
-    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.getCheckpointDir.return_value = current
     spark.conf.get.return_value = configured
     return spark
 
 
-def test_the_configured_folder_is_used():
-    spark = session_without_checkpoints("yarn", "hdfs:///shared")
+@pytest.mark.parametrize("current", [None, "file:/elsewhere/app"])
+def test_the_configured_folder_is_used(current):
+    spark = session("yarn", "hdfs:///shared", current)
     shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_the_folder_is_set_only_once():
+    spark = session("yarn", "hdfs:///shared/", "hdfs://cluster/shared/app")
+    assert shared_folder(spark) == "hdfs://cluster/shared/app"
+    spark.sparkContext.setCheckpointDir.assert_not_called()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_checkpoints(master, None))
+        shared_folder(session(master, None))
 
 
 def test_materialized_rows_are_kept_in_files():
