@@ -27,8 +27,9 @@ def preview(df: DataFrame, n: int = 5, order: Sequence[ColumnOrName] | None = No
 
 def top_k(df: DataFrame, by: Sequence[ColumnOrName], k: int = 3) -> DataFrame:
     """Return the first ``k`` rows in this order, with their ``position`` from 1 as the first column."""
-    position = F.row_number().over(Window.orderBy(*sort_keys(by)))
-    return sort_rows(df, by).limit(k).select(position.alias("position"), "*")
+    leaders = sort_rows(df, by).limit(k).coalesce(1).sortWithinPartitions(*sort_keys(by))
+    # Within a single partition the ids are consecutive.
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
@@ -40,10 +41,14 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     sliced = materialize(sort_rows(df, order).withColumns(places))
     # One row per partition, whatever the size of the table.
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    shift = F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")
-    shifted = sliced.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice")
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("_slice", "_place", "_shift")
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_place")).collect())
+    shifts, rows_so_far = {}, 0
+    for index, rows, last_place in slices:
+        rows_so_far += rows
+        shifts[index] = rows_so_far - last_place
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    number = F.col("_place") + F.expr(f"array({by_slice})[_slice]")
+    return sliced.withColumn(name, number).drop("_slice", "_place")
 
 
 def number_within(

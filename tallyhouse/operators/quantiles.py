@@ -75,6 +75,9 @@ def annotate(
     its figures through a join. Each of ``aggs`` must be a single aggregate function.
     """
     aggs = aggs or {}
+    if not by:
+        whole = summarise(df, by, col, quantiles, aggs, hot=hot) if quantiles else _aggregate(df, by, aggs)
+        return attach(df, materialize(whole), by)
     group = Window.partitionBy(*map(column, by))
 
     def windowed(rows: DataFrame) -> DataFrame:
@@ -136,6 +139,7 @@ def _search(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
     wanted = reduce(or_, (_holds_rank(side(at)) for at in positions for side in (F.floor, F.ceil)))
 
     values = values.withColumn("_band", _band(F.col("_value")))
+    # The range of doubles bounds a group's number of bands, however many rows it has.
     group = Window.partitionBy(*keys)
     cells = _count_cells(values, [*keys, "_band"]).withColumns(
         {"_total": F.sum("_n").over(group), "_before": F.sum("_n").over(group.orderBy("_low")) - F.col("_n")}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column, without_nan
+from tallyhouse.operators.cleaning import drop_missing
 from tallyhouse.operators.ordering import number_rows, sort_keys
 from tallyhouse.operators.reshape import fill_index_gaps, union_all
 from tallyhouse.operators.skew import HotKeys
@@ -105,33 +106,37 @@ def as_of_join(
     one timeline that is cut into slices of equal size, wherever keys and moments crowd. Versions are
     carried forward within each slice and from one slice to the next, so no pairs are ever formed.
     """
-    carried = [name for name in versions.columns if name != key]
-    version_rows = versions.where(column(since).isNotNull()).select(
+    carried = [column(name) for name in versions.columns if name != key]
+    version_rows = drop_missing(versions, [key, since]).select(
         column(key),
         column(since).alias("_time"),
         F.lit(False).alias("_is_event"),
         column(tiebreak).cast("long").alias("_tie"),
-        F.struct("*").alias("_version"),
+        F.struct(*carried).alias("_version"),
     )
     event_rows = events.withColumns({"_time": column(at), "_is_event": F.lit(True), "_tie": F.xxhash64("*")})
     order = [column(name) for name in (key, "_time", "_is_event", "_tie")]
     timeline = union_all([event_rows, version_rows]).repartitionByRange(*order)
     timeline = materialize(timeline.withColumn("_slice", F.spark_partition_id()))
 
-    # One row per partition, whatever the size of the tables.
-    closing = timeline.groupBy("_slice").agg(
-        F.max_by("_version", F.when(~F.col("_is_event"), F.struct(*order))).alias("_version")
+    # Events only mark the slices that need a version; that part of the aggregate stays a cheap distinct.
+    reached = timeline.where("_is_event").select(column(key), "_slice").distinct()
+    closing = (
+        union_all([timeline.where("NOT _is_event"), reached])
+        .groupBy(column(key), "_slice")
+        .agg(F.max_by("_version", F.struct(*order)).alias("_version"))
     )
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = closing.select("_slice", F.last("_version", ignorenulls=True).over(earlier).alias("_opening"))
+    latest = F.last("_version", ignorenulls=True)
+    earlier = Window.partitionBy(column(key)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first key of a slice can have begun in an earlier one, so this is at most one row per slice.
+    opening = closing.select(column(key), "_slice", latest.over(earlier).alias("_opening")).dropna()
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    matched = (
+    so_far = Window.partitionBy("_slice", column(key)).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    return (
         timeline.repartitionById(task_count(events.sparkSession), "_slice")
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+        .withColumn("_version", latest.over(so_far))
         .where("_is_event")
-        .join(F.broadcast(opening), "_slice")
+        .join(F.broadcast(opening), [key, "_slice"], "left")
+        .withColumn("_version", F.coalesce("_version", "_opening"))
+        .select(*map(column, events.columns), "_version.*")
     )
-    latest = F.coalesce("_version", "_opening")
-    found = [F.when(latest[key] == column(key), latest[name]).alias(name) for name in carried]
-    return matched.select(*map(column, events.columns), *found)
