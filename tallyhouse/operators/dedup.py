@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
+from tallyhouse.operators.joins import shuffle_join
 
 _PICKERS = {"first": F.min_by, "last": F.max_by}
 
@@ -30,4 +31,4 @@ def append_new_keys(
 ) -> DataFrame:
     """Return the rows to append so that the first write wins: one per key that ``existing`` lacks."""
     known = existing.select(*map(column, keys)).distinct()
-    return dedup_keep_first(incoming, keys, order).join(known, list(keys), "left_anti")
+    return shuffle_join(dedup_keep_first(incoming, keys, order), known, keys, "left_anti")

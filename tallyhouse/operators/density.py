@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, is_finite
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.reshape import explode_range
-from tallyhouse.operators.skew import attach
 from tallyhouse.scratch import materialize
 
 # How far, in bandwidths, a curve runs past the extreme values.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.columns import column, is_finite
+from tallyhouse.operators.joins import attach, shuffle_join
 from tallyhouse.operators.quantiles import annotate
 from tallyhouse.operators.reshape import as_rows, fill_index_gaps
-from tallyhouse.operators.skew import HotKeys, attach
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
 
 
@@ -71,7 +72,7 @@ def histogram_stacked(df: DataFrame, col: str, hue: str, discrete: bool = False)
     spanned = attach(counts, counts.agg(F.min("_bin").alias("_min"), F.max("_bin").alias("_max")), [])
     dense = fill_index_gaps(spanned, [hue], "_bin", {"n": 0}, (F.col("_min"), F.col("_max")))
     totals = counts.groupBy("_bin").agg(F.sum("n").alias("bin_total"))
-    return dense.join(totals, "_bin", "left").select(
+    return shuffle_join(dense, totals, ["_bin"], "left").select(
         F.col("_bin").cast(df.schema[col].dataType).alias(col),
         column(hue),
         "n",

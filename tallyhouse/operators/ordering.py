@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.operators.skew import HotKeys, attach
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.scratch import materialize
 
 

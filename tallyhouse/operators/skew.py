@@ -1,17 +1,16 @@
-"""Finding groups that are too large for one task, and joining in spite of them."""
+"""Finding groups that are too large for one task."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField
+from pyspark.sql.types import StructField
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.session import hot_group_rows, max_broadcast_bytes, task_count
+from tallyhouse.session import hot_group_rows
 
 MAX_LISTED_KEYS = 4096
 # No group of more than this many times the hot size is ever left to one task.
@@ -78,69 +77,3 @@ ALL_LARGE = HotKeys(split_all=True)
 def _fingerprint(keys: Sequence[StructField]) -> Column:
     # The cast makes equal keys hash alike in tables that store them in different widths.
     return F.xxhash64(F.lit(0), *(column(key.name).try_cast(key.dataType) for key in keys))
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    match_nulls: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Inner- or left-join ``lookup`` to ``rows``, in which a few keys, null among them, may dominate.
-
-    The rows of a hot key are dealt out to many tasks and its lookup rows are copied to each. Other keys
-    are joined as usual, and Spark stays free to broadcast a lookup that it finds small enough.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot = HotKeys.find(rows, keys) if hot is None else hot
-    if not hot:
-        return _join(rows, lookup, keys, how, match_nulls)
-    spark = rows.sparkSession
-    shares = min(4 * math.ceil(hot.largest / hot_group_rows(spark)), 4 * task_count(spark))
-    ways = F.when(hot.is_listed(), shares).otherwise(1)
-    # A retried task sees the same rows under the same partition id, so it deals them out the same way.
-    # The partition id is what separates identical rows.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), ways))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return _join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
-
-
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a materialized ``summary`` of scalar columns to the rows of its groups; null is a key.
-
-    The summary is measured first. It is broadcast if it is within ``spark.tallyhouse.maxBroadcastBytes``,
-    so that ``rows`` is not shuffled, and joined with salt otherwise. Without keys it must be one row.
-    """
-    if not keys:
-        return rows.withColumns({name: summary.select(column(name)).scalar() for name in summary.columns})
-    if _measure_bytes(summary) <= max_broadcast_bytes(rows.sparkSession):
-        return _broadcast_join(rows, summary, keys)
-    return salted_join(rows, summary, keys, match_nulls=True)
-
-
-def _measure_bytes(df: DataFrame) -> int:
-    texts = [field.name for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    row_bytes = sum((F.zeroifnull(F.octet_length(column(name))) for name in texts), F.lit(16 * len(df.columns)))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _broadcast_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Spark probes a single integer key several times faster than null-safe keys. The real keys are compared
-    # on each hit, as a range so that the planner does not add them to the join key.
-    group = F.struct(*map(column, keys))
-    keyed = summary.withColumns({"_hash": F.xxhash64(*map(column, keys)), "_group": group}).drop(*keys)
-    same = (F.xxhash64(*map(column, keys)) == F.col("_hash")) & group.between(F.col("_group"), F.col("_group"))
-    return rows.join(F.broadcast(keyed), same).drop("_hash", "_group")
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    twins = {key: f"_key{index}" for index, key in enumerate(keys)}
-    condition = [
-        column(key).eqNullSafe(F.col(twin)) if match_nulls else column(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

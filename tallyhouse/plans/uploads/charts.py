@@ -13,11 +13,13 @@ from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.functions.text import mentions, parse_decimal
 from tallyhouse.operators.cleaning import DATE_KEYWORDS
 from tallyhouse.operators.histograms import histogram_auto
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.operators.quantiles import annotate
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.uploads.columns import COLUMN_KEY, by_file_size, is_text
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.uploads import SEPARATOR, read_cells, read_records
 
 
@@ -48,7 +50,7 @@ def time_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 def _lines(files: DataFrame, sep: str, x_at: Column, y_at: Column, read_x: Callable[[Column], Column]) -> DataFrame:
     def parse(some: DataFrame) -> DataFrame:
         axes = _plottable_positions(some, sep).select("file_id", x_at.alias("x_at"), y_at.alias("y_at")).dropna()
-        records = read_records(some.join(axes, "file_id"), sep).where(F.col("record_no") > 0)
+        records = read_records(lookup_join(some, materialize(axes), ["file_id"]), sep).where("record_no > 0")
         x, y = (F.try_element_at("fields", F.col(position)) for position in ("x_at", "y_at"))
         pairs = with_columns_once(records, {"x": read_x(x), "y": parse_decimal(y)})
         return pairs.select("file_id", "record_no", "x", "y").dropna()

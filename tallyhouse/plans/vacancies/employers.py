@@ -1,6 +1,6 @@
 """Who hires, and where.
 
-Vacancies are reduced per employer or area before any join, so one dominant employer skews nothing.
+Vacancies are reduced per employer or area before they are shuffled, so one dominant employer skews nothing.
 Rankings go by name: namesakes merge, and ties are broken by name.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import append_total_row
+from tallyhouse.operators.joins import lookup_join, shuffle_join
 from tallyhouse.operators.ordering import top_k
 
 # The Russian cities with over a million inhabitants.
@@ -51,7 +52,7 @@ def rank_idle_areas(areas: DataFrame, employers: DataFrame, vacancies: DataFrame
     """Among areas without a vacancy, return the ``k`` names where most employers are registered."""
     hiring = vacancies.select(F.col("area_id").alias("id")).distinct()
     registered = employers.groupBy(F.col("area").alias("id")).count()
-    idle = areas.join(hiring, "id", "left_anti").join(registered, "id")
+    idle = shuffle_join(shuffle_join(areas, hiring, ["id"], "left_anti"), registered, ["id"])
     per_name = idle.groupBy(F.col("name").alias("area_name")).agg(F.sum("count").alias("employer_count"))
     return top_k(per_name, [F.desc("employer_count"), "area_name"], k)
 
@@ -67,15 +68,10 @@ def vacancies_by_city(
     city_areas = areas.where(F.col("name").isin(list(cities))).select(
         F.col("id").alias("area_id"), F.col("name").alias("region")
     )
-    per_area = (
-        vacancies.groupBy("employer_id", "area_id")
-        .count()
-        .join(own_ids, "employer_id")
-        .groupBy("area_id")
-        .agg(F.sum("count").alias("count"))
-    )
+    own = lookup_join(vacancies.select("employer_id", "area_id"), own_ids, ["employer_id"])
+    per_area = own.groupBy("area_id").count()
     per_city = (
-        city_areas.join(per_area, "area_id", "left")
+        shuffle_join(city_areas, per_area, ["area_id"], "left")
         .groupBy("region")
         .agg((F.sum("count") * F.count("*")).alias("vacancy_count"))
     )
@@ -84,4 +80,4 @@ def vacancies_by_city(
 
 def _with_employer_name(df: DataFrame, employers: DataFrame) -> DataFrame:
     names = employers.select(F.col("id").alias("employer_id"), F.col("name").alias("employer_name"))
-    return df.join(names, "employer_id")
+    return shuffle_join(df, names, ["employer_id"])

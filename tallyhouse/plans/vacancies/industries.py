@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import shuffle_join
 from tallyhouse.operators.ordering import sort_rows
 
 # The industry name for software development.
@@ -15,7 +16,7 @@ def unclassified_employers(employers: DataFrame, bridge: DataFrame) -> DataFrame
     links = bridge.groupBy("employer_id").agg(F.bool_or(F.col("industry_id").isNull()).alias("has_blank"))
     named = employers.select(F.col("id").alias("employer_id"), F.col("name").alias("employer_name"))
     reason = F.when(has_blank.isNull(), "no_row").when(has_blank, "null_industry")
-    linked = named.join(links, "employer_id", "left")
+    linked = shuffle_join(named, links, ["employer_id"], "left")
     return linked.select(*named.columns, reason.alias("reason")).dropna(subset="reason")
 
 
@@ -35,7 +36,7 @@ def industry_profiles(bridge: DataFrame) -> DataFrame:
 def nth_by_industry_count(employers: DataFrame, bridge: DataFrame, count: int = 4, offset: int = 2) -> DataFrame:
     """Among employer names with exactly ``count`` industry entries, skip ``offset`` and return the next."""
     entries = bridge.groupBy(F.col("employer_id").alias("id")).agg(F.count("industry_id").alias("entries"))
-    per_name = employers.join(entries, "id").groupBy("name").agg(F.sum("entries").alias("entries"))
+    per_name = shuffle_join(employers, entries, ["id"]).groupBy("name").agg(F.sum("entries").alias("entries"))
     names = per_name.where(F.col("entries") == count).select(F.col("name").alias("employer_name"))
     return sort_rows(names, ["employer_name"]).offset(offset).limit(1)
 

@@ -4,33 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.operators.joins import lookup_join, shuffle_join
 from tallyhouse.plans.vacancies.industries import industry_profiles
 from tallyhouse.plans.vacancies.market import JobMarket
 from tallyhouse.plans.vacancies.salaries import salary_midpoint
 from tallyhouse.plans.vacancies.skills import count_skills
+from tallyhouse.scratch import materialize
 
 
 def enriched_listing(market: JobMarket) -> DataFrame:
     """Give each vacancy its employer, area, salary, skill count, and the employer's industries and reach.
 
-    All that is known of an employer is gathered first, so the vacancies meet it in one join. A few
-    employers and areas hold most vacancies, so both of their joins are salted.
+    All that is known of an employer is gathered first, so the vacancies meet it in one join.
     """
-    vacancies = market.vacancies
-    reach = vacancies.groupBy("employer_id").agg(F.count_distinct("area_id").alias("employer_regions"))
+    vacancies, key = market.vacancies, ["employer_id"]
+    reach = vacancies.groupBy(*key).agg(F.count_distinct("area_id").alias("employer_regions"))
     names = market.employers.select(F.col("id").alias("employer_id"), F.col("name").alias("employer_name"))
     industries = industry_profiles(market.employers_industries)
-    lookups = {
-        "employer_id": reach.join(names, "employer_id", "left").join(industries, "employer_id", "left"),
-        "area_id": market.areas.select(F.col("id").alias("area_id"), F.col("name").alias("area_name")),
-    }
+    employers = materialize(shuffle_join(shuffle_join(reach, names, key, "left"), industries, key, "left"))
+    areas = market.areas.select(F.col("id").alias("area_id"), F.col("name").alias("area_name"))
 
-    listing = vacancies.select(
-        "id", *lookups, salary_midpoint().alias("salary_midpoint"), count_skills().alias("n_skills")
-    )
-    for key, lookup in lookups.items():
-        listing = salted_join(listing, lookup, [key], "left", hot=HotKeys.find(vacancies, [key]))
+    own = [salary_midpoint().alias("salary_midpoint"), count_skills().alias("n_skills")]
+    located = lookup_join(vacancies.select("id", "employer_id", "area_id", *own), areas, ["area_id"], "left")
+    listing = lookup_join(located, employers, key, "left")
     return listing.select(
         "id",
         "employer_name",

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.vacancies.industries import SOFTWARE_INDUSTRY, employers_in_industry, unclassified_employers
 from tallyhouse.plans.vacancies.salaries import salary_overview
 from tallyhouse.sources.database import Database, scan_db_table
@@ -32,7 +33,7 @@ class JobMarket(NamedTuple):
         bridge = scan_db_table(spark, database, "employers_industries", split_by="employer_id")
         if "industry_name" not in map(str.lower, bridge.columns):
             names = scan_db_table(spark, database, "industries").select("id", "name")
-            bridge = bridge.join(names.toDF("industry_id", "industry_name"), "industry_id", "left")
+            bridge = lookup_join(bridge, names.toDF("industry_id", "industry_name"), ["industry_id"], "left")
         keyed = [scan_db_table(spark, database, table, split_by="id") for table in cls._fields[:3]]
         return cls(*keyed, bridge)
 

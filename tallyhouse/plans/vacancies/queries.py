@@ -17,12 +17,12 @@ WITH postings AS (
     GROUP BY area_id, employer_id
 ),
 activity AS (
-    SELECT p.area_id, sum(p.n_vacancies) AS n_vacancies, count(p.employer_id) AS n_employers,
+    SELECT /*+ MERGE(e) */ p.area_id, sum(p.n_vacancies) AS n_vacancies, count(p.employer_id) AS n_employers,
            sum(if(e.id IS NULL, 0, p.n_vacancies)) AS n_local, sum(p.n_data) AS n_data
     FROM postings p LEFT JOIN employers e ON e.area = p.area_id AND e.id = p.employer_id
     GROUP BY p.area_id
 )
-SELECT area_id, areas.name AS area_name, n_vacancies, n_employers, n_local, n_data
+SELECT /*+ MERGE(areas) */ area_id, areas.name AS area_name, n_vacancies, n_employers, n_local, n_data
 FROM activity JOIN areas ON areas.id = activity.area_id
 """
 

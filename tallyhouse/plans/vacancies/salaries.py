@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.functions.rounding import rounded_mean
 from tallyhouse.functions.text import KeywordRule
-from tallyhouse.operators.quantiles import MEDIAN, summarise
-from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.operators.joins import salted_join, shuffle_join
+from tallyhouse.operators.quantiles import summarise
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.vacancies.titles import DATA_SCIENCE_TITLES, filter_non_junior, filter_title_rule
 from tallyhouse.scratch import materialize
 
@@ -59,21 +60,11 @@ def salary_by_industry(vacancies: DataFrame, bridge: DataFrame) -> DataFrame:
         "n_with_salary": n_with_salary,
         "mean_salary": F.try_divide(F.sum(F.col("salary") * times), n_with_salary),
     }
-    salaries = summarise(per_industry, ["industry_id"], "salary", MEDIAN, figures, weight="times")
+    salaries = summarise(per_industry, ["industry_id"], "salary", {"median_salary": 0.5}, figures, weight="times")
 
-    hiring = links.join(offers.select("employer_id").distinct(), "employer_id")
+    hiring = shuffle_join(links, offers.select("employer_id").distinct(), ["employer_id"])
     employers = hiring.groupBy("industry_id").agg(F.count("*").alias("n_employers"))
     names = classified.groupBy("industry_id").agg(F.min("industry_name").alias("industry_name"))
-    return (
-        salaries.join(employers, "industry_id")
-        .join(names, "industry_id")
-        .select(
-            "industry_id",
-            "industry_name",
-            "n_vacancies",
-            "n_employers",
-            "n_with_salary",
-            "mean_salary",
-            F.col("median").alias("median_salary"),
-        )
-    )
+    industries = shuffle_join(shuffle_join(names, employers, ["industry_id"]), salaries, ["industry_id"])
+    counts = ["n_vacancies", "n_employers", "n_with_salary"]
+    return industries.select("industry_id", "industry_name", *counts, "mean_salary", "median_salary")

@@ -14,9 +14,9 @@ from tallyhouse.operators.aggregates import group_means
 from tallyhouse.operators.boxplots import box_stats
 from tallyhouse.operators.cleaning import fill_flag, fill_median
 from tallyhouse.operators.histograms import histogram_fixed
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.profiling import distinct_values, value_bounds
 from tallyhouse.operators.selection import filter_keys_dates, project_columns
-from tallyhouse.operators.skew import attach
 from tallyhouse.operators.timeseries import PERIODS, moving_average, resample
 from tallyhouse.plans.weather.daily import MEASURES, comfort_index
 from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS

@@ -7,6 +7,9 @@ MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # For a caller's own SQL: broadcast by sizes measured at run time, never by estimates from file sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of hosts and cities, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +44,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size of a per-group summary that is still broadcast."""
+    """The largest measured size of a lookup table or summary that is still broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 

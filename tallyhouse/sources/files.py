@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
 from tallyhouse.functions.dates import utc_clock_time
+from tallyhouse.operators.joins import shuffle_join
 
 # Quotes are doubled inside quoted fields, and spaces around a value are part of it.
 _CSV_DIALECT = {
@@ -109,7 +110,7 @@ def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partition
         stored = df.sparkSession.read.schema(df.schema).parquet(path)
         if partitions is not None:
             stored = stored.where(column(partition_by).isin(list(partitions)))
-        df = df.join(stored.select(column(key)), key, "left_anti")
+        df = shuffle_join(df, stored.select(column(key)), [key], "left_anti")
     sink_append(df, path, partition_by)
 
 

@@ -65,7 +65,7 @@ def data_dir(request, spark, sample_data):
 def any_group_size(request, spark):
     """Run a test with groups kept whole, with groups of over 20 rows split, and also without broadcasts."""
     split = {HOT_GROUP_ROWS: 20}
-    unbroadcast = {**split, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    unbroadcast = {**split, MAX_BROADCAST_BYTES: 0}
     with settings(spark, {"whole": {}, "split": split, "split-unbroadcast": unbroadcast}[request.param]):
         yield
 

@@ -1,11 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, attach, salted_join
+from tallyhouse.operators.joins import attach, lookup_join, salted_join
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
-from tests.support import frame, rows_of, settings
-
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_GROUP_ROWS: 100}
+from tests.support import frame, plan_of, rows_of, settings
 
 
 def test_only_keys_over_the_limit_are_hot(spark):
@@ -28,7 +27,7 @@ def test_salted_join_equals_a_plain_join(how):
 @pytest.mark.usefixtures("many_slices")
 def test_salt_spreads_even_identical_rows(spark):
     rows = spark.range(8000, numPartitions=64).select((F.col("id") % 1).alias("k"))
-    with settings(spark, SHUFFLED_JOINS):
+    with settings(spark, {HOT_GROUP_ROWS: 100}):
         joined = salted_join(rows, frame("k bigint, name string", [(0, "hot")]), ["k"])
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8000
@@ -36,9 +35,10 @@ def test_salt_spreads_even_identical_rows(spark):
 
 
 @pytest.mark.parametrize(("name", "broadcast"), [("short", True), ("long" * 300, False)], ids=["small", "large"])
-def test_attach_broadcasts_only_what_it_has_measured_as_small(spark, name, broadcast):
+@pytest.mark.parametrize(("join", "null_group"), [(attach, [(None, None)]), (lookup_join, [])])
+def test_only_what_is_measured_as_small_is_broadcast(spark, join, null_group, name, broadcast):
     rows, summary = frame("k int", [(1,), (None,)]), frame("k int, name string", [(1, name), (None, None)])
-    with settings(spark, {**SHUFFLED_JOINS, MAX_BROADCAST_BYTES: 1000}):
-        joined = attach(rows, summary, ["k"])
-        assert rows_of(joined) == [(1, name), (None, None)]
-        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+    with settings(spark, {MAX_BROADCAST_BYTES: 1000}):
+        joined = join(rows, summary, ["k"])
+    assert rows_of(joined) == [(1, name), *null_group]
+    assert ("Broadcast" in plan_of(joined)) == broadcast

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.plans.sales.dashboard import dashboard_panels, export_daily_sales
 from tallyhouse.sources.tables import SCHEMAS, read_table
-from tests.support import rows_of, write_rows
+from tests.support import plan_of, rows_of, write_rows
 
 FIRST, SECOND = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -31,8 +31,7 @@ def test_one_filter_and_one_scan_serve_all_panels(sales):
         ("day", None, None, 5),
         ("total", None, None, 25),
     ]
-    final_plan = panels._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("FileScan") == 1
+    assert plan_of(panels).count("FileScan") == 1
 
 
 def test_the_total_exists_even_if_nothing_is_selected(sales):

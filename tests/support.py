@@ -36,6 +36,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """Describe the physical plan: the final one if ``df`` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def evaluate(expression, kind: str, values: list) -> list:
     """Apply an expression over a column named ``x`` to each value."""
     return [row[0] for row in frame(f"x {kind}", [(value,) for value in values]).select(expression).collect()]
