@@ -13,6 +13,8 @@ from tallyhouse.operators.quantiles import QUARTILES
 from tallyhouse.operators.reshape import as_rows, constant_rows, union_all
 from tallyhouse.operators.selection import select_by_type
 
+_SKETCHES_PER_COLUMN = 64
+
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return ``table_name`` and ``n_rows`` for each of the named tables."""
@@ -85,21 +87,23 @@ def column_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.agg(as_rows(map(describe, cols)))
 
 
-def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Return each column's exact ``n_present`` and estimated ``n_distinct`` values, in one pass.
+def approx_distinct_counts(df: DataFrame) -> DataFrame:
+    """Return each column's exact ``n_present`` and its ``n_distinct`` values to about 1%, in one pass.
 
-    The HyperLogLog++ estimate depends only on the set of values, not on their order or repeats.
+    Values are divided by hash among many small HyperLogLog++ sketches, whose estimates add up. These merge
+    in parallel and cost less than one large sketch. Neither order nor repeats affect the estimate.
     """
     names = df.columns
     hashes = [F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in names]
     stacked = df.select(F.posexplode(F.array(*hashes)).alias("index", "hash"))
     placeholders = constant_rows(df.sparkSession, ({"index": index} for index in range(len(names))))
-    counts = (
+    return (
         union_all([stacked, placeholders])
-        .groupBy("index")
-        .agg(F.count("hash").alias("n_present"), F.approx_count_distinct("hash", relative_sd).alias("n_distinct"))
+        .groupBy("index", F.pmod("hash", F.lit(_SKETCHES_PER_COLUMN)))
+        .agg(F.count("hash").alias("n_present"), F.approx_count_distinct("hash").alias("n_distinct"))
+        .groupBy(F.lit(names)[F.col("index")].alias("column_name"))
+        .agg(F.sum("n_present").alias("n_present"), F.sum("n_distinct").alias("n_distinct"))
     )
-    return counts.select(F.lit(names)[F.col("index")].alias("column_name"), "n_present", "n_distinct")
 
 
 def approx_quartiles(

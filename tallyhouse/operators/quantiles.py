@@ -4,6 +4,8 @@ Spark's ``percentile`` gathers a group's values in the memory of one task, so it
 that are known to be small. A large group is searched instead: its values are counted in narrow cells,
 the cells that hold a wanted rank are kept, and only those are divided further. Each step is a scan with
 map-side aggregation, the rows are neither sorted nor shuffled, and two steps usually suffice.
+
+Each scan must see the same values. Floating-point sums can differ from run to run, so materialize those.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,6 +30,7 @@ _BANDS_PER_LOG_UNIT = 1024
 _BAND_LIMIT = 1_000_000
 _NULL_BAND = 3 * _BAND_LIMIT
 _PARTS_PER_CELL = 4096
+_UNSTABLE = "the values changed between two scans for their quantiles; materialize the input first"
 
 
 def summarise(
@@ -175,9 +178,12 @@ def _divide_cells(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> Dat
     part = F.when(F.col("_n") <= hot_group_rows(values.sparkSession), value).otherwise(
         F.rint((value - low) / (high - low) * _PARTS_PER_CELL)
     )
-    parts = _count_cells(inside, [*keys, "_band", "_total", "_before", part.alias("_part")]).drop("_part")
-    parent = Window.partitionBy(*keys, "_before").orderBy("_low")
-    return parts.withColumn("_before", F.col("_before") + F.sum("_n").over(parent) - F.col("_n"))
+    parent = [*keys, "_band", "_total", "_before", F.col("_n").alias("_whole")]
+    parts = _count_cells(inside, [*parent, part.alias("_part")]).drop("_part")
+    siblings = Window.partitionBy(*keys, "_before")
+    before = F.col("_before") + F.sum("_n").over(siblings.orderBy("_low")) - F.col("_n")
+    adds_up = F.sum("_n").over(siblings) == F.col("_whole")
+    return parts.withColumn("_before", F.when(adds_up, before).otherwise(F.raise_error(_UNSTABLE))).drop("_whole")
 
 
 def _holds_rank(rank: Column) -> Column:
@@ -188,4 +194,5 @@ def _interpolate(position: Column) -> Column:
     below = F.max(F.when(_holds_rank(F.floor(position)), F.col("_low")))
     above = F.max(F.when(_holds_rank(F.ceil(position)), F.col("_low")))
     at = F.max(position)
-    return F.when(below == above, below).otherwise((F.ceil(at) - at) * below + (at - F.floor(at)) * above)
+    between = (F.ceil(at) - at) * below + (at - F.floor(at)) * above
+    return F.when(below == above, below).otherwise(between)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, lookup_join, salted_join
+from tallyhouse.operators.quantiles import MEDIAN, summarise
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 from tests.support import frame, plan_of, rows_of, settings
@@ -42,3 +43,9 @@ def test_only_what_is_measured_as_small_is_broadcast(spark, join, null_group, na
         joined = join(rows, summary, ["k"])
     assert rows_of(joined) == [(1, name), *null_group]
     assert ("Broadcast" in plan_of(joined)) == broadcast
+
+
+def test_a_search_notices_values_that_change_between_its_scans(spark):
+    drifting = spark.range(100_000).select((1e9 + F.col("id") + F.unix_millis(F.now()) % 50_000).alias("v"))
+    with settings(spark, {HOT_GROUP_ROWS: 100}), pytest.raises(Exception, match="materialize the input"):
+        summarise(drifting, [], "v", MEDIAN)

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import math
+import random
 import re
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.uploads import queries
+from tallyhouse.sources import uploads
 from tallyhouse.sources.uploads import read_cells
 from tests.support import arrow_table, assert_same_table, frame, rows_of
 
@@ -147,6 +149,27 @@ def test_report_equals_reading_each_file_by_hand(spark, data_dir, report, by_han
     assert_same_table(result.toArrow(), arrow_table(result.schema.toDDL(), expected))
 
 
+def test_whatever_a_csv_writer_writes_is_read_back(monkeypatch):
+    monkeypatch.setattr(uploads, "RECORDS_PER_CHUNK", 3)
+    pick, files, expected = random.Random(5), [], []
+    for file_id in range(300):
+        width, text = pick.randint(1, 4), io.StringIO()
+        records = [
+            ["".join(pick.choices('a;"\r\n Я\\', k=pick.randrange(5))) for _ in range(width)]
+            for _ in range(pick.randrange(12))
+        ]
+        quoting = pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        ending = pick.choice(["\r\n", "\n\r\n"])
+        csv.writer(text, delimiter=";", quoting=quoting, lineterminator=ending).writerows(records)
+        files.append((file_id, text.getvalue().encode(pick.choice(["utf-8", "utf-8-sig", "cp1251"]))))
+        expected += [
+            (file_id, number, index + 1, records[0][index], field or None)
+            for number, record in enumerate(records[1:], start=1)
+            for index, field in enumerate(record)
+        ]
+    assert rows_of(read_cells(frame("file_id bigint, content binary", files))) == expected
+
+
 def test_a_very_long_quoted_field_is_read_whole():
     value = 'say "hi";\r\n' * 50_000
     content = 'note;n\n"{}";1\n'.format(value.replace('"', '""')).encode()
