@@ -38,13 +38,11 @@ def convert_as_sent(messages: DataFrame, rate_files: DataFrame, names: Mapping[s
     return converted.select("request_id", *details, "result", "error")
 
 
-def convert_currency(
-    messages: DataFrame, rate_files: DataFrame, names: Mapping[str, str] = CURRENCY_NAMES
-) -> DataFrame:
-    """Convert each request at the latest usable rates, adding ``result``, ``error`` and the ``reply`` text."""
-    # At most one row per known currency, each with at most one rate per known currency.
-    sheets = latest_rate_sheets(rate_files, set(names.values())).select("base", "rates")
-    converted = _apply_rates(_coded_requests(messages, names).join(F.broadcast(sheets), "base", "left"))
+def convert_currency(messages: DataFrame, sheets: DataFrame, names: Mapping[str, str] = CURRENCY_NAMES) -> DataFrame:
+    """Convert each request by the latest readable rate sheet, adding ``result``, ``error`` and a ``reply``."""
+    # One row for each of the named currencies, at most.
+    latest = latest_rate_sheets(sheets.where(F.col("base").isin(*names.values()))).select("base", "rates")
+    converted = _apply_rates(_coded_requests(messages, names).join(F.broadcast(latest), "base", "left"))
     return converted.withColumn("reply", _reply()).drop("rates")
 
 

@@ -36,10 +36,9 @@ def rate_sheets(files: DataFrame, codes: Collection[str] | None = None) -> DataF
     return sheets.select("file_id", "base", "landed_at", "rates")
 
 
-def latest_rate_sheets(files: DataFrame, codes: Collection[str]) -> DataFrame:
-    """Return the last readable response for each of these base currencies."""
-    readable = rate_sheets(files, codes).where(F.col("rates").isNotNull())
-    return dedup_keep_first(readable, ["base"], ["landed_at", "file_id"], keep="last")
+def latest_rate_sheets(sheets: DataFrame) -> DataFrame:
+    """Keep the last readable sheet of each base currency."""
+    return dedup_keep_first(sheets.where(F.col("rates").isNotNull()), ["base"], ["landed_at", "file_id"], keep="last")
 
 
 def scan_rates_json(files: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Answering a stream of currency requests."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.currency.conversion import CURRENCY_NAMES, convert_currency
-from tallyhouse.plans.currency.rates import read_rate_files
+from tallyhouse.plans.currency.rates import latest_rate_sheets, rate_sheets, read_rate_files
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.files import scan_parquet, sink_unseen
 from tallyhouse.streaming.control import start
 
@@ -28,11 +30,12 @@ def start_replies(
     themselves are the record of what is answered: they are partitioned by the day of sending, and a batch
     is checked against just its own days. That same check makes a replayed batch harmless.
     """
+    rates = _RateFeed(landed_files_path, set(names.values()))
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
         sent_on = F.col("sent_at").cast("date").alias("sent_on")
         days = [row.sent_on for row in batch.select(sent_on).distinct().collect()]
-        converted = convert_currency(batch, read_rate_files(batch.sparkSession, landed_files_path), names)
+        converted = convert_currency(batch, rates.latest(batch.sparkSession), names)
         replies = converted.select("request_id", "chat_id", "result", "error", "reply", sent_on)
         sink_unseen(replies, output, "request_id", "sent_on", days)
 
@@ -42,3 +45,21 @@ def start_replies(
 def read_replies(spark: SparkSession, output: str) -> DataFrame:
     """Return all replies so far."""
     return scan_parquet(spark, output, _REPLY_SCHEMA).drop("sent_on")
+
+
+@dataclass
+class _RateFeed:
+    """Follows the landed responses, skipping those that are older than every rate in use."""
+
+    path: str
+    codes: set[str]
+    oldest_in_use: str | None = None
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        files = read_rate_files(spark, self.path)
+        if self.oldest_in_use is not None:
+            files = files.where(F.col("landed_at") >= F.lit(self.oldest_in_use).cast("timestamp_ntz"))
+        sheets = materialize(latest_rate_sheets(rate_sheets(files, self.codes)))
+        landings = [row[0] for row in sheets.select(F.col("landed_at").cast("string")).collect()]
+        self.oldest_in_use = min(landings) if len(landings) == len(self.codes) else None
+        return sheets

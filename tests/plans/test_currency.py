@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tallyhouse.plans.currency.conversion import convert_as_sent, convert_currency
-from tallyhouse.plans.currency.rates import scan_rates_json
+from tallyhouse.plans.currency.rates import rate_sheets, scan_rates_json
 from tallyhouse.sources.tables import SCHEMAS
 from tests.support import frame, rows_of
 
@@ -51,8 +51,8 @@ def test_the_first_fault_is_reported():
 
 
 def test_replies_use_the_names_as_typed_and_the_latest_readable_rates():
-    files = responses((9, b'{"rates":{"GBP":1}}'), (10, b""))
-    replies = convert_currency(messages((0, "BUCK Quid 2.675"), (0, "hello")), files, {"Buck": "USD", "quid": "GBP"})
+    sheets = rate_sheets(responses((9, b'{"rates":{"GBP":1}}'), (10, b"")))
+    replies = convert_currency(messages((0, "BUCK Quid 2.675"), (0, "hello")), sheets, {"Buck": "USD", "quid": "GBP"})
     (_, answer), (_, refusal) = rows_of(replies, "request_id", "reply")
     assert answer == "2.675 BUCK = 2.67 Quid"
     assert refusal.startswith("Error (format)")

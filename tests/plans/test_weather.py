@@ -61,6 +61,7 @@ def test_daily_scores():
 
 @pytest.fixture
 def payloads(tmp_path):
+    # The last response is damaged on purpose for the test.
     runs = [run(3, 30), run(2, 20), run(2, 20), run(1, 10, archive="<html>")]
     return write_rows(tmp_path / "payloads.parquet", SCHEMAS["weather_payloads"], runs)
 

@@ -1,4 +1,4 @@
-"""Each stream is stopped, restarted and made to replay batches. The chat messages are made up."""
+"""Each stream is stopped, restarted and made to replay batches. Messages and responses are made up."""
 
 import datetime as dt
 import os
@@ -74,24 +74,25 @@ def test_no_flow_is_counted_twice(spark, feed, output, awkward_tables):
     assert spark.read.parquet(f"{output}/alerts").count() == scores.toPandas().total_flagged.sum() > 0
 
 
-def test_a_running_job_picks_up_new_rates(spark, tmp_path, output):
-    def land(step, rate):
-        now = dt.datetime(2024, 3, 1, step)
-        response = (step, "rates", "USD.json", now, b'{"rates":{"EUR":%d}}' % rate)
-        write_rows(tmp_path / f"files/{step}.parquet", SCHEMAS["landed_files"], [response])
-        draft = write_rows(tmp_path / "chat/_draft", SCHEMAS["fx_requests"], [(step, 1, now, "доллар евро 1")])
-        os.replace(draft, tmp_path / f"chat/{step}.parquet")
+def test_a_running_job_picks_up_new_rates_and_outlasts_a_bad_response(spark, tmp_path, output):
+    def land(hour, responses):
+        now = dt.datetime(2024, 3, 1, hour)
+        files = [(10 * hour + at, "rates", name, now, body) for at, (name, body) in enumerate(responses.items())]
+        write_rows(tmp_path / f"files/{hour}.parquet", SCHEMAS["landed_files"], files)
+        draft = write_rows(tmp_path / "chat/_draft", SCHEMAS["fx_requests"], [(hour, 1, now, "buck euro 1")])
+        os.replace(draft, tmp_path / f"chat/{hour}.parquet")
 
-    land(1, rate=2)
-    chat = stream_table(spark, "fx_requests", str(tmp_path / "chat"))
-    query = currency.start_replies(chat, str(tmp_path / "files"), output, str(tmp_path / "progress"), every="1 second")
+    land(1, {"USD.json": b'{"rates":{"EUR":2}}', "EUR.json": b'{"rates":{}}'})
+    chat, names = stream_table(spark, "fx_requests", str(tmp_path / "chat")), {"buck": "USD", "euro": "EUR"}
+    query = currency.start_replies(chat, str(tmp_path / "files"), output, str(tmp_path / "progress"), names, "1 second")
     try:
-        query.processAllAvailable()
-        land(2, rate=3)
+        for hour, body in {2: b'{"rates":{"EUR":3}}', 3: b"<html>"}.items():
+            query.processAllAvailable()
+            land(hour, {"USD.json": body})
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(currency.read_replies(spark, output), "request_id", "result") == [(1, 2.0), (2, 3.0)]
+    assert rows_of(currency.read_replies(spark, output), "request_id", "result") == [(1, 2.0), (2, 3.0), (3, 3.0)]
 
 
 def test_a_failing_query_stops_its_companions(spark, tmp_path, awkward_tables):

@@ -85,6 +85,7 @@ def test_title_rule_and_skills_can_be_given(run):
 
 def test_a_folder_of_uploads_is_profiled_despite_bad_files(run, tmp_path):
     (tmp_path / "uploads").mkdir()
+    # Files made up for the test, the last two broken on purpose.
     contents = [content for content in UPLOADS if content] + [bytes(range(256)), b'"never closed,1\n2,3']
     for number, content in enumerate(contents):
         (tmp_path / f"uploads/{number}.csv").write_bytes(content)
