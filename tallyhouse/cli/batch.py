@@ -107,10 +107,16 @@ def market_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return market.market_report(_job_market(spark, args))
 
 
-@COMMANDS.add(option("sql", "a query in Spark SQL"), _MARKET_SOURCE)
+@COMMANDS.add(
+    option("sql", "a query in Spark SQL"),
+    _MARKET_SOURCE,
+    option("--in-database", "let the database run the query, in its own dialect", action="store_true"),
+)
 def market_sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run SQL text over vacancies, employers, areas and employers_industries."""
-    return run_sql(spark, args.sql, _job_market(spark, args)._asdict())
+    """Run SQL text over vacancies, employers, areas, industries and employers_industries."""
+    if args.in_database:
+        return run_sql(spark, args.sql, database=_database(spark))
+    return run_sql(spark, args.sql, _job_market(spark, args).tables())
 
 
 @COMMANDS.add(

@@ -10,6 +10,12 @@ from tallyhouse.operators.ordering import sort_rows
 SOFTWARE_INDUSTRY = "Разработка программного обеспечения"
 
 
+def industry_names(bridge: DataFrame) -> DataFrame:
+    """List each ``industry_id`` once, with the first of its names in code point order."""
+    classified = bridge.where(F.col("industry_id").isNotNull())
+    return classified.groupBy("industry_id").agg(F.min("industry_name").alias("industry_name"))
+
+
 def unclassified_employers(employers: DataFrame, bridge: DataFrame) -> DataFrame:
     """List employers whose ``reason`` is ``no_row`` in the bridge, or a ``null_industry`` among their rows."""
     has_blank = F.col("has_blank")

@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.vacancies.industries import SOFTWARE_INDUSTRY, employers_in_industry, unclassified_employers
+from tallyhouse.plans.vacancies.industries import (
+    SOFTWARE_INDUSTRY,
+    employers_in_industry,
+    industry_names,
+    unclassified_employers,
+)
 from tallyhouse.plans.vacancies.salaries import salary_overview
 from tallyhouse.sources.database import Database, scan_db_table
 from tallyhouse.sources.tables import load
@@ -37,6 +42,10 @@ class JobMarket(NamedTuple):
         keyed = [scan_db_table(spark, database, table, split_by="id") for table in cls._fields[:3]]
         return cls(*keyed, bridge)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Return the tables by name, together with the ``industries`` that the bridge names."""
+        return self._asdict() | {"industries": industry_names(self.employers_industries).toDF("id", "name")}
+
 
 def market_report(market: JobMarket, industry: str = SOFTWARE_INDUSTRY) -> DataFrame:
     """Return one row: table sizes, salary coverage and level, and how employers are classified."""
@@ -49,7 +58,7 @@ def market_report(market: JobMarket, industry: str = SOFTWARE_INDUSTRY) -> DataF
         "n_vacancies",
         count(market.employers, "n_employers"),
         count(market.areas, "n_areas"),
-        count(bridge.select("industry_id").dropna().distinct(), "n_industries"),
+        count(industry_names(bridge), "n_industries"),
         "with_salary",
         "avg_salary_from",
         "avg_salary_to",

@@ -34,12 +34,12 @@ def vacancy_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each job-market table."""
-    return table_counts(JobMarket.from_folder(spark, data_dir)._asdict())
+    return table_counts(JobMarket.from_folder(spark, data_dir).tables())
 
 
 def vacancy_sql_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacancies, employers, local hiring and data jobs per area, asked as SQL text."""
-    return run_sql(spark, AREA_ACTIVITY_STATEMENT, JobMarket.from_folder(spark, data_dir)._asdict())
+    return run_sql(spark, AREA_ACTIVITY_STATEMENT, JobMarket.from_folder(spark, data_dir).tables())
 
 
 def vacancy_enriched_listing(spark: SparkSession, data_dir: str) -> DataFrame:

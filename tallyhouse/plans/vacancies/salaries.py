@@ -9,6 +9,7 @@ from tallyhouse.functions.text import KeywordRule
 from tallyhouse.operators.joins import salted_join, shuffle_join
 from tallyhouse.operators.quantiles import summarise
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.plans.vacancies.industries import industry_names
 from tallyhouse.plans.vacancies.titles import DATA_SCIENCE_TITLES, filter_non_junior, filter_title_rule
 from tallyhouse.scratch import materialize
 
@@ -45,8 +46,7 @@ def salary_by_industry(vacancies: DataFrame, bridge: DataFrame) -> DataFrame:
     A vacancy counts once in each industry of its employer. Vacancies are counted per employer and salary
     before they meet the bridge, so it multiplies those counts and not the vacancies themselves.
     """
-    classified = bridge.where(F.col("industry_id").isNotNull())
-    links = classified.select("employer_id", "industry_id").distinct()
+    links = bridge.select("employer_id", "industry_id").dropna().distinct()
     offers = vacancies.where(F.col("employer_id").isNotNull()).select("employer_id", salary_midpoint().alias("salary"))
 
     per_employer = offers.groupBy("employer_id", "salary").count()
@@ -64,7 +64,7 @@ def salary_by_industry(vacancies: DataFrame, bridge: DataFrame) -> DataFrame:
 
     hiring = shuffle_join(links, offers.select("employer_id").distinct(), ["employer_id"])
     employers = hiring.groupBy("industry_id").agg(F.count("*").alias("n_employers"))
-    names = classified.groupBy("industry_id").agg(F.min("industry_name").alias("industry_name"))
-    industries = shuffle_join(shuffle_join(names, employers, ["industry_id"]), salaries, ["industry_id"])
+    named = shuffle_join(industry_names(bridge), employers, ["industry_id"])
+    industries = shuffle_join(named, salaries, ["industry_id"])
     counts = ["n_vacancies", "n_employers", "n_with_salary"]
     return industries.select("industry_id", "industry_name", *counts, "mean_salary", "median_salary")

@@ -50,6 +50,7 @@ SELECT 'vacancies' AS table_name, count(*) AS n_rows FROM vacancies
 UNION ALL SELECT 'employers', count(*) FROM employers
 UNION ALL SELECT 'areas', count(*) FROM areas
 UNION ALL SELECT 'employers_industries', count(*) FROM employers_industries
+UNION ALL SELECT 'industries', count(DISTINCT industry_id) FROM employers_industries
 """
 
 AREA_ACTIVITY = f"""

@@ -69,6 +69,8 @@ def test_industry_names_may_have_a_database_table_of_their_own(spark, run, datab
     database.append(frame("employer_id bigint, industry_id bigint", [(1, 7), (2, None)]), "employers_industries")
     database.append(frame("id bigint, name string", [(7, "Разработка программного обеспечения")]), "industries")
     assert run("market-report").software_employers[0] == 1
+    for where in ("", "--in-database"):
+        assert run(f"market-sql 'select count(*) as n from industries' {where}").iloc[0, 0] == 1
 
 
 def test_a_missing_database_setting_is_explained(run):
