@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column, holds, with_value
@@ -36,21 +36,17 @@ KeywordRule = Sequence[str | Phrase]
 def mentions(col: ColumnOrName, rule: KeywordRule) -> Column:
     """Tell whether the text contains any of the rule's substrings or phrases, ignoring case.
 
-    Null text mentions nothing. To filter by this test, use :func:`where_mentions`.
+    Null text mentions nothing.
     """
-    return _any_found(F.lower(column(col)), rule)
+    return with_value(F.lower(column(col)), lambda lowered: contains_any(lowered, rule))
 
 
-def where_mentions(df: DataFrame, col: ColumnOrName, rule: KeywordRule) -> DataFrame:
-    """Keep the rows whose text mentions the rule.
+def contains_any(lowered: Column, rule: KeywordRule) -> Column:
+    """Like :func:`mentions`, for lower-cased text.
 
-    Spark shares a repeated expression within a projection but not within a filter, which would therefore
-    lower-case the text again for each keyword.
+    This refers to ``lowered`` once per keyword. It is the faster of the two in a projection or aggregate,
+    where Spark shares repeated expressions, and the slower in a filter, where it does not.
     """
-    return df.where(with_value(F.lower(column(col)), lambda lowered: _any_found(lowered, rule)))
-
-
-def _any_found(lowered: Column, rule: KeywordRule) -> Column:
     phrases = [Phrase((term,)) if isinstance(term, str) else term for term in rule]
     return holds(reduce(or_, (phrase.found_in(lowered) for phrase in phrases), F.lit(False)))
 

@@ -11,11 +11,15 @@ from tallyhouse.functions.columns import column, without_nan
 from tallyhouse.functions.dates import DATE_FORMATS, parse_timestamp
 from tallyhouse.operators.quantiles import MEDIAN, summarise
 from tallyhouse.operators.reshape import as_rows
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import ALL_LARGE, ALL_SMALL
+from tallyhouse.session import hot_group_rows
 
 # Parts of a column name, in English and Russian, that announce a date or a time.
 DATE_KEYWORDS = ("date", "time", "дата", "время")
 
+# For a median, a task merges counts of values rather than rows, so it can take this many times the hot size.
+_GATHERED_MEDIAN_FACTOR = 10
+
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of these columns is null or NaN."""
@@ -38,7 +42,8 @@ def column_medians(
         sketches = [F.percentile_approx(value, 0.5, math.ceil(2 / rank_error)) for value in values.values()]
         return dict(zip(cols, df.agg(*sketches).first()))
     stacked = df.select(as_rows({"index": index, "value": values[name]} for index, name in enumerate(cols)))
-    medians = summarise(stacked, ["index"], "value", MEDIAN, hot=HotKeys.find(df, []))
+    is_small = df.count() <= _GATHERED_MEDIAN_FACTOR * hot_group_rows(df.sparkSession)
+    medians = summarise(stacked, ["index"], "value", MEDIAN, hot=ALL_SMALL if is_small else ALL_LARGE)
     found = {row["index"]: row["median"] for row in medians.collect()}
     return {name: found.get(index) for index, name in enumerate(cols)}
 

@@ -7,6 +7,9 @@ from tallyhouse.functions.rounding import rounded_mean
 from tallyhouse.functions.text import KeywordRule, count_items, mentions
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.plans.vacancies.titles import DATA_SCIENCE_TITLES, filter_title_rule, is_non_junior
+from tallyhouse.scratch import materialize
+
+_TRIMMED_ITEM = r"[^\t ](?:[^\t]*[^\t ])?"
 
 
 def count_skills() -> Column:
@@ -36,11 +39,14 @@ def skill_demand(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES)
 
     ``ds_share`` relates the latter to all matching vacancies, also those that list no skills.
     """
-    pieces = F.transform(F.split(F.lower("key_skills"), "\t"), lambda piece: F.trim(piece))
-    flagged = with_columns_once(vacancies.dropna(subset="key_skills"), {"matches": mentions("name", rule)})
-    listed = flagged.select("matches", F.explode(F.array_remove(F.array_distinct(pieces), "")).alias("skill"))
-    demand = listed.groupBy("skill").agg(
-        F.count("*").alias("n_vacancies"), F.count_if("matches").alias("n_data_science")
+    skills = F.regexp_extract_all(F.lower(F.coalesce("key_skills", F.lit(""))), F.lit(_TRIMMED_ITEM), 0)
+    # Every vacancy also lists a null skill, whose counts are then the totals, from the same scan.
+    listed = F.array_append(F.array_distinct(skills), F.lit(None).cast("string"))
+    demand = materialize(
+        with_columns_once(vacancies, {"matches": mentions("name", rule)})
+        .select("matches", F.explode(listed).alias("skill"))
+        .groupBy("skill")
+        .agg(F.count("*").alias("n_vacancies"), F.count_if("matches").alias("n_data_science"))
     )
-    n_matching = filter_title_rule(vacancies, rule).agg(F.count("*")).scalar()
-    return demand.withColumn("ds_share", F.try_divide("n_data_science", n_matching))
+    n_matching = demand.where(F.col("skill").isNull()).select("n_data_science").scalar()
+    return demand.dropna(subset="skill").withColumn("ds_share", F.try_divide("n_data_science", n_matching))

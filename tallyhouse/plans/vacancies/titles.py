@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.functions.text import KeywordRule, Phrase, mentions, where_mentions
+from tallyhouse.functions.text import KeywordRule, Phrase, contains_any, mentions
 
 # Title keywords, in English and Russian, of work with data in general and of data science.
 DATA_TITLES = ("data", "данн")
@@ -29,7 +29,7 @@ INTERNSHIP = "Стажировка"
 def is_junior() -> Column:
     """Tell whether title, experience or employment marks a vacancy as entry-level."""
     terms = (F.col("experience") == NO_EXPERIENCE) | (F.col("employment") == INTERNSHIP)
-    return holds(terms) | mentions("name", JUNIOR_TITLES)
+    return holds(terms) | _title_has(JUNIOR_TITLES)
 
 
 def is_non_junior() -> Column:
@@ -38,12 +38,12 @@ def is_non_junior() -> Column:
     This is stricter than not being junior: a vacancy with a null or padded value can be neither.
     """
     terms = (F.trim("experience") != NO_EXPERIENCE) & (F.trim("employment") != INTERNSHIP)
-    return holds(terms) & F.col("name").isNotNull() & ~mentions("name", JUNIOR_TITLES)
+    return holds(terms) & F.col("name").isNotNull() & ~_title_has(JUNIOR_TITLES)
 
 
 def filter_title_rule(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
     """Keep the vacancies whose title matches the rule."""
-    return where_mentions(vacancies, "name", rule)
+    return vacancies.where(mentions("name", rule))
 
 
 def filter_non_junior(vacancies: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def flag_titles(
     """Add ``is_data``, ``is_data_science``, ``is_junior`` and ``is_non_junior``, none of them ever null."""
     return vacancies.withColumns(
         {
-            "is_data": mentions("name", data_rule),
-            "is_data_science": mentions("name", rule),
+            "is_data": _title_has(data_rule),
+            "is_data_science": _title_has(rule),
             "is_junior": is_junior(),
             "is_non_junior": is_non_junior(),
         }
@@ -76,9 +76,14 @@ def data_science_report(
     Among the latter it counts junior posts and, as ``ds_<skill>``, those that ask for each of ``skills``.
     """
     matches = F.col("is_data_science")
+    asked = F.lower(F.when(matches, F.col("key_skills")))
     return flag_titles(vacancies, rule, data_rule).agg(
         F.count_if("is_data").alias("data_titles"),
         F.count_if(matches).alias("ds_titles"),
         F.count_if(matches & is_junior()).alias("ds_junior"),
-        *(F.count_if(matches & mentions("key_skills", words)).alias(f"ds_{name}") for name, words in skills.items()),
+        *(F.count_if(contains_any(asked, words)).alias(f"ds_{name}") for name, words in skills.items()),
     )
+
+
+def _title_has(rule: KeywordRule) -> Column:
+    return contains_any(F.lower("name"), rule)
