@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import options
 from tallyhouse.cli.command import Commands, assignment, option, path
+from tallyhouse.functions.csv_text import SEPARATOR
 from tallyhouse.functions.text import Phrase
 from tallyhouse.operators.timeseries import PERIODS
 from tallyhouse.plans.churn.model import fit_risk_model, score_customers
@@ -28,7 +29,6 @@ from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
 from tallyhouse.reports import named_reports, summary
 from tallyhouse.sources.database import JDBC_PREFIX, Database, configured_database, run_sql
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.uploads import SEPARATOR
 
 COMMANDS = Commands()
 

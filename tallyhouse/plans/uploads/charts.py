@@ -18,39 +18,41 @@ from tallyhouse.operators.ordering import number_within
 from tallyhouse.operators.quantiles import annotate
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.plans.uploads.columns import COLUMN_KEY, by_file_size, is_text
+from tallyhouse.plans.uploads.columns import COLUMN_KEY, is_text
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.uploads import SEPARATOR, read_cells, read_records
+from tallyhouse.sources.csv_chunks import CsvChunks
+from tallyhouse.sources.uploads import Uploads
 
 
-def column_histograms(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+def column_histograms(uploads: Uploads) -> DataFrame:
     """Return a histogram of every numeric column, with the number of bins chosen from its values."""
 
-    def parse(some: DataFrame) -> DataFrame:
-        present = read_cells(some, sep).dropna(subset="value")
+    def parse(chunks: CsvChunks) -> DataFrame:
+        present = chunks.cells().dropna(subset="value")
         return present.select(*COLUMN_KEY, parse_decimal("value").alias("number"))
 
     def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
         marked = annotate(cells, COLUMN_KEY, {"has_text": F.max(F.isnull("number"))}, hot=hot)
         return histogram_auto(marked.where("NOT has_text"), "number", COLUMN_KEY, detect_whole=True, hot=hot)
 
-    return by_file_size(files, parse, analyse).withColumnRenamed("n", "n_values")
+    return uploads.by_size(parse, analyse).withColumnRenamed("n", "n_values")
 
 
-def line_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+def line_series(uploads: Uploads) -> DataFrame:
     """Return the line through each file's first two numeric columns that have values."""
-    return _lines(files, sep, F.get("numeric", 0), F.get("numeric", 1), parse_decimal)
+    return _lines(uploads, F.get("numeric", 0), F.get("numeric", 1), parse_decimal)
 
 
-def time_series(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+def time_series(uploads: Uploads) -> DataFrame:
     """Return the line of each file's first numeric column over its first date column that holds a date."""
-    return _lines(files, sep, F.get("dated", 0), F.get("numeric", 0), parse_timestamp)
+    return _lines(uploads, F.get("dated", 0), F.get("numeric", 0), parse_timestamp)
 
 
-def _lines(files: DataFrame, sep: str, x_at: Column, y_at: Column, read_x: Callable[[Column], Column]) -> DataFrame:
-    def parse(some: DataFrame) -> DataFrame:
-        axes = _plottable_positions(some, sep).select("file_id", x_at.alias("x_at"), y_at.alias("y_at")).dropna()
-        records = read_records(lookup_join(some, materialize(axes), ["file_id"]), sep).where("record_no > 0")
+def _lines(uploads: Uploads, x_at: Column, y_at: Column, read_x: Callable[[Column], Column]) -> DataFrame:
+    def parse(chunks: CsvChunks) -> DataFrame:
+        axes = _plottable_positions(chunks).select("file_id", x_at.alias("x_at"), y_at.alias("y_at")).dropna()
+        with_axes = CsvChunks(lookup_join(chunks.df, materialize(axes), ["file_id"]), chunks.sep)
+        records = with_axes.records().where(F.col("record_no") > 0)
         x, y = (F.try_element_at("fields", F.col(position)) for position in ("x_at", "y_at"))
         pairs = with_columns_once(records, {"x": read_x(x), "y": parse_decimal(y)})
         return pairs.select("file_id", "record_no", "x", "y").dropna()
@@ -59,13 +61,13 @@ def _lines(files: DataFrame, sep: str, x_at: Column, y_at: Column, read_x: Calla
         drawable = annotate(pairs, ["file_id"], {"n_points": F.count("*")}, hot=hot).where("n_points >= 2")
         return number_within(drawable, ["file_id"], ["x", "record_no"], "point", hot=hot)
 
-    return by_file_size(files, parse, analyse).select("file_id", "point", "record_no", "x", "y")
+    return uploads.by_size(parse, analyse).select("file_id", "point", "record_no", "x", "y")
 
 
-def _plottable_positions(files: DataFrame, sep: str) -> DataFrame:
+def _plottable_positions(chunks: CsvChunks) -> DataFrame:
     """List per file the positions of its ``numeric`` and ``dated`` columns; the header bounds their number."""
     columns = (
-        read_cells(files, sep)
+        chunks.cells()
         .dropna(subset="value")
         .groupBy(*COLUMN_KEY, "column_name")
         .agg(F.max(is_text()).alias("has_text"), F.count(parse_timestamp("value")).alias("n_dates"))

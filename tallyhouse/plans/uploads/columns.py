@@ -1,10 +1,6 @@
-"""What is in each file and each of its columns.
+"""What is in each file and each of its columns. A column is numeric if all its present values are numbers."""
 
-``files`` has one row per file, with ``file_id`` and ``content``. A column is numeric if all of its present
-values are decimal numbers.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +9,18 @@ from tallyhouse.functions.dates import DATE_FORMATS, parse_timestamp
 from tallyhouse.functions.text import mentions, parse_decimal
 from tallyhouse.operators.cleaning import DATE_KEYWORDS
 from tallyhouse.operators.quantiles import MEDIAN, annotate, summarise
-from tallyhouse.operators.skew import ALL_LARGE, ALL_SMALL, HotKeys
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.uploads import SEPARATOR, large_files, read_cells, read_records
+from tallyhouse.operators.skew import HotKeys
+from tallyhouse.sources.csv_chunks import CsvChunks
+from tallyhouse.sources.uploads import Uploads
 
 COLUMN_KEY = ("file_id", "position")
 
 
-def file_inventory(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+def file_inventory(chunks: CsvChunks) -> DataFrame:
     """Return each file's name, encoding and shape, and how many records are shorter or longer than its header."""
     width, n_columns = F.array_size("fields"), F.array_size("header")
     return (
-        read_records(files, sep)
+        chunks.records()
         .groupBy("file_id", "file_name", "encoding")
         .agg(
             F.zeroifnull(F.max(n_columns)).alias("n_columns"),
@@ -35,30 +31,29 @@ def file_inventory(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-def profile_columns(files: DataFrame, sep: str = SEPARATOR, keywords: Sequence[str] = DATE_KEYWORDS) -> DataFrame:
+def profile_columns(uploads: Uploads, keywords: Sequence[str] = DATE_KEYWORDS) -> DataFrame:
     """Return each column's kind and gaps and, if it is numeric, its mean, exact median and deviation.
 
     A column that is not numeric is of the kind ``datetime`` if its name holds a keyword, else ``text``.
     """
-    figures = {
-        "n_rows": F.count("*") - 1,
-        "n_present": F.count_if("present"),
-        "n_numbers": F.count("number"),
-        "mean": F.avg("number"),
-        "stddev": F.stddev_samp("number"),
-    }
-
-    def parse(some: DataFrame) -> DataFrame:
+
+    def parse(chunks: CsvChunks) -> DataFrame:
         typed = [F.isnotnull("value").alias("present"), parse_decimal("value").alias("number")]
-        return read_cells(some, sep, with_header=True).select(*COLUMN_KEY, "column_name", *typed)
+        return chunks.cells(with_header=True).select(*COLUMN_KEY, "column_name", *typed)
 
     def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
+        figures = {
+            "n_rows": F.count("*") - 1,
+            "n_present": F.count_if("present"),
+            "n_numbers": F.count("number"),
+            "mean": F.avg("number"),
+            "stddev": F.stddev_samp("number"),
+        }
         return summarise(cells, [*COLUMN_KEY, "column_name"], "number", MEDIAN, figures, hot=hot)
 
-    columns = by_file_size(files, parse, analyse)
     numeric = F.col("n_numbers") == F.col("n_present")
     kind = F.when(numeric, "numeric").when(mentions("column_name", keywords), "datetime").otherwise("text")
-    return columns.select(
+    return uploads.by_size(parse, analyse).select(
         *COLUMN_KEY,
         "column_name",
         kind.alias("kind"),
@@ -69,39 +64,20 @@ def profile_columns(files: DataFrame, sep: str = SEPARATOR, keywords: Sequence[s
 
 
 def parse_date_columns(
-    files: DataFrame,
-    sep: str = SEPARATOR,
-    keywords: Sequence[str] = DATE_KEYWORDS,
-    formats: Sequence[str] = DATE_FORMATS,
+    uploads: Uploads, keywords: Sequence[str] = DATE_KEYWORDS, formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:
     """Return every cell of the ``datetime`` columns as ``parsed``, which is null if it is no date."""
 
-    def parse(some: DataFrame) -> DataFrame:
-        return read_cells(some, sep, named=lambda name: mentions(name, keywords))
+    def parse(chunks: CsvChunks) -> DataFrame:
+        return chunks.cells(named=lambda name: mentions(name, keywords))
 
     def analyse(cells: DataFrame, hot: HotKeys) -> DataFrame:
         return annotate(cells, COLUMN_KEY, {"has_text": F.max(is_text())}, hot=hot).where("has_text")
 
-    textual = by_file_size(files, parse, analyse)
     parsed = parse_timestamp("value", formats).alias("parsed")
-    return textual.select("file_id", "record_no", "position", "column_name", parsed)
+    return uploads.by_size(parse, analyse).select("file_id", "record_no", "position", "column_name", parsed)
 
 
 def is_text() -> Column:
     """Tell whether a cell holds something other than a number."""
     return F.col("value").isNotNull() & parse_decimal("value").isNull()
-
-
-def by_file_size(
-    files: DataFrame, parse: Callable[[DataFrame], DataFrame], analyse: Callable[[DataFrame, HotKeys], DataFrame]
-) -> DataFrame:
-    """Parse and analyse the small files, and apart from them those that are too large for one task.
-
-    Operators pass over a large group several times, so the large files are parsed once and materialized.
-    """
-    files = files.select("file_id", "content")
-    hot = large_files(files)
-    if not hot:
-        return analyse(parse(files), ALL_SMALL)
-    small, large = hot.split(files)
-    return analyse(parse(small), ALL_SMALL).unionByName(analyse(materialize(parse(large)), ALL_LARGE))

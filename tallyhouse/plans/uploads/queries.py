@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.uploads import charts, columns
+from tallyhouse.sources.csv_chunks import chunk_contents
 from tallyhouse.sources.tables import load
-from tallyhouse.sources.uploads import read_cells
+from tallyhouse.sources.uploads import Uploads
 
 
 def csv_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's encoding, shape and ragged records."""
-    return columns.file_inventory(_uploads(spark, data_dir))
+    return columns.file_inventory(chunk_contents(_files(spark, data_dir)))
 
 
 def csv_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correctly decoded cells of all uploads in one long table."""
-    return read_cells(_uploads(spark, data_dir).drop("file_name"))
+    return chunk_contents(_files(spark, data_dir)).cells()
 
 
 def csv_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,10 @@ def csv_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.time_series(_uploads(spark, data_dir))
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    return Uploads.from_table(_files(spark, data_dir))
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load(spark, data_dir, "landed_files").where(F.col("folder") == "uploads")
     return files.select("file_id", "file_name", "content")

@@ -1,13 +1,12 @@
 """The profile of a folder of CSV files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.uploads.charts import column_histograms, line_series
+from tallyhouse.functions.csv_text import SEPARATOR
+from tallyhouse.plans.uploads.charts import column_histograms, line_series, time_series
 from tallyhouse.plans.uploads.columns import file_inventory, parse_date_columns, profile_columns
-from tallyhouse.sources.files import scan_raw_files, sink_tables
-from tallyhouse.sources.uploads import SEPARATOR
+from tallyhouse.sources.files import sink_tables
+from tallyhouse.sources.uploads import Uploads
 
 
 def run_csv_profile(
@@ -16,11 +15,14 @@ def run_csv_profile(
     """Profile every file below ``folder``, and return the profile of their columns as stored.
 
     Writes the Parquet tables ``files`` and ``columns`` below ``output``, linked by ``file_id``, and with
-    ``details`` also ``histograms``, ``lines`` and ``dates``. Any bytes can be decoded and split, so a file
-    that is no proper CSV gets an odd profile but does not stop the others.
+    ``details`` also ``histograms``, ``lines``, ``timelines`` and ``dates``. Any bytes can be decoded and
+    split, so a file that is no proper CSV gets an odd profile but does not stop the others.
     """
-    files = scan_raw_files(spark, folder)
-    tables = {"files": file_inventory, "columns": profile_columns}
+    uploads = Uploads.from_folder(spark, folder, sep)
+    tables = {"files": lambda: file_inventory(uploads.chunks()), "columns": lambda: profile_columns(uploads)}
     if details:
-        tables |= {"histograms": column_histograms, "lines": line_series, "dates": parse_date_columns}
-    return sink_tables(spark, output, {name: partial(build, files, sep) for name, build in tables.items()})["columns"]
+        tables["histograms"] = lambda: column_histograms(uploads)
+        tables["lines"] = lambda: line_series(uploads)
+        tables["timelines"] = lambda: time_series(uploads)
+        tables["dates"] = lambda: parse_date_columns(uploads)
+    return sink_tables(spark, output, tables)["columns"]

@@ -2,12 +2,14 @@
 
 import posixpath
 import re
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -45,20 +47,26 @@ def scan_csv(
     return spark.read.load(path, format="csv", schema=schema, **{**defaults, **options})
 
 
-def scan_raw_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read each non-empty file below a folder as one row, shaped like the ``landed_files`` table.
+def scan_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read each non-empty file at or below the paths as one row, like those of the ``landed_files`` table.
 
-    ``file_id`` is a hash of the path, and ``landed_at`` the time of the last change in UTC.
+    ``landed_at`` is the time of the last change in UTC. A filter on ``length`` skips files unread.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(
+        *file_identity(F.col("_metadata.file_path")),
         utc_clock_time("modificationTime").alias("landed_at"),
+        "path",
+        "length",
         "content",
     )
 
 
+def file_identity(uri: Column) -> list[Column]:
+    """Derive a ``file_id`` and the ``file_name`` from a file's address."""
+    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(uri).alias("file_id"), name.alias("file_name")]
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, oldest first, or read a single file as a stream."""
     system, location = _locate(spark, path)
@@ -98,7 +106,9 @@ def sink_append(df: DataFrame, path: str, partition_by: str | None = None) -> No
     """
     if partition_by is not None:
         df = df.hint("rebalance", column(partition_by))
-    df.write.parquet(path, mode="append", partitionBy=partition_by)
+    # By default all appends stage their files in one folder, and the next would publish those of a killed one.
+    writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(path, mode="append", partitionBy=partition_by)
 
 
 def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partitions: Sequence | None = None) -> None:
@@ -136,6 +146,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
+def path_from_uri(uri: str) -> str:
+    """Turn a file's address, as Spark reports it, into a path under which Spark reads just that file."""
+    return escape_glob(unquote(uri))
+
+
 def _replacing(df: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """Prepare to overwrite a previous result, but refuse a path that holds anything else."""
     system, location = _locate(df.sparkSession, path)

@@ -1,44 +1,42 @@
 """One typed table from CSV files that share their columns but not their encoding."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.functions.csv_text import SEPARATOR, leaves_quote_open, unless_missing
 from tallyhouse.functions.encodings import choose_encoding, cp1251_from_latin1, fits_cp1251, fits_utf8
 from tallyhouse.functions.text import parse_decimal
 from tallyhouse.operators.cleaning import coerce_date_columns
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.sources.files import escape_glob, scan_csv
-from tallyhouse.sources.uploads import MISSING_WORDS, SEPARATOR
+from tallyhouse.sources.files import path_from_uri, scan_csv
 
 
-def scan_csv_any_encoding(
-    spark: SparkSession, path: str, sep: str = SEPARATOR, multiline: bool = False
-) -> DataFrame:
+def scan_csv_any_encoding(spark: SparkSession, path: str, sep: str = SEPARATOR) -> DataFrame:
     """Read each file in the first of UTF-8, cp1251 and Latin-1 that decodes all of it, and type the columns.
 
-    Columns of numbers become ``bigint`` or ``double``, and text columns named like dates are parsed.
-    Files of any size are split among tasks unless ``multiline`` is set. Only their names are collected.
+    Columns of numbers become ``bigint`` or ``double``, and text columns named like dates are parsed. Files
+    are split among tasks unless they have quoted line breaks. Only their names are collected.
     """
-    line = F.col("value")
+    line = F.col("value").cast("binary")
     encoding = choose_encoding(F.bool_and(fits_utf8(line)), F.bool_and(fits_cp1251(line)))
-    paths: dict[str, list[str]] = {}
-    for uri, name in sorted(spark.read.text(path).groupBy("_metadata.file_path").agg(encoding).collect()):
-        paths.setdefault(name, []).append(escape_glob(unquote(uri)))
-    if not paths:
+    multiline = F.bool_or(leaves_quote_open(F.decode(line, "ISO-8859-1"), sep))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(encoding, multiline)
+    alike: dict[tuple[str, bool], list[str]] = {}
+    for uri, *dialect in sorted(files.collect()):
+        alike.setdefault(tuple(dialect), []).append(path_from_uri(uri))
+    if not alike:
         raise ValueError(f"there is no CSV content at {path}")
-    texts = union_all(_read_text(spark, files, name, sep, multiline) for name, files in paths.items())
+    texts = union_all(_read_text(spark, paths, sep, *dialect) for dialect, paths in alike.items())
     return coerce_date_columns(_type_numbers(texts))
 
 
-def _read_text(spark: SparkSession, paths: list[str], encoding: str, sep: str, multiline: bool) -> DataFrame:
+def _read_text(spark: SparkSession, paths: list[str], sep: str, encoding: str, multiline: bool) -> DataFrame:
     charset = "UTF-8" if encoding == "utf-8" else "ISO-8859-1"
     df = scan_csv(spark, paths, sep, multiline=multiline, encoding=charset, inferSchema=False, enforceSchema=False)
 
     def decoded(name: str) -> Column:
-        value = F.when(~column(name).isin(*MISSING_WORDS), column(name))
+        value = unless_missing(column(name))
         if encoding == "cp1251":
             return cp1251_from_latin1(value).alias(name.encode("latin-1").decode("cp1251"))
         return value.alias(name)

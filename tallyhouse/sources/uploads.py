@@ -1,123 +1,78 @@
-"""CSV files whose encoding and columns are not known in advance.
+"""Uploaded CSV files from a table or a folder, sorted by whether one task can analyse a column of theirs."""
 
-Spark's CSV reader needs one layout and one encoding for all files. :func:`read_records` and
-:func:`read_cells` instead take a table with one file per row, in ``file_id`` and ``content``, and return
-long tables in which any number of layouts live together. A file's other columns are passed on. The task
-that reads a file only cuts it into chunks of records; these are shuffled, so that the whole cluster parses
-a large file.
-"""
+from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.encodings import choose_encoding, cp1251_from_latin1, fits_cp1251, fits_utf8
+from tallyhouse.functions.csv_text import SEPARATOR
 from tallyhouse.functions.text import count_items
-from tallyhouse.operators.reshape import with_columns_once
-from tallyhouse.operators.skew import HotKeys
-from tallyhouse.session import hot_group_rows, task_count
-
-SEPARATOR = ";"
-# Field values that stand for a missing one.
-MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
-RECORDS_PER_CHUNK = 2000
-
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-
-
-def large_files(files: DataFrame) -> HotKeys:
-    """Find the files that may have too many records for one task, by counting lines instead of parsing."""
-    candidates = files.where(F.length("content") > hot_group_rows(files.sparkSession))
-    return HotKeys.from_sizes(candidates, ["file_id"], count_items(F.col("content").cast("string"), "\n"))
-
-
-def read_records(files: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """Return one row per record, with ``encoding``, ``header``, ``record_no`` and ``fields``.
-
-    Records end with LF or CRLF outside double quotes, and empty lines are skipped. The header is record 0.
-    A file without one gives a single row with nulls, so that every file appears.
-    """
-    return _explode_records(_read_chunks(files, sep), sep)
-
-
-def read_cells(
-    files: DataFrame,
-    sep: str = SEPARATOR,
-    *,
-    named: Callable[[Column], Column] | None = None,
-    with_header: bool = False,
-) -> DataFrame:
-    """Return one row per cell, with ``record_no``, ``position``, ``column_name`` and ``value``.
-
-    Values are untrimmed text, or null if missing. Short records are padded and surplus fields dropped.
-    ``named`` is a test on the name that a column must pass. ``with_header`` adds a record 0 of nulls, so
-    that the columns of a file without data appear too.
-    """
-    columns = F.transform("header", lambda name, at: F.struct((at + 1).alias("position"), name.alias("column_name")))
-    if named is not None:
-        columns = F.filter(columns, lambda each: named(each["column_name"]))
-    chunks = _read_chunks(files, sep).withColumn("columns", columns).drop("encoding", "header")
-    records = _explode_records(chunks, sep).where(F.col("record_no") >= (0 if with_header else 1))
-    field = F.try_element_at("fields", F.col("position"))
-    value = F.when((F.col("record_no") > 0) & ~field.isin(*MISSING_WORDS), field)
-    return records.select("*", F.inline("columns")).withColumn("value", value).drop("columns", "fields")
-
-
-def _read_chunks(files: DataFrame, sep: str) -> DataFrame:
-    """Cut each file into decoded chunks of ``RECORDS_PER_CHUNK`` records, each with the file's header."""
-    if len(sep) != 1 or not sep.isascii() or sep in '"\r\n':
-        raise ValueError(f"the separator must be one ASCII character, but no quote or line break: {sep!r}")
-    record = _record_pattern(sep)
-    chunk = rf"(?:{record}(?:\r?\n)*+){{1,{RECORDS_PER_CHUNK}}}+"
-    content = F.col("content")
-    judged = with_columns_once(files, {"encoding": choose_encoding(fits_utf8(content), fits_cp1251(content))})
-    return (
-        with_columns_once(judged, {"chunks": F.regexp_extract_all(_rough_text(content), F.lit(chunk), 0)})
-        .withColumn("header", _restore_cyrillic(F.regexp_extract(F.get("chunks", 0), record, 0)))
-        .withColumn("header", _split_fields(F.col("header"), sep))
-        .select("*", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
-        .drop("content", "chunks")
-        .repartition(task_count(files.sparkSession), "file_id", "chunk_no")
-        .withColumn("chunk", _restore_cyrillic(F.col("chunk")))
-    )
-
-
-def _explode_records(chunks: DataFrame, sep: str) -> DataFrame:
-    records = F.regexp_extract_all("chunk", F.lit(_record_pattern(sep)), 0)
-    return (
-        chunks.select("*", F.posexplode_outer(records).alias("place", "record"))
-        .withColumn("record_no", F.col("chunk_no").cast("long") * RECORDS_PER_CHUNK + F.col("place"))
-        .withColumn("fields", _split_fields(F.col("record"), sep))
-        .drop("chunk_no", "chunk", "place", "record")
-    )
-
-
-def _rough_text(content: Column) -> Column:
-    """Decode a file far enough to find its records, leaving cp1251's letters for later."""
-    marked = F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-    body = F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
-    return F.when(F.col("encoding") == "utf-8", body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
-
-
-def _restore_cyrillic(text: Column) -> Column:
-    return F.when(F.col("encoding") == "cp1251", cp1251_from_latin1(text)).otherwise(text)
-
-
-def _record_pattern(sep: str) -> str:
-    # A quote opens a quoted field only at the start of a field and if it is closed; elsewhere it is text.
-    # Possessive repeats keep matching linear and off the stack, however long a record is.
-    return rf'(?:[^"\r\n]++|(?<![^{re.escape(sep)}\n]){_QUOTED}|"|\r(?!\n))++'
-
-
-def _split_fields(record: Column, sep: str) -> Column:
-    mark = re.escape(sep)
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(f"((?:{_QUOTED})?+[^{mark}]*+){mark}"))
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, mark))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.skew import ALL_LARGE, ALL_SMALL, HotKeys
+from tallyhouse.scratch import materialize
+from tallyhouse.session import hot_group_rows
+from tallyhouse.sources.csv_chunks import CsvChunks, chunk_contents, chunk_lines
+from tallyhouse.sources.files import escape_glob, scan_raw_files
+
+MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+_FILE_COLUMNS = ("file_id", "file_name", "content")
+
+
+@dataclass(frozen=True)
+class Uploads:
+    """The chunks of the ``small`` files, and those of the ``large`` ones if there are any."""
+
+    small: CsvChunks
+    large: CsvChunks | None = None
+
+    @classmethod
+    def from_table(cls, files: DataFrame, sep: str = SEPARATOR) -> Uploads:
+        """Take a table with one file per row. Large files are found by counting lines, without parsing."""
+        candidates = files.where(F.length("content") > hot_group_rows(files.sparkSession))
+        hot = HotKeys.from_sizes(candidates, ["file_id"], count_items(F.col("content").cast("string"), "\n"))
+        parts = hot.split(files) if hot else [files]
+        return cls(*(chunk_contents(part.select(*_FILE_COLUMNS), sep) for part in parts))
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, sep: str = SEPARATOR, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ) -> Uploads:
+        """Take every non-empty file below a folder.
+
+        A file of more than ``max_whole_bytes`` is read by many tasks, unless it has quoted line breaks.
+        """
+        files = scan_raw_files(spark, folder)
+        is_long = F.col("length") > max_whole_bytes
+        # Spark's own listing already holds these names.
+        long_paths = [escape_glob(row.path) for row in files.where(is_long).select("path").collect()]
+        short = cls.from_table(files.where(~is_long), sep)
+        if not long_paths:
+            return short
+        by_line, multiline = chunk_lines(spark, long_paths, sep)
+        whole = chunk_contents(scan_raw_files(spark, multiline).select(*_FILE_COLUMNS), sep) if multiline else None
+        return cls(short.small, _combined(short.large, by_line, whole))
+
+    def chunks(self) -> CsvChunks:
+        """Return the chunks of all files."""
+        return _combined(self.small, self.large)
+
+    def by_size(
+        self, parse: Callable[[CsvChunks], DataFrame], analyse: Callable[[DataFrame, HotKeys], DataFrame]
+    ) -> DataFrame:
+        """Parse and analyse the small and the large files apart, telling the analysis which it has.
+
+        Operators pass over a large group several times, so the large files are parsed once and materialized.
+        """
+        small = analyse(parse(self.small), ALL_SMALL)
+        if self.large is None:
+            return small
+        return small.unionByName(analyse(materialize(parse(self.large)), ALL_LARGE))
+
+
+def _combined(*parts: CsvChunks | None) -> CsvChunks:
+    present = [part for part in parts if part is not None]
+    return CsvChunks(union_all(part.df for part in present), present[0].sep)

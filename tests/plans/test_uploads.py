@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.uploads import queries
-from tallyhouse.sources import uploads
-from tallyhouse.sources.uploads import read_cells
-from tests.support import arrow_table, assert_same_table, frame, rows_of
+from tallyhouse.plans.uploads import charts, columns, queries
+from tallyhouse.sources import csv_chunks
+from tallyhouse.sources.uploads import Uploads
+from tests.awkward import UPLOADS
+from tests.support import arrow_table, assert_same_table, frame, rows_of, settings
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
@@ -112,8 +113,8 @@ def histograms(upload):
 
 
 def typed_columns(upload, wanted_kind, read):
-    columns = [values for _, _, kind, values in upload.columns() if kind == wanted_kind]
-    typed = [[read(value) if value else None for value in values] for values in columns]
+    texts = [values for _, _, kind, values in upload.columns() if kind == wanted_kind]
+    typed = [[read(value) if value else None for value in values] for values in texts]
     return [values for values in typed if values.count(None) < len(values)]
 
 
@@ -149,8 +150,30 @@ def test_report_equals_reading_each_file_by_hand(spark, data_dir, report, by_han
     assert_same_table(result.toArrow(), arrow_table(result.schema.toDDL(), expected))
 
 
+def read_cells(files, sep=";"):
+    return csv_chunks.chunk_contents(frame("file_id bigint, content binary", files), sep).cells()
+
+
+def test_files_read_in_blocks_give_what_whole_files_give(spark, tmp_path):
+    for number, content in enumerate(UPLOADS):
+        (tmp_path / f"файл [{number}]+%.csv").write_bytes(content)
+    whole = Uploads.from_folder(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        in_blocks = Uploads.from_folder(spark, str(tmp_path), max_whole_bytes=8)
+    assert whole.large is None
+    assert in_blocks.large.df.count() > 4500
+
+    def results(uploads):
+        chunks = uploads.chunks()
+        yield from (columns.file_inventory(chunks), chunks.cells())
+        yield from (columns.profile_columns(uploads), charts.line_series(uploads))
+
+    for found, expected in zip(results(in_blocks), results(whole)):
+        assert_same_table(found.toArrow(), expected.toArrow())
+
+
 def test_whatever_a_csv_writer_writes_is_read_back(monkeypatch):
-    monkeypatch.setattr(uploads, "RECORDS_PER_CHUNK", 3)
+    monkeypatch.setattr(csv_chunks, "RECORDS_PER_CHUNK", 3)
     pick, files, expected = random.Random(5), [], []
     for file_id in range(300):
         width, text = pick.randint(1, 4), io.StringIO()
@@ -167,26 +190,26 @@ def test_whatever_a_csv_writer_writes_is_read_back(monkeypatch):
             for number, record in enumerate(records[1:], start=1)
             for index, field in enumerate(record)
         ]
-    assert rows_of(read_cells(frame("file_id bigint, content binary", files))) == expected
+    assert rows_of(read_cells(files)) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole():
     value = 'say "hi";\r\n' * 50_000
     content = 'note;n\n"{}";1\n'.format(value.replace('"', '""')).encode()
-    found = read_cells(frame("file_id bigint, content binary", [(1, content)]))
+    found = read_cells([(1, content)])
     assert rows_of(found, "position", "value") == [(1, value), (2, "1")]
 
 
 @pytest.mark.parametrize("sep", [",", "\t", "|", "^", "]"])
 def test_other_separators(sep):
     content = 'a#b\n"1#2"#3;4\n5\n'.replace("#", sep).encode()
-    found = read_cells(frame("file_id bigint, content binary", [(1, content)]), sep)
+    found = read_cells([(1, content)], sep)
     expected = [(1, 1, f"1{sep}2"), (1, 2, "3;4"), (2, 1, "5"), (2, 2, None)]
     assert rows_of(found, "record_no", "position", "value") == expected
 
 
 def test_one_large_file_is_parsed_by_many_tasks():
-    found = read_cells(frame("file_id bigint, content binary", [(1, b"x\n" + b"1\n" * 200_000)]))
+    found = read_cells([(1, b"x\n" + b"1\n" * 200_000)])
     per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000
     assert max(per_task) < 200_000 / 3

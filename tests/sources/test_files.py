@@ -13,7 +13,7 @@ from tallyhouse.sources.files import (
     sink_unseen,
 )
 from tallyhouse.sources.tolerant_csv import scan_csv_any_encoding
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_rows
 
 
 def test_csv_survives_a_round_trip(spark, tmp_path):
@@ -65,6 +65,12 @@ def test_appending_unseen_rows_twice_adds_them_once(spark, tmp_path):
     assert rows_of(scan_parquet(spark, path)) == [(1, 0), (2, 0)]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
+    write_rows(tmp_path / "_temporary/0/task_0_0000_m_000000/part=0/part-0.parquet", "x int", [(1,)])
+    sink_unseen(frame("x int, part int", [(1, 0)]), str(tmp_path), "x", "part")
+    assert rows_of(scan_parquet(spark, str(tmp_path))) == [(1, 0)]
+
+
 def test_files_of_different_encodings_make_one_typed_table(spark, tmp_path):
     (tmp_path / "a [1].csv").write_bytes("Дата;Город;n;x\n03/04/2024;Омск;1;1\n".encode("utf-8-sig"))
     (tmp_path / "b.csv").write_bytes("Дата;Город;n;x\r\nx;Уфа;NA;2.5\r\n".encode("cp1251"))
@@ -78,6 +84,12 @@ def test_files_of_different_encodings_make_one_typed_table(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "cp1251"])
+def test_quoted_line_breaks_are_noticed(spark, tmp_path, encoding):
+    (tmp_path / "a.csv").write_bytes('"Текст";n\r\n"раз\nдва";1\r\n'.encode(encoding))
+    assert rows_of(scan_csv_any_encoding(spark, str(tmp_path)), "Текст", "n") == [("раз\nдва", 1)]
+
+
 def test_files_with_other_columns_are_not_mixed_silently(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a;b\n1;2\n")
     (tmp_path / "b.csv").write_text("b;a\n1;2\n")
