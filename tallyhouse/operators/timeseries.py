@@ -97,9 +97,7 @@ def date_gaps(df: DataFrame, key: str, date: str) -> DataFrame:
     return gaps.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("n_days") > 0)
 
 
-def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, at: str, since: str, tiebreak: str
-) -> DataFrame:
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, since: str, tiebreak: str) -> DataFrame:
     """Give each event the columns of its key's latest version with ``since <= at``, or nulls.
 
     Among versions of the same moment the highest integer ``tiebreak`` wins. Both tables are merged into

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,9 @@ from tallyhouse.session import is_local
 
 JDBC_PREFIX = "spark.tallyhouse.jdbc."
 
-_DERBY_DATABASE_DROPPED = "08006"
+# Derby's writers finish far sooner by taking turns at the whole table than by locking each row.
+_DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+_DERBY_DATABASE_CLOSED = "08006"
 
 
 @dataclass(frozen=True)
@@ -64,18 +66,26 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {JDBC_PREFIX}url")
     url = f"jdbc:derby:memory:tallyhouse_{uuid.uuid4().hex}"
-    manager = spark._jvm.java.sql.DriverManager
-    manager.getConnection(f"{url};create=true").close()
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+
+    def close(how: str) -> None:
+        try:
+            connect(f"{url};{how}=true")
+        except Py4JJavaError as outcome:
+            # Derby reports success by raising.
+            if outcome.java_exception.getSQLState() != _DERBY_DATABASE_CLOSED:
+                raise
+
+    with closing(connect(f"{url};create=true")) as connection:
+        for key, value in _DERBY_PROPERTIES.items():
+            connection.createStatement().execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{key}', '{value}')")
+    # The properties take effect when the next connection opens the database again.
+    close("shutdown")
     try:
         # Derby cannot compare long text, and ignores trailing spaces in short text, so Spark does the filtering.
         yield Database(url, {"pushDownPredicate": "false"})
     finally:
-        try:
-            manager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby reports a successful drop by raising.
-            if outcome.java_exception.getSQLState() != _DERBY_DATABASE_DROPPED:
-                raise
+        close("drop")
 
 
 def scan_db_table(

@@ -154,7 +154,7 @@ def path_from_uri(uri: str) -> str:
 def _replacing(df: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """Prepare to overwrite a previous result, but refuse a path that holds anything else."""
     system, location = _locate(df.sparkSession, path)
-    names = [posixpath.basename(entry) for entry in glob(df.sparkSession, path, "[^_.]*")]
+    names = {posixpath.basename(entry) for entry in glob(df.sparkSession, path, "*")} - {"_SUCCESS", "_temporary"}
     if system.isFile(location) or not all(fnmatchcase(name, f"part-*.{file_format}*") for name in names):
         raise FileExistsError(f"{path} holds something other than a previous {file_format} result")
     return df.write.format(file_format).mode("overwrite")

@@ -43,8 +43,9 @@ def test_a_result_replaces_the_previous_one(tmp_path):
 
 
 @pytest.mark.parametrize("sink", [sink_parquet, sink_csv])
-def test_a_mistyped_path_destroys_nothing(tmp_path, sink):
-    notes = tmp_path / "notes.txt"
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_a_mistyped_path_destroys_nothing(tmp_path, sink, name):
+    notes = tmp_path / name
     notes.write_text("keep")
     for path in (tmp_path, notes):
         with pytest.raises(FileExistsError):
