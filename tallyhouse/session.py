@@ -11,6 +11,8 @@ _SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole response or file, and the usual 4096 of those would take gigabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streaming state grows with the number of hosts and cities, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,7 +1,11 @@
 """Every command, run end to end on small tables."""
 
 import datetime as dt
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -120,3 +124,14 @@ def test_the_other_streams(spark, run, tmp_path):
     run("stream-flow-monitor --flows IN/flows.parquet --output OUT --min-pkts 5 --files-per-batch 1")
     for folder in ("days", "replies", "alerts", "scores"):
         assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
+
+
+def test_the_module_runs_in_a_session_of_its_own(awkward_tables, tmp_path):
+    job = ["stream-flow-monitor", "--flows", f"{awkward_tables}/flows.parquet", "--output", "out"]
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(cli.__file__).parents[2]),
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.sql.shuffle.partitions=2 pyspark-shell",
+    }
+    command = [sys.executable, "-m", "tallyhouse", *job, "--checkpoint", "progress", "--once"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert pd.read_parquet(tmp_path / "out/scores").n_flows.sum() == 700
