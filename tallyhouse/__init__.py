@@ -4,5 +4,3 @@
 and writes, ``plans`` composes these into the batch jobs of each domain, and ``streaming`` runs the same
 transforms continuously.
 """
-
-__version__ = "0.1.0"

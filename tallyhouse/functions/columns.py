@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType, UserDefinedType, VariantType
 
 ColumnOrName = Column | str
 
@@ -17,6 +17,12 @@ def column(col: ColumnOrName) -> Column:
     return F.col("`" + col.replace("`", "``") + "`")
 
 
+def scalar_columns(df: DataFrame) -> list[Column]:
+    """Return the columns that hold a single plain value, and so can be hashed and measured."""
+    nested = (ArrayType, MapType, StructType, UserDefinedType, VariantType)
+    return [column(field.name) for field in df.schema if not isinstance(field.dataType, nested)]
+
+
 def nan_to_null(col: ColumnOrName) -> Column:
     """Turn NaN into null. Spark's aggregates skip nulls, but a single NaN would become their result."""
     return F.nanvl(column(col), F.lit(None))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, scalar_columns
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import hot_group_rows, max_broadcast_bytes, task_count
 
@@ -45,7 +45,7 @@ def salted_join(
         ways = F.when(hot.is_listed(), shares).otherwise(1)
         # The partition id is what separates identical rows. A retried task sees the same rows under the same
         # id, so it deals them out the same way.
-        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), ways))
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *scalar_columns(rows)), ways))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         keys = [*keys, "_salt"]
     twins = {key: f"_key{index}" for index, key in enumerate(keys)}
@@ -60,9 +60,10 @@ def salted_join(
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner- or left-join ``lookup`` by broadcast if it :func:`fits_broadcast`, and with salt otherwise."""
     _check_join_type(how)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    if not fits_broadcast(lookup):
+        return salted_join(rows, lookup, keys, how)
+    added = [name for name in lookup.columns if name not in keys]
+    return rows.join(F.broadcast(lookup), list(keys), how).select(*map(column, rows.columns + added))
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,16 +78,19 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     # Spark probes a single integer key several times faster than null-safe keys. The real keys are compared
     # on each hit, as a range so that the planner does not add them to the join key.
     group, fingerprint = F.struct(*map(column, keys)), F.xxhash64(*map(column, keys))
-    keyed = summary.withColumns({"_fingerprint": fingerprint, "_group": group}).drop(*keys)
+    alike = summary.withColumns({key: column(key).cast(rows.schema[key].dataType) for key in keys})
+    keyed = alike.withColumns({"_fingerprint": fingerprint, "_group": group}).drop(*keys)
     same = (fingerprint == F.col("_fingerprint")) & group.between(F.col("_group"), F.col("_group"))
     return rows.join(F.broadcast(keyed), same).drop("_fingerprint", "_group")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of scalar columns against ``spark.tallyhouse.maxBroadcastBytes``.
+    """Measure a table against ``spark.tallyhouse.maxBroadcastBytes``; one with nested columns never fits.
 
     This reads the table, so materialize one that is costly to compute.
     """
+    if len(scalar_columns(df)) < len(df.columns):
+        return False
     texts = [field.name for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
     fixed_bytes = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("long")
     row_bytes = sum((F.zeroifnull(F.octet_length(column(name))) for name in texts), fixed_bytes)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column, without_nan
+from tallyhouse.functions.columns import ColumnOrName, column, scalar_columns, without_nan
 from tallyhouse.operators.cleaning import drop_missing
 from tallyhouse.operators.ordering import number_rows, sort_keys
 from tallyhouse.operators.reshape import fill_index_gaps, union_all
@@ -112,7 +112,9 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, since:
         column(tiebreak).cast("long").alias("_tie"),
         F.struct(*carried).alias("_version"),
     )
-    event_rows = events.withColumns({"_time": column(at), "_is_event": F.lit(True), "_tie": F.xxhash64("*")})
+    # Ordering simultaneous events by their hash lets a slice border fall between them.
+    tie = F.xxhash64(*scalar_columns(events))
+    event_rows = events.withColumns({"_time": column(at), "_is_event": F.lit(True), "_tie": tie})
     order = [column(name) for name in (key, "_time", "_is_event", "_tie")]
     timeline = union_all([event_rows, version_rows]).repartitionByRange(*order)
     timeline = materialize(timeline.withColumn("_slice", F.spark_partition_id()))

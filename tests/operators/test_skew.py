@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach, lookup_join, salted_join
+from tallyhouse.operators.joins import attach, fits_broadcast, lookup_join, salted_join
 from tallyhouse.operators.quantiles import MEDIAN, summarise
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
@@ -25,6 +25,18 @@ def test_salted_join_equals_a_plain_join(how):
     assert rows_of(salted_join(rows, lookup, ["k"], how)) == rows_of(rows.join(lookup, "k", how))
 
 
+@pytest.mark.usefixtures("any_group_size")
+@pytest.mark.parametrize("join", [attach, lookup_join])
+def test_the_strategy_changes_neither_rows_nor_column_order(join):
+    rows = frame("tags map<string,int>, k int", [({"a": 1}, 7)] * 30)
+    joined = join(rows, frame("name string, k bigint", [("seven", 7)]), ["k"])
+    assert [tuple(row) for row in joined.collect()] == [({"a": 1}, 7, "seven")] * 30
+
+
+def test_a_table_that_cannot_be_measured_is_not_broadcast():
+    assert not fits_broadcast(frame("k int, values array<int>", [(1, [1])]))
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_salt_spreads_even_identical_rows(spark):
     rows = spark.range(8000, numPartitions=64).select((F.col("id") % 1).alias("k"))
