@@ -14,6 +14,8 @@ import datetime as dt
 import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +59,15 @@ class MonthlyTable:
         return {row[0] for row in df.select(F.trunc(self.date, "month")).distinct().collect()}
 
     def in_months(self, months: Collection[dt.date]) -> Column:
-        """Tell whether a row lies in one of these months, with date bounds that a scan can prune by."""
-        if not months:
-            return F.lit(False)
-        spanned = F.col(self.date).between(F.lit(min(months)), F.last_day(F.lit(max(months))))
-        return spanned & F.trunc(self.date, "month").isin(list(months))
+        """Tell whether a row lies in one of these months.
+
+        Neighbouring months are merged into date ranges, so that a scan can skip files by the test or its negation.
+        """
+        by_number = {month.year * 12 + month.month: month for month in sorted(months)}
+        firsts = [month for number, month in by_number.items() if number - 1 not in by_number]
+        lasts = [month for number, month in by_number.items() if number + 1 not in by_number]
+        ranges = [F.col(self.date).between(first, F.last_day(F.lit(last))) for first, last in zip(firsts, lasts)]
+        return reduce(or_, ranges, F.lit(False))
 
     def writes(self) -> list[str]:
         """List the folders of all writes so far, unfinished ones too."""

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 
 import pandas as pd
 import pytest
@@ -49,6 +50,49 @@ def test_each_kind_of_damage_gets_its_status():
     assert {body: status for body, (_, status) in zip(cases, found, strict=True)} == cases
 
 
+def status_by_hand(body):
+    def refuse(word):
+        raise ValueError(word)
+
+    def is_moment(text):
+        try:
+            return dt.datetime.fromisoformat(text).isoformat(timespec="minutes") == text and len(text) == 16
+        except (TypeError, ValueError):
+            return False
+
+    try:
+        document = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "not_json"
+    if not isinstance(document, dict):
+        return "not_json"
+    if not isinstance(document.get("hourly"), dict):
+        return "no_hourly"
+    arrays = [document["hourly"].get(key) for key in ("time", "temperature_2m", "precipitation", "wind_speed_10m")]
+    if not all(isinstance(array, list) for array in arrays):
+        return "missing_array"
+    if len(set(map(len, arrays))) > 1:
+        return "unequal_lengths"
+    numbers = all(type(value) in (int, float, type(None)) for array in arrays[1:] for value in array)
+    return "ok" if numbers and all(map(is_moment, arrays[0])) else "bad_value"
+
+
+def test_randomly_damaged_responses_are_classed_as_pythons_parser_would():
+    pick, bodies = random.Random(11), []
+    # A made-up response, with random pieces cut out or put in.
+    for _ in range(5000):
+        body = hourly_body(MIDNIGHT, [-1.5, None])
+        for _ in range(pick.randint(1, 2)):
+            at = pick.randrange(len(body) + 1)
+            piece = pick.choice([*'{}[]",:0 19.e-\\\n', "", "", ",7", "[]", "null", "NaN"])
+            body = body[:at] + piece + body[at + pick.choice([0, 1, 1, 4]) :]
+        bodies.append(body)
+    runs = frame(SCHEMAS["weather_payloads"], [(at, TODAY, "", 0.0, 0.0, body, None) for at, body in enumerate(bodies)])
+    found = rows_of(check_runs(runs), "run_id", "archive_status")
+    assert [(bodies[at], status) for at, status in found if status != status_by_hand(bodies[at])] == []
+    assert len({status for _, status in found}) == 6
+
+
 def test_daily_scores():
     readings = [("exactly 1 mm", 20.0, 0.1, 0.0)] * 10 + [("blank", None, None, None), ("stormy", 25.0, 2.0, 10.0)]
     days = daily_rollup(frame(SCHEMAS["weather_hourly"], [(MIDNIGHT, *reading, MIDNIGHT) for reading in readings]))

@@ -43,6 +43,12 @@ def test_only_the_folders_of_wanted_months_are_read(table):
     assert not any("2024-01-01" in path for path in february.inputFiles())
 
 
+def test_months_need_not_be_neighbours(table):
+    days = [dt.date(2023, 11, 30), dt.date(2023, 12, 31), JANUARY, LEAP_DAY, dt.date(2024, 3, 31)]
+    chosen = table.in_months({dt.date(2023, 12, 1), JANUARY, dt.date(2024, 3, 1)})
+    assert rows_of(frame(SCHEMA, [(day, at) for at, day in enumerate(days)]).where(chosen), "v") == [(1,), (2,), (4,)]
+
+
 def test_a_write_that_stopped_midway_is_ignored_and_can_be_retried(table, folder):
     write_rows(folder / "000001-replace/month=2024-01-01/part-0.parquet", SCHEMA, [(JANUARY, 99)])
     assert rows_of(table.read()) == [(JANUARY, 0), (LEAP_DAY, 0)]
