@@ -1,6 +1,8 @@
 """The chat messages and rate responses in these tests are made up."""
 
 import datetime as dt
+import json
+import random
 
 from tallyhouse.plans.currency.conversion import convert_as_sent, convert_currency
 from tallyhouse.plans.currency.rates import rate_sheets, scan_rates_json
@@ -56,3 +58,23 @@ def test_replies_use_the_names_as_typed_and_the_latest_readable_rates():
     (_, answer), (_, refusal) = rows_of(replies, "request_id", "reply")
     assert answer == "2.675 BUCK = 2.67 Quid"
     assert refusal.startswith("Error (format)")
+
+
+def pairs_by_hand(body):
+    try:
+        rates = json.loads(body)["rates"]
+    except (ValueError, KeyError, TypeError):
+        rates = None
+    if not isinstance(rates, dict):
+        return [(None, None, "bad_payload")]
+    entries = sorted(rates.items()) or [(None, None)]
+    return [(quote, rate, None) if type(rate) in (int, float) else (quote, None, "no_rate") for quote, rate in entries]
+
+
+def test_randomly_damaged_responses_are_read_as_pythons_parser_would():
+    pick, sound = random.Random(3), '{"base":"USD","rates":{"USD":1,"EUR":0.87501,"RUB":9.65e1,"EURO":null}}'
+    cuts = [(pick.randrange(len(sound) + 1), pick.choice([0, 1, 1, 5])) for _ in range(3000)]
+    bodies = [sound[:start] + pick.choice([*'{}[]",: .-\\', "", "true"]) + sound[start + n :] for start, n in cuts]
+    files = responses(*((0, body.encode()) for body in bodies))
+    found = rows_of(scan_rates_json(files), "file_id", "quote", "rate", "error")
+    assert found == [(file_id, *pair) for file_id, body in enumerate(bodies) for pair in pairs_by_hand(body)]
