@@ -3,11 +3,14 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local
+from tallyhouse.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -35,6 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Name an unused folder in shared storage, for output that is removed again at the end of the block."""
+    system, location = locate(spark, new_folder(spark, "temporary"))
+    system.mkdirs(location)
+    try:
+        yield f"{location.toString()}/{purpose}"
+    finally:
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, so later steps reread it even after losing executors."""
     shared_folder(df.sparkSession)

@@ -69,7 +69,7 @@ def file_identity(uri: Column) -> list[Column]:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, oldest first, or read a single file as a stream."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.isFile(location):
         # The streaming source takes only folders and patterns, so give it a pattern with one match.
         path = f"{escape_glob(location.getParent().toString())}/{{{escape_glob(location.getName())}}}"
@@ -129,15 +129,28 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     _replacing(df, path, "csv").options(**_CSV_DIALECT, sep=sep).save(path)
 
 
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. One that exists is never replaced."""
+    system, location = locate(spark, path)
+    draft = location.suffix(f".{secrets.token_hex(8)}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below a folder that match a pattern, in order."""
-    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
@@ -153,15 +166,15 @@ def path_from_uri(uri: str) -> str:
 
 def _replacing(df: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """Prepare to overwrite a previous result, but refuse a path that holds anything else."""
-    system, location = _locate(df.sparkSession, path)
+    system, location = locate(df.sparkSession, path)
     names = {posixpath.basename(entry) for entry in glob(df.sparkSession, path, "*")} - {"_SUCCESS", "_temporary"}
     if system.isFile(location) or not all(fnmatchcase(name, f"part-*.{file_format}*") for name in names):
         raise FileExistsError(f"{path} holds something other than a previous {file_format} result")
     return df.write.format(file_format).mode("overwrite")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    # PySpark has no public way to list files, so this goes to Hadoop's file system API.
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Return Hadoop's file system and qualified path for ``path``, since PySpark has no API for files."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
