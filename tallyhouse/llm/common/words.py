@@ -45,15 +45,16 @@ class Words:
         return byte_positions - origins - skipped
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of texts that are not null."""
+def split_words(texts: pa.Array, stem_chars: int | None = None) -> Words:
+    """Find the words of texts that are not null. With ``stem_chars``, words that start with as many hash alike."""
     data, byte_offsets = flat_bytes(pc.utf8_lower(texts))
     inside = _word_bytes(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[byte_offsets] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
-    hashes = mix(PrefixHashes(data).of(starts, ends - starts))
+    hashed_ends = ends if stem_chars is None else np.minimum(ends, _advance(data, starts, stem_chars))
+    hashes = mix(PrefixHashes(data).of(starts, hashed_ends - starts))
     return Words(hashes, np.searchsorted(starts, byte_offsets), starts, ends, data, byte_offsets)
 
 
@@ -62,6 +63,12 @@ def code_points(utf8: np.ndarray) -> np.ndarray:
     return np.frombuffer(utf8.tobytes().decode().encode("utf-32-le"), "<u4")
 
 
+def _advance(data: np.ndarray, positions: np.ndarray, characters: int) -> np.ndarray:
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    targets = positions - np.searchsorted(continuations, positions) + characters
+    return targets + np.searchsorted(continuations - np.arange(len(continuations)), targets, "right")
+
+
 def _word_bytes(data: np.ndarray) -> np.ndarray:
     inside = _ASCII_WORD_BYTES.take(data)
     wide = np.flatnonzero(data >= 0x80)

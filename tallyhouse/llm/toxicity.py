@@ -21,7 +21,11 @@ from tallyhouse.llm.common.tasks import Columns, map_chunks, numpy_columns, with
 from tallyhouse.llm.common.words import split_words
 from tallyhouse.operators.joins import lookup_join
 
-_COUNTS = ("corpus", "toxic", "clean", "toxic_texts", "clean_texts")
+_COUNTS = ("corpus", "toxic", "clean", "toxic_uses", "clean_uses")
+# Words are cut to this length, which pools their inflections and compounds in any language.
+_STEM_CHARS = 6
+# A text that repeats a word is no further evidence for it after this many uses.
+_USES_PER_TEXT = 2
 _FLAT_PRIOR = 0.5
 _MIN_LOG_ODDS = 2.0
 _SIMULATED_HITS = 20_000
@@ -40,13 +44,12 @@ class Segment(NamedTuple):
 class ToxicityModel:
     """Sorted word hashes with their log-odds, the log-odds of all other words, and the extreme-value law.
 
-    A clean text of ``n`` words is expected to have ``rate * n * exp(-decay * s)`` segments that score ``s`` or more.
+    A clean text of ``n`` words is expected to have ``rate * n * exp(-s)`` segments that score ``s`` or more.
     """
 
     terms: np.ndarray
     log_odds: np.ndarray
     other_log_odds: float = -1.0
-    decay: float = 1.0
     rate: float = 1.0
 
 
@@ -75,7 +78,7 @@ def fit_toxicity_model(
 
     prior = _FLAT_PRIOR + prior_words * F.col("corpus") / totals.corpus
     chances = {f"in_{name}": (F.col(name) + prior) / (totals[name] + prior_words) for name in ("toxic", "clean")}
-    evidence = _likelihood_ratio(totals.toxic_texts / (totals.toxic_texts + totals.clean_texts))
+    evidence = _likelihood_ratio(totals.toxic_uses / (totals.toxic_uses + totals.clean_uses))
     # The Bayesian information criterion: a word must explain more than its parameter costs.
     significant = evidence >= math.log(totals.toxic + totals.clean)
     lexicon = counts.withColumns(chances).where(significant & (F.log("in_toxic") - F.log("in_clean") >= _MIN_LOG_ODDS))
@@ -95,7 +98,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
     """
 
     def scan(texts: pa.Array) -> Columns:
-        words = split_words(texts)
+        words = split_words(texts, _STEM_CHARS)
         entries = positions_in(model.terms, words.hashes)
         hits = np.flatnonzero(entries >= 0)
         owners, gains = np.searchsorted(words.offsets, hits, "right") - 1, model.log_odds[entries[hits]]
@@ -103,7 +106,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
         for start, count in zip(*runs(owners)):
             owner, places = owners[start], hits[start : start + count]
             segments = maximal_segments(places, gains[start : start + count], model.other_log_odds)
-            surprises = [model.decay * segment.score - math.log(model.rate * lengths[owner]) for segment in segments]
+            surprises = [segment.score - math.log(model.rate * lengths[owner]) for segment in segments]
             p_values[owner] = combined_p_value(surprises)
             for (first, last, score), surprise in zip(segments, surprises):
                 if math.exp(-surprise) <= significance:
@@ -163,8 +166,8 @@ def combined_p_value(surprises: list[float]) -> float:
 
 
 def _count_words(chunk: pa.RecordBatch) -> Columns:
-    """Count each word in a chunk: in all, toxic and clean texts, and the toxic and clean texts that have it."""
-    words, labels = split_words(chunk["text"]), chunk["label"].to_numpy()
+    """Count each word in a chunk: in all, toxic and clean texts, and the uses in the last two that are evidence."""
+    words, labels = split_words(chunk["text"], _STEM_CHARS), chunk["label"].to_numpy()
     coded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
     terms, size, owners = coded.indices.to_numpy(), len(coded.dictionary), owners_of(words.counts)
     counts = {"term": coded.dictionary, "corpus": np.bincount(terms, minlength=size)}
@@ -172,18 +175,20 @@ def _count_words(chunk: pa.RecordBatch) -> Columns:
         chosen = np.repeat(labels == label, words.counts)
         pairs = np.sort(owners[chosen] << 32 | terms[chosen])
         counts[name] = np.bincount(terms[chosen], minlength=size)
-        counts[f"{name}_texts"] = np.bincount(pairs[runs(pairs)[0]] & 0xFFFFFFFF, minlength=size)
+        firsts, uses = runs(pairs)
+        evidence = np.repeat(pairs[firsts] & 0xFFFFFFFF, uses.clip(max=_USES_PER_TEXT))
+        counts[f"{name}_uses"] = np.bincount(evidence, minlength=size)
     return counts
 
 
 def _likelihood_ratio(toxic_share: float) -> Column:
-    """The G statistic of a word's toxic and clean texts against the share that toxic ones have among all words."""
-    texts = F.col("toxic_texts") + F.col("clean_texts")
+    """The G statistic of a word's toxic and clean uses against the share that toxic ones have among all words."""
+    uses = F.col("toxic_uses") + F.col("clean_uses")
 
     def term(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (texts * share))).otherwise(0.0)
+        return F.when(observed > 0, 2 * observed * F.log(observed / (uses * share))).otherwise(0.0)
 
-    return term(F.col("toxic_texts"), toxic_share) + term(F.col("clean_texts"), 1 - toxic_share)
+    return term(F.col("toxic_uses"), toxic_share) + term(F.col("clean_uses"), 1 - toxic_share)
 
 
 def _calibrate(terms: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) -> ToxicityModel:
@@ -197,7 +202,7 @@ def _calibrate(terms: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) ->
     places = np.cumsum(generator.geometric(clean_mass, _SIMULATED_HITS))
     gains = generator.choice(log_odds, _SIMULATED_HITS, p=in_clean / in_clean.sum())
     scores = np.sort([segment.score for segment in maximal_segments(places, gains, other)])[::-1]
-    # True log-odds solve E[exp(decay * score)] = 1 with a decay of 1, which leaves the rate to be measured.
+    # For log-odds the mean of exp(score) in clean text is 1. That fixes the law's scale and leaves only its rate.
     tail = scores[: max(len(scores) // 10, 1)]
     rate = np.median(np.arange(1, len(tail) + 1) * np.exp(tail)) / places[-1]
-    return ToxicityModel(terms, log_odds, other, 1.0, float(rate))
+    return ToxicityModel(terms, log_odds, other, float(rate))
