@@ -32,7 +32,7 @@ def encode(documents: DataFrame, tokenizer_path: str, round_trip: bool = False)
     ``decoded``, the text that the ids stand for. A null or empty text has no ids. Rows are not compared or shuffled.
     """
     codec = ByteBpe(tokenizer_path)
-    shared = documents.sparkSession.sparkContext.broadcast((codec, PieceCache(codec.encode_pieces)))
+    shared = documents.sparkSession.sparkContext.broadcast((codec, PieceCache(codec.encode_pieces, codec.added)))
 
     def tokenize(texts: pa.Array) -> Columns:
         own_codec, cache = shared.value

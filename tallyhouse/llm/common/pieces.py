@@ -1,7 +1,7 @@
 """Tokenizing each distinct word only once per worker."""
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,15 @@ class PieceCache:
     That suits tokenizers which first split a text into words, and whose added tokens hold no ``CUT_CHARACTERS``.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 600_000):
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]],
+        added_tokens: Iterable[str] = (),
+        capacity: int = 600_000,
+    ):
         self._encode_pieces = encode_pieces
+        # White space ahead of an added token is split like that at the end of a text, not like that ahead of a word.
+        self._starts_word = ~_MAY_START_SPACE & ~_byte_set(bytes(token.encode()[0] for token in added_tokens))
         self._capacity = capacity
         self._pieces = pa.array([], pa.large_binary())
         self._ids = np.empty(0, np.int32)
@@ -42,7 +49,7 @@ class PieceCache:
         """Return the token ids of all texts, and the offsets of each text among them."""
         data, text_offsets = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = _SEPARATORS.take(data[:-1]) & ~_MAY_START_SPACE.take(data[1:])
+        cuts[:-2] = _SEPARATORS.take(data[:-1]) & self._starts_word.take(data[1:])
         cuts[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
         cuts[text_offsets] = True
         borders = np.flatnonzero(cuts)
