@@ -80,11 +80,14 @@ def fit_quality_model(
 
     model = QualityModel(positives.mean(axis=0), 3 * positives.std(axis=0) + 0.05, np.zeros(2 * _FEATURES + 1), 0.5)
     positives, unlabelled = model.inputs(positives), model.inputs(unlabelled)
-    model = _minimise_risk(model, positives, lambda weights: _logistic_risk(unlabelled, weights, -1))
-    for _ in range(passes):
+    # Positives that a model was fitted to outscore the others, so every third is spared for measuring the prior.
+    spared = positives[::3]
+    fitted = np.delete(positives, np.s_[::3], axis=0) if len(positives) > 1 else positives
+    model = _minimise_risk(model, fitted, lambda weights: _logistic_risk(unlabelled, weights, -1))
+    for remaining in reversed(range(passes)):
         unlabelled_risk, histogram = _survey_corpus(measured.select("features"), model, unlabelled)
-        prior = estimate_prior(_score_histogram(positives @ model.weights), histogram)
-        model = _minimise_risk(replace(model, prior=prior), positives, unlabelled_risk)
+        prior = estimate_prior(_score_histogram(spared @ model.weights), histogram)
+        model = _minimise_risk(replace(model, prior=prior), fitted if remaining else positives, unlabelled_risk)
     return model
 
 
@@ -132,7 +135,9 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     Above a score that hardly any negative reaches, the share of unlabelled rows is the prior times the share of
     positives. The score is chosen at which an upper confidence bound of that ratio is lowest.
     """
-    positive, unlabelled = (np.cumsum(counts[::-1]) / counts.sum() for counts in (positive_counts, unlabelled_counts))
+    # On average, k / (n + 1) of all positives reach the k-th best of n.
+    positive = np.cumsum(positive_counts[::-1]) / (positive_counts.sum() + 1)
+    unlabelled = np.cumsum(unlabelled_counts[::-1]) / unlabelled_counts.sum()
     margin = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (positive_counts, unlabelled_counts))
     positive, unlabelled = positive[positive > 0], unlabelled[positive > 0]
     best = np.argmin((unlabelled + margin) / positive)
