@@ -35,12 +35,15 @@ def stage(df: DataFrame) -> DataFrame:
     for this is read when a DataFrame is created, so it is changed only for that moment.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    before = settings.get(_RELEASE_SHUFFLES, None)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         releasing = df.select("*")
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if before is None:
+            settings.unset(_RELEASE_SHUFFLES)
+        else:
+            settings.set(_RELEASE_SHUFFLES, before)
     return materialize(releasing)
 
 
