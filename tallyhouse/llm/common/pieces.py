@@ -50,6 +50,8 @@ class PieceCache:
         data, text_offsets = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = _SEPARATORS.take(data[:-1]) & self._starts_word.take(data[1:])
+        # No word follows the last byte of a text, whatever the next text starts with.
+        cuts[text_offsets - 1] = False
         cuts[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
         cuts[text_offsets] = True
         borders = np.flatnonzero(cuts)

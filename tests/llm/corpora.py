@@ -24,7 +24,8 @@ class Author:
 
     def __init__(self, seed: int, language: str = "north"):
         self.pick = random.Random(seed)
-        self._vocabulary = ["".join(parts) for size in (1, 2, 3, 4) for parts in itertools.product(SYLLABLES[language], repeat=size)]
+        spellings = (itertools.product(SYLLABLES[language], repeat=size) for size in (1, 2, 3, 4))
+        self._vocabulary = list(map("".join, itertools.chain(*spellings)))
         self._totals = list(itertools.accumulate(1 / rank for rank in range(3, len(self._vocabulary) + 3)))
 
     def words(self, count: int) -> list[str]:

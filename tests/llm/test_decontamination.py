@@ -29,7 +29,8 @@ def test_the_randomised_svd_captures_what_the_exact_one_does():
     texts = [author.reworded(author.pick.choice(topics), 6) for _ in range(300)]
     terms = latent.cut_passages(split_words(pa.array(texts))).terms
     idf = latent.inverse_frequencies(documents(texts))
-    space = latent.randomised_svd(frame("terms array<int>, weight float", [(row, 1.0) for row in terms.tolist()]), idf, 12)
+    passages = frame("terms array<int>, weight float", [(row, 1.0) for row in terms.tolist()])
+    space = latent.randomised_svd(passages, idf, 12)
 
     matrix = np.zeros((len(terms), latent.TERMS + 1))
     np.put_along_axis(matrix, terms, idf[terms], axis=1)
@@ -50,7 +51,8 @@ def test_planted_items_are_found_and_nothing_else(rule):
         lambda item: author.reworded(item, len(item.split()) // 5),
         lambda item: " ".join(item.split()[-20:]),
     ]
-    planted = [f"{author.text(at % 50)} {disguises[at % 4](item)} {author.text(at % 7 * 40)}" for at, item in enumerate(items)]
+    disguised = [disguises[at % 4](item) for at, item in enumerate(items)]
+    planted = [f"{author.text(at % 50)} {item} {author.text(at % 7 * 40)}" for at, item in enumerate(disguised)]
     scrambled = [" ".join(sorted(item.split())) for item in items[:100]]
     docs = documents(planted + scrambled + [author.text(400) for _ in range(200)])
     checked = find_contamination(docs, frame("item_id long, text string", list(enumerate(items))), rule)

@@ -54,7 +54,8 @@ def test_the_whole_text_counts_and_each_part_is_labelled(model):
     assert identify_languages(docs, model).first().lang_pred == "south"
     spans = language_spans(docs, model).first().spans
     assert (spans[0].lang, spans[-1].end) == ("east", len(f"{opening} {rest}".encode()))
-    assert sum(span.end - span.start for span in spans if span.lang == "east") == pytest.approx(len(opening.encode()), 0.02)
+    eastern = sum(span.end - span.start for span in spans if span.lang == "east")
+    assert eastern == pytest.approx(len(opening.encode()), 0.02)
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(model):

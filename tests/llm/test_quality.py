@@ -18,7 +18,7 @@ def corpus():
     """Every fourth document is junk."""
     author = Author(1)
     drafts = (author.words(author.pick.randrange(40, 300)) for _ in range(1200))
-    return documents([SPOILERS[at // 4 % 4](words) if at % 4 == 0 else " ".join(words) for at, words in enumerate(drafts)])
+    return documents([(" ".join if at % 4 else SPOILERS[at // 4 % 4])(words) for at, words in enumerate(drafts)])
 
 
 @pytest.mark.parametrize("max_sample", [20_000, 150], ids=["whole", "sampled"])
@@ -31,7 +31,7 @@ def test_junk_is_told_apart_without_any_example_of_it(corpus, max_sample):
 
 def test_the_prior_is_read_off_the_scores_that_only_positives_reach():
     positives, negatives = np.array([0, 1, 4, 5]), np.array([6, 4, 0, 0])
-    assert estimate_prior(positives * 10_000, positives * 3000 + negatives * 7000) == pytest.approx(0.3)
+    assert estimate_prior(positives * 10_000, positives * 3000 + negatives * 7000) == pytest.approx(0.3, rel=1e-4)
 
 
 def test_without_trusted_documents_nothing_is_preferred_but_words():

@@ -41,7 +41,8 @@ def plain_words(text):
 
 
 @pytest.mark.parametrize(
-    ("report", "label", "threshold"), [(queries.quality_scores, "quality", 0.5), (queries.toxicity_scores, "toxic", 0.7)]
+    ("report", "label", "threshold"),
+    [(queries.quality_scores, "quality", 0.5), (queries.toxicity_scores, "toxic", 0.7)],
 )
 def test_scores_predict_labels_that_they_never_saw(spark, folder, tmp_path, report, label, threshold):
     labels = pd.read_parquet(f"{folder}/labels.parquet")
@@ -54,7 +55,7 @@ def test_scores_predict_labels_that_they_never_saw(spark, folder, tmp_path, repo
 
     labels.loc[labels.doc_id.map(is_held_out), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_parquet(tmp_path / "documents.parquet")
+    pd.read_parquet(f"{folder}/documents.parquet")[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
     np.testing.assert_allclose(report(spark, str(tmp_path)).toPandas().sort_values("doc_id").score, scored.score)
 
 
@@ -72,7 +73,7 @@ def test_no_long_line_is_left_twice(spark, folder, texts):
     cleaned = queries.deduplicated_lines(spark, folder).orderBy("doc_id").collect()
     for text, row in zip(texts, cleaned, strict=True):
         assert row.text == "\n".join(line for at, line in enumerate(text.split("\n")) if at not in row.removed_lines)
-    before, after = ([line for text in each for line in text.split("\n") if len(line) >= 20] for each in (texts, [row.text for row in cleaned]))
+    before, after = (re.findall(".{20,}", "\n".join(each)) for each in (texts, [row.text for row in cleaned]))
     assert len(after) == len(set(after)) == len(set(before)) - sum(row.n_near for row in cleaned)
 
 
@@ -98,7 +99,8 @@ def test_nearest_vectors(spark, sample_data):
 
 def test_benchmark_leaks(spark, folder, texts):
     items = pd.read_parquet(f"{folder}/benchmark.parquet").set_index("item_id").text.map(plain_words)
-    found = {(row.doc_id, leak.item_id) for row in queries.benchmark_leaks(spark, folder).collect() for leak in row.leaks}
+    checked = queries.benchmark_leaks(spark, folder).collect()
+    found = {(row.doc_id, leak.item_id) for row in checked for leak in row.leaks}
     # An item may have been glued to the words before and after it.
     cores = items.map(lambda item: " ".join(item.split()[1:-1]))
     plain = enumerate(map(plain_words, texts))

@@ -58,7 +58,8 @@ def test_a_hash_collision_is_noticed_and_the_sort_redone(monkeypatch):
 def texts():
     author = Author(1, "south")
     base, passage = author.text(150), author.text(25)
-    texts = [base] * 10 + [author.mistyped(base, 4) for _ in range(40)] + [None, "", "ab" * 400, "ba" * 30, "a" * 50] * 2
+    texts = [base] * 10 + [author.mistyped(base, 4) for _ in range(40)]
+    texts += [None, "", "ab" * 400, "ba" * 30, "a" * 50] * 2
     texts += [f"{author.text(at % 9)} {passage} {author.text(at % 7)}" for at in range(90)]
     texts += [f"<{at}{base[at * 9 : at * 9 + 30 + at // 2]}{at}>" for at in range(50)]
     author.pick.shuffle(texts)

@@ -22,7 +22,9 @@ FRAGMENTS = [
 def tricky_texts():
     pick = random.Random(1)
     mixed = ["".join(pick.choices(FRAGMENTS, k=pick.randrange(30))) for _ in range(3000)]
-    return [*mixed, None, "a" * 20_001, "".join(Author(1).words(3000)), " " * 500]
+    alphabets = " ".join(f"{letter} {letter}a{letter}" for letter in map(chr, range(0x500)))
+    long_words = ["a" * 20_001, "".join(Author(1).words(3000)), " " * 500]
+    return [*mixed, alphabets, "a\n\n<|endoftext|>", None, *long_words]
 
 
 def library_ids(name, texts):

@@ -42,7 +42,8 @@ POINTS = {
 def test_results_equal_brute_force(name):
     rows = list(enumerate(POINTS[name].tolist()))
     pivots, block_rows = (20, 70) if "cluster" in name or "hot" in name else (2, 8192)
-    assert found_for(rows, rows[::20], 5, pivots, block_rows=block_rows) == list(top_by_brute_force(rows, rows[::20], 5))
+    found = found_for(rows, rows[::20], 5, pivots, block_rows=block_rows)
+    assert found == list(top_by_brute_force(rows, rows[::20], 5))
 
 
 def test_bounds_rule_out_most_cells_of_clustered_vectors():
