@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.operators.joins import shuffle_join
 
 _PICKERS = {"first": F.min_by, "last": F.max_by}
+_BITMAP_WORDS = 1 << 20
 
 
 def dedup_keep_first(
@@ -26,6 +27,22 @@ def dedup_keep_first(
     return kept.select(*map(column, keys), "_row.*").select(*map(column, df.columns))
 
 
+def drop_rare_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one of the equal rows that share a ``key``, without shuffling the wide rows whose key occurs once.
+
+    The repeated keys are found from that column alone and marked in a bitmap of fixed size, which is broadcast.
+    A key that only shares its bit with a repeated one is shuffled needlessly, but stays.
+    """
+    fingerprint = F.xxhash64(column(key))
+    word, bit = F.pmod(F.shiftright(fingerprint, 6), F.lit(_BITMAP_WORDS)), F.pmod(fingerprint, F.lit(64)).cast("int")
+    repeated = df.groupBy(column(key)).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = df.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_repeat = F.bit_get(F.zeroifnull("_bits"), bit) == 1
+    return marked.where(~may_repeat).union(marked.where(may_repeat).dropDuplicates([key])).drop("_word", "_bits")
+
+
 def append_new_keys(
     existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

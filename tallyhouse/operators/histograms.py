@@ -70,7 +70,7 @@ def histogram_stacked(df: DataFrame, col: str, hue: str, discrete: bool = False)
     known = df.where(column(col).isNotNull())
     counts = materialize(known.groupBy(column(col).alias("_bin"), column(hue)).agg(F.count("*").alias("n")))
     spanned = attach(counts, counts.agg(F.min("_bin").alias("_min"), F.max("_bin").alias("_max")), [])
-    dense = fill_index_gaps(spanned, [hue], "_bin", {"n": 0}, (F.col("_min"), F.col("_max")))
+    dense = fill_index_gaps(spanned, [hue], "_bin", {"n": 0}, (F.col("_min"), F.col("_max")), spread=True)
     totals = counts.groupBy("_bin").agg(F.sum("n").alias("bin_total"))
     return shuffle_join(dense, totals, ["_bin"], "left").select(
         F.col("_bin").cast(df.schema[col].dataType).alias(col),

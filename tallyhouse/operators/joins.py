@@ -4,7 +4,6 @@ Left to itself, Spark broadcasts a table whose files are small, and well compres
 than fits in memory. Here a table is broadcast only after its rows have been measured.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tallyhouse.functions.columns import column, scalar_columns
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, key_fingerprint
 from tallyhouse.session import hot_group_rows, max_broadcast_bytes, task_count
 
 _BYTES_PER_FIELD = 16
@@ -34,27 +33,31 @@ def salted_join(
 ) -> DataFrame:
     """Inner- or left-join ``lookup`` to ``rows``, in which a few keys, null among them, may dominate.
 
-    The rows of a hot key are dealt out to many tasks and its lookup rows are copied to each. Other keys
-    are shuffled as usual.
+    The rows of a hot key are dealt out to as many tasks as its own size calls for, and its lookup rows are
+    copied to each of those. Other keys are shuffled as usual.
     """
     _check_join_type(how)
     hot = HotKeys.find(rows, keys) if hot is None else hot
-    if hot:
-        spark = rows.sparkSession
-        shares = 4 * min(math.ceil(hot.largest / hot_group_rows(spark)), task_count(spark))
-        ways = F.when(hot.is_listed(), shares).otherwise(1)
-        # The partition id is what separates identical rows. A retried task sees the same rows under the same
-        # id, so it deals them out the same way.
-        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *scalar_columns(rows)), ways))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        keys = [*keys, "_salt"]
-    twins = {key: f"_key{index}" for index, key in enumerate(keys)}
+    if not hot:
+        return _merge_join(rows, lookup, keys, how, match_nulls)
+    limit, tasks = hot_group_rows(rows.sparkSession), task_count(rows.sparkSession)
 
-    def same(key: Column, twin: Column) -> Column:
-        return key.eqNullSafe(twin) if match_nulls else key == twin
+    def shares(size: Column) -> Column:
+        return F.when(size.isNotNull(), 4 * F.least(F.ceil(size / limit), F.lit(tasks))).otherwise(1).cast("int")
 
-    condition = [same(column(key), F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins).hint("merge"), condition, how).drop("_salt", *twins.values())
+    if not hot.split_all:
+        return _dealt_join(rows, lookup, keys, how, match_nulls, shares(hot.size_bound()))
+
+    # There are too many hot keys to list, so both sides learn each key's size from a table instead.
+    fingerprint = key_fingerprint([rows.schema[key] for key in keys])
+    rows, lookup = (side.withColumn("_print", fingerprint) for side in (rows, lookup))
+    sizes = rows.groupBy("_print").agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
+    unlisted = F.lit(hot.sizes[-1] if hot.sizes else limit * tasks)
+    at_most = F.coalesce(hot.size_bound(), unlisted) if hot.sizes else unlisted
+    copies = shares(F.greatest(2 * F.col("_size"), unlisted))
+    rows = _dealt_join(rows, sizes, ["_print"], "left", False, shares(at_most), copies)
+    lookup = _merge_join(lookup, sizes, ["_print"], "left", False)
+    return _dealt_join(rows, lookup, keys, how, match_nulls, shares(F.col("_size"))).drop("_print", "_size")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -97,6 +100,33 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(df.sparkSession)
 
 
+def _dealt_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+    shares: Column,
+    copies: Column | None = None,
+) -> DataFrame:
+    """Deal each row to one of its ``shares``, and copy each lookup row as often, or ``copies`` times."""
+    # The partition id is what separates identical rows. A retried task sees the same rows under the same
+    # id, so it deals them out the same way.
+    rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *scalar_columns(rows)), shares))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), (shares if copies is None else copies) - 1)))
+    return _merge_join(rows, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def _merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    twins = {key: f"_key{index}" for index, key in enumerate(keys)}
+
+    def same(key: Column, twin: Column) -> Column:
+        return key.eqNullSafe(twin) if match_nulls else key == twin
+
+    condition = [same(column(key), F.col(twin)) for key, twin in twins.items()]
+    return rows.join(lookup.withColumnsRenamed(twins).hint("merge"), condition, how).drop(*twins.values())
+
+
 def _check_join_type(how: str) -> None:
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")

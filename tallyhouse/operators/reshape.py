@@ -59,12 +59,14 @@ def fill_index_gaps(
     index: str,
     empty: Mapping[str, object],
     bounds: tuple[Column, Column] | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Add a row for each integer ``index`` that a group of an aggregated table skips.
 
     A group spans ``bounds``, or else its own first to last index. In added rows the columns of ``empty``
     take the given values, and all others those of a neighbouring row. ``df`` has one row per group and
-    index, such as a bin or a calendar period, which is what bounds the size of a group.
+    index, such as a bin or a calendar period, which is what bounds the size of a group. Set ``spread`` if
+    nothing bounds the length of a gap; its rows are then made by many tasks, at the cost of a shuffle.
     """
     ordered = Window.partitionBy(*map(column, by)).orderBy(index)
     own = F.col(index)
@@ -76,6 +78,6 @@ def fill_index_gaps(
             "_to": F.coalesce(F.lead(own).over(ordered) - 1, last),
         }
     )
-    dense = explode_range(spans, index, F.col("_from"), F.col("_to"))
+    dense = explode_range(spans, index, F.col("_from"), F.col("_to"), [*by, "_own"] if spread else ())
     cleared = {name: F.when(own == F.col("_own"), column(name)).otherwise(value) for name, value in empty.items()}
     return dense.withColumns(cleared).drop("_own", "_from", "_to")

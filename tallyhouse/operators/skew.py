@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ class HotKeys:
 
     keys: tuple[StructField, ...] = ()
     fingerprints: tuple[int, ...] = ()
-    largest: int = 0
+    sizes: tuple[int, ...] = ()
     split_all: bool = False
 
     @classmethod
@@ -44,7 +45,7 @@ class HotKeys:
         fields = tuple(sizes.schema[key] for key in keys)
         limit = hot_group_rows(sizes.sparkSession)
         found = (
-            sizes.select(_fingerprint(fields).alias("fingerprint"), column(rows).alias("rows"))
+            sizes.select(key_fingerprint(fields).alias("fingerprint"), column(rows).alias("rows"))
             .where(F.col("rows") > limit)
             .orderBy(F.desc("rows"), "fingerprint")
             .take(MAX_LISTED_KEYS + 1)
@@ -52,7 +53,7 @@ class HotKeys:
         return cls(
             keys=fields,
             fingerprints=tuple(row.fingerprint for row in found[:MAX_LISTED_KEYS]),
-            largest=found[0].rows if found else 0,
+            sizes=tuple(row.rows for row in found[:MAX_LISTED_KEYS]),
             split_all=len(found) > MAX_LISTED_KEYS and found[-1].rows > limit * _UNLISTED_ALLOWANCE,
         )
 
@@ -61,7 +62,15 @@ class HotKeys:
 
     def is_listed(self) -> Column:
         """Tell whether a row has one of the listed keys."""
-        return _fingerprint(self.keys).isin(*self.fingerprints)
+        return key_fingerprint(self.keys).isin(*self.fingerprints)
+
+    def size_bound(self) -> Column:
+        """The number of rows with a row's key, rounded up to a power of two, or null if that key is not listed."""
+        classes = defaultdict(list)
+        for fingerprint, size in zip(self.fingerprints, self.sizes):
+            classes[1 << (size - 1).bit_length()].append(fingerprint)
+        own = key_fingerprint(self.keys)
+        return F.coalesce(*(F.when(own.isin(*members), bound) for bound, members in classes.items()))
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the rows of groups that are known to be small, and all other rows."""
@@ -74,6 +83,6 @@ ALL_SMALL = HotKeys()
 ALL_LARGE = HotKeys(split_all=True)
 
 
-def _fingerprint(keys: Sequence[StructField]) -> Column:
-    # The cast makes equal keys hash alike in tables that store them in different widths.
+def key_fingerprint(keys: Sequence[StructField]) -> Column:
+    """Hash the key columns, so that equal keys agree even in tables that store them in different widths."""
     return F.xxhash64(F.lit(0), *(column(key.name).try_cast(key.dataType) for key in keys))

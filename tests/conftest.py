@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,3 +77,21 @@ def many_slices(spark):
     """Keep Spark from merging the partitions of tiny tables, so that slice borders are exercised."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Collect the plan of everything that is checkpointed, fetched or written, also by the batches of streams."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df, *args, **options):
+            plans.append(plan_of(df))
+            return action(df, *args, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans

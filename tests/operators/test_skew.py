@@ -1,11 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins, skew
+from tallyhouse.operators.dedup import drop_rare_copies
 from tallyhouse.operators.joins import attach, fits_broadcast, lookup_join, salted_join
 from tallyhouse.operators.quantiles import MEDIAN, summarise
+from tallyhouse.operators.reshape import fill_index_gaps
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
-from tests.support import frame, plan_of, rows_of, settings
+from tests.support import frame, plan_of, rows_of, rows_per_task, settings
 
 
 def test_only_keys_over_the_limit_are_hot(spark):
@@ -42,7 +45,7 @@ def test_salt_spreads_even_identical_rows(spark):
     rows = spark.range(8000, numPartitions=64).select((F.col("id") % 1).alias("k"))
     with settings(spark, {HOT_GROUP_ROWS: 100}):
         joined = salted_join(rows, frame("k bigint, name string", [(0, "hot")]), ["k"])
-        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = rows_per_task(joined)
     assert sum(per_task) == 8000
     assert max(per_task) < 8000 / 3
 
@@ -61,3 +64,35 @@ def test_a_search_notices_values_that_change_between_its_scans(spark):
     drifting = spark.range(100_000).select((1e9 + F.col("id") + F.unix_millis(F.now()) % 50_000).alias("v"))
     with settings(spark, {HOT_GROUP_ROWS: 100}), pytest.raises(Exception, match="materialize the input"):
         summarise(drifting, [], "v", MEDIAN)
+
+
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("listed", [4096, 1], ids=["all listed", "too many to list"])
+def test_each_hot_key_is_spread_and_copied_by_its_own_size(spark, monkeypatch, listed):
+    sizes = {0: 4000, 1: 500, 2: 500, 3: 30, 4: 5}
+    rows = frame("k int, v int", [(key, v) for key, size in sizes.items() for v in range(size)])
+    lookup, merge_join, copied = frame("k bigint, name string", [(key, "x") for key in range(6)]), joins._merge_join, []
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(joins, "_merge_join", lambda *sides: copied.append(sides[1]) or merge_join(*sides))
+    with settings(spark, {HOT_GROUP_ROWS: 20, "spark.sql.shuffle.partitions": 64}):
+        joined = salted_join(rows, lookup, ["k"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(joined) == ["k", "v", "name", "task"]
+    assert joined.k.value_counts().to_dict() == sizes
+    assert all(joined[joined.k == key].task.value_counts().max() < sizes[key] / 4 for key in range(3))
+    copies = dict(rows_of(copied[-1].groupBy("k").count()))
+    assert copies[0] > copies[1] > copies[3] > copies[4] == copies[5] == 1
+
+
+def test_a_long_gap_is_filled_by_many_tasks():
+    ends = frame("g int, i bigint, n int", [(1, 0, 5), (1, 199_999, 5)])
+    per_task = rows_per_task(fill_index_gaps(ends, ["g"], "i", {"n": 0}, spread=True))
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 200_000 / 3
+
+
+def test_only_rows_with_a_repeated_key_leave_their_task(spark):
+    key = F.when(F.col("id") % 100 > 0, F.col("id")).alias("key")
+    rows = spark.range(400, numPartitions=4).select(key, (F.col("id") / 100).cast("int").alias("origin"))
+    kept = drop_rare_copies(rows, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert len(kept) == 397
+    assert [row.key for row in kept if row.task != row.origin] == [None]

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,10 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_per_task(df: DataFrame) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def evaluate(expression, kind: str, values: list) -> list:
     """Apply an expression over a column named ``x`` to each value."""
     return [row[0] for row in frame(f"x {kind}", [(value,) for value in values]).select(expression).collect()]
@@ -59,7 +64,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     """Compare names, types and rows in any order; floats may differ by rounding error."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
+    sortable = (f for f in actual.schema if not pa.types.is_nested(f.type))
+    order = [(f.name, "ascending") for f in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
