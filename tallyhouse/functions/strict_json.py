@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import ColumnOrName, column, with_value
 
@@ -17,17 +17,22 @@ def from_json_strict(col: ColumnOrName, schema: StructType) -> Column:
     """Parse text that is exactly one JSON object fitting ``schema``; anything else gives null.
 
     Absent keys are null and extra keys are ignored. On its own, ``from_json`` keeps the readable part of
-    a damaged document and ignores whatever trails it. Here the text is followed by an end marker, which
-    the parser finds in the right place only if the text was one complete value.
+    a damaged document and ignores whatever trails it. Here the text stands between two markers, which the
+    parser finds in the right places only if it was one complete value. They hold a digest of the text, so
+    the text cannot bring markers of its own.
     """
-    item = StructType([*schema.fields, StructField("_end_of_text", BooleanType())])
+    item = StructType([*schema.fields, StructField("_text_digest", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("corrupt", StringType())])
-    wrapped = F.concat(F.lit('{"items":['), column(col), F.lit(',{"_end_of_text":true}]}'))
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed["items"]
-        document = F.get(items, 0)
-        complete = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end_of_text"]
-        return F.when(complete, document.dropFields("_end_of_text"))
+    def parse(text: Column, digest: Column) -> Column:
+        def unwrap(parsed: Column) -> Column:
+            before, document, after = (F.get(parsed["items"], index) for index in range(3))
+            marked = (before["_text_digest"] == digest) & (after["_text_digest"] == digest)
+            complete = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3) & marked
+            return F.when(complete, document.dropFields("_text_digest"))
 
-    return with_value(F.from_json(wrapped, envelope, _OPTIONS), unwrap)
+        marker = [F.lit('{"_text_digest":"'), digest, F.lit('"}')]
+        wrapped = F.concat(F.lit('{"items":['), *marker, F.lit(","), text, F.lit(","), *marker, F.lit("]}"))
+        return with_value(F.from_json(wrapped, envelope, _OPTIONS), unwrap)
+
+    return with_value(column(col), lambda text: with_value(F.sha1(text), lambda digest: parse(text, digest)))

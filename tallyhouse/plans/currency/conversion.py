@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import map_values
 from tallyhouse.functions.rounding import to_cents
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.timeseries import as_of_join
 from tallyhouse.plans.currency.messages import parse_requests
 from tallyhouse.plans.currency.rates import latest_rate_sheets, rate_sheets
+from tallyhouse.scratch import materialize
 
 # The currency names that users type, with their ISO codes.
 CURRENCY_NAMES = {"доллар": "USD", "евро": "EUR", "рубль": "RUB"}
@@ -32,7 +34,9 @@ def convert_as_sent(messages: DataFrame, rate_files: DataFrame, names: Mapping[s
     """
     sheets = rate_sheets(rate_files, set(names.values()))
     requests = _coded_requests(messages.select("request_id", "sent_at", "text"), names).drop("base_name", "quote_name")
-    converted = _apply_rates(as_of_join(requests, sheets, "base", "sent_at", "landed_at", "file_id"))
+    requests, needs_rate = materialize(requests), F.col("base").isNotNull() & F.col("quote").isNotNull()
+    priced = as_of_join(requests.where(needs_rate), sheets, "base", "sent_at", "landed_at", "file_id")
+    converted = _apply_rates(union_all([priced, requests.where(~needs_rate)]))
     succeeded = F.col("error").isNull()
     details = [F.when(succeeded, F.col(name)).alias(name) for name in ("base", "quote", "amount", "rate")]
     return converted.select("request_id", *details, "result", "error")

@@ -4,16 +4,20 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from tallyhouse.functions.columns import is_finite, with_value
 from tallyhouse.functions.strict_json import from_json_strict
+from tallyhouse.functions.text import parse_decimal
 from tallyhouse.operators.dedup import dedup_keep_first
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.sources.tables import read_table
 
-# Variant entries keep their JSON type, so one entry that is no number does not spoil the others.
-RESPONSE_SCHEMA = StructType().add("rates", MapType(StringType(), VariantType()))
+# Entries are read as text, which any JSON value can be, so that an odd one does not spoil the others. To tell
+# the string "1" from the number 1 afterwards, every string of a response, keys included, first gets a tag.
+_TAG = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+RESPONSE_SCHEMA = StructType().add(f"{_TAG}rates", MapType(StringType(), StringType()))
 
 
 def read_rate_files(spark: SparkSession, landed_files_path: str) -> DataFrame:
@@ -27,11 +31,11 @@ def rate_sheets(files: DataFrame, codes: Collection[str] | None = None) -> DataF
     With ``codes``, only these currencies are kept, both as bases and as quotes.
     """
     named = files.withColumn("base", F.regexp_replace("file_name", r"\.json\z", ""))
-    response = from_json_strict(F.try_validate_utf8(F.col("content").cast("string")), RESPONSE_SCHEMA)
-    entries = F.map_entries(response["rates"])
+    tagged = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _JSON_STRING, f'"{_TAG}$1')
+    entries = F.map_entries(from_json_strict(tagged, RESPONSE_SCHEMA)[f"{_TAG}rates"])
     if codes is not None:
         named = named.where(F.col("base").isin(list(codes)))
-        entries = F.filter(entries, lambda entry: entry["key"].isin(list(codes)))
+        entries = F.filter(entries, lambda entry: entry["key"].isin([_TAG + code for code in codes]))
     sheets = with_columns_once(named, {"rates": _as_rate_map(entries)})
     return sheets.select("file_id", "base", "landed_at", "rates")
 
@@ -60,11 +64,11 @@ def _as_rate_map(entries: Column) -> Column:
         chosen = F.when(F.size(distinct) == F.size(quotes), values).otherwise(
             F.transform(distinct, lambda quote: values[F.array_position(quotes, quote) - 1])
         )
-        return F.map_from_arrays(distinct, F.transform(chosen, _as_number))
+        untagged = F.transform(distinct, lambda quote: F.substr(quote, F.lit(len(_TAG) + 1)))
+        return F.map_from_arrays(untagged, F.transform(chosen, _as_number))
 
     return with_value(F.reverse(entries), build)
 
 
 def _as_number(value: Column) -> Column:
-    number = F.try_variant_get(value, "$", "double")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & is_finite(number), number)
+    return with_value(parse_decimal(value), lambda number: F.when(is_finite(number), number))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rounding import to_cents
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.loans.schedule import instalments, repayment_schedule
-from tallyhouse.plans.loans.validation import valid_loans, validate_loans
+from tallyhouse.plans.loans.validation import ANNUITY, valid_loans, validate_loans
 from tallyhouse.sources.files import sink_tables
 from tallyhouse.sources.tables import read_table
 
@@ -22,15 +23,21 @@ def run_loan_book(spark: SparkSession, loans_path: str, output: str) -> DataFram
 
 
 def loan_summary(loans: DataFrame) -> DataFrame:
-    """Return each valid loan's total of rounded payments, its overpayment and, for annuities, the payment."""
-    payments = instalments(loans, ["loan_id"]).withColumn("payment", to_cents("payment"))
+    """Return each valid loan's total of rounded payments, its overpayment and, for annuities, the payment.
+
+    An annuity is quoted by the textbook formula, as a borrower would check it, and needs no schedule.
+    """
+    amount, term, rate = F.col("amount"), F.col("term"), F.col("rate") / 100 / 12
+    # The divisor is 0 only for a rate too small to change 1 + rate.
+    quoted = F.coalesce(F.try_divide(amount * rate, 1 - F.pow(1 + rate, -term)), amount / term)
+    annuities = loans.where(F.col("kind") == ANNUITY).withColumn("monthly_payment", to_cents(quoted))
     # Whole cents add up without rounding error.
-    total_paid = F.sum(F.rint(F.col("payment") * 100)) / 100
-    return payments.groupBy("loan_id", "kind").agg(
-        F.max(F.when(F.col("is_annuity"), F.col("payment"))).alias("monthly_payment"),
-        total_paid.alias("total_paid"),
-        (total_paid - F.max("amount")).alias("overpayment"),
-    )
+    annuities = annuities.withColumn("cents", F.rint(F.col("monthly_payment") * 100) * term)
+    others = instalments(loans.where(F.col("kind") != ANNUITY), ["loan_id"]).groupBy("loan_id", "kind", "amount")
+    totals = union_all([annuities, others.agg(F.sum(F.rint(to_cents("payment") * 100)).alias("cents"))])
+    total_paid = F.col("cents") / 100
+    figures = [total_paid.alias("total_paid"), (total_paid - amount).alias("overpayment")]
+    return totals.select("loan_id", "kind", "monthly_payment", *figures)
 
 
 def monthly_cash_flow(loans: DataFrame) -> DataFrame:

@@ -45,11 +45,12 @@ def instalments(loans: DataFrame, key: Sequence[str]) -> DataFrame:
     is_annuity, opening, interest, principal = map(F.col, ("is_annuity", "opening", "interest", "principal"))
 
     growth = F.log1p(rate)
+    discount = F.expm1(-term * growth)
     constants = {
         "is_annuity": F.col("kind") == ANNUITY,
-        "annuity_payment": _annuity_payment(amount, rate, term),
+        "annuity_payment": F.coalesce(amount * F.try_divide(rate, -discount), amount / term),
         "growth": growth,
-        "discount": F.expm1(-term * growth),
+        "discount": discount,
     }
     prepared = loans.withColumn("monthly_rate", F.col("rate") / 100 / 12).withColumns(constants)
     months = explode_range(prepared, "paid", F.lit(0), term - 1, spread_by=key)
@@ -70,8 +71,3 @@ def instalments(loans: DataFrame, key: Sequence[str]) -> DataFrame:
             }
         )
     )
-
-
-def _annuity_payment(amount: Column, rate: Column, term: Column) -> Column:
-    # The divisor is 0 only for a rate too small to change 1 + rate.
-    return F.coalesce(F.try_divide(amount * rate, 1 - F.pow(1 + rate, -term)), amount / term)

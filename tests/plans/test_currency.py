@@ -4,10 +4,14 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.strict_json import from_json_strict
 from tallyhouse.plans.currency.conversion import convert_as_sent, convert_currency
 from tallyhouse.plans.currency.rates import rate_sheets, scan_rates_json
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import frame, rows_of
+from tests.support import evaluate, frame, rows_of
 
 
 def at(hour):
@@ -78,3 +82,18 @@ def test_randomly_damaged_responses_are_read_as_pythons_parser_would():
     files = responses(*((0, body.encode()) for body in bodies))
     found = rows_of(scan_rates_json(files), "file_id", "quote", "rate", "error")
     assert found == [(file_id, *pair) for file_id, body in enumerate(bodies) for pair in pairs_by_hand(body)]
+
+
+def test_an_odd_entry_does_not_spoil_the_others():
+    pairs = scan_rates_json(responses((0, rb'{"rates":{"A":1,"D":{"x":1,"x":2},"\"\u0045\\":"2","F":1e999}}')))
+    unusable = [(quote, None, "no_rate") for quote in ('"E\\', "D", "F")]
+    assert rows_of(pairs, "quote", "rate", "error") == [unusable[0], ("A", 1.0, None), *unusable[1:]]
+
+
+def test_text_around_a_response_cannot_be_disguised():
+    sound = b'{"rates":{"A":1}}'
+    # Crafted to imitate the wrapping in which responses are parsed.
+    forged = [sound + b',{"_end_of_text":true}]} junk', sound + b',{"_text_digest":""}]}', b'{}],"items":[{},' + sound]
+    assert rows_of(scan_rates_json(responses(*((0, body) for body in forged))), "error") == [("bad_payload",)] * 3
+    parsed = from_json_strict(F.col("x").cast("string"), StructType().add("rates", "string"))
+    assert evaluate(parsed.isNull(), "binary", [sound, *forged]) == [False, True, True, True]

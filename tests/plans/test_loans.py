@@ -11,6 +11,7 @@ from tallyhouse.sources.tables import SCHEMAS
 from tests.support import frame, rows_of, write_rows
 
 ANNUITY, DIFFERENTIATED = PAYMENT_TYPES
+TINY_RATES = (1e-4, 1e-6, 1e-9, 1e-12)
 MONTH_END = dt.date(2024, 1, 31)
 
 
@@ -19,7 +20,10 @@ def loans(*terms):
 
 
 @pytest.mark.parametrize("payment_type", PAYMENT_TYPES)
-@pytest.mark.parametrize(("amount", "rate", "term"), [(100_000.0, 10.0, 12), (4.4e7, 55.0, 600), (999.99, 0.1, 1)])
+@pytest.mark.parametrize(
+    ("amount", "rate", "term"),
+    [(100_000.0, 10.0, 12), (4.4e7, 55.0, 600), (999.99, 0.1, 1), *((1e7, rate, 12) for rate in TINY_RATES)],
+)
 def test_closed_forms_equal_exact_month_by_month_arithmetic(amount, rate, term, payment_type):
     monthly, balance, expected = Fraction(rate) / 1200, Fraction(amount), []
     level_payment = balance * monthly / (1 - (1 + monthly) ** -term)
@@ -52,6 +56,8 @@ def test_a_vanishing_rate_repays_in_equal_parts(rate):
 def test_all_principal_comes_back():
     book = loans((1000.0, 7.0, 2000, ANNUITY), (500.0, 7.0, 2000, ANNUITY), (250.0, 3.0, 7, DIFFERENTIATED))
     assert monthly_cash_flow(book).toPandas().principal.sum() == pytest.approx(1750)
+    nearly_free = loans(*((1e7, rate, 12, ANNUITY) for rate in TINY_RATES))
+    assert monthly_cash_flow(nearly_free).toPandas().principal.sum() == pytest.approx(4e7, abs=1e-4)
 
 
 def test_the_book_sets_invalid_loans_aside_with_their_first_fault(spark, tmp_path):
