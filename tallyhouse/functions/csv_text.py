@@ -39,10 +39,15 @@ def split_fields(record: Column, sep: str) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, mark))
 
 
-def leaves_quote_open(line: Column, sep: str) -> Column:
-    """Tell whether a line that starts a record may continue it on the next line."""
+def leaves_quote_open(text: Column, sep: str) -> Column:
+    """Tell whether text that starts with a record ends inside a quoted field, if something closes it later."""
     mark = _escaped(sep)
-    return line.contains('"') & ~line.rlike(rf'\A(?:[^"]++|(?<![^{mark}]){_QUOTED}|(?<=[^{mark}])")*+\z')
+    return text.contains('"') & ~text.rlike(rf'\A(?:[^"]++|(?<![^{mark}\n]){_QUOTED}|(?<=[^{mark}\n])")*+\z')
+
+
+def closes_quote(text: Column) -> Column:
+    """Tell whether text that starts inside a quoted field closes it."""
+    return text.contains('"') & F.concat(F.lit('"'), text).rlike(rf"\A{_QUOTED}")
 
 
 def unless_missing(field: Column) -> Column:

@@ -44,14 +44,6 @@ def _as_iso(text: Column, layout: str) -> Column:
     return F.concat(*pieces)
 
 
-def utc_instant(col: ColumnOrName) -> Column:
-    """Read a zone-less timestamp as UTC, to the second. Watermarks need an instant."""
-    moment = column(col)
-    days = F.unix_date(moment.cast("date")).cast("long")
-    return F.timestamp_seconds(((days * 24 + F.hour(moment)) * 60 + F.minute(moment)) * 60 + F.second(moment))
-
-
-def utc_clock_time(col: ColumnOrName) -> Column:
-    """Turn an instant into the zone-less timestamp that a clock in UTC shows."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return epoch + F.unix_micros(column(col)) * F.expr("INTERVAL 1 MICROSECOND")
+def epoch_seconds(col: ColumnOrName) -> Column:
+    """Count the whole seconds from the start of 1970 to a zone-less timestamp."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), column(col))

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import unless_missing
 from tallyhouse.functions.dates import DATE_FORMATS, parse_timestamp
 from tallyhouse.functions.text import mentions, parse_decimal
 from tallyhouse.operators.cleaning import DATE_KEYWORDS
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import MEDIAN, annotate, summarise
+from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_chunks import CsvChunks
 from tallyhouse.sources.uploads import Uploads
 
@@ -78,6 +82,40 @@ def parse_date_columns(
     return uploads.by_size(parse, analyse).select("file_id", "record_no", "position", "column_name", parsed)
 
 
+def column_kinds(chunks: CsvChunks, keywords: Sequence[str] = DATE_KEYWORDS) -> DataFrame:
+    """List the ``names`` and ``kinds`` of each file's columns in header order. Both are empty without a header."""
+    field = unless_missing(F.get("fields", F.col("index")))
+    cells = chunks.records().select("*", F.posexplode_outer("header").alias("index", "name"))
+    cells = cells.withColumn("value", F.when(F.col("record_no") > 0, field))
+    columns = cells.groupBy("file_id", "index", "name").agg(F.max(is_text()).alias("has_text"))
+    kind = F.when(~F.col("has_text"), "numeric").when(mentions("name", keywords), "datetime").otherwise("text")
+    described = F.when(F.col("index").isNotNull(), F.struct("index", "name", kind.alias("kind")))
+    files = columns.groupBy("file_id").agg(F.sort_array(F.collect_list(described)).alias("columns"))
+    return files.select("file_id", F.col("columns.name").alias("names"), F.col("columns.kind").alias("kinds"))
+
+
+def typed_records(chunks: CsvChunks) -> DataFrame:
+    """Return each record's values as ``numbers``, ``moments`` and ``texts``, each in header order, null where missing.
+
+    This holds files of any layouts. For named columns, give one file's chunks to ``tolerant_csv.wide_table``.
+    """
+    # As one text per file, the kinds can be measured for the join.
+    kinds = materialize(column_kinds(chunks).select("file_id", F.array_join("kinds", " ").alias("kinds")))
+    described = lookup_join(chunks.df, kinds, ["file_id"]).withColumn("kinds", F.split("kinds", " "))
+    readers = {"numeric": parse_decimal, "datetime": parse_timestamp, "text": unless_missing}
+
+    def indexes(kind: str) -> Column:
+        return F.array_compact(F.transform("kinds", lambda own, index: F.when(own == kind, index)))
+
+    def values(kind: str) -> Column:
+        return F.transform(F.transform(kind, lambda index: F.get("fields", index)), lambda text: readers[kind](text))
+
+    described = with_columns_once(described, {kind: indexes(kind) for kind in readers})
+    records = CsvChunks(described, chunks.sep).records().where(F.col("record_no") > 0)
+    lists = (values(kind).alias(name) for kind, name in zip(readers, ("numbers", "moments", "texts")))
+    return records.select("file_id", "record_no", *lists)
+
+
 def is_text() -> Column:
     """Tell whether a cell holds something other than a number."""
     return F.col("value").isNotNull() & parse_decimal("value").isNull()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.uploads import charts, columns
+from tallyhouse.plans.uploads.chosen_charts import Chart, draw_charts
 from tallyhouse.sources.csv_chunks import chunk_contents
 from tallyhouse.sources.tables import load
 from tallyhouse.sources.uploads import Uploads
@@ -44,6 +45,18 @@ def csv_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.time_series(_uploads(spark, data_dir))
 
 
+def csv_chosen_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's lines of column 4 over 1 and 2 over 3, and its scatter chart of column 4 against 5."""
+    chosen = [Chart("line", 1, 4), Chart("line", 3, 2), Chart("scatter", 5, 4)]
+    points, _ = draw_charts(_uploads(spark, data_dir), chosen)
+    return points
+
+
+def csv_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all uploads, with each file's numeric, date and text columns in their own types."""
+    return columns.typed_records(chunk_contents(_files(spark, data_dir)))
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     return Uploads.from_table(_files(spark, data_dir))
 

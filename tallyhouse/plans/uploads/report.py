@@ -1,11 +1,15 @@
-"""The profile of a folder of CSV files."""
+"""The jobs over CSV files in a folder: their profile, charts of them, and one as a typed table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.csv_text import SEPARATOR
 from tallyhouse.plans.uploads.charts import column_histograms, line_series, time_series
+from tallyhouse.plans.uploads.chosen_charts import Chart, draw_charts
 from tallyhouse.plans.uploads.columns import file_inventory, parse_date_columns, profile_columns
-from tallyhouse.sources.files import sink_tables
+from tallyhouse.sources.files import sink_parquet, sink_tables
+from tallyhouse.sources.tolerant_csv import scan_csv_any_encoding
 from tallyhouse.sources.uploads import Uploads
 
 
@@ -26,3 +30,21 @@ def run_csv_profile(
         tables["timelines"] = lambda: time_series(uploads)
         tables["dates"] = lambda: parse_date_columns(uploads)
     return sink_tables(spark, output, tables)["columns"]
+
+
+def run_csv_charts(
+    spark: SparkSession, folder: str, output: str, charts: Sequence[Chart], sep: str = SEPARATOR
+) -> DataFrame:
+    """Draw charts of every file below ``folder``, and return their points as stored.
+
+    Writes the Parquet tables ``files``, ``points`` and ``refused`` below ``output``, linked by ``file_id``.
+    """
+    uploads = Uploads.from_folder(spark, folder, sep)
+    points, refused = draw_charts(uploads, charts)
+    tables = {"files": lambda: file_inventory(uploads.chunks()), "points": lambda: points, "refused": lambda: refused}
+    return sink_tables(spark, output, tables)["points"]
+
+
+def run_csv_import(spark: SparkSession, upload: str, output: str, sep: str = SEPARATOR) -> DataFrame:
+    """Write an upload, or a folder of uploads with like columns, as a typed Parquet table, and return that."""
+    return sink_parquet(scan_csv_any_encoding(spark, upload, sep), output)

@@ -42,6 +42,11 @@ def daily_rollup(hourly: DataFrame, by: Sequence[ColumnOrName] = ("city",)) -> D
         F.avg(nan_to_null("wind_speed")).alias("avg_wind"),
         F.count("*").alias("n_readings"),
     )
+    return score_days(days)
+
+
+def score_days(days: DataFrame) -> DataFrame:
+    """Set ``is_rainy`` and ``comfort_index`` from the daily measures."""
     # Rounding keeps a day of exactly 1 mm dry whatever the order in which its readings were added.
     is_rainy = flag(F.round("total_precip", 6) > RAINY_ABOVE_MM)
     return days.withColumns({"is_rainy": is_rainy, "comfort_index": comfort_index(*MEASURES)})

@@ -4,6 +4,7 @@ A run is one fetch of one city. It holds two JSON bodies, the archive and the fo
 objects carry parallel arrays. A run counts only if both bodies are sound.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 from tallyhouse.functions.columns import with_value
 from tallyhouse.functions.dates import layout_pattern
 from tallyhouse.functions.strict_json import from_json_strict
+from tallyhouse.operators.dedup import drop_rare_copies
+from tallyhouse.operators.joins import shuffle_join
 from tallyhouse.operators.reshape import as_rows, with_columns_once
 
 SOURCES = ("archive", "forecast")
@@ -41,17 +44,19 @@ def check_runs(payloads: DataFrame) -> DataFrame:
     ``unequal_lengths`` and ``bad_value``, or else ``ok``.
     """
     n_hours = F.array_size("archive.ts") + F.array_size("forecast.ts")
-    return _parse_runs(payloads).select(
+    checked = _parse_runs(payloads).select(
         *RUN_COLUMNS,
         *(_status(source).alias(f"{source}_status") for source in SOURCES),
         _is_valid().alias("is_valid"),
         n_hours.alias("n_hours"),
     )
+    return checked.distinct()
 
 
 def scan_hourly_json(payloads: DataFrame) -> DataFrame:
     """Return the typed readings of all valid runs, by ``run_id``, ``source`` and array ``position``."""
-    hours = _explode_hours(_parse_runs(payloads).where(_is_valid()), ["run_id", "city"], keep_empty=False)
+    runs = _parse_runs(drop_rare_copies(payloads, "run_id"))
+    hours = _explode_hours(runs.where(_is_valid()), ["run_id", "city"], keep_empty=False)
     return hours.select("run_id", "source", "position", "city", "ts", *_MEASURE_KEYS)
 
 
@@ -59,15 +64,23 @@ def hours_and_faults(payloads: DataFrame) -> DataFrame:
     """Return the readings of all runs with the run's ``fault``, which is null if the run is valid.
 
     A body without usable hours gives one row without a time, so a single parse finds the failed runs too.
+    No body is shuffled, so a run that landed twice gives its readings twice: see :func:`per_single_copy`.
     """
     faults = [F.when(F.col(source).isNull(), F.concat(F.lit(f"{source}: "), _status(source))) for source in SOURCES]
     runs = with_columns_once(_parse_runs(payloads), {"fault": F.when(~_is_valid(), F.concat_ws(", ", *faults))})
     return _explode_hours(runs, [*RUN_COLUMNS, "fault"], keep_empty=True)
 
 
+def per_single_copy(totals: DataFrame, payloads: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Divide sums and counts that were taken per ``run_id`` over all copies of a run by their number."""
+    repeated = payloads.groupBy("run_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    divided = {name: F.col(name) / F.coalesce("copies", F.lit(1)) for name in sums}
+    return shuffle_join(totals, repeated, ["run_id"], "left").withColumns(divided).drop("copies")
+
+
 def _parse_runs(payloads: DataFrame) -> DataFrame:
-    """Keep one copy of each run, and add per source a struct of typed arrays, or null if it is unsound."""
-    runs = payloads.select(*RUN_COLUMNS, "archive_json", "forecast_json").dropDuplicates(["run_id"])
+    """Add per source a struct of typed arrays, or null if it is unsound."""
+    runs = payloads.select(*RUN_COLUMNS, "archive_json", "forecast_json")
     return with_columns_once(runs, {source: _sound_arrays(F.col(f"{source}_json")) for source in SOURCES})
 
 

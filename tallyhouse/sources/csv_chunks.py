@@ -7,16 +7,16 @@ whole records that carry the file's own header, so any task can parse any chunk.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
+from tallyhouse.functions.columns import holds
 from tallyhouse.functions.encodings import choose_encoding, cp1251_from_latin1, fits_cp1251, fits_utf8
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.reshape import with_columns_once
+from tallyhouse.operators.reshape import as_rows, with_columns_once
 from tallyhouse.scratch import materialize
 from tallyhouse.session import task_count
-from tallyhouse.sources.files import file_identity, path_from_uri
 
 RECORDS_PER_CHUNK = 2000
 
@@ -90,54 +90,71 @@ def chunk_contents(files: DataFrame, sep: str = csv_text.SEPARATOR) -> CsvChunks
     return CsvChunks(chunks, sep)
 
 
-def chunk_lines(spark: SparkSession, paths: list[str], sep: str = csv_text.SEPARATOR) -> tuple[CsvChunks, list[str]]:
-    """Chunk files of any size, of which each task reads one block, by taking each line as a record.
+def chunk_pages(pages: DataFrame, sep: str = csv_text.SEPARATOR) -> CsvChunks:
+    """Chunk files of any size that come as numbered pages of whole lines, each page in a task of its own.
 
-    That is wrong for a file with line breaks in quoted fields. Such files are left out, and their paths
-    are returned second.
+    A page may begin inside a quoted field. The rest of that record is handed back to the page on which it began,
+    so the records are exactly those of :func:`chunk_contents`.
     """
-    line, place = F.col("line"), F.col("place")
-    # The places of a block's lines are consecutive, but hold only for the scan that assigned them.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .where(~F.col("value").isin("", "\r"))
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").cast("binary").alias("line"),
-        )
-    )
-    counts = lines.groupBy("uri", "block").agg(
-        F.count("*").alias("n_lines"),
-        F.max(place).alias("last_place"),
-        F.min_by(line, place).alias("first_line"),
-        F.bool_and(fits_utf8(line)).alias("is_utf8"),
-        F.bool_and(fits_cp1251(line)).alias("is_cp1251"),
-        F.bool_or(csv_text.leaves_quote_open(F.decode(line, "ISO-8859-1"), sep)).alias("multiline"),
-    )
-    file = Window.partitionBy("uri")
-    blocks = materialize(
-        counts.select(
-            "uri",
-            "block",
-            *file_identity(F.col("uri")),
-            choose_encoding(F.min("is_utf8").over(file), F.min("is_cp1251").over(file)).alias("encoding"),
-            F.first("first_line").over(file.orderBy("block")).alias("header"),
-            (F.sum("n_lines").over(file.orderBy("block")) - 1 - F.col("last_place")).alias("shift"),
-            F.max("multiline").over(file).alias("multiline"),
-        ).withColumn("header", csv_text.first_record(_whole_line(F.col("header")), sep))
-    )
-    chunks = lookup_join(lines, blocks.where("NOT multiline"), ["uri", "block"]).select(
+    text, inside = F.col("text"), F.col("starts_inside")
+    placed = lookup_join(pages, materialize(_page_borders(pages, sep)), ["file_id", "page"])
+    placed = with_columns_once(placed, {"text": _rough_text(F.col("content"))})
+    closed = F.concat(F.lit('"'), text, F.when(F.col("ends_inside"), '"').otherwise(""))
+    own_start = F.when(inside, F.length(csv_text.first_record(closed, sep))).otherwise(1)
+    placed = with_columns_once(placed, {"cut": own_start})
+    handed_back = {"owner": F.col("previous_owner"), "part": F.left(text, F.col("cut") - 1), "applies": inside}
+    own = {"owner": F.col("page"), "part": F.substr(text, F.col("cut")), "applies": F.col("is_owner")}
+    parts = placed.select("file_id", "file_name", "encoding", "page", as_rows([handed_back, own])).where("applies")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("page", "part")))["part"], "")
+    parts = parts.repartition(task_count(pages.sparkSession), "file_id", "owner")
+    chunks = parts.groupBy("file_id", "file_name", "encoding", "owner").agg(whole.alias("chunk"))
+    chunks = materialize(chunks.withColumn("chunk", _restore_cyrillic(F.col("chunk"))))
+
+    chunk, count = F.col("chunk"), F.col("count")
+    counts = chunks.select("file_id", "owner", F.size(csv_text.split_records(chunk, sep)).alias("count"))
+    before = F.sum(count).over(Window.partitionBy("file_id").orderBy("owner")) - count
+    numbered = lookup_join(chunks, materialize(counts.withColumn("first_record", before)), ["file_id", "owner"])
+    openings = numbered.where((F.col("first_record") == 0) & (count > 0))
+    headers = materialize(openings.select("file_id", csv_text.first_record(chunk, sep).alias("header")))
+    headed = lookup_join(numbered.drop("owner", "count"), headers, ["file_id"], "left")
+    return CsvChunks(headed.withColumn("header", csv_text.split_fields(F.col("header"), sep)), sep)
+
+
+def _page_borders(pages: DataFrame, sep: str) -> DataFrame:
+    """Work out each file's encoding, and which pages begin or end inside a quoted field, from a few facts per page.
+
+    Each page is tried both ways. It then either fixes the state after it, or flips it, or passes it on. A page
+    ``is_owner`` of a chunk unless it lies wholly within a record of its ``previous_owner``.
+    """
+    content, text = F.col("content"), F.col("text")
+    reopened = F.concat(F.lit('"'), text)
+    enclosed = F.concat(reopened, F.lit('"'))
+    facts = with_columns_once(pages, {"text": F.decode(content, "ISO-8859-1")}).select(
         "file_id",
-        "file_name",
-        "encoding",
-        csv_text.split_fields(F.col("header"), sep).alias("header"),
-        _whole_line(line).alias("chunk"),
-        (place + F.col("shift")).alias("first_record"),
+        "page",
+        fits_utf8(content).alias("is_utf8"),
+        fits_cp1251(content).alias("is_cp1251"),
+        csv_text.leaves_quote_open(text, sep).alias("open_if_outside"),
+        csv_text.leaves_quote_open(reopened, sep).alias("open_if_inside"),
+        csv_text.closes_quote(text).alias("closes"),
+        (csv_text.first_record(enclosed, sep) == enclosed).alias("ends_no_record"),
+    )
+    file = Window.partitionBy("file_id")
+    ordered = file.orderBy("page")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
+    fixed = F.last(F.when(if_outside == if_inside, if_outside != F.col("flipped")), ignorenulls=True).over(ordered)
+    # A quote that nothing closes is plain text.
+    closed_later = F.max(F.when(F.col("closes"), F.col("page"))).over(file) > F.col("page")
+    return (
+        facts.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(ordered) % 2 == 1)
+        .withColumn("ends_inside", (holds(fixed) != F.col("flipped")) & holds(closed_later))
+        .withColumn("starts_inside", holds(F.lag("ends_inside").over(ordered)))
+        .withColumn("is_owner", ~(F.col("starts_inside") & F.col("ends_inside") & F.col("ends_no_record")))
+        .withColumn("previous_owner", F.max(F.when(F.col("is_owner"), F.col("page"))).over(earlier))
+        .withColumn("encoding", choose_encoding(F.min("is_utf8").over(file), F.min("is_cp1251").over(file)))
+        .select("file_id", "page", "encoding", "starts_inside", "ends_inside", "is_owner", "previous_owner")
     )
-    left_out = blocks.where("multiline").select("uri").distinct().collect()
-    return CsvChunks(chunks, sep), [path_from_uri(row.uri) for row in left_out]
 
 
 def _rough_text(content: Column) -> Column:
@@ -147,7 +164,3 @@ def _rough_text(content: Column) -> Column:
 
 def _restore_cyrillic(text: Column) -> Column:
     return F.when(F.col("encoding") == "cp1251", cp1251_from_latin1(text)).otherwise(text)
-
-
-def _whole_line(line: Column) -> Column:
-    return F.concat(_restore_cyrillic(_rough_text(line)), F.lit("\n"))

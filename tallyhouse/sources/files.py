@@ -5,15 +5,13 @@ import re
 import secrets
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from fnmatch import fnmatchcase
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.functions.columns import column
-from tallyhouse.functions.dates import utc_clock_time
 from tallyhouse.operators.joins import shuffle_join
 
 # Quotes are doubled inside quoted fields, and spaces around a value are part of it.
@@ -47,26 +45,6 @@ def scan_csv(
     return spark.read.load(path, format="csv", schema=schema, **{**defaults, **options})
 
 
-def scan_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read each non-empty file at or below the paths as one row, like those of the ``landed_files`` table.
-
-    ``landed_at`` is the time of the last change in UTC. A filter on ``length`` skips files unread.
-    """
-    return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select(
-        *file_identity(F.col("_metadata.file_path")),
-        utc_clock_time("modificationTime").alias("landed_at"),
-        "path",
-        "length",
-        "content",
-    )
-
-
-def file_identity(uri: Column) -> list[Column]:
-    """Derive a ``file_id`` and the ``file_name`` from a file's address."""
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64(uri).alias("file_id"), name.alias("file_name")]
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, oldest first, or read a single file as a stream."""
     system, location = locate(spark, path)
@@ -111,8 +89,10 @@ def sink_append(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path, mode="append", partitionBy=partition_by)
 
 
-def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partitions: Sequence | None = None) -> None:
-    """Append the rows whose unique ``key`` a partitioned Parquet table lacks, which makes a retry harmless.
+def sink_unseen(
+    df: DataFrame, path: str, keys: Sequence[str], partition_by: str, partitions: Sequence | None = None
+) -> None:
+    """Append the rows whose unique ``keys`` a partitioned Parquet table lacks, which makes a retry harmless.
 
     If the rows are known to fall into certain ``partitions``, only those are searched.
     """
@@ -120,7 +100,7 @@ def sink_unseen(df: DataFrame, path: str, key: str, partition_by: str, partition
         stored = df.sparkSession.read.schema(df.schema).parquet(path)
         if partitions is not None:
             stored = stored.where(column(partition_by).isin(list(partitions)))
-        df = shuffle_join(df, stored.select(column(key)), [key], "left_anti")
+        df = shuffle_join(df, stored.select(*map(column, keys)), keys, "left_anti")
     sink_append(df, path, partition_by)
 
 
@@ -133,15 +113,19 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. One that exists is never replaced."""
     system, location = locate(spark, path)
     draft = location.suffix(f".{secrets.token_hex(8)}.draft")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a file that is known to be small."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -159,11 +143,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
-def path_from_uri(uri: str) -> str:
-    """Turn a file's address, as Spark reports it, into a path under which Spark reads just that file."""
-    return escape_glob(unquote(uri))
-
-
 def _replacing(df: DataFrame, path: str, file_format: str) -> DataFrameWriter:
     """Prepare to overwrite a previous result, but refuse a path that holds anything else."""
     system, location = locate(df.sparkSession, path)

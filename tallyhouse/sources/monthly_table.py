@@ -1,17 +1,16 @@
 """A Parquet table in which rows can be added and months replaced without ever touching a stored file.
 
-Overwriting Parquet in place deletes first and writes second, so a stop in between loses data. Here each
-write goes to a new numbered folder, which counts only once Spark has marked it complete::
+Overwriting Parquet in place deletes first and writes second, so a stop in between loses data. Here each write goes
+to a new folder of a :mod:`commit log <tallyhouse.sources.commit_log>`, whose state lists the folders of each month::
 
-    part-*.parquet                      rows that were there to begin with, if any
-    000001-add/month=2024-03-01/        rows added by the first write
-    000002-replace/month=2024-03-01/    all of March from then on
+    any-file-name                               rows that were there to begin with, if any
+    _changes/data/3f9c.../month=2024-03-01/     rows of March from one write
+    _changes/states/00000001.json
 
 There must be one writer at a time. Readers always see the table as of some complete write.
 """
 
 import datetime as dt
-import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -19,11 +18,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import escape_glob, glob
+from tallyhouse.sources.commit_log import Commit, CommitLog
+from tallyhouse.sources.files import escape_glob, exists, glob, scan_parquet
 
-_WRITES = "[0-9]*-{add,replace}"
+MAX_FOLDERS_PER_MONTH = 16
+
+# The folders of each month, the months whose original rows no longer count, and whether keys are known to be unique.
+_INITIAL_STATE = {"folders": {}, "replaced": [], "unique": False}
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,48 @@ class MonthlyTable:
     schema: str
     date: str = "date"
 
+    @property
+    def log(self) -> CommitLog:
+        """The table's changes, in a folder that Spark skips when it reads the original files."""
+        return CommitLog(self.spark, f"{self.path}/_changes")
+
     def read(self, months: Collection[dt.date] | None = None) -> DataFrame:
         """Return the current rows, of all months or only of some. An absent table is empty."""
-        if glob(self.spark, self.path, "*=*"):
+        if not exists(self.spark, self.path):
+            return self.log.read([], self.schema)
+        if glob(self.spark, self.path, "[!_.]*/*"):
             raise ValueError(f"{self.path} is partitioned in a way of its own; copy it to a flat folder first")
-        current, _, replaced = self._month_folders()
-        original = self._read_files(glob(self.spark, self.path, "*.parquet")).where(~self.in_months(replaced))
+        state = self._latest().state
+        replaced = list(map(dt.date.fromisoformat, state["replaced"]))
+        original = scan_parquet(self.spark, escape_glob(self.path), self.schema).where(~self.in_months(replaced))
         if months is not None:
-            current = [folder for folder in current if _month_of(folder) in months]
             original = original.where(self.in_months(months))
-        return original.unionByName(self._read_files(current))
+        wanted = state["folders"] if months is None else map(dt.date.isoformat, months)
+        folders = [folder for month in wanted for folder in state["folders"].get(month, [])]
+        return original.unionByName(self.log.read(folders, self.schema))
 
-    def append(self, df: DataFrame) -> DataFrame:
-        """Add rows, all or none, and return them as stored."""
-        return self._write(df, "add")
+    def append(self, df: DataFrame, keeps_unique: bool = False) -> DataFrame:
+        """Add rows, all or none, and return them as stored. With ``keeps_unique`` they repeat no key."""
+        return self._write(df, replace=False, keeps_unique=keeps_unique)
 
-    def replace_months(self, df: DataFrame) -> DataFrame:
+    def replace_months(self, df: DataFrame, keeps_unique: bool = False) -> DataFrame:
         """Make ``df`` the whole content of each month that it has rows for, and return it as stored."""
-        return self._write(df, "replace")
+        return self._write(df, replace=True, keeps_unique=keeps_unique)
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
+        """Rewrite each month whose additions have piled up in more than ``max_folders`` folders."""
+        crowded = [month for month, folders in self._latest().state["folders"].items() if len(folders) > max_folders]
+        if crowded:
+            self.replace_months(self.read(list(map(dt.date.fromisoformat, crowded))), keeps_unique=True)
+
+    def mark_unique(self) -> None:
+        """Record that no key repeats. That stands until a write that does not promise to keep it so."""
+        previous = self._latest()
+        self.log.commit(previous, previous.state | {"unique": True})
+
+    def is_unique(self) -> bool:
+        """Tell whether it is known that no key repeats."""
+        return self._latest().state["unique"]
 
     def months_of(self, df: DataFrame) -> set[dt.date]:
         """Return the months in which ``df`` has rows; the calendar bounds their number."""
@@ -69,46 +95,28 @@ class MonthlyTable:
         ranges = [F.col(self.date).between(first, F.last_day(F.lit(last))) for first, last in zip(firsts, lasts)]
         return reduce(or_, ranges, F.lit(False))
 
-    def writes(self) -> list[str]:
-        """List the folders of all writes so far, unfinished ones too."""
-        return glob(self.spark, self.path, _WRITES)
-
     def superseded_folders(self) -> list[str]:
-        """List the month folders that later writes have replaced, which a retention job may remove."""
-        return self._month_folders()[1]
-
-    def _month_folders(self) -> tuple[list[str], list[str], set[dt.date]]:
-        """Return the current month folders, the superseded ones, and the months that were ever replaced."""
-        complete = {posixpath.dirname(marker) for marker in glob(self.spark, self.path, f"{_WRITES}/_SUCCESS")}
-        folders = glob(self.spark, self.path, f"{_WRITES}/month=*")
-        current, superseded, replaced = [], [], set()
-        for folder in sorted(folders, key=lambda each: _number_of(posixpath.dirname(each)), reverse=True):
-            write, month = posixpath.dirname(folder), _month_of(folder)
-            if write in complete:
-                (superseded if month in replaced else current).append(folder)
-                if write.endswith("-replace"):
-                    replaced.add(month)
-        return current, superseded, replaced
-
-    def _write(self, df: DataFrame, kind: str) -> DataFrame:
-        # Unfinished writes keep their numbers, so a retry never meets their leftovers.
-        number = max(map(_number_of, self.writes()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}"
-        month = F.coalesce(F.trunc(self.date, "month"), F.raise_error(f"{self.date} must not be null"))
-        writer = df.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._read_files([folder], df.schema)
-
-    def _read_files(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromDDL(self.schema)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths), recursiveFileLookup=True)
-
+        """List the month folders that were replaced or never committed. They may be removed while no job runs."""
+        current = {folder for folders in self._latest().state["folders"].values() for folder in folders}
+        written = glob(self.spark, self.log.path, "data/*/month=*")
+        return [folder for folder in written if "/".join(folder.split("/")[-3:]) not in current]
 
-def _number_of(write: str) -> int:
-    return int(posixpath.basename(write).partition("-")[0])
+    def _latest(self) -> Commit:
+        number, state = self.log.latest()
+        return Commit(number, state or _INITIAL_STATE)
 
-
-def _month_of(folder: str) -> dt.date:
-    return dt.date.fromisoformat(folder.rpartition("=")[2])
+    def _write(self, df: DataFrame, replace: bool, keeps_unique: bool) -> DataFrame:
+        previous = self._latest()
+        month = F.coalesce(F.trunc(self.date, "month"), F.raise_error(f"{self.date} must not be null"))
+        written = self.log.write(df.withColumn("month", month).hint("rebalance", "month"), "month")
+        months = [folder.rpartition("=")[2] for folder in glob(self.spark, self.log.path, f"{written}/month=*")]
+
+        folders, replaced, unique = (previous.state[part] for part in _INITIAL_STATE)
+        kept = {} if replace else folders
+        state = {
+            "folders": folders | {month: [*kept.get(month, []), f"{written}/month={month}"] for month in months},
+            "replaced": sorted({*replaced, *months}) if replace else replaced,
+            "unique": unique and keeps_unique,
+        }
+        self.log.commit(previous, state)
+        return self.log.read([written], df.schema)

@@ -1,47 +1,53 @@
-"""One typed table from CSV files that share their columns but not their encoding."""
+"""Uploads as a table with one named, typed column per header field."""
+
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
-from tallyhouse.functions.csv_text import SEPARATOR, leaves_quote_open, unless_missing
-from tallyhouse.functions.encodings import choose_encoding, cp1251_from_latin1, fits_cp1251, fits_utf8
+from tallyhouse.functions.csv_text import SEPARATOR, unless_missing
 from tallyhouse.functions.text import parse_decimal
 from tallyhouse.operators.cleaning import coerce_date_columns
-from tallyhouse.operators.reshape import union_all
-from tallyhouse.sources.files import path_from_uri, scan_csv
+from tallyhouse.sources.csv_chunks import CsvChunks, chunk_pages
+from tallyhouse.sources.text_pages import read_pages
+
+MAX_LAYOUTS = 100
 
 
 def scan_csv_any_encoding(spark: SparkSession, path: str, sep: str = SEPARATOR) -> DataFrame:
-    """Read each file in the first of UTF-8, cp1251 and Latin-1 that decodes all of it, and type the columns.
+    """Read a file, or all files below a folder, as by :func:`wide_table`. Each may have its own encoding."""
+    return wide_table(chunk_pages(read_pages(spark, path), sep))
+
+
+def wide_table(chunks: CsvChunks) -> DataFrame:
+    """Return the records of one or more uploads, whose columns are matched by name and null where a file lacks them.
 
-    Columns of numbers become ``bigint`` or ``double``, and text columns named like dates are parsed. Files
-    are split among tasks unless they have quoted line breaks. Only their names are collected.
+    Columns of numbers become ``bigint`` or ``double``, and text columns named like dates are parsed. A name that
+    repeats in a header, in any case, gets a number as in ``price_2``, and an empty one becomes ``unnamed``.
     """
-    line = F.col("value").cast("binary")
-    encoding = choose_encoding(F.bool_and(fits_utf8(line)), F.bool_and(fits_cp1251(line)))
-    multiline = F.bool_or(leaves_quote_open(F.decode(line, "ISO-8859-1"), sep))
-    files = spark.read.text(path).groupBy("_metadata.file_path").agg(encoding, multiline)
-    alike: dict[tuple[str, bool], list[str]] = {}
-    for uri, *dialect in sorted(files.collect()):
-        alike.setdefault(tuple(dialect), []).append(path_from_uri(uri))
-    if not alike:
-        raise ValueError(f"there is no CSV content at {path}")
-    texts = union_all(_read_text(spark, paths, sep, *dialect) for dialect, paths in alike.items())
-    return coerce_date_columns(_type_numbers(texts))
-
-
-def _read_text(spark: SparkSession, paths: list[str], sep: str, encoding: str, multiline: bool) -> DataFrame:
-    charset = "UTF-8" if encoding == "utf-8" else "ISO-8859-1"
-    df = scan_csv(spark, paths, sep, multiline=multiline, encoding=charset, inferSchema=False, enforceSchema=False)
-
-    def decoded(name: str) -> Column:
-        value = unless_missing(column(name))
-        if encoding == "cp1251":
-            return cp1251_from_latin1(value).alias(name.encode("latin-1").decode("cp1251"))
-        return value.alias(name)
-
-    return df.select(*map(decoded, df.columns))
+    first_uses = chunks.df.where(F.col("header").isNotNull()).groupBy("header").agg(F.min("file_name").alias("file"))
+    headers = [row.header for row in first_uses.orderBy("file", "header").take(MAX_LAYOUTS + 1)]
+    if not 0 < len(headers) <= MAX_LAYOUTS:
+        raise ValueError(f"a table needs files with at least one and at most {MAX_LAYOUTS} different headers")
+    layouts = [_distinct_names(header) for header in headers]
+    names = {key: name for layout in layouts for key, name in layout.items()}
+    indexes = F.lit([[list(layout).index(key) if key in layout else -1 for key in names] for layout in layouts])
+    placed = chunks.df.withColumn("indexes", F.get(indexes, F.array_position(F.lit(headers), F.col("header")) - 1))
+    records = CsvChunks(placed, chunks.sep).records().where(F.col("record_no") > 0)
+    fields = (unless_missing(F.get("fields", F.col("indexes")[at])) for at in range(len(names)))
+    return coerce_date_columns(_type_numbers(records.select(*fields).toDF(*names.values())))
+
+
+def _distinct_names(header: list[str]) -> dict[str, str]:
+    """Name each field, and key the names in lower case, as Spark compares them."""
+    names = {}
+    for field in header:
+        stem = field or "unnamed"
+        choices = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
+        name = next(choice for choice in choices if choice.lower() not in names)
+        names[name.lower()] = name
+    return names
 
 
 def _type_numbers(df: DataFrame) -> DataFrame:

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import SEPARATOR
 from tallyhouse.functions.text import count_items
-from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.skew import ALL_LARGE, ALL_SMALL, HotKeys
 from tallyhouse.scratch import materialize
 from tallyhouse.session import hot_group_rows
-from tallyhouse.sources.csv_chunks import CsvChunks, chunk_contents, chunk_lines
-from tallyhouse.sources.files import escape_glob, scan_raw_files
-
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+from tallyhouse.sources.csv_chunks import CsvChunks, chunk_contents, chunk_pages
+from tallyhouse.sources.text_pages import read_pages
 
 _FILE_COLUMNS = ("file_id", "file_name", "content")
 
@@ -38,27 +35,16 @@ class Uploads:
         return cls(*(chunk_contents(part.select(*_FILE_COLUMNS), sep) for part in parts))
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, sep: str = SEPARATOR, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-    ) -> Uploads:
-        """Take every non-empty file below a folder.
-
-        A file of more than ``max_whole_bytes`` is read by many tasks, unless it has quoted line breaks.
-        """
-        files = scan_raw_files(spark, folder)
-        is_long = F.col("length") > max_whole_bytes
-        # Spark's own listing already holds these names.
-        long_paths = [escape_glob(row.path) for row in files.where(is_long).select("path").collect()]
-        short = cls.from_table(files.where(~is_long), sep)
-        if not long_paths:
-            return short
-        by_line, multiline = chunk_lines(spark, long_paths, sep)
-        whole = chunk_contents(scan_raw_files(spark, multiline).select(*_FILE_COLUMNS), sep) if multiline else None
-        return cls(short.small, _combined(short.large, by_line, whole))
+    def from_folder(cls, spark: SparkSession, folder: str, sep: str = SEPARATOR) -> Uploads:
+        """Take every file below a folder, whatever its name or size, as the bytes that it holds."""
+        chunks = chunk_pages(read_pages(spark, folder), sep).df
+        sizes = chunks.groupBy("file_id").agg(F.max("first_record").alias("records"))
+        hot = HotKeys.from_sizes(sizes, ["file_id"], "records")
+        return cls(*(CsvChunks(part, sep) for part in (hot.split(chunks) if hot else [chunks])))
 
     def chunks(self) -> CsvChunks:
         """Return the chunks of all files."""
-        return _combined(self.small, self.large)
+        return self.small if self.large is None else CsvChunks(self.small.df.union(self.large.df), self.small.sep)
 
     def by_size(
         self, parse: Callable[[CsvChunks], DataFrame], analyse: Callable[[DataFrame, HotKeys], DataFrame]
@@ -71,8 +57,3 @@ class Uploads:
         if self.large is None:
             return small
         return small.unionByName(analyse(materialize(parse(self.large)), ALL_LARGE))
-
-
-def _combined(*parts: CsvChunks | None) -> CsvChunks:
-    present = [part for part in parts if part is not None]
-    return CsvChunks(union_all(part.df for part in present), present[0].sep)

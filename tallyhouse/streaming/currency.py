@@ -37,7 +37,7 @@ def start_replies(
         days = [row.sent_on for row in batch.select(sent_on).distinct().collect()]
         converted = convert_currency(batch, rates.latest(batch.sparkSession), names)
         replies = converted.select("request_id", "chat_id", "result", "error", "reply", sent_on)
-        sink_unseen(replies, output, "request_id", "sent_on", days)
+        sink_unseen(replies, output, ["request_id"], "sent_on", days)
 
     return start(messages.writeStream.foreachBatch(answer), checkpoint, every)
 

@@ -5,9 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.dedup import dedup_keep_first
 from tallyhouse.plans.flows.rule import DetectionRule, bytes_ratio, rule_precision
-from tallyhouse.sources.files import scan_parquet, sink_append
+from tallyhouse.sources.commit_log import CommitLog
 from tallyhouse.streaming.control import start
 
+MAX_SCORE_FOLDERS = 16
+
 _SCORE_SCHEMA = "dst_addr string, n_flows bigint, total_flagged bigint, true_attacks bigint, rule_precision double"
 
 
@@ -16,14 +18,20 @@ def start_rule_monitor(
 ) -> list[StreamingQuery]:
     """Append flagged flows to ``output/alerts``, and keep running scores per host for :func:`read_scores`.
 
-    The totals live in Spark's state store. Each batch appends to ``output/scores`` only the hosts that it
-    changed; a replayed batch appends the same totals again, which changes nothing.
+    The totals live in Spark's state store. Each batch adds to ``output/scores`` only the hosts that it
+    changed, and every few batches these additions are merged. A replayed batch adds the same totals again,
+    which changes nothing.
     """
     alerts = flows.where(rule.matches()).withColumn("bytes_ratio", bytes_ratio())
     scores = rule_precision(flows, rule, by=["dst_addr"]).writeStream.outputMode("update")
 
     def record(changed: DataFrame, _batch_id: int) -> None:
-        sink_append(changed, f"{output}/scores")
+        log = CommitLog(changed.sparkSession, f"{output}/scores")
+        previous = log.latest()
+        folders = [*previous.state.get("folders", []), log.write(changed)]
+        if len(folders) > MAX_SCORE_FOLDERS:
+            folders = [log.write(_current_scores(log, folders))]
+        log.commit(previous, {"folders": folders})
 
     return [
         start(alerts.writeStream.format("parquet"), f"{checkpoint}/alerts", every, f"{output}/alerts"),
@@ -33,5 +41,10 @@ def start_rule_monitor(
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """Return each host's current scores, which are those that cover the most flows."""
-    history = scan_parquet(spark, f"{output}/scores", _SCORE_SCHEMA)
-    return dedup_keep_first(history, ["dst_addr"], ["n_flows"], keep="last")
+    log = CommitLog(spark, f"{output}/scores")
+    return _current_scores(log, log.latest().state.get("folders", []))
+
+
+def _current_scores(log: CommitLog, folders: list[str]) -> DataFrame:
+    scores = log.read(folders, _SCORE_SCHEMA)
+    return dedup_keep_first(scores, ["dst_addr"], ["n_flows"], keep="last") if len(folders) > 1 else scores

@@ -9,7 +9,9 @@ DAYS_OF_EARLIEST_RUNS = f"WITH {RUN_DAYS} SELECT * EXCLUDE (as_of) FROM run_days
 FINISHED_DAYS = f"""
 WITH kept AS (FROM weather_hourly WHERE received_at < ts::DATE + INTERVAL 2 DAYS)
 SELECT city, ts::DATE AS date, {DAY_FIGURES}, count(*) AS n_readings
-FROM kept WHERE ts::DATE + INTERVAL 2 DAYS <= (SELECT max(ts) FROM kept) GROUP BY city, date
+FROM kept
+WHERE ts::DATE + INTERVAL 2 DAYS <= least((SELECT max(ts) FROM kept), (SELECT max(received_at) FROM weather_hourly))
+GROUP BY city, date
 """
 
 CONVERSIONS_AT_LATEST_RATES = f"""

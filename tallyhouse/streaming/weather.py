@@ -1,17 +1,20 @@
 """Weather streams: landed responses into the daily table, and single readings into finished days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import utc_instant
-from tallyhouse.plans.weather.daily import DAY_COLUMNS, daily_rollup
+from tallyhouse.functions.columns import nan_to_null
+from tallyhouse.plans.weather.daily import DAY_COLUMNS, DAY_KEY, HOURLY_MEASURES, score_days
 from tallyhouse.plans.weather.ingest import daily_table, merge_earliest_runs, roll_up_runs
-from tallyhouse.sources.files import scan_parquet
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.commit_log import CommitLog
+from tallyhouse.sources.files import scan_parquet, sink_unseen
 from tallyhouse.streaming.control import start
 
 LATENESS_HOURS = 24
 
+_BEFORE_ALL_DATES = -(2**31)
 _FINISHED_DAY_SCHEMA = (
     "city string, date date, avg_temp double, total_precip double, avg_wind double, is_rainy int, "
     "comfort_index double, n_readings bigint"
@@ -34,28 +37,66 @@ def start_weather_ingest(
     return start(payloads.writeStream.foreachBatch(merge), checkpoint, every)
 
 
-def finished_days(readings: DataFrame, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Roll readings up to city-days that close ``lateness_hours`` after their end.
+def start_daily_rollup(
+    readings: DataFrame, output: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS, every: str | None = None
+) -> StreamingQuery:
+    """Append each city-day to the Parquet table ``output`` once, when it closes ``lateness_hours`` after its end.
 
-    A reading is judged late by its own ``received_at``, not by the batch that it happens to arrive in.
-    The watermark only decides when a day is emitted and its state released: once some reading's ``ts``
-    has reached the day's close. Readings must arrive in the order received and not be dated in the future.
+    A reading is judged late by its own ``received_at``, not by the batch that it happens to arrive in. A day is
+    finished once both some timely reading's ``ts`` and some ``received_at`` have reached its close, so one wrong
+    clock cannot close it early. Readings must land in the order received.
+
+    A watermark could not say this: it follows a single column, and starts in 1970. So the sums of the open days
+    and the two clocks are committed beside the query's own progress, once per batch.
     """
-    day_start = F.col("ts").cast("date").cast("timestamp_ntz")
-    closes_at = day_start + F.make_dt_interval(F.lit(1), F.lit(lateness_hours))
-    timely = readings.where(F.col("received_at") < closes_at).withColumn("instant", utc_instant("ts"))
-    watched = timely.withWatermark("instant", f"{lateness_hours} hours")
-    return daily_rollup(watched, by=["city", F.window("instant", "1 day")]).select(*DAY_COLUMNS, "n_readings")
 
+    def roll_up(batch: DataFrame, batch_id: int) -> None:
+        log = CommitLog(batch.sparkSession, f"{checkpoint}/open-days")
+        previous = log.latest()
+        if previous.state.get("batch", -1) < batch_id:
+            log.commit(previous, {**_roll_up(batch, log, previous.state, output, lateness_hours), "batch": batch_id})
 
-def start_daily_rollup(
-    readings: DataFrame, output: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS, every: str | None = None
-) -> StreamingQuery:
-    """Append each finished day to the Parquet folder ``output`` exactly once."""
-    writer = finished_days(readings, lateness_hours).writeStream.outputMode("append").format("parquet")
-    return start(writer, checkpoint, every, output)
+    return start(readings.writeStream.foreachBatch(roll_up), checkpoint, every)
 
 
 def read_finished_days(spark: SparkSession, output: str) -> DataFrame:
     """Return the days finished so far."""
-    return scan_parquet(spark, output, _FINISHED_DAY_SCHEMA)
+    return scan_parquet(spark, output, _FINISHED_DAY_SCHEMA).select(*DAY_COLUMNS, "n_readings")
+
+
+def _roll_up(batch: DataFrame, log: CommitLog, state: dict, output: str, lateness_hours: int) -> dict:
+    """Add a batch to the open days, write those that it finishes, and return the new state.
+
+    Each clock is kept as the number of the first date whose close it has not reached.
+    """
+
+    def first_open_date(clock: str) -> Column:
+        return F.unix_date((F.col(clock) - F.make_dt_interval(hours=F.lit(lateness_hours))).cast("date"))
+
+    date = F.col("ts").cast("date")
+    timely = F.unix_date(date) >= first_open_date("received_at")
+    sums = {"n_readings": F.count("*")}
+    for name in HOURLY_MEASURES:
+        sums |= {name: F.sum(nan_to_null(name)), f"n_{name}": F.count(nan_to_null(name))}
+    figures = sums | {clock: F.max(first_open_date(clock)) for clock in ("ts", "received_at")}
+    arrived = batch.groupBy("city", date.alias("date"), timely.alias("timely"))
+    arrived = materialize(arrived.agg(*(figure.alias(name) for name, figure in figures.items())))
+
+    before = state.get("clocks", [_BEFORE_ALL_DATES] * 2)
+    seen = arrived.agg(F.max(F.when(F.col("timely"), F.col("ts"))), F.max("received_at")).first()
+    clocks = [old if new is None else max(old, new) for old, new in zip(before, seen)]
+    added = arrived.where(F.col("timely") & (F.unix_date("date") >= min(before))).select(*DAY_KEY, *sums)
+    days = log.read(state.get("open_days", []), added.schema).union(added).groupBy(*DAY_KEY)
+    days = materialize(days.agg(*(F.sum(name).alias(name) for name in sums)))
+
+    is_open = F.unix_date("date") >= min(clocks)
+    measures = {
+        "avg_temp": F.try_divide("temperature", "n_temperature"),
+        "total_precip": F.zeroifnull("precipitation"),
+        "avg_wind": F.try_divide("wind_speed", "n_wind_speed"),
+    }
+    finished = score_days(days.where(~is_open).withColumns(measures)).select(*DAY_COLUMNS, "n_readings")
+    finished = finished.withColumn("month", F.trunc("date", "month"))
+    months = [row.month for row in finished.select("month").distinct().collect()]
+    sink_unseen(finished, output, DAY_KEY, "month", months)
+    return {"clocks": clocks, "open_days": [log.write(days.where(is_open))]}

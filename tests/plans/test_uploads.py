@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import gzip
 import io
 import math
 import random
@@ -13,11 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.uploads import charts, columns, queries
-from tallyhouse.sources import csv_chunks
+from tallyhouse.plans.uploads import columns, queries
+from tallyhouse.plans.uploads.chosen_charts import Chart, draw_charts
+from tallyhouse.session import HOT_GROUP_ROWS
+from tallyhouse.sources import csv_chunks, text_pages
 from tallyhouse.sources.uploads import Uploads
 from tests.awkward import UPLOADS
-from tests.support import arrow_table, assert_same_table, frame, rows_of, settings
+from tests.support import arrow_table, assert_same_table, frame, rows_of, rows_per_task, settings
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
@@ -132,6 +135,30 @@ def timeline(upload):
     return points(typed_columns(upload, "datetime", moment)[:1] + typed_columns(upload, "numeric", float)[:1])
 
 
+READERS = {"numeric": float, "datetime": moment, "text": str}
+
+
+def typed_values(kind, values):
+    return [value and READERS[kind](value) for value in values]
+
+
+def typed_records(upload):
+    typed = [(kind, typed_values(kind, values)) for _, _, kind, values in upload.columns()]
+    for at in range(len(upload.records)):
+        yield at + 1, *([values[at] for kind, values in typed if kind == own] for own in READERS)
+
+
+def chosen_charts(upload):
+    def coordinate(value):
+        return value.replace(tzinfo=dt.timezone.utc).timestamp() if isinstance(value, dt.datetime) else value
+
+    drawable = ((position, kind, values) for position, _, kind, values in upload.columns() if kind != "text")
+    axes = {position: list(map(coordinate, typed_values(kind, values))) for position, kind, values in drawable}
+    for kind, x, y in [("line", 1, 4), ("line", 3, 2), ("scatter", 5, 4)]:
+        drawn = [point[1:] for point in points([axes[at] for at in (x, y) if at in axes])]
+        yield from ((kind, x, y, at, *point) for at, point in enumerate(drawn if kind == "line" else sorted(drawn), 1))
+
+
 @pytest.mark.parametrize(
     ("report", "by_hand"),
     [
@@ -142,6 +169,8 @@ def timeline(upload):
         (queries.csv_auto_histograms, histograms),
         (queries.csv_line_series, line),
         (queries.csv_time_series, timeline),
+        (queries.csv_typed_table, typed_records),
+        (queries.csv_chosen_charts, chosen_charts),
     ],
 )
 def test_report_equals_reading_each_file_by_hand(spark, data_dir, report, by_hand):
@@ -154,22 +183,51 @@ def read_cells(files, sep=";"):
     return csv_chunks.chunk_contents(frame("file_id bigint, content binary", files), sep).cells()
 
 
-def test_files_read_in_blocks_give_what_whole_files_give(spark, tmp_path):
-    for number, content in enumerate(UPLOADS):
-        (tmp_path / f"файл [{number}]+%.csv").write_bytes(content)
-    whole = Uploads.from_folder(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        in_blocks = Uploads.from_folder(spark, str(tmp_path), max_whole_bytes=8)
-    assert whole.large is None
-    assert in_blocks.large.df.count() > 4500
+@pytest.mark.parametrize("lines_per_page", [1, 3, 2000])
+def test_a_folder_gives_what_a_table_of_the_same_files_gives(spark, tmp_path, monkeypatch, lines_per_page):
+    pick = random.Random(lines_per_page)
+    # Garbled on purpose: quotes, line ends and bytes of several encodings in any order.
+    scraps = [b'"', b'"', b'""', b";", b';"', b"\n", b"\n", b"\r", b"\r\n", b"a", b"1", "я".encode(), b"\xef\xbb\xbf"]
+    garbled = [b"".join(pick.choices(scraps + [b"\xff"] * (at % 3 == 0), k=at % 60)) for at in range(300)]
+    files = {f"файл [{number}]+%.csv": content for number, content in enumerate(UPLOADS + garbled)}
+    table = b"a;b\n1;2\n3;4\r"
+    files |= {"_b.csv": table, ".c.csv": table, "_в {x}/.e,1.csv": b"", "d.csv.gz": gzip.compress(table), "f.gz": table}
+    for name, content in (files | dict.fromkeys(["_SUCCESS", ".gone.csv.crc", "_temporary/0/x.csv"], b"x")).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
 
     def results(uploads):
-        chunks = uploads.chunks()
-        yield from (columns.file_inventory(chunks), chunks.cells())
-        yield from (columns.profile_columns(uploads), charts.line_series(uploads))
-
-    for found, expected in zip(results(in_blocks), results(whole)):
-        assert_same_table(found.toArrow(), expected.toArrow())
+        inventory = columns.file_inventory(uploads.chunks())
+        for part in (inventory.drop("file_name"), uploads.chunks().cells(), columns.profile_columns(uploads)):
+            yield part.join(inventory.select("file_id", "file_name"), "file_id").drop("file_id").toArrow()
+
+    rows = [(number, name.rpartition("/")[2], content) for number, (name, content) in enumerate(files.items())]
+    whole = Uploads.from_table(frame("file_id bigint, file_name string, content binary", rows))
+    monkeypatch.setattr(text_pages, "LINES_PER_PAGE", lines_per_page)
+    blocks = {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 1, HOT_GROUP_ROWS: 1000}
+    with settings(spark, blocks):
+        paged = Uploads.from_folder(spark, str(tmp_path))
+    assert paged.large is not None
+    for found, expected in zip(results(paged), results(whole)):
+        assert_same_table(found, expected)
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b"note;n\n" + b"".join(b'"a\n;b\n";%d\n' % n for n in range(1, 60_001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        found = Uploads.from_folder(spark, str(tmp_path)).chunks().cells()
+    per_task = rows_per_task(found.where(F.col("value") == F.col("record_no").cast("string")))
+    assert sum(per_task) == 60_000
+    assert max(per_task) < 60_000 / 3
+
+
+def test_each_refused_chart_has_its_reason():
+    content = b"x;y;note;lone\n1;2;a;\n3;4;b;5\n"
+    uploads = Uploads.from_table(frame("file_id bigint, file_name string, content binary", [(1, "a.csv", content)]))
+    points, refused = draw_charts(uploads, [Chart("line", "x", y) for y in ("y", 1, "note", "lone", 9, "X")])
+    assert rows_of(points, "y_position", "x", "y") == [(2, 1.0, 2.0), (2, 3.0, 4.0)]
+    reasons = ["same_column", "text_axis", "under_two_points", "absent_column", "absent_column"]
+    assert rows_of(refused, "y_position", "refusal") == list(zip([1, 3, 4, 9, None], reasons))
 
 
 def test_whatever_a_csv_writer_writes_is_read_back(monkeypatch):
@@ -210,6 +268,6 @@ def test_other_separators(sep):
 
 def test_one_large_file_is_parsed_by_many_tasks():
     found = read_cells([(1, b"x\n" + b"1\n" * 200_000)])
-    per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(found)
     assert sum(per_task) == 200_000
     assert max(per_task) < 200_000 / 3

@@ -9,11 +9,12 @@ from tallyhouse.plans.weather import dashboard, ingest, queries
 from tallyhouse.plans.weather.daily import daily_rollup
 from tallyhouse.plans.weather.database import append_days, read_days
 from tallyhouse.plans.weather.payloads import check_runs
+from tallyhouse.plans.weather.sql import ADDED_HISTORY
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.tables import SCHEMAS
 from tests.awkward import hourly_body
-from tests.support import assert_near_quantile, frame, rows_of, write_rows
+from tests.support import assert_near_quantile, frame, rows_of, run_duckdb, write_rows
 
 MIDNIGHT = dt.datetime(2024, 4, 1)
 TODAY = MIDNIGHT.date()
@@ -201,3 +202,20 @@ def test_approximate_medians_are_within_their_rank_error(spark, data_dir):
         if gaps.any():
             (estimate,) = filled[name][gaps].unique()
             assert_near_quantile(estimate, stored[name][~gaps], 0.5)
+
+
+def test_stored_rows_count_whatever_their_file_is_called(spark, sample_data, tmp_path):
+    folder = sample_data / "sf0.001"
+    (tmp_path / "000000_0").write_bytes((folder / "weather.parquet").read_bytes())
+    before = ingest.read_stored_days(spark, str(tmp_path)).count()
+    added = ingest.run_ingest(spark, str(folder / "weather_payloads.parquet"), str(tmp_path), "history")
+    assert added.count() == run_duckdb(ADDED_HISTORY, str(folder)).num_rows
+    assert ingest.read_stored_days(spark, str(tmp_path)).count() == before + added.count()
+
+
+def test_a_second_full_load_reads_only_its_own_months(spark, payloads, table, tmp_path):
+    table.append(frame("city string, date date", [("Omsk", dt.date(2020, 1, 1))]))
+    ingest.run_ingest(spark, payloads, table.path)
+    (distant_month,) = tmp_path.rglob("month=2020-01-01/part-*")
+    distant_month.write_bytes(b"corrupted on purpose, so that reading it fails")
+    assert ingest.run_ingest(spark, payloads, table.path).isEmpty()

@@ -1,17 +1,8 @@
 import datetime as dt
-import os
 
 import pytest
 
-from tallyhouse.sources.files import (
-    scan_csv,
-    scan_parquet,
-    scan_raw_files,
-    sink_csv,
-    sink_parquet,
-    sink_tables,
-    sink_unseen,
-)
+from tallyhouse.sources.files import scan_csv, scan_parquet, sink_csv, sink_parquet, sink_tables, sink_unseen
 from tallyhouse.sources.tolerant_csv import scan_csv_any_encoding
 from tests.support import frame, rows_of, write_rows
 
@@ -29,14 +20,6 @@ def test_csv_types_are_inferred(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path)).dtypes == [("n", "int"), ("x", "double"), ("name", "string")]
 
 
-def test_raw_files_keep_their_name_time_and_bytes(spark, tmp_path):
-    file, changed = tmp_path / "выгрузка 1+1.csv", dt.datetime(2024, 11, 3, 4, 45, 1, tzinfo=dt.timezone.utc)
-    file.write_bytes(b"\xff\x00")
-    os.utime(file, (0, changed.timestamp()))
-    found = rows_of(scan_raw_files(spark, str(tmp_path)), "file_name", "landed_at", "content")
-    assert found == [(file.name, changed.replace(tzinfo=None), b"\xff\x00")]
-
-
 def test_a_result_replaces_the_previous_one(tmp_path):
     sink_parquet(frame("x int", [(1,)]), str(tmp_path / "result"))
     assert rows_of(sink_parquet(frame("x int", [(2,)]), str(tmp_path / "result"))) == [(2,)]
@@ -62,13 +45,13 @@ def test_a_failure_among_several_results_is_raised(spark, tmp_path):
 def test_appending_unseen_rows_twice_adds_them_once(spark, tmp_path):
     path = str(tmp_path / "table")
     for batch in ([], [(1, 0)], [(1, 0), (2, 0)], [(2, 0)]):
-        sink_unseen(frame("x int, part int", batch), path, "x", "part")
+        sink_unseen(frame("x int, part int", batch), path, ["x"], "part")
     assert rows_of(scan_parquet(spark, path)) == [(1, 0), (2, 0)]
 
 
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
     write_rows(tmp_path / "_temporary/0/task_0_0000_m_000000/part=0/part-0.parquet", "x int", [(1,)])
-    sink_unseen(frame("x int, part int", [(1, 0)]), str(tmp_path), "x", "part")
+    sink_unseen(frame("x int, part int", [(1, 0)]), str(tmp_path), ["x"], "part")
     assert rows_of(scan_parquet(spark, str(tmp_path))) == [(1, 0)]
 
 
@@ -91,8 +74,9 @@ def test_quoted_line_breaks_are_noticed(spark, tmp_path, encoding):
     assert rows_of(scan_csv_any_encoding(spark, str(tmp_path)), "Текст", "n") == [("раз\nдва", 1)]
 
 
-def test_files_with_other_columns_are_not_mixed_silently(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a;b\n1;2\n")
+def test_columns_are_matched_by_name_and_repeated_names_stay_apart(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b;A;\n1;2;3;x\n")
     (tmp_path / "b.csv").write_text("b;a\n1;2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        scan_csv_any_encoding(spark, str(tmp_path))
+    table = scan_csv_any_encoding(spark, str(tmp_path))
+    assert table.columns == ["a", "b", "A_2", "unnamed"]
+    assert rows_of(table) == [(1, 2, 3, "x"), (2, 1, None, None)]

@@ -3,6 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import monthly_table
+from tallyhouse.sources.files import escape_glob, glob
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tests.support import frame, rows_of, write_rows
 
@@ -18,7 +20,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def table(spark, folder):
-    write_rows(folder / "original.parquet", SCHEMA, [(JANUARY, 0), (LEAP_DAY, 0)])
+    write_rows(folder / "000000_0", SCHEMA, [(JANUARY, 0), (LEAP_DAY, 0)])
     return MonthlyTable(spark, str(folder), SCHEMA)
 
 
@@ -33,7 +35,7 @@ def test_replacing_a_month_leaves_the_others_and_later_additions(table):
     table.replace_months(frame(SCHEMA, [(FEBRUARY, 2)]))
     table.append(frame(SCHEMA, [(LEAP_DAY, 3)]))
     assert rows_of(table.read()) == [(JANUARY, 0), (JANUARY, 1), (FEBRUARY, 2), (LEAP_DAY, 3)]
-    assert [path.split("/")[-2:] for path in table.superseded_folders()] == [["000001-add", "month=2024-02-01"]]
+    assert rows_of(table.spark.read.parquet(*map(escape_glob, table.superseded_folders()))) == [(FEBRUARY, 1)]
 
 
 def test_only_the_folders_of_wanted_months_are_read(table):
@@ -50,7 +52,7 @@ def test_months_need_not_be_neighbours(table):
 
 
 def test_a_write_that_stopped_midway_is_ignored_and_can_be_retried(table, folder):
-    write_rows(folder / "000001-replace/month=2024-01-01/part-0.parquet", SCHEMA, [(JANUARY, 99)])
+    write_rows(folder / "_changes/data/unfinished/month=2024-01-01/part-0.parquet", SCHEMA, [(JANUARY, 99)])
     assert rows_of(table.read()) == [(JANUARY, 0), (LEAP_DAY, 0)]
     table.replace_months(table.read().withColumn("v", F.col("v") + 1))
     assert rows_of(table.read()) == [(JANUARY, 1), (LEAP_DAY, 1)]
@@ -66,3 +68,31 @@ def test_a_folder_with_its_own_partitions_is_not_taken_for_empty(spark, folder):
     write_rows(folder / "year=2024/part-0.parquet", SCHEMA, [(JANUARY, 0)])
     with pytest.raises(ValueError, match="partitioned"):
         MonthlyTable(spark, str(folder), SCHEMA).read()
+
+
+def test_a_read_lists_no_past_write_and_compaction_bounds_its_files(table, monkeypatch):
+    for value in range(1, 6):
+        table.append(frame(SCHEMA, [(JANUARY, value)]))
+    before = rows_of(table.read())
+    table.compact(max_folders=4)
+    listed = []
+    monkeypatch.setattr(monthly_table, "glob", lambda *where: listed.extend(glob(*where)))
+    assert rows_of(table.read()) == before
+    assert len(table.read().inputFiles()) == 2
+    assert not listed
+
+
+def test_uniqueness_is_remembered_until_a_write_may_have_broken_it(table):
+    table.mark_unique()
+    table.append(frame(SCHEMA, [(FEBRUARY, 1)]), keeps_unique=True)
+    assert table.is_unique()
+    table.append(frame(SCHEMA, [(FEBRUARY, 1)]))
+    assert not table.is_unique()
+
+
+def test_a_second_writer_cannot_overwrite_a_commit(table):
+    previous = table.log.latest()
+    table.mark_unique()
+    with pytest.raises(FileExistsError):
+        table.log.commit(previous, {})
+    assert table.is_unique()

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.weather.daily import DAY_COLUMNS
 from tallyhouse.plans.weather.ingest import daily_table, read_failed_runs
 from tallyhouse.plans.weather.sql import PAYLOAD_CHECKS
+from tallyhouse.sources.commit_log import CommitLog
 from tallyhouse.sources.tables import SCHEMAS, stream_table
 from tallyhouse.streaming import currency, flows, sql, weather
 from tallyhouse.streaming.control import start, wait_for
@@ -56,7 +57,41 @@ def test_the_earliest_run_wins_even_if_it_lands_last(spark, feed, output, awkwar
 
 def test_open_days_survive_a_restart(spark, feed, output, awkward_tables):
     feed("weather_hourly", "received_at", lambda hours, progress: [weather.start_daily_rollup(hours, output, progress)])
-    assert_matches_sql(spark.read.parquet(output), sql.FINISHED_DAYS, awkward_tables)
+    assert_matches_sql(weather.read_finished_days(spark, output), sql.FINISHED_DAYS, awkward_tables)
+
+
+@pytest.mark.parametrize("year", [2024, 1965])
+@pytest.mark.parametrize("pace", ["one batch", "file by file", "restarts"])
+def test_a_wrong_clock_closes_no_day_early(spark, tmp_path, output, year, pace):
+    def reading(city, day, hour, received_day):
+        return dt.datetime(year, 3, day, hour), city, 1.0, 1.0, 1.0, dt.datetime(year, 3, received_day, hour)
+
+    files = [
+        [reading("A", 1, 1, 1), reading("B", 20, 2, 1)],
+        [reading("A", 1, 3, 1)],
+        [reading("A", 1, 4, 2), reading("A", 2, 5, 2), reading("A", 3, 6, 3)],
+        [reading("A", 1, 0, 4)],
+    ]
+    landing = tmp_path / "landing"
+    for number, rows in enumerate(files):
+        os.utime(write_rows(landing / f"{number}.parquet", SCHEMAS["weather_hourly"], rows), (number, number))
+        if pace == "restarts" or rows is files[-1]:
+            readings = stream_table(spark, "weather_hourly", str(landing), None if pace == "one batch" else 1)
+            wait_for(weather.start_daily_rollup(readings, output, str(tmp_path / "progress")))
+    finished = rows_of(weather.read_finished_days(spark, output), "city", "date", "n_readings")
+    assert finished == [("A", dt.date(year, 3, 1), 3), ("A", dt.date(year, 3, 2), 1)]
+
+
+def test_days_written_just_before_a_stop_are_not_written_again(spark, tmp_path, output, awkward_tables, monkeypatch):
+    def run():
+        readings = stream_table(spark, "weather_hourly", f"{awkward_tables}/weather_hourly.parquet")
+        wait_for(weather.start_daily_rollup(readings, output, str(tmp_path / "progress")))
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="not callable"):
+        broken.setattr(CommitLog, "commit", None)
+        run()
+    run()
+    assert_matches_sql(weather.read_finished_days(spark, output), sql.FINISHED_DAYS, awkward_tables)
 
 
 def test_no_request_is_answered_twice(spark, feed, output, awkward_tables):
@@ -67,9 +102,11 @@ def test_no_request_is_answered_twice(spark, feed, output, awkward_tables):
     assert_matches_sql(replies.drop("reply"), sql.CONVERSIONS_AT_LATEST_RATES, awkward_tables)
 
 
-def test_no_flow_is_counted_twice(spark, feed, output, awkward_tables):
+def test_no_flow_is_counted_twice_and_the_scores_are_compacted(spark, feed, output, awkward_tables, monkeypatch):
+    monkeypatch.setattr(flows, "MAX_SCORE_FOLDERS", 2)
     feed("flows", None, lambda traffic, progress: flows.start_rule_monitor(traffic, output, progress))
     scores = flows.read_scores(spark, output)
+    assert len(set(map(os.path.dirname, scores.inputFiles()))) == 2
     assert_matches_sql(scores, sql.RULE_PRECISION_BY_HOST, awkward_tables)
     assert spark.read.parquet(f"{output}/alerts").count() == scores.toPandas().total_flagged.sum() > 0
 
