@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import options
-from tallyhouse.cli.command import Commands, assignment, option, path
+from tallyhouse.cli.command import Commands, assignment, name_or_position, option, path
 from tallyhouse.functions.csv_text import SEPARATOR
 from tallyhouse.functions.text import Phrase
 from tallyhouse.operators.timeseries import PERIODS
@@ -19,12 +19,13 @@ from tallyhouse.plans.flows.model import fit_attack_model, score_flows
 from tallyhouse.plans.flows.traffic import run_attack_report
 from tallyhouse.plans.loans.book import run_loan_book
 from tallyhouse.plans.sales.dashboard import DEFAULT_ORIGINS, dashboard_panels, export_daily_sales
-from tallyhouse.plans.uploads.report import run_csv_profile
+from tallyhouse.plans.uploads.chosen_charts import KINDS, Chart
+from tallyhouse.plans.uploads.report import run_csv_charts, run_csv_import, run_csv_profile
 from tallyhouse.plans.vacancies import market, titles
 from tallyhouse.plans.weather import ingest
 from tallyhouse.plans.weather.daily import MEASURES
 from tallyhouse.plans.weather.dashboard import DashboardView, run_dashboard
-from tallyhouse.plans.weather.database import append_days, read_days
+from tallyhouse.plans.weather.database import append_days, load_first_writes, read_days
 from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
 from tallyhouse.reports import named_reports, summary
 from tallyhouse.sources.database import JDBC_PREFIX, Database, configured_database, run_sql
@@ -39,6 +40,7 @@ _MODEL_OPTIONS = (
     path("--input", "Parquet of flows or of bank customers"),
     path("--model", "folder of the saved model"),
 )
+_SEPARATOR = option("--sep", "field separator", default=SEPARATOR)
 _MARKET_SOURCE = option("--data-dir", "folder of the Parquet tables; without it the database is read", metavar="PATH")
 
 
@@ -73,10 +75,18 @@ def weather_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.upsert_observed(ingest.daily_table(spark, args.target), readings)
 
 
-@COMMANDS.add(path("--input", "the daily weather table"), option("--table", "database table", default="weather"))
+@COMMANDS.add(
+    path("--input", "the daily weather table"),
+    option("--table", "database table", default="weather"),
+    option("--append", "store every row, even of city-days that the table has", action="store_true"),
+)
 def weather_to_database(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append daily weather to a database table, creating it if absent."""
-    append_days(ingest.read_stored_days(spark, args.input), _database(spark), args.table)
+    """Store the city-days that a database table lacks, creating it if absent."""
+    days = ingest.read_stored_days(spark, args.input)
+    if args.append:
+        append_days(days, _database(spark), args.table)
+    else:
+        load_first_writes(days, _database(spark), args.table, ingest.write_order())
     return read_days(spark, _database(spark), args.table)
 
 
@@ -111,11 +121,12 @@ def market_report(spark: SparkSession, args: Namespace) -> DataFrame:
     option("sql", "a query in Spark SQL"),
     _MARKET_SOURCE,
     option("--in-database", "let the database run the query, in its own dialect", action="store_true"),
+    option("--split-by", "with --in-database, an integer column of the result to fetch it in parallel by"),
 )
 def market_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL text over vacancies, employers, areas, industries and employers_industries."""
     if args.in_database:
-        return run_sql(spark, args.sql, database=_database(spark))
+        return run_sql(spark, args.sql, database=_database(spark), split_by=args.split_by)
     return run_sql(spark, args.sql, _job_market(spark, args).tables())
 
 
@@ -152,7 +163,7 @@ def churn_report(spark: SparkSession, args: Namespace) -> DataFrame:
 @COMMANDS.add(
     path("--folder", "folder of CSV files"),
     options.OUTPUT,
-    option("--sep", "field separator", default=SEPARATOR),
+    _SEPARATOR,
     option("--details", "also write histograms, line charts and parsed dates", action="store_true"),
 )
 def csv_profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -160,6 +171,24 @@ def csv_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_csv_profile(spark, args.folder, args.output, args.sep, args.details)
 
 
+@COMMANDS.add(
+    path("--folder", "a CSV file, or a folder of them"),
+    options.OUTPUT,
+    _SEPARATOR,
+    option("--kind", "kind of chart", choices=KINDS, default="line"),
+    *(option(f"--{axis}", "column name, or position from 1", required=True, type=name_or_position) for axis in "xy"),
+)
+def csv_chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Chart CSV files on two numeric or date columns, or say why that cannot be done."""
+    return run_csv_charts(spark, args.folder, args.output, [Chart(args.kind, args.x, args.y)], args.sep)
+
+
+@COMMANDS.add(path("--upload", "a CSV file, or a folder of files with like columns"), options.OUTPUT, _SEPARATOR)
+def csv_import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a CSV file of unknown encoding as a Parquet table with typed columns."""
+    return run_csv_import(spark, args.upload, args.output, args.sep)
+
+
 @COMMANDS.add(
     path("--sales", "Parquet of ticket sales"),
     option("--origins", "origins to include", nargs="+", default=list(DEFAULT_ORIGINS)),

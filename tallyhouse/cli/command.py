@@ -65,3 +65,8 @@ def assignment(text: str) -> tuple[str, str]:
     if not name or not value:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     return name, value
+
+
+def name_or_position(text: str) -> str | int:
+    """Read an argument that picks a column: digits are its position, and anything else its name."""
+    return int(text) if text.isdecimal() else text

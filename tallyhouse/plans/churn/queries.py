@@ -1,10 +1,11 @@
 """The churn reports over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.operators.boxplots import box_stats, mark_outliers
+from tallyhouse.operators.correlation import correlations
 from tallyhouse.operators.density import kde
 from tallyhouse.operators.histograms import histogram_stacked
 from tallyhouse.operators.selection import filter_compare, xy_series
@@ -16,13 +17,22 @@ from tallyhouse.sources.tables import load
 
 # Accounts up to this balance are as good as empty, and their bar would dwarf the others.
 EMPTY_ACCOUNT_BALANCE = 2500
+NUMERIC_ATTRIBUTES = "credit_score age tenure balance num_of_products is_active_member estimated_salary exited".split()
 
 
 def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn overall and by gender, country, activity and products, from a CSV export of the customers."""
-    export = new_folder(spark, "customer-export")
-    sink_csv(load(spark, data_dir, "churn"), export)
-    return segments.run_churn_report(spark, export, multiline=True)
+    customers, export = load(spark, data_dir, "churn"), new_folder(spark, "customer-export")
+    line_breaks = Observation()
+    has_break = F.concat_ws("", "geography", "gender").rlike(r"[\r\n]")
+    sink_csv(customers.observe(line_breaks, F.count_if(has_break).alias("rows")), export)
+    return segments.run_churn_report(spark, export, multiline=line_breaks.get["rows"] > 0)
+
+
+def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each two numeric attributes of the customers move together, overall and within each country."""
+    pairs = correlations(load(spark, data_dir, "churn"), NUMERIC_ATTRIBUTES, by="geography")
+    return pairs.withColumnRenamed("n", "n_customers")
 
 
 def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

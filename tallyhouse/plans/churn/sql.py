@@ -114,3 +114,26 @@ SELECT estimated_salary AS x, credit_score AS y, exited
 FROM churn WHERE NOT isnan(estimated_salary) AND credit_score IS NOT NULL AND exited IS NOT NULL
 QUALIFY count(*) OVER () >= 2
 """
+
+CORRELATIONS = """
+WITH attributes AS (
+    SELECT unnest(['credit_score', 'age', 'tenure', 'balance', 'num_of_products', 'is_active_member',
+                   'estimated_salary', 'exited']) AS name, unnest(range(1, 9)) AS place
+),
+customers AS (
+    SELECT geography,
+           [credit_score, age, tenure, balance, num_of_products, is_active_member, estimated_salary, exited] AS numbers
+    FROM churn
+),
+members AS (FROM customers WHERE geography IS NOT NULL UNION ALL SELECT NULL, numbers FROM customers
+            UNION ALL SELECT NULL, NULL),
+points AS (
+    SELECT geography, a.name AS column_a, b.name AS column_b, numbers[a.place] AS x, numbers[b.place] AS y,
+           isfinite(x) AND isfinite(y) AS usable
+    FROM members, attributes a JOIN attributes b ON a.place < b.place
+)
+SELECT geography, column_a, column_b, count(*) FILTER (usable) AS n_customers,
+       if(count(DISTINCT x) FILTER (usable) > 1 AND count(DISTINCT y) FILTER (usable) > 1,
+          corr(x, y) FILTER (usable), NULL) AS correlation
+FROM points GROUP BY geography, column_a, column_b
+"""

@@ -1,11 +1,15 @@
 """The job-market reports over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import holds
 from tallyhouse.operators.profiling import table_counts
 from tallyhouse.plans.vacancies import employers, industries, salaries, skills, titles
 from tallyhouse.plans.vacancies.listing import enriched_listing
 from tallyhouse.plans.vacancies.market import JobMarket, market_report
+from tallyhouse.plans.vacancies.recommendations import similar_vacancies
+from tallyhouse.plans.vacancies.salary_model import estimate_salaries, fit_salary_model
 from tallyhouse.sources.database import run_sql
 from tallyhouse.sources.tables import load
 
@@ -68,6 +72,25 @@ def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_demand(load(spark, data_dir, "vacancies"))
 
 
+def vacancy_skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of skills that at least 1% of vacancies ask for, and how far that exceeds chance."""
+    return skills.skill_bundles(load(spark, data_dir, "vacancies"))
+
+
+def vacancy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vacancy, five in the same area and industry that ask for the most similar skills."""
+    market = JobMarket.from_folder(spark, data_dir)
+    return similar_vacancies(market.vacancies, market.employers_industries)
+
+
+def vacancy_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated pay of every fifth vacancy and of all that state none, learned from the others."""
+    vacancies = load(spark, data_dir, "vacancies").withColumn("salary", salaries.salary_midpoint())
+    is_example = holds(F.col("salary") > 0) & (F.col("id") % 5 != 0)
+    estimated = estimate_salaries(vacancies.where(~is_example), fit_salary_model(vacancies.where(is_example)))
+    return estimated.select(F.col("id").alias("vacancy_id"), "salary", "estimate")
+
+
 def vacancy_salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean salary of non-junior data-science vacancies for each level of experience."""
     return salaries.salary_by_experience(load(spark, data_dir, "vacancies"))

@@ -1,13 +1,16 @@
 """The key skills of vacancies, which are listed in one text with tabs between them."""
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rounding import rounded_mean
 from tallyhouse.functions.text import KeywordRule, count_items, mentions
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.reshape import with_columns_once
 from tallyhouse.plans.vacancies.titles import DATA_SCIENCE_TITLES, filter_title_rule, is_non_junior
 from tallyhouse.scratch import materialize
+from tallyhouse.session import task_count
 
 _TRIMMED_ITEM = r"[^\t ](?:[^\t]*[^\t ])?"
 
@@ -17,6 +20,11 @@ def count_skills() -> Column:
     return F.when(F.trim("key_skills") != "", count_items("key_skills")).otherwise(0)
 
 
+def distinct_skills() -> Column:
+    """List a vacancy's skills once each, trimmed of spaces and in lower case. Null text lists none."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("key_skills", F.lit(""))), F.lit(_TRIMMED_ITEM), 0))
+
+
 def skill_count_stats(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES) -> DataFrame:
     """Return the mean number of skills of matching vacancies that list any, to two places.
 
@@ -39,9 +47,8 @@ def skill_demand(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES)
 
     ``ds_share`` relates the latter to all matching vacancies, also those that list no skills.
     """
-    skills = F.regexp_extract_all(F.lower(F.coalesce("key_skills", F.lit(""))), F.lit(_TRIMMED_ITEM), 0)
     # Every vacancy also lists a null skill, whose counts are then the totals, from the same scan.
-    listed = F.array_append(F.array_distinct(skills), F.lit(None).cast("string"))
+    listed = F.array_append(distinct_skills(), F.lit(None).cast("string"))
     demand = materialize(
         with_columns_once(vacancies, {"matches": mentions("name", rule)})
         .select("matches", F.explode(listed).alias("skill"))
@@ -50,3 +57,29 @@ def skill_demand(vacancies: DataFrame, rule: KeywordRule = DATA_SCIENCE_TITLES)
     )
     n_matching = demand.where(F.col("skill").isNull()).select("n_data_science").scalar()
     return demand.dropna(subset="skill").withColumn("ds_share", F.try_divide("n_data_science", n_matching))
+
+
+def skill_bundles(vacancies: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Find every set of several skills that ``min_percent`` of the vacancies with skills, and two at least, ask for.
+
+    ``support`` is its share of those vacancies, and ``lift`` how many times more that is than if its skills were
+    independent. The sets are mined with FP-growth, which never lists the subsets of each vacancy.
+    """
+    baskets = materialize(vacancies.select(distinct_skills().alias("items"))).where(F.size("items") > 0)
+    total = max(baskets.count(), 1)
+    min_count = max(2, -(-total * min_percent // 100))
+    # Half a vacancy less keeps rounding from raising the count that the miner derives from the share.
+    miner = FPGrowth(minSupport=min((min_count - 0.5) / total, 1), numPartitions=task_count(vacancies.sparkSession))
+    frequent = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count))
+
+    singles = frequent.where(F.size("items") == 1).select(F.col("items")[0], F.col("freq") / total)
+    members = frequent.where(F.size("items") > 1).select(
+        F.array_join(F.array_sort("items"), "\t").alias("bundle"),
+        F.size("items").alias("n_skills"),
+        F.col("freq").alias("n_vacancies"),
+        (F.col("freq") / total).alias("support"),
+        F.explode("items").alias("skill"),
+    )
+    bundles = lookup_join(members, singles.toDF("skill", "share"), ["skill"])
+    bundles = bundles.groupBy("bundle", "n_skills", "n_vacancies", "support")
+    return bundles.agg((F.col("support") / F.product("share")).alias("lift"))

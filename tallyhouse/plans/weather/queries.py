@@ -5,7 +5,7 @@ Jobs that change the daily table work on a copy in shared scratch storage.
 
 import datetime as dt
 import uuid
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from tallyhouse.operators.histograms import histogram_fixed
 from tallyhouse.operators.timeseries import moving_average
 from tallyhouse.plans.weather import dashboard, fetching, ingest, payloads, trend
 from tallyhouse.plans.weather.daily import DAY_COLUMNS, DAY_KEY, MEASURES, daily_rollup
-from tallyhouse.plans.weather.database import append_days, read_days
-from tallyhouse.scratch import new_folder
-from tallyhouse.sources.database import configured_database, embedded_database
+from tallyhouse.plans.weather.database import append_days, load_first_writes, read_days
+from tallyhouse.plans.weather.forecasts import forecast_errors
+from tallyhouse.scratch import materialize, new_folder
+from tallyhouse.sources.database import Database, configured_database, embedded_database, scan_db_table
 from tallyhouse.sources.files import sink_append
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.tables import load, table_path
@@ -87,13 +88,32 @@ def weather_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     days = load(spark, data_dir, "weather")
     is_backlog = F.col("date") < F.lit(dt.date(2024, 1, 1))
     table = f"weather_{uuid.uuid4().hex[:12]}"
-    configured = configured_database(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
+    with _database(spark) as database:
         append_days(days.where(is_backlog), database, table)
         append_days(days.where(~is_backlog), database, table)
         return read_days(spark, database, table)
 
 
+def weather_database_first_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new database table after loading the stored days and then the observed ones, where the first write wins.
+
+    The database is chosen as for :func:`weather_database_load`.
+    """
+    stored = ingest.first_writes(load(spark, data_dir, "weather"))
+    stored = stored.withColumn("comfort_index", F.lit(None).cast("double"))
+    observed = daily_rollup(load(spark, data_dir, "weather_hourly"))
+    table = f"weather_{uuid.uuid4().hex[:12]}"
+    with _database(spark) as database:
+        for load_no, days in enumerate([stored, observed], start=1):
+            load_first_writes(days.select(*DAY_COLUMNS, F.lit(load_no).alias("load_no")), database, table)
+        return materialize(scan_db_table(spark, database, table, date_col="date"))
+
+
+def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fetched forecasts were from the weather observed later, by city, days ahead and measure."""
+    return forecast_errors(load(spark, data_dir, "weather_payloads"))
+
+
 def weather_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each city's stored days, and how much of each a fetch on 1 April 2024 would fill."""
     return fetching.missing_days(load(spark, data_dir, "weather"), dt.date(2024, 4, 1))
@@ -190,3 +210,8 @@ def _added_by_load(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     target = _scratch_table(load(spark, data_dir, "weather")).path
     added = ingest.run_ingest(spark, table_path(data_dir, "weather_payloads"), target, part)
     return added.select(*DAY_COLUMNS, "run_id")
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    configured = configured_database(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)

@@ -277,3 +277,34 @@ TEMPERATURE_OUTLIERS = f"""
 WITH {_MARKED_TEMPERATURES}
 SELECT row_id, city, date, avg_temp, q1, q3 FROM marked WHERE city IS NOT NULL AND NOT inside
 """
+
+FIRST_WRITES_OF_TWO_LOADS = f"""
+WITH {_CLEAN},
+offered AS (
+    SELECT *, 1 AS load_no FROM clean
+    UNION ALL BY NAME
+    SELECT city, ts::DATE AS date, {DAY_FIGURES}, 2 AS load_no FROM weather_hourly GROUP BY city, date
+)
+SELECT city, date, avg_temp, total_precip, avg_wind, is_rainy, comfort_index, load_no
+FROM offered QUALIFY row_number() OVER (PARTITION BY city, date ORDER BY load_no, row_id) = 1
+"""
+
+FORECAST_ERRORS = f"""
+WITH readings AS (
+    FROM ({PAYLOAD_HOURS})
+    UNPIVOT (reading FOR measure IN (temperature AS avg_temp, precipitation AS total_precip, wind_speed AS avg_wind))
+),
+days AS (
+    SELECT run_id, city, as_of, source, ts::DATE AS date, measure,
+           if(measure = 'total_precip', sum(reading), avg(reading)) AS value
+    FROM readings JOIN (SELECT DISTINCT run_id, as_of FROM weather_payloads) USING (run_id)
+    GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(reading) >= 24
+),
+observed AS (
+    SELECT city, date, measure, arg_max(value, run_id) AS truth
+    FROM days WHERE source = 'archive' AND as_of > date GROUP BY ALL
+)
+SELECT city, (date - as_of)::INT AS lead_days, measure, count(*) AS n_pairs, avg(value - truth) AS bias,
+       avg(abs(value - truth)) AS mae, sqrt(avg(pow(value - truth, 2))) AS rmse
+FROM days JOIN observed USING (city, date, measure) WHERE source = 'forecast' GROUP BY ALL
+"""

@@ -1,10 +1,13 @@
 """Relational databases through JDBC, and SQL text over named tables."""
 
+import bisect
+import itertools
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +16,29 @@ from tallyhouse.session import is_local
 
 JDBC_PREFIX = "spark.tallyhouse.jdbc."
 
+_ROWS_PER_FETCH = 10_000
 # Derby's writers finish far sooner by taking turns at the whole table than by locking each row.
 _DERBY_PROPERTIES = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 _DERBY_DATABASE_CLOSED = "08006"
+_DERBY_COMPARABLE_TEXT = "VARCHAR(32672)"
 
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Connection settings. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    ``text_type`` is the column type for text of any length, where the one that Spark would choose is unsuitable.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_type: str | None = None
 
     def read(self, spark: SparkSession, **source: object) -> DataFrame:
         """Read a ``dbtable`` or a ``query``; rows are fetched in batches, never all at once."""
-        return spark.read.load(format="jdbc", **{"fetchsize": 10_000, **self.options, **source}, url=self.url)
+        options = {"fetchsize": _ROWS_PER_FETCH, **self.options, **source}
+        return spark.read.load(format="jdbc", **options, url=self.url)
 
     def append(self, df: DataFrame, table: str, column_types: str | None = None) -> None:
         """Add rows to a table, creating it if absent; ``column_types`` overrides the types chosen then.
@@ -40,11 +50,44 @@ class Database:
             options["createTableColumnTypes"] = column_types
         df.write.save(format="jdbc", mode="append", **options, url=self.url, dbtable=table)
 
+    def append_once(self, df: DataFrame, table: str, keys: Sequence[str], column_types: str | None = None) -> None:
+        """Like :meth:`append`, but store all rows or none, each once even if tasks are retried. ``keys`` is unique.
+
+        The tasks fill a table of this load's own, from which a single statement copies the distinct rows.
+        """
+        spark, staging = df.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        self.append(df.limit(0), table, column_types)
+        # The digest keeps keys apart that the database's collation would take for equal.
+        keyed = df.withColumn("key_digest", F.sha1(F.to_json(F.struct(*keys))))
+        staging_types = ", ".join(filter(None, [column_types, "key_digest VARCHAR(40)"]))
+        self.append(keyed.limit(0), staging, staging_types)
+        try:
+            self.append(keyed, staging)
+            names = ", ".join(self.quote(spark, name) for name in df.columns)
+            staged = f"(SELECT DISTINCT * FROM {staging}) staged"
+            self._execute(spark, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def quote(self, spark: SparkSession, name: str) -> str:
+        """Quote a column name in the database's dialect."""
+        return self._dialect(spark).quoteIdentifier(name)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "query": statement})
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().execute(statement)
+
 
 def configured_database(spark: SparkSession) -> Database | None:
     """Return the database that the session's ``spark.tallyhouse.jdbc.*`` settings describe, if any.
 
-    ``url`` is required, ``connections`` limits the parallelism, and all others are passed on to JDBC.
+    ``url`` is required, ``connections`` limits the parallelism, ``textType`` is the type for long text, and all
+    others are passed on to JDBC.
     """
     settings = {
         key.removeprefix(JDBC_PREFIX): value
@@ -54,7 +97,8 @@ def configured_database(spark: SparkSession) -> Database | None:
     if "url" not in settings:
         return None
     url, connections = settings.pop("url"), int(settings.pop("connections", Database.connections))
-    return Database(url, settings, connections)
+    text_type = settings.pop("textType", None)
+    return Database(url, settings, connections, text_type)
 
 
 @contextmanager
@@ -83,7 +127,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     close("shutdown")
     try:
         # Derby cannot compare long text, and ignores trailing spaces in short text, so Spark does the filtering.
-        yield Database(url, {"pushDownPredicate": "false"})
+        yield Database(url, {"pushDownPredicate": "false"}, text_type=_DERBY_COMPARABLE_TEXT)
     finally:
         close("drop")
 
@@ -97,17 +141,23 @@ def scan_db_table(
 ) -> DataFrame:
     """Read a whole table, typing ``date_col`` as a date. Filters and column choices reach the database.
 
-    With ``split_by``, an integer column, its range is divided among the database's connections.
+    The read is divided among the database's connections: by the range of ``split_by``, an integer column, or
+    else into periods of ``date_col`` with equally many rows.
     """
     rows = database.read(spark, dbtable=table)
+    stored_names = {name.lower(): name for name in rows.columns}
     if split_by is not None:
-        stored_name = next((name for name in rows.columns if name.lower() == split_by.lower()), split_by)
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(stored_name)
+        stored_name = stored_names.get(split_by.lower(), split_by)
+        quoted = database.quote(spark, stored_name)
         bounds = f"SELECT MIN({quoted}) AS least_key, MAX({quoted}) AS greatest_key FROM {table}"
         low, high = database.read(spark, query=bounds).first()
         if low is not None and low < high:
             split = {"partitionColumn": stored_name, "lowerBound": int(low), "upperBound": int(high)}
             rows = database.read(spark, dbtable=table, numPartitions=database.connections, **split)
+    elif date_col is not None:
+        periods = _even_periods(spark, database, table, stored_names.get(date_col.lower(), date_col))
+        options = {"fetchsize": str(_ROWS_PER_FETCH), **database.options}
+        rows = spark.read.jdbc(database.url, table, predicates=periods, properties=options) if periods else rows
     return rows if date_col is None else rows.withColumn(date_col, F.col(date_col).cast("date"))
 
 
@@ -116,14 +166,35 @@ def run_sql(
     query: str,
     tables: Mapping[str, DataFrame] | None = None,
     database: Database | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """Run SQL text exactly as written: inside ``database`` if one is given, else on Spark.
 
-    On Spark, ``tables`` are offered as temporary views under their names.
+    On Spark, ``tables`` are offered as temporary views under their names. A database sends its result
+    over one connection, unless ``split_by`` names an integer column of it to divide it by.
     """
     statement = query.strip().removesuffix(";")
+    if database is not None and split_by is not None:
+        return scan_db_table(spark, database, f"({statement}) answer", split_by)
     if database is not None:
         return database.read(spark, query=statement)
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(statement)
+
+
+def _even_periods(spark: SparkSession, database: Database, table: str, date_col: str) -> list[str]:
+    """Return SQL conditions that divide a table by its counts per date, whose number the calendar bounds."""
+    date = database.quote(spark, date_col)
+    tally = f"SELECT {date}, COUNT(*) AS n FROM {table} WHERE {date} IS NOT NULL GROUP BY {date}"
+    counts = database.read(spark, query=tally).toDF("date", "n")
+    counts = sorted(counts.groupBy(F.col("date").cast("date").cast("string")).agg(F.sum("n").cast("long")).collect())
+    if not counts:
+        return []
+    totals = list(itertools.accumulate(count for _, count in counts))
+    shares = (totals[-1] * part / database.connections for part in range(1, database.connections))
+    cuts = sorted({counts[bisect.bisect_right(totals, share)][0] for share in shares})
+    if not cuts:
+        return []
+    middle = [f"{date} >= '{start}' AND {date} < '{end}'" for start, end in itertools.pairwise(cuts)]
+    return [f"{date} < '{cuts[0]}' OR {date} IS NULL", *middle, f"{date} >= '{cuts[-1]}'"]

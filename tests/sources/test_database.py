@@ -2,8 +2,16 @@ import datetime as dt
 
 import pytest
 
-from tallyhouse.sources.database import JDBC_PREFIX, configured_database, embedded_database, run_sql, scan_db_table
-from tests.support import frame, rows_of, settings
+from tallyhouse.plans.weather.database import append_days, load_first_writes
+from tallyhouse.sources.database import (
+    JDBC_PREFIX,
+    Database,
+    configured_database,
+    embedded_database,
+    run_sql,
+    scan_db_table,
+)
+from tests.support import frame, rows_of, rows_per_task, settings
 
 
 @pytest.fixture
@@ -39,3 +47,29 @@ def test_settings_come_from_the_session_and_are_not_printed(spark):
         database = configured_database(spark)
     assert (database.url, database.options, database.connections) == ("jdbc:none:example", {"password": "made-up"}, 3)
     assert "made-up" not in repr(database)
+
+
+def test_a_table_without_a_usable_key_is_read_evenly_by_date(spark, database):
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(at % 100) for at in range(1000)] + [dt.date(1900, 1, 1)]
+    append_days(frame("row_id bigint, city string, date date", [(None, "A", date) for date in dates]), database, "days")
+    database.append(frame("city string", [("Undated",)]), "days")
+    per_task = rows_per_task(scan_db_table(spark, database, "days", date_col="date"))
+    assert sum(per_task) == len(dates) + 1
+    assert max(per_task) < 1.2 * len(dates) / database.connections
+
+
+def test_the_result_of_sql_can_be_fetched_in_parallel(spark, database):
+    database.append(spark.range(80).toDF("N"), "numbers")
+    result = run_sql(spark, "SELECT n, 2 * n AS twice FROM numbers", database=database, split_by="n")
+    assert rows_of(result) == [(n, 2 * n) for n in range(80)]
+    assert len(rows_per_task(result)) == database.connections
+
+
+def test_the_first_write_wins_even_if_loads_and_tasks_are_repeated(spark, database, monkeypatch):
+    schema, day, long_name = "city string, date date, v int", dt.date(2024, 3, 1), "Я" * 20_000
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda self, df, *where: append(self, df.union(df), *where))
+    first = frame(schema, [("A", day, 2), ("A", day, 1), ("A ", day, 1)])
+    for offered in (first, frame(schema, [("A", day, 0), (long_name, day, None)]), first):
+        load_first_writes(offered, database, "days", ["v"])
+    assert rows_of(database.read(spark, dbtable="days"), "city", "v") == [("A", 1), ("A ", 1), (long_name, None)]

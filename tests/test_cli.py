@@ -46,12 +46,16 @@ def test_any_report_runs_by_name(run, capsys):
     assert "Яндекс" in capsys.readouterr().out
 
 
-def test_weather_from_responses_to_dashboard(run, database):
+def test_weather_from_responses_to_dashboard(spark, run, database):
     history = run("weather-ingest --payloads IN/weather_payloads.parquet --target OUT/daily --mode history")
     run("stream-weather-ingest --payloads IN/weather_payloads.parquet --target OUT/daily")
     merged = run("weather-upsert --readings IN/weather_hourly.parquet --target OUT/daily")
     assert len(run("weather-dedup --target OUT/daily")) == len(merged) > len(history) > 0
-    assert len(run("weather-to-database --input OUT/daily")) == len(merged)
+    for _ in range(2):
+        run("weather-to-database --input OUT/daily")
+        run("weather-to-database --input OUT/daily --append --table weather_log")
+    assert database.read(spark, dbtable="weather").count() == len(merged)
+    assert database.read(spark, dbtable="weather_log").count() == 2 * len(merged)
 
     view = "--output OUT/panels --cities Hot --start 2024-03-10 --window 3 --period day"
     shown = ((merged.city == "Hot") & (merged.date >= dt.date(2024, 3, 10))).sum()
@@ -92,7 +96,7 @@ def test_title_rule_and_skills_can_be_given(run):
 def test_a_folder_of_uploads_is_profiled_despite_bad_files(run, tmp_path):
     (tmp_path / "uploads").mkdir()
     # Files made up for the test, the last two broken on purpose.
-    contents = [content for content in UPLOADS if content] + [bytes(range(256)), b'"never closed,1\n2,3']
+    contents = [*UPLOADS, bytes(range(256)), b'"never closed,1\n2,3']
     for number, content in enumerate(contents):
         (tmp_path / f"uploads/{number}.csv").write_bytes(content)
     columns = run("csv-profile --folder OUT/uploads --output OUT/profile --sep , --details")
@@ -100,6 +104,16 @@ def test_a_folder_of_uploads_is_profiled_despite_bad_files(run, tmp_path):
     assert list(columns[columns.column_name == "b"]["median"]) == [2.0]
 
 
+def test_an_upload_is_charted_and_imported(run, tmp_path):
+    (tmp_path / "sales.csv").write_bytes("Дата;Город;n\n1970-01-03;Омск;5\n01/02/1970;Уфа;7\n".encode("cp1251"))
+    points = run("csv-chart --folder OUT/sales.csv --output OUT/chart --x Дата --y 3").sort_values("point")
+    assert list(zip(points.x, points.y)) == [(86_400, 7), (172_800, 5)]
+    assert run("csv-chart --folder OUT/sales.csv --output OUT/chart --kind scatter --x Город --y n").empty
+    assert list(pd.read_parquet(tmp_path / "chart/refused").refusal) == ["text_axis"]
+    table = run("csv-import --upload OUT/sales.csv --output OUT/table").sort_values("n")
+    assert table.values.tolist() == [[dt.datetime(1970, 1, 3), "Омск", 5], [dt.datetime(1970, 1, 2), "Уфа", 7]]
+
+
 def test_the_other_batch_jobs(run, tmp_path):
     (tmp_path / "bank.csv").write_text("gender,geography,is_active_member,num_of_products,exited\nMale,Spain,1,2,1\n")
     write_rows(tmp_path / "sales.parquet", SCHEMAS["sales"], [(dt.date(2024, 1, 1), "Kazan", "first", 5)])
@@ -122,7 +136,7 @@ def test_the_other_streams(spark, run, tmp_path):
     run("stream-weather-rollup --readings IN/weather_hourly.parquet --output OUT/days --lateness-hours 6")
     run("stream-fx-replies --messages IN/fx_requests.parquet --rates IN/landed_files.parquet --output OUT/replies")
     run("stream-flow-monitor --flows IN/flows.parquet --output OUT --min-pkts 5 --files-per-batch 1")
-    for folder in ("days", "replies", "alerts", "scores"):
+    for folder in ("days", "replies", "alerts", "scores/data/*"):
         assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
 
 

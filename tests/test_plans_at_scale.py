@@ -40,7 +40,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_tables, name,
         ("flow_flag_suspicious", 0),
         ("weather_prepared_days", 0),
         ("weather_daily_rollup", 1),
-        ("weather_payload_hours", 1),
         ("flow_destination_outliers", 1),
         ("loan_annuity_schedule", 1),
         ("csv_auto_histograms", 2),
@@ -50,5 +49,12 @@ def test_number_of_shuffles(spark, awkward_tables, name, shuffles):
     assert plan_of(REPORTS[name](spark, awkward_tables)).count("Exchange") == shuffles
 
 
-def test_each_response_is_parsed_once(spark, awkward_tables):
-    assert plan_of(REPORTS["weather_payload_hours"](spark, awkward_tables)).count("from_json") == 2
+@pytest.mark.parametrize(
+    "name", ["weather_payload_checks", "weather_ingest_full", "stream_weather_ingest", "weather_forecast_accuracy"]
+)
+def test_responses_are_parsed_once_in_the_task_that_reads_them(spark, awkward_tables, executed_plans, name):
+    REPORTS[name](spark, awkward_tables).collect()
+    (plan,) = [plan for plan in executed_plans if "from_json" in plan]
+    steps_before_parsing = plan.rpartition("from_json")[2].partition("Scan")[0]
+    assert "Exchange" not in steps_before_parsing
+    assert "Sort" not in steps_before_parsing
