@@ -22,8 +22,9 @@ from tallyhouse.llm.common.tasks import Columns, sum_arrays, with_computed
 from tallyhouse.llm.common.words import split_words
 from tallyhouse.operators.joins import shuffle_join
 
+_SYMBOLS = "#$%&*+/<=>@[\\]^_`{|}~"
 # The kinds of characters whose shares are features. Lower-case letters and all non-ASCII bytes are the rest.
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".,", "!?", "'\"()-:;", "#$%&*+/<=>@[\\]^_`{|}~")
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".,", "!?", "'\"()-:;", _SYMBOLS)
 _KIND_OF_BYTE = np.array(
     [next((kind for kind, members in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in members), 0) for byte in range(256)]
 )

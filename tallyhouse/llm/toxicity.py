@@ -29,7 +29,8 @@ _USES_PER_TEXT = 2
 _FLAT_PRIOR = 0.5
 _MIN_LOG_ODDS = 2.0
 _SIMULATED_HITS = 20_000
-_RESULT = "score double, p_value double, passages array<struct<start: long, end: long, log_odds: double, expect: double>>"
+_PASSAGE = "struct<start: long, end: long, log_odds: double, expect: double>"
+_RESULT = f"score double, p_value double, passages array<{_PASSAGE}>"
 
 
 class Segment(NamedTuple):
@@ -69,7 +70,7 @@ def fit_toxicity_model(
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label")).dropna()
     verdicts = stage(hash_sample(verdicts, ["doc_id"], max_labelled))
     texts = spread(documents.select("doc_id", readable_text().alias("text")))
-    texts = lookup_join(texts, verdicts, ["doc_id"], "left").select("text", F.coalesce("label", F.lit(-1)).alias("label"))
+    texts = lookup_join(texts, verdicts, ["doc_id"], "left").select("text", "label").fillna({"label": -1})
     counts = map_chunks(texts, _count_words, ", ".join(f"{name} long" for name in ("term", *_COUNTS)), 4 << 20)
     counts = stage(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     totals = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)).first()
