@@ -4,26 +4,34 @@ import argparse
 from collections.abc import Sequence
 
 from tallyhouse.cli import batch, streams
+from tallyhouse.cli.command import Command
 from tallyhouse.session import build_session
 from tallyhouse.sources.files import sink_parquet
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Describe all commands. The parsed arguments carry the chosen one as ``run(spark, args)``."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Table and time-series analytics on Spark.")
+def build_parser(
+    description: str = "Table and time-series analytics on Spark.",
+    jobs: Sequence[Command] = batch.COMMANDS,
+    followers: Sequence[Command] = streams.COMMANDS,
+) -> argparse.ArgumentParser:
+    """Describe the ``jobs``, which have a result, and the ``followers`` of streams, which have none.
+
+    The parsed arguments carry the chosen command as ``run(spark, args)``.
+    """
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in batch.COMMANDS:
+    for command in jobs:
         subparser = command.add_to(subparsers)
         subparser.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
         subparser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
-    for command in streams.COMMANDS:
+    for command in followers:
         command.add_to(subparsers)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command, then print the start of its result if it has one."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     result = args.run(build_session(f"tallyhouse {args.command}"), args)
     if result is not None:
         stored = sink_parquet(result, args.save) if args.save else result
