@@ -158,7 +158,7 @@ def _search_block(
     queries: pa.RecordBatch, entries: pa.RecordBatch, pivot: np.ndarray, k: int, exclude_own: bool
 ) -> Columns:
     """Let each query open the annuli in the order of their bounds, until the next cannot reach its k-th score."""
-    entries = entries.sort_by("distance")
+    entries = entries.sort_by([("distance", "ascending"), ("vec_id", "ascending")])
     ids, distances, energies = numpy_columns(entries, "vec_id", "distance", "energy")
     query_ids, floors = (values.copy() for values in numpy_columns(queries, "query_id", "floor"))
     points, stored = _matrix(queries["vector"], len(pivot)), _matrix(entries["vector"], len(pivot))
@@ -173,8 +173,9 @@ def _search_block(
         # Doubles hold every partial sum exactly, and are multiplied far faster than integers.
         points, stored = points.astype(float), stored.astype(float)
 
-    best = np.empty((3, 0), np.int64)
-    for turn in np.argsort(-bounds, axis=1).T:
+    # The query number, score and id of each result so far, and the id that a tie with a query's floor has to beat.
+    best, floor_ids = np.empty((3, 0), np.int64), np.full(len(points), np.iinfo(np.int64).max)
+    for turn in np.argsort(-bounds, axis=1, kind="stable").T:
         searching = np.flatnonzero(bounds[np.arange(len(points)), turn] >= floors)
         if not len(searching):
             break
@@ -188,12 +189,14 @@ def _search_block(
             cutoffs = np.maximum(floors[askers], _NO_FLOOR + 1)
             if scores.shape[1] > k and (floors[askers] == _NO_FLOOR).any():
                 cutoffs = np.maximum(cutoffs, np.partition(scores, -k, axis=1)[:, -k])
-            asker, row = np.nonzero(scores >= cutoffs[:, None])
+            beaten = (scores == floors[askers, None]) & (ids[rows] > floor_ids[askers, None])
+            asker, row = np.nonzero((scores >= cutoffs[:, None]) & ~beaten)
             found.append(np.stack([askers[asker], scores[asker, row], ids[rows][row]]))
         best = np.concatenate(found, axis=1)
         best = best[:, np.lexsort((best[2], -best[1], best[0]))]
         ranks = ranges(1, runs(best[0])[1])
-        floors[best[0, ranks == k]] = best[1, ranks == k]
+        full, last_scores, last_ids = best[:, ranks == k]
+        floors[full], floor_ids[full] = last_scores, last_ids
         best = best[:, ranks <= k]
     return {"query_id": query_ids[best[0]], "vec_id": best[2], "score": best[1]}
 
