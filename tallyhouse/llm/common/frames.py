@@ -78,17 +78,18 @@ def keep_rows(documents: DataFrame, operator: Callable[[DataFrame], DataFrame],
 
 
 def with_findings(
-    documents: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+    documents: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]], rare: bool = False
 ) -> DataFrame:
     """Add the ``columns`` that follow from each document's sorted array of findings, which may be empty.
 
-    ``findings`` is a staged table with the columns of :func:`document_identity` and any others.
+    ``findings`` is a staged table with the columns of :func:`document_identity` and any others. Findings are joined
+    by a shuffle, as there are about as many as documents; ``rare`` ones are broadcast if they are measured as small.
     """
     unused = "_" * max(map(len, documents.columns))
     key, found = f"{unused}key", f"{unused}found"
     finding = F.struct(*findings.drop("doc_id", "text_hash").columns)
     lists = findings.groupBy(F.struct("doc_id", "text_hash").alias(key))
     lists = lists.agg(F.sort_array(F.collect_list(finding)).alias(found))
-    lists = lists.hint("broadcast" if fits_broadcast(findings) else "merge")
-    joined = documents.join(lists, F.struct(*document_identity()) == F.col(key), "left")
+    lists = lists.hint("broadcast" if rare and fits_broadcast(findings) else "merge")
+    joined = documents.withColumn(key, F.struct(*document_identity())).join(lists, key, "left")
     return joined.withColumns(dict(columns(F.coalesce(found, F.array())))).drop(key, found)

@@ -26,7 +26,14 @@ from tallyhouse.llm.common.frames import (
 )
 from tallyhouse.llm.common.tasks import Columns, map_chunks
 from tallyhouse.llm.common.words import split_words
-from tallyhouse.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, cut_passages, inverse_frequencies, randomised_svd
+from tallyhouse.llm.latent import (
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    cut_passages,
+    inverse_frequencies,
+    randomised_svd,
+)
 from tallyhouse.operators.reshape import union_all
 
 _LEAK_FIELDS = {
@@ -77,7 +84,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: LeakRul
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     items = stage(items.withColumns({name: readable_text(name) for name in ("text", "answer")}).distinct())
-    schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "long", "text_hash": "long", **_LEAK_FIELDS}.items())
+    schema = ", ".join(["doc_id long", "text_hash long", *map(" ".join, _LEAK_FIELDS.items())])
 
     leaks = [documents.sparkSession.createDataFrame([], schema).limit(0)]
     if space := _fit_space(texts, items, rule):
@@ -87,7 +94,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: LeakRul
             chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
             index = _BenchmarkIndex(chosen.toArrow(), space, rule)
             leaks.append(stage(map_chunks(texts, index.search, schema).distinct()))
-    return with_findings(documents, union_all(leaks), lambda found: {"contaminated": F.size(found) > 0, "leaks": found})
+    checked = with_findings(documents, union_all(leaks), lambda found: {"leaks": found}, rare=True)
+    return checked.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -27,7 +27,7 @@ from tallyhouse.llm.common.hashing import GOLDEN_RATIO, PrefixHashes, mix
 from tallyhouse.llm.common.postings import Postings, shared_postings
 from tallyhouse.llm.common.tasks import Columns, map_groups, numpy_columns
 from tallyhouse.llm.suffix_sort import MAX_DEPTH, MIN_DEPTH, sort_suffixes
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, shuffle_join
 from tallyhouse.operators.reshape import union_all
 
 # Texts are cut into overlapping pieces. The address of a byte is its piece's number times this size, plus its offset.
@@ -59,7 +59,7 @@ def dedup_substrings(documents: DataFrame, min_bytes: int = 50, shard_bytes: int
     if not MIN_DEPTH <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from {MIN_DEPTH} to {MAX_DEPTH}")
     stride = PIECE_BYTES - min_bytes + 1
-    texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
+    texts = documents.select("doc_id", "text").dropna().where(F.octet_length("text") >= min_bytes)
     texts = spread(texts).select(*document_identity(), F.col("text").cast("binary").alias("content"))
     numbers = F.sequence(F.lit(0), ((F.length("content") - min_bytes) / stride).cast("int"))
     content = F.substring("content", F.col("piece") * stride + 1, PIECE_BYTES).alias("content")
@@ -99,7 +99,7 @@ def _search(texts: DataFrame, step: _Pass) -> DataFrame:
     start, end = F.greatest("start", "address"), F.least("end", F.col("address") + F.length("content"))
     content = F.substring("content", start - F.col("address") + 1, end - start)
     excerpts = (
-        lookup_join(texts.withColumn("piece", _piece_of("address")), orders, ["doc_id", "piece"])
+        shuffle_join(texts.withColumn("piece", _piece_of("address")), orders, ["doc_id", "piece"])
         .where(end - start >= step.window)
         .select("shard", "split", "doc_id", "text_hash", start.alias("address"), content.alias("content"))
         .distinct()
