@@ -1,6 +1,7 @@
 """Finding the hashed keys that several holders share, where most keys have only one.
 
 There are many postings per input row, so they cross the shuffle in packed arrays of 16 bytes each rather than as rows.
+Where there are so many shards that a task would have only a few postings for each, the arrays take two hops.
 """
 
 import math
@@ -17,8 +18,11 @@ from tallyhouse.llm.common.hashing import mix
 from tallyhouse.llm.common.tasks import Columns, chunks, map_chunks, map_groups, map_partitions, numpy_columns
 from tallyhouse.session import hot_group_rows
 
+MAX_DIRECT_SHARDS = 1 << 14
+
 _SHARD_POSTINGS = 1 << 19
-_PACKED_TYPES = {"keys": np.uint32, "holders": np.int64, "tags": np.int32}
+_PACKED_TYPES = {"keys": np.uint32, "holders": np.int64, "tags": np.int32, "shards": np.uint32}
+_PACKED = "shard long, keys binary, holders binary, tags binary"
 _HOT_SAMPLE_HITS = 32
 _MAX_HOT_KEYS = 1 << 20
 
@@ -39,19 +43,22 @@ def shared_postings(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], e
     or for a hot key the smallest in a sample. Hot keys are known to be shared, so their postings never have to meet.
     """
     shards = max(math.ceil(expected / _SHARD_POSTINGS), df.sparkSession.sparkContext.defaultParallelism)
-    hot = _hot_keys(df, post, expected)
+    hot, relayed = _hot_keys(df, post, expected), math.isqrt(shards) if shards > MAX_DIRECT_SHARDS else 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending = []
         for chunk in chunks(batches):
             pending.append(post(chunk))
             if sum(len(postings.keys) for postings in pending) >= _SHARD_POSTINGS:
-                yield _pack(pending, hot, shards)
+                yield _pack(_address(pending, hot, shards), relayed)
                 pending = []
         if pending:
-            yield _pack(pending, hot, shards)
+            yield _pack(_address(pending, hot, shards), relayed)
 
-    packed = map_partitions(df, pack, "shard long, keys binary, holders binary, tags binary")
+    packed = map_partitions(df, pack, _PACKED if relayed == 1 else f"{_PACKED}, shards binary")
+    if relayed > 1:
+        gathered = packed.repartition("shard", F.spark_partition_id() % relayed).sortWithinPartitions("shard")
+        packed = map_chunks(gathered, lambda rows: _pack(_unpack(rows), 1), _PACKED, 20 * _SHARD_POSTINGS)
     schema = "key long, holder long, tag int, first_holder long, first_tag int"
     return map_groups(packed, "shard", lambda shard: _shared_in_shard(shard, hot, shards), schema)
 
@@ -77,8 +84,8 @@ def _hot_keys(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], expecte
     return Postings(keys.view(np.uint64)[order], holders[order], tags[order])
 
 
-def _pack(parts: list[Postings], hot: Postings, shards: int) -> Columns:
-    """Make one row per shard. A key's high half picks the shard, so only its low half has to travel.
+def _address(parts: list[Postings], hot: Postings, shards: int) -> dict[str, np.ndarray]:
+    """Give each posting its shard. A key's high half picks the shard, so only its low half has to travel.
 
     Hot postings are dealt out to a second set of shards, once each, under their number in the hot list.
     """
@@ -91,19 +98,27 @@ def _pack(parts: list[Postings], hot: Postings, shards: int) -> Columns:
         identities = mix(mix(keys[rows] ^ holders[rows].view(np.uint64)) + tags[rows].astype(np.uint64))
         shard[rows], keys[rows] = shards + identities % np.uint64(shards), hot_number[rows]
         sent[rows[np.unique(identities, return_index=True)[1]]] = True
-    order = np.flatnonzero(sent)[stable_order(shard[sent])]
-    starts, _ = runs(shard[order])
+    columns = zip(_PACKED_TYPES.items(), (keys, holders, tags, shard))
+    return {name: values[sent].astype(dtype, copy=False) for (name, dtype), values in columns}
+
+
+def _pack(postings: dict[str, np.ndarray], shards_per_row: int) -> Columns:
+    """Make one row for each so many neighbouring shards. Only a row for several has to say whose each posting is."""
+    rows = postings["shards"] // np.uint32(shards_per_row)
+    order = stable_order(rows)
+    starts, _ = runs(rows[order])
     borders = np.append(starts, len(order))
-    packed = {
-        name: binary_array(values[order].astype(dtype), borders)
-        for (name, dtype), values in zip(_PACKED_TYPES.items(), (keys, holders, tags))
-    }
-    return {"shard": shard[order[starts]], **packed}
+    names = [name for name in postings if shards_per_row > 1 or name != "shards"]
+    return {"shard": rows[order[starts]], **{name: binary_array(postings[name][order], borders) for name in names}}
+
+
+def _unpack(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {name: flat_bytes(rows[name])[0].view(_PACKED_TYPES[name]) for name in rows.column_names if name != "shard"}
 
 
 def _shared_in_shard(rows: pa.RecordBatch, hot: Postings, shards: int) -> Columns:
     shard = min(rows["shard"][0].as_py(), shards)
-    keys, holders, tags = (flat_bytes(rows[name])[0].view(dtype) for name, dtype in _PACKED_TYPES.items())
+    keys, holders, tags = _unpack(rows).values()
     if shard == shards:
         first_holders, first_tags = hot.holders[keys], hot.tags[keys]
     else:

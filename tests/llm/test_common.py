@@ -8,6 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common import postings
 from tallyhouse.llm.common.components import connected_components
 from tallyhouse.llm.common.frames import hash_sample, stage
 from tallyhouse.llm.common.hashing import PrefixHashes, mix
@@ -83,7 +84,10 @@ def test_tiles_are_small_and_let_every_open_member_meet_all_others():
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_postings_of_a_hot_key_are_all_found_and_spread_over_tasks(spark):
+@pytest.mark.parametrize("direct_shards", [1000, 1], ids=["one hop", "two hops"])
+def test_postings_of_a_hot_key_are_all_found_and_spread_over_tasks(spark, monkeypatch, direct_shards):
+    monkeypatch.setattr(postings, "MAX_DIRECT_SHARDS", direct_shards)
+
     def post(rows):
         holders = rows["id"].to_numpy()
         keys = np.where(holders % 3 == 0, 1, np.where(holders < 20, 2, holders))
