@@ -20,6 +20,10 @@ from tallyhouse.llm.common.frames import readable_text, spread
 from tallyhouse.llm.common.pieces import CUT_CHARACTERS, PieceCache
 from tallyhouse.llm.common.tasks import Columns, with_computed
 
+# Visible Latin-1 bytes stand for themselves, and the others, in order, for the characters from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 SHORT_WORD_BYTES = 128
 _NO_MERGE = 1 << 30
 _CHUNK_BYTES = 2 << 20
@@ -75,7 +79,7 @@ class ByteBpe:
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False, use_regex=True)
 
-        byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+        byte_of = {character: byte for byte, character in enumerate(BYTE_ALPHABET)}
         spellings = {id_: bytes(map(byte_of.get, token)) for token, id_ in self.vocabulary.items()}
         spellings |= {id_: token.encode() for token, id_ in self.added.items()}
         # The last entry is empty and stands for all unknown ids.
@@ -149,12 +153,6 @@ def merge_by_heap(word: str, merge_ranks: dict[str, int]) -> list[int]:
     return [*end_of, len(word)]
 
 
-def _byte_alphabet() -> list[str]:
-    """Visible Latin-1 bytes stand for themselves, and the others, in order, for the characters from U+0100 on."""
-    substitutes = map(chr, range(256, 512))
-    return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(substitutes) for byte in range(256)]
-
-
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -8,8 +8,10 @@ A store is a folder of three Parquet tables, so that Spark's committer guards it
 - ``frequencies``: the one table that all blocks are coded with. It is written last and marks the store as complete.
 """
 
+import codecs
 import json
 import math
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.bpe import BYTE_ALPHABET
 from tallyhouse.llm.common.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from tallyhouse.llm.common.frames import readable_text, spread
 from tallyhouse.llm.common.pieces import CUT_CHARACTERS, PieceCache
@@ -37,18 +40,24 @@ _FREQUENCIES = "token int, frequency int"
 _BLOCKS_PER_PART = 8
 _CHUNK_BYTES = 2 << 20
 
-# Normalizers that never look across white space, and a split into words, digits and punctuation that drops it.
-_LOCAL_NORMALIZERS = [
+# What a word-level tokenizer does ahead of its model: it lower-cases, splits into words, digits and punctuation,
+# drops white space, and spells each part with one character per byte.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# One word of Latin-1 and Russian letters, which are in normal form and have simple lower cases.
+_PLAIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+)")
 
 
 def write_documents(
@@ -156,26 +165,36 @@ class _LibraryTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
-        self._cache = PieceCache(self.encode_each) if _encodes_word_by_word(json.loads(definition)) else None
-
-    def encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        self._cache = PieceCache(self._encode_pieces) if _is_word_level(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the token ids of all texts, and the offsets of each text among them."""
         if self._cache is not None:
             return self._cache.encode(texts)
-        return flat_values(pa.array(self.encode_each(texts.to_pylist()), pa.list_(pa.int32())))
+        return flat_values(pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.int32())))
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Hand plain words straight to the library's model. The steps ahead of it take two thirds of its time."""
+        merge, encoded = self._tokenizer.model.tokenize, []
+        for piece in pieces:
+            if plain := _PLAIN_WORD.fullmatch(piece):
+                spelling, _ = codecs.charmap_decode(plain[1].lower().encode(), "strict", BYTE_ALPHABET)
+                encoded.append([token.id for token in merge(spelling)])
+            else:
+                encoded.append(self._encode_text(piece))
+        return encoded
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    first_split, *later_splits = splitter.get("pretokenizers") or [splitter]
+def _is_word_level(definition: dict) -> bool:
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and first_split == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later_splits)
+        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not any(
-            token["single_word"] or set(token["content"]) & set(CUT_CHARACTERS) for token in definition["added_tokens"]
+            token["single_word"] or token["content"].isalpha() or set(token["content"]) & set(CUT_CHARACTERS)
+            for token in definition["added_tokens"]
         )
     )
 
