@@ -69,6 +69,10 @@ class Database:
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
+    def comparable_text_type(self) -> str | None:
+        """The type for text that has to be compared, or None if Spark's own choice for the dialect will do."""
+        return self.text_type or (_DERBY_COMPARABLE_TEXT if self.url.startswith("jdbc:derby:") else None)
+
     def quote(self, spark: SparkSession, name: str) -> str:
         """Quote a column name in the database's dialect."""
         return self._dialect(spark).quoteIdentifier(name)
@@ -127,7 +131,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     close("shutdown")
     try:
         # Derby cannot compare long text, and ignores trailing spaces in short text, so Spark does the filtering.
-        yield Database(url, {"pushDownPredicate": "false"}, text_type=_DERBY_COMPARABLE_TEXT)
+        yield Database(url, {"pushDownPredicate": "false"})
     finally:
         close("drop")
 
