@@ -7,7 +7,7 @@ finds all maximal-scoring segments (Ruzzo and Tompa 1999). Their scores in clean
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,8 @@ _USES_PER_TEXT = 2
 _FLAT_PRIOR = 0.5
 _MIN_LOG_ODDS = 2.0
 _SIMULATED_HITS = 20_000
+_LARGEST_DECISIVE_P = 0.01
+_DECISIVE_HALVINGS = 40
 _PASSAGE = "struct<start: long, end: long, log_odds: double, expect: double>"
 _RESULT = f"score double, p_value double, passages array<{_PASSAGE}>"
 
@@ -46,12 +48,14 @@ class ToxicityModel:
     """Sorted word hashes with their log-odds, the log-odds of all other words, and the extreme-value law.
 
     A clean text of ``n`` words is expected to have ``rate * n * exp(-s)`` segments that score ``s`` or more.
+    ``decisive_p`` is the p-value that best parts the labelled toxic texts from the clean ones.
     """
 
     terms: np.ndarray
     log_odds: np.ndarray
     other_log_odds: float = -1.0
     rate: float = 1.0
+    decisive_p: float = _LARGEST_DECISIVE_P
 
 
 def fit_toxicity_model(
@@ -69,9 +73,9 @@ def fit_toxicity_model(
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label")).dropna()
     verdicts = stage(hash_sample(verdicts, ["doc_id"], max_labelled))
-    texts = spread(documents.select("doc_id", readable_text().alias("text")))
+    texts = documents.select("doc_id", readable_text().alias("text"))
     texts = lookup_join(texts, verdicts, ["doc_id"], "left").select("text", "label").fillna({"label": -1})
-    counts = map_chunks(texts, _count_words, ", ".join(f"{name} long" for name in ("term", *_COUNTS)), 4 << 20)
+    counts = map_chunks(spread(texts), _count_words, ", ".join(f"{name} long" for name in ("term", *_COUNTS)), 4 << 20)
     counts = stage(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     totals = counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)).first()
     if not (totals.toxic and totals.clean):
@@ -86,7 +90,8 @@ def fit_toxicity_model(
     lexicon = lexicon.orderBy(evidence.desc(), "term").limit(max_terms).select("term", *chances).toArrow()
     terms, in_toxic, in_clean = numpy_columns(lexicon, "term", *chances)
     order = np.argsort(terms.view(np.uint64))
-    return _calibrate(terms.view(np.uint64)[order], in_toxic[order], in_clean[order])
+    model = _calibrate(terms.view(np.uint64)[order], in_toxic[order], in_clean[order])
+    return replace(model, decisive_p=_decisive_p(score_toxicity(texts.where(F.col("label") >= 0), model)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -94,7 +99,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
 
     Passages are all maximal segments of which a clean text of this length would ``expect`` at most ``significance``,
     with their characters from ``start`` up to ``end``. ``p_value`` is the chance that a clean text has segments as
-    strong, taken together. ``score`` falls with it from 1 to 0, and is about 0.5 where it equals ``significance``.
+    strong, taken together. ``score`` falls with it from 1 to 0, and is about 0.5 at the model's ``decisive_p``.
     A text without any toxic word, or without words, has no passage and scores 0.
     """
 
@@ -119,7 +124,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
         ends = words.character_positions(owners, words.ends[last_words])
         passages = pa.record_batch({"start": starts, "end": ends, "log_odds": log_odds, "expect": expect})
         return {
-            "score": (1 - p_values) * significance / (significance + p_values),
+            "score": (1 - p_values) * model.decisive_p / (model.decisive_p + p_values),
             "p_value": p_values,
             "passages": list_array(passages.to_struct_array(), np.searchsorted(owners, np.arange(len(texts) + 1))),
         }
@@ -207,3 +212,13 @@ def _calibrate(terms: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) ->
     tail = scores[: max(len(scores) // 10, 1)]
     rate = np.median(np.arange(1, len(tail) + 1) * np.exp(tail)) / places[-1]
     return ToxicityModel(terms, log_odds, other, float(rate))
+
+
+def _decisive_p(labelled: DataFrame) -> float:
+    """Halve the p-value that counts as toxic for as long as that gets more of the labelled texts right."""
+    halvings = F.floor(F.log2(_LARGEST_DECISIVE_P / F.greatest("p_value", F.lit(1e-300))))
+    passed = F.least(halvings, F.lit(_DECISIVE_HALVINGS)).alias("passed")
+    net_gains = np.zeros(_DECISIVE_HALVINGS + 1)
+    for level, net_gain in labelled.groupBy(passed).agg(F.sum(2 * F.col("label") - 1)).collect():
+        net_gains[: max(level + 1, 0)] += net_gain
+    return _LARGEST_DECISIVE_P / 2 ** int(net_gains.argmax())
