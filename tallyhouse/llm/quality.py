@@ -86,7 +86,7 @@ def fit_quality_model(
     fitted = np.delete(positives, np.s_[::3], axis=0) if len(positives) > 1 else positives
     model = _minimise_risk(model, fitted, lambda weights: _logistic_risk(unlabelled, weights, -1))
     for remaining in reversed(range(passes)):
-        unlabelled_risk, histogram = _survey_corpus(measured.select("features"), model, unlabelled)
+        unlabelled_risk, histogram = _measure_corpus(measured.select("features"), model, unlabelled)
         prior = estimate_prior(_score_histogram(spared @ model.weights), histogram)
         model = _minimise_risk(replace(model, prior=prior), fitted if remaining else positives, unlabelled_risk)
     return model
@@ -162,7 +162,7 @@ def _minimise_risk(model: QualityModel, positives: np.ndarray, unlabelled_risk:
     return replace(model, weights=weights)
 
 
-def _survey_corpus(corpus: DataFrame, model: QualityModel, sample: np.ndarray) -> tuple[Risk, np.ndarray]:
+def _measure_corpus(corpus: DataFrame, model: QualityModel, sample: np.ndarray) -> tuple[Risk, np.ndarray]:
     """Return the corpus's risk of being called bad, exact to first order at the model's weights, and its scores."""
 
     def summarise(chunk: pa.RecordBatch) -> np.ndarray:
