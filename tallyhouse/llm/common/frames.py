@@ -60,16 +60,13 @@ def hash_sample(df: DataFrame, by: list[Column | str], size: int) -> DataFrame:
     return df.where(fraction < ample).orderBy(fraction).limit(size)
 
 
-def beside_own_columns(
-    documents: DataFrame, operator: Callable[[DataFrame], DataFrame], updates: Mapping[str, Column] | None = None
-) -> DataFrame:
+def beside_own_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run an operator on ``doc_id`` and ``text``, and return the rows that it leaves with just the input's columns.
 
-    Those keep their values, whatever names the operator uses, unless ``updates`` has a new one.
+    The other columns travel under neutral names, so they keep their values whatever names the operator uses.
     """
-    updates = updates or {}
-    result = operator(documents.select("doc_id", "text", F.struct("*").alias("_row")))
-    return result.select(*(updates.get(name, F.col("_row")[name]).alias(name) for name in documents.columns))
+    aliases = [name if name in ("doc_id", "text") else f"_own{at}" for at, name in enumerate(documents.columns)]
+    return operator(documents.toDF(*aliases)).select(*aliases).toDF(*documents.columns)
 
 
 def keep_rows(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], accepted: Column) -> DataFrame:

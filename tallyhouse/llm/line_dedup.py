@@ -78,8 +78,10 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
     A document goes if that leaves only white space of it.
     """
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    updates = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return beside_own_columns(documents, lambda rows: dedup_lines(rows, rule).where(~emptied), updates)
+    kept = beside_own_columns(documents, lambda rows: dedup_lines(rows, rule).where(~emptied))
+    if "n_chars" not in kept.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
 
 
 def _candidates(lines: DataFrame, line_count: int, rule: LineRule) -> DataFrame:

@@ -42,6 +42,14 @@ class Similarity:
     rows_per_band: int = 5
     block_bytes: int = 1 << 20
 
+    @classmethod
+    def at(cls, threshold: float, max_miss: float = 1e-5) -> "Similarity":
+        """Choose for a threshold the longest bands that miss a pair with a chance of at most ``max_miss``."""
+        fitting = [rows for rows in range(1, 17) if (1 - threshold**rows) ** cls.bands <= max_miss]
+        if not (0 < threshold <= 1 and fitting):
+            raise ValueError(f"{cls.bands} bands cannot find pairs of similarity {threshold} that surely")
+        return cls(threshold, rows_per_band=max(fitting))
+
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``class_id``: the smallest ``doc_id`` that a chain of copies and near duplicates leads to.
@@ -79,14 +87,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     ids = documents.select("doc_id").dropna()
     repeated = stage(ids.groupBy("doc_id").count().where(F.col("count") > 1))
-    order = [F.col("_row")[name] for name in documents.select(*scalar_columns(documents)).columns]
 
     def first_of_each_class(rows: DataFrame) -> DataFrame:
         kept = near_duplicate_classes(rows, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
         if repeated.isEmpty():
             return kept
         counted, is_single = lookup_join(kept, repeated, ["doc_id"], "left"), F.col("count").isNull()
-        return counted.where(is_single).union(dedup_keep_first(counted.where(~is_single), ["doc_id"], order))
+        firsts = dedup_keep_first(counted.where(~is_single), ["doc_id"], scalar_columns(rows))
+        return counted.where(is_single).union(firsts)
 
     return beside_own_columns(documents, first_of_each_class)
 
