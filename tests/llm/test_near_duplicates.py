@@ -61,6 +61,13 @@ def test_signatures_estimate_the_weighted_similarity(related_texts):
     assert (signatures(weighted_shingles(pa.array(related_texts[1:2]), 5), 4096) == signed[1]).all()
 
 
+def test_bands_are_shortened_for_a_lower_threshold():
+    assert Similarity.at(0.8) == Similarity()
+    assert Similarity.at(0.6).rows_per_band == 2
+    with pytest.raises(ValueError, match="bands cannot"):
+        Similarity.at(0.1)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Copies, a crowd around the threshold, a drifting chain, texts that only share a passage, and unrelated ones."""
