@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.frames import stage
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")))
         is_extra = F.col("root") != F.col("parent")
-        hooked = lookup_join(edges, parents, ["node"]).select(
+        hooked = salted_join(edges, parents, ["node"]).select(
             F.when(is_extra, F.col("root")).otherwise(F.col("node")).alias("node"), "parent", is_extra.alias("moved")
         )
-        jumped = lookup_join(hooked, parents.toDF("parent", "grandparent"), ["parent"], "left")
+        jumped = salted_join(hooked, parents.toDF("parent", "grandparent"), ["parent"], "left")
         edges = stage(
             jumped.groupBy("node", F.coalesce("grandparent", "parent").alias("root")).agg(
                 F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("changed")

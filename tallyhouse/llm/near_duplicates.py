@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import scalar_columns
+from tallyhouse.functions.columns import column, scalar_columns
 from tallyhouse.llm.common.arrays import list_array, offsets_of, slices_by_weight
 from tallyhouse.llm.common.components import connected_components
 from tallyhouse.llm.common.frames import beside_own_columns, readable_text, spread, stage
@@ -22,7 +22,8 @@ from tallyhouse.llm.common.tasks import Columns, map_groups, numpy_columns, with
 from tallyhouse.llm.common.tiles import heavy_groups, leader_tiles, remaining_tiles
 from tallyhouse.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from tallyhouse.operators.dedup import dedup_keep_first
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, salted_join, shuffle_join
+from tallyhouse.operators.skew import HotKeys
 
 # Each text counts as at least this long, which bounds the number of texts that are handled together.
 _TEXT_OVERHEAD_BYTES = 1024
@@ -59,25 +60,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     through any of its texts. A row without an id takes no part and has no class.
     """
     texts = documents.select(F.col("doc_id").cast("long"), readable_text().alias("text")).dropna()
-    signed = with_computed(spread(texts), F.col("text"), lambda batch: _band_keys(batch, similarity), "keys array<long>")
+    signed = with_computed(spread(texts), F.col("text"), lambda part: _band_keys(part, similarity), "keys array<long>")
     signed = stage(signed.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "keys"))
     originals = signed.groupBy("digest").agg(
         F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
     originals = stage(originals)
-    copied = originals.where(F.col("copies") > 1).select("digest", "member")
-    copy_links = lookup_join(signed.drop("keys"), copied, ["digest"]).select("doc_id", "member")
+    copied = originals.where(F.col("copies") > 1).drop("keys")
+    hot = HotKeys.from_sizes(copied, ["digest"], "copies")
+    copy_links = salted_join(signed.drop("keys"), copied, ["digest"], hot=hot).select("doc_id", "member")
 
     groups = _candidate_groups(originals.select("member", F.explode("keys").alias("key")))
-    members = lookup_join(texts.toDF("member", "text"), groups, ["member"]).distinct()
+    members = shuffle_join(texts.toDF("member", "text"), groups, ["member"]).distinct()
     members = stage(members.withColumn("weight", F.octet_length("text").cast("long") + _TEXT_OVERHEAD_BYTES))
     classes = connected_components(copy_links.union(_verified_links(members, similarity))).toDF("doc_id", "class_id")
 
-    # The struct keeps the helper columns of the join away from the names of the caller.
-    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    joined = lookup_join(rows, classes, ["doc_id"], "left")
-    own = (F.col("row")[name].alias(name) for name in documents.drop("class_id").columns)
-    return joined.select(*own, F.coalesce("class_id", "doc_id").alias("class_id"))
+    own = documents.drop("class_id")
+    joined = shuffle_join(own, classes, ["doc_id"], "left")
+    return joined.select(*map(column, own.columns), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -117,10 +117,11 @@ def _candidate_groups(bands: DataFrame) -> DataFrame:
     """Turn ``(member, key)`` into ``(member, group)``, so that any two members with a common key share a group."""
     buckets = stage(bands.groupBy("key").count().where(F.col("count") > 1))
     reach = F.sum("count").over(Window.partitionBy("member"))
-    colliding = stage(lookup_join(bands, buckets, ["key"]).select("member", "key", reach.alias("reach")))
+    hot = HotKeys.from_sizes(buckets, ["key"], "count")
+    colliding = stage(salted_join(bands, buckets, ["key"], hot=hot).select("member", "key", reach.alias("reach")))
     leader = F.min_by("member", F.struct(-F.col("reach"), "member"))
     leaders = stage(colliding.groupBy("key").agg(leader.alias("group")))
-    return stage(lookup_join(colliding, leaders, ["key"]).select("member", "group").distinct())
+    return stage(salted_join(colliding, leaders, ["key"], hot=hot).select("member", "group").distinct())
 
 
 def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,14 +129,15 @@ def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     def verify(tiles: DataFrame) -> DataFrame:
         tiles = tiles.select("tile", "group", "member", "root", "text")
-        return map_groups(tiles, "tile", lambda tile: _link_tile(tile, similarity), "group long, member long, root long")
+        schema = "group long, member long, root long"
+        return map_groups(tiles, "tile", lambda tile: _link_tile(tile, similarity), schema)
 
     heavy = heavy_groups(members, F.col("member") != F.col("group"), similarity.block_bytes)
     links = stage(verify(leader_tiles(members, heavy).withColumn("root", F.col("member"))))
     if not heavy.isEmpty():
         split = lookup_join(members, heavy.select("group"), ["group"])
-        known = stage(lookup_join(links, heavy.select("group"), ["group"]).distinct())
-        split = lookup_join(split, known, ["group", "member"], "left").withColumn("root", F.coalesce("root", "member"))
+        split = shuffle_join(split, links.distinct(), ["group", "member"], "left")
+        split = split.withColumn("root", F.coalesce("root", "member"))
         split = stage(split.withColumn("settled", F.col("root") == F.col("group")))
         links = links.union(verify(remaining_tiles(split, similarity.block_bytes)))
     return links.select("member", "root")
