@@ -23,7 +23,8 @@ from tallyhouse.llm.common.tasks import Columns, map_groups, numpy_columns
 from tallyhouse.llm.common.tiles import heavy_groups, leader_tiles, remaining_tiles
 from tallyhouse.llm.common.words import code_points
 from tallyhouse.llm.edit_distance import within_edits
-from tallyhouse.operators.joins import lookup_join, shuffle_join
+from tallyhouse.operators.joins import lookup_join, salted_join, shuffle_join
+from tallyhouse.operators.skew import HotKeys
 
 _PLACE = ["doc_id", "text_hash", "line_number"]
 _DIGEST = ["member", "checksum"]
@@ -62,12 +63,10 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     lines = lines.where(F.length("line") >= rule.min_chars).withColumns(digest)
 
     places = stage(lines.drop("line"))
-    distinct = places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-    firsts = [F.col("first")[name].alias(f"first_{name}") for name in _PLACE]
-    repeated = stage(distinct.where(F.col("copies") > 1).select(*_DIGEST, *firsts))
-    first_place = F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE))
-    exact = lookup_join(places, repeated, _DIGEST).where(F.struct(*_PLACE) != first_place).select(*_PLACE)
-    near = _near_repeats(_candidates(lines, places.count(), rule), rule)
+    repeated = stage(_distinct_lines(places).where(F.col("copies") > 1))
+    exact = salted_join(places, repeated, _DIGEST, hot=HotKeys.from_sizes(repeated, _DIGEST, "copies"))
+    exact = exact.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+    near = _near_repeats(_candidates(lines, places, rule), rule)
     removals = stage(exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False))))
     return with_findings(documents, removals, _without_lines)
 
@@ -84,17 +83,22 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
     return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
 
 
-def _candidates(lines: DataFrame, line_count: int, rule: LineRule) -> DataFrame:
+def _distinct_lines(places: DataFrame) -> DataFrame:
+    return places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
+
+
+def _candidates(lines: DataFrame, places: DataFrame, rule: LineRule) -> DataFrame:
     """List each distinct line, at its first place, under every index key where it may meet another."""
-    probes = len(list(_probes(rule.max_edits)))
-    shared = shared_postings(lines.select("member", "line"), lambda rows: _post(rows, rule), line_count * probes)
+    expected = places.count() * len(list(_probes(rule.max_edits)))
+    shared = shared_postings(lines.select("member", "line"), lambda rows: _post(rows, rule), expected)
     shared = shared.groupBy(F.col("key").alias("group"), F.col("holder").alias("member"))
     shared = stage(shared.agg(F.bool_or(F.col("tag") == _SEGMENT).alias("is_segment")))
     # Two probes do not match each other.
     keys = shared.groupBy("group").agg((F.bool_or("is_segment") & (F.count("*") > 1)).alias("indexed"))
-    postings = stage(lookup_join(shared, stage(keys.where("indexed").select("group")), ["group"]))
-    wanted = lookup_join(lines, stage(postings.select("member").distinct()), ["member"])
-    wanted = wanted.groupBy("member", "line").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    postings = stage(salted_join(shared, keys.where("indexed").select("group"), ["group"]))
+    firsts = shuffle_join(_distinct_lines(places), postings, ["member"], "left_semi").select("first")
+    wanted = shuffle_join(lines.select("line", F.struct(*_PLACE).alias("first")), firsts, ["first"]).distinct()
+    wanted = wanted.withColumn("member", F.xxhash64("line"))
     weight = F.octet_length("line").cast("long") + _LINE_OVERHEAD_BYTES
     return stage(shuffle_join(wanted.select("member", "line", "first.*", weight.alias("weight")), postings, ["member"]))
 
@@ -105,19 +109,19 @@ def _near_repeats(candidates: DataFrame, rule: LineRule) -> DataFrame:
     def verify(tiles: DataFrame) -> DataFrame:
         # Most tiles hold two or three lines, so many are checked together.
         shards = 1 + (tiles.agg(F.sum("weight")).first()[0] or 0) // (rule.block_bytes * _BLOCKS_PER_SHARD)
-        tiles = tiles.drop("group", "weight").withColumn("shard", F.pmod("tile", F.lit(shards)))
-        schema = "member long, doc_id long, text_hash long, line_number int"
+        tiles = tiles.drop("group", "member", "weight").withColumn("shard", F.pmod("tile", F.lit(shards)))
+        schema = "doc_id long, text_hash long, line_number int"
         return map_groups(tiles, "shard", lambda rows: _repeats_in_tiles(rows, rule.max_edits), schema).distinct()
 
     heavy = heavy_groups(candidates, F.struct(~F.col("is_segment"), *_PLACE), rule.block_bytes)
     repeats = stage(verify(leader_tiles(candidates, heavy).withColumn("settled", F.lit(False))))
     if not heavy.isEmpty():
-        place_hash = F.xxhash64(*_PLACE).alias("place_hash")
-        split = lookup_join(candidates, heavy.select("group"), ["group"]).select("*", place_hash)
-        found = repeats.select("member", place_hash, F.lit(True).alias("settled"))
-        split = lookup_join(split, found, ["member", "place_hash"], "left").fillna({"settled": False})
-        repeats = repeats.union(verify(remaining_tiles(stage(split.drop("place_hash")), rule.block_bytes)))
-    return repeats.select(*_PLACE)
+        place = F.struct(*_PLACE).alias("place")
+        split = lookup_join(candidates, heavy.select("group"), ["group"]).select("*", place)
+        split = shuffle_join(split, repeats.select(place, F.lit(True).alias("settled")), ["place"], "left")
+        split = stage(split.fillna({"settled": False}).drop("place"))
+        repeats = repeats.union(verify(remaining_tiles(split, rule.block_bytes)))
+    return repeats
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -170,7 +174,7 @@ def _repeats_in_tiles(rows: pa.RecordBatch, max_edits: int) -> Columns:
             if entries[row] not in found and any(within_edits(lines[entries[row]], it, max_edits) for it in others):
                 found[entries[row]] = row
     repeats = rows.take(pa.array(found.values(), pa.int64()))
-    return {name: repeats[name] for name in ("member", *_PLACE)}
+    return {name: repeats[name] for name in _PLACE}
 
 
 def _bigram_sketches(lines: pa.Array) -> np.ndarray:
