@@ -42,6 +42,25 @@ def shared_postings(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], e
     renumbered. ``first_holder`` and ``first_tag`` name one posting of the key, the same in all its rows: the smallest,
     or for a hot key the smallest in a sample. Hot keys are known to be shared, so their postings never have to meet.
     """
+    packed, hot, shards = _packed_by_shard(df, post, expected)
+    schema = "key long, holder long, tag int, first_holder long, first_tag int"
+    return map_groups(packed, "shard", lambda shard: _shared_in_shard(shard, hot, shards), schema)
+
+
+def private_totals(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], expected: int) -> DataFrame:
+    """Return per ``holder`` the ``total`` of the tags of its postings whose key no other holder has.
+
+    Keys that collide are taken for shared, so a total may be slightly too low but never too high.
+    """
+    packed, _, shards = _packed_by_shard(df, post, expected)
+    totals = map_groups(packed.where(F.col("shard") < shards), "shard", _private_in_shard, "holder long, total long")
+    return totals.groupBy("holder").agg(F.sum("total").alias("total"))
+
+
+def _packed_by_shard(
+    df: DataFrame, post: Callable[[pa.RecordBatch], Postings], expected: int
+) -> tuple[DataFrame, Postings, int]:
+    """Return the rows of packed postings, the hot keys, and the number of shards for the other keys."""
     shards = max(math.ceil(expected / _SHARD_POSTINGS), df.sparkSession.sparkContext.defaultParallelism)
     hot, relayed = _hot_keys(df, post, expected), math.isqrt(shards) if shards > MAX_DIRECT_SHARDS else 1
 
@@ -59,8 +78,7 @@ def shared_postings(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], e
     if relayed > 1:
         gathered = packed.repartition("shard", F.spark_partition_id() % relayed).sortWithinPartitions("shard")
         packed = map_chunks(gathered, lambda rows: _pack(_unpack(rows), 1), _PACKED, 20 * _SHARD_POSTINGS)
-    schema = "key long, holder long, tag int, first_holder long, first_tag int"
-    return map_groups(packed, "shard", lambda shard: _shared_in_shard(shard, hot, shards), schema)
+    return packed, hot, shards
 
 
 def _hot_keys(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], expected: int) -> Postings:
@@ -134,3 +152,13 @@ def _shared_in_shard(rows: pa.RecordBatch, hot: Postings, shards: int) -> Column
         keys, holders, tags = keys[order], holders[order], tags[order]
     key = keys.astype(np.int64) | shard << 32
     return {"key": key, "holder": holders, "tag": tags, "first_holder": first_holders, "first_tag": first_tags}
+
+
+def _private_in_shard(rows: pa.RecordBatch) -> Columns:
+    keys, holders, tags = _unpack(rows).values()
+    order = stable_order(keys)
+    starts, sizes = runs(keys[order])
+    alone = np.minimum.reduceat(holders[order], starts) == np.maximum.reduceat(holders[order], starts)
+    private = order[np.repeat(alone, sizes)]
+    distinct, numbers = np.unique(holders[private], return_inverse=True)
+    return {"holder": distinct, "total": np.bincount(numbers, tags[private]).astype(np.int64)}

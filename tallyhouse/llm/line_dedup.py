@@ -18,7 +18,7 @@ from tallyhouse.functions.columns import with_value
 from tallyhouse.llm.common.arrays import flat_bytes, offsets_of, ranges, runs, slices_by_weight
 from tallyhouse.llm.common.frames import beside_own_columns, document_identity, spread, stage, with_findings
 from tallyhouse.llm.common.hashing import GOLDEN_RATIO, PrefixHashes, mix
-from tallyhouse.llm.common.postings import Postings, shared_postings
+from tallyhouse.llm.common.postings import Postings, private_totals, shared_postings
 from tallyhouse.llm.common.tasks import Columns, map_groups, numpy_columns
 from tallyhouse.llm.common.tiles import heavy_groups, leader_tiles, remaining_tiles
 from tallyhouse.llm.common.words import code_points
@@ -32,6 +32,7 @@ _SEGMENT, _PROBE = 1, 0
 # Each line counts as at least this long, which bounds the number of lines in a block.
 _LINE_OVERHEAD_BYTES = 512
 _BLOCKS_PER_SHARD = 4
+_GRAM_CHARS = 12
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -117,13 +118,32 @@ def _near_repeats(candidates: DataFrame, rule: LineRule) -> DataFrame:
     repeats = stage(verify(leader_tiles(candidates, heavy).withColumn("settled", F.lit(False))))
     if not heavy.isEmpty():
         place = F.struct(*_PLACE).alias("place")
-        split = lookup_join(candidates, heavy.select("group"), ["group"]).select("*", place)
+        split = stage(lookup_join(candidates, heavy.select("group"), ["group"]))
+        split = _without_loners(split, rule.max_edits).select("*", place)
         split = shuffle_join(split, repeats.select(place, F.lit(True).alias("settled")), ["place"], "left")
         split = stage(split.fillna({"settled": False}).drop("place"))
         repeats = repeats.union(verify(remaining_tiles(split, rule.block_bytes)))
     return repeats
 
 
+def _without_loners(candidates: DataFrame, max_edits: int) -> DataFrame:
+    """Leave out the lines that have more grams of their own than so few edits could change.
+
+    Lines that share only a template fill large buckets, and this settles them in linear time.
+    """
+
+    def post(rows: pa.RecordBatch) -> Postings:
+        characters, offsets = _characters(rows["line"])
+        counts = np.maximum(np.diff(offsets) - _GRAM_CHARS + 1, 0)
+        grams = mix(PrefixHashes(characters).of(ranges(offsets[:-1], counts), _GRAM_CHARS))
+        return Postings(grams, np.repeat(rows["member"].to_numpy(), counts), np.ones(len(grams), np.int32))
+
+    lines = stage(candidates.select("member", "line").distinct())
+    private = private_totals(lines, post, lines.agg(F.sum(F.length("line"))).first()[0])
+    loners = private.where(F.col("total") > max_edits * _GRAM_CHARS).select(F.col("holder").alias("member"))
+    return shuffle_join(candidates, loners, ["member"], "left_anti")
+
+
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
     """Yield by how much a matching line may be shorter, which of its segments is intact, and how far that has moved.
 

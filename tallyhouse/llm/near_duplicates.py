@@ -18,6 +18,7 @@ from tallyhouse.llm.common.arrays import list_array, offsets_of, slices_by_weigh
 from tallyhouse.llm.common.components import connected_components
 from tallyhouse.llm.common.frames import beside_own_columns, readable_text, spread, stage
 from tallyhouse.llm.common.hashing import mix
+from tallyhouse.llm.common.postings import Postings, private_totals
 from tallyhouse.llm.common.tasks import Columns, map_groups, numpy_columns, with_computed
 from tallyhouse.llm.common.tiles import heavy_groups, leader_tiles, remaining_tiles
 from tallyhouse.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
@@ -28,6 +29,10 @@ from tallyhouse.operators.skew import HotKeys
 # Each text counts as at least this long, which bounds the number of texts that are handled together.
 _TEXT_OVERHEAD_BYTES = 1024
 _SIGNING_BYTES = 1 << 18
+_BYTES_PER_WORD = 5
+_WEIGHT_UNITS = 1 << 30
+# Keeps a similarity that equals the threshold from missing it by rounding.
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -135,7 +140,7 @@ def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     heavy = heavy_groups(members, F.col("member") != F.col("group"), similarity.block_bytes)
     links = stage(verify(leader_tiles(members, heavy).withColumn("root", F.col("member"))))
     if not heavy.isEmpty():
-        split = lookup_join(members, heavy.select("group"), ["group"])
+        split = _without_loners(stage(lookup_join(members, heavy.select("group"), ["group"])), similarity)
         split = shuffle_join(split, links.distinct(), ["group", "member"], "left")
         split = split.withColumn("root", F.coalesce("root", "member"))
         split = stage(split.withColumn("settled", F.col("root") == F.col("group")))
@@ -143,6 +148,24 @@ def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     return links.select("member", "root")
 
 
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the texts that cannot reach the threshold, because too much of them is in no other member.
+
+    Texts that share only boilerplate fill large buckets, and this settles them in linear time.
+    """
+
+    def post(rows: pa.RecordBatch) -> Postings:
+        hashes, weights, offsets = weighted_shingles(rows["text"], similarity.shingle_words)
+        holders = np.repeat(rows["holder"].to_numpy(), np.diff(offsets))
+        return Postings(hashes, holders, (weights * _WEIGHT_UNITS).astype(np.int32))
+
+    held = members.withColumn("holder", F.xxhash64("text"))
+    texts = stage(held.select("holder", "text").distinct())
+    private = private_totals(texts, post, texts.agg(F.sum(F.octet_length("text"))).first()[0] // _BYTES_PER_WORD)
+    loners = private.where(F.col("total") > (1 - similarity.threshold + _TOLERANCE) * _WEIGHT_UNITS)
+    return shuffle_join(held, loners, ["holder"], "left_anti").drop("holder")
+
+
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
     """Join the texts of a tile that are near duplicates, and return the members whose ``root`` this changes.
 
@@ -156,7 +179,8 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
         for second in np.flatnonzero(possible[first] & (roots != roots[first])):
             if roots[first] == roots[second]:
                 continue
-            if probability_jaccard(shingles.of_text(first), shingles.of_text(second)) >= similarity.threshold - 1e-9:
+            exact = probability_jaccard(shingles.of_text(first), shingles.of_text(second))
+            if exact >= similarity.threshold - _TOLERANCE:
                 kept, dropped = sorted((roots[first], roots[second]), key=lambda root: (root != groups[0], root))
                 roots[roots == dropped] = kept
     changed = roots != known

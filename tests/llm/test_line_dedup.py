@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from tallyhouse.llm import line_dedup
+from tallyhouse.llm.common.tiles import remaining_tiles
 from tallyhouse.llm.edit_distance import within_edits
 from tallyhouse.llm.line_dedup import LineRule, dedup_lines, drop_repeated_lines
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
@@ -72,6 +74,20 @@ def test_no_repeat_is_lost_when_buckets_are_split_and_nothing_is_broadcast(spark
     assert found == list(dedup_by_brute_force(texts, rule))
 
 
+def test_lines_that_share_only_a_template_are_not_compared_block_against_block(monkeypatch):
+    pick, compared = random.Random(4), []
+    lines = [f"The checksum of this very page is {pick.randbytes(20).hex()}" for _ in range(200)]
+
+    def recording(members, capacity):
+        compared.extend(rows_of(members.select("doc_id").distinct()))
+        return remaining_tiles(members, capacity)
+
+    monkeypatch.setattr(line_dedup, "remaining_tiles", recording)
+    cleaned = dedup_lines(documents([*lines, f"{lines[7][:40]}?{lines[7][41:-1]}?"]), LineRule(block_bytes=5000))
+    assert rows_of(cleaned.where("n_near > 0"), "doc_id") == [(200,)]
+    assert compared == [(7,), (200,)]
+
+
 def test_very_long_lines_are_compared_to_their_ends():
     line = Author(3).text(20_000)
     cleaned = dedup_lines(documents([line, f"a{line}b", f"cc{line}cc", None]))

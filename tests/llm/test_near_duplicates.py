@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_duplicates
+from tallyhouse.llm.common.tiles import remaining_tiles
 from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.probminhash import probability_jaccard, signatures, similarity_bounds, weighted_shingles
 from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
@@ -92,6 +94,21 @@ def test_no_link_is_lost_when_groups_are_split_and_nothing_is_broadcast(spark, c
     assert rows_of(classes, "doc_id", "class_id") == expected
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_block_against_block(monkeypatch):
+    author, compared = Author(3), []
+    passage = author.text(100)
+    texts = [f"{passage} {author.text(30)}" for _ in range(300)]
+
+    def recording(members, capacity):
+        compared.extend(rows_of(members.select("member").distinct()))
+        return remaining_tiles(members, capacity)
+
+    monkeypatch.setattr(near_duplicates, "remaining_tiles", recording)
+    classes = near_duplicate_classes(documents([*texts, f"{texts[7]} more"]), Similarity(block_bytes=12_000))
+    assert rows_of(classes.where("doc_id != class_id"), "doc_id", "class_id") == [(300, 7)]
+    assert compared == [(7,), (300,)]
+
+
 def test_one_row_of_each_class_stays_unchanged():
     docs = odd_documents()
     kept = drop_near_duplicates(docs)
