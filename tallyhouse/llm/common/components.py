@@ -1,32 +1,71 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.frames import stage
+from tallyhouse.llm.common.tasks import Columns, map_partitions, numpy_columns
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.reshape import as_rows
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = 1 << 20) -> DataFrame:
     """Return ``(node, root)`` for every node but the smallest of each component, which is its root.
 
-    ``links`` has two columns of node ids. Each pass moves a node's links to its smallest neighbour and on to that
-    one's, which halves long chains. It takes only aggregates and skew-safe joins, so no task gathers a component.
+    ``links`` has two columns of node ids. Each pass contracts blocks of about ``block_links`` neighbouring links
+    into stars, and then hooks the stars together across blocks, which halves long chains. A component of any size
+    is thus spread over many blocks, and never gathered.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = stage(edges.where(F.col("node") != F.col("root")))
     while True:
-        parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        is_extra = F.col("root") != F.col("parent")
-        hooked = salted_join(edges, parents, ["node"]).select(
-            F.when(is_extra, F.col("root")).otherwise(F.col("node")).alias("node"), "parent", is_extra.alias("moved")
-        )
-        jumped = salted_join(hooked, parents.toDF("parent", "grandparent"), ["parent"], "left")
-        edges = stage(
-            jumped.groupBy("node", F.coalesce("grandparent", "parent").alias("root")).agg(
-                F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("changed")
-            )
-        )
-        if edges.where("changed").isEmpty():
-            return edges.select("node", "root")
+        edges = stage(edges)
+        blocks = edges.repartitionByRange("root", "node").coalesce(1 + edges.count() // block_links)
+        edges = stage(map_partitions(blocks, lambda rows: _contract_blocks(rows, block_links), "node long, root long"))
+        if _are_stars(edges):
+            return edges
+        edges = _hook_and_jump(edges)
+
+
+def _contract_blocks(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[Columns]:
+    block = []
+    for batch in batches:
+        block.append(np.stack(numpy_columns(batch, "node", "root")))
+        if sum(part.shape[1] for part in block) >= block_links:
+            yield _stars(np.concatenate(block, axis=1))
+            block = []
+    if block:
+        yield _stars(np.concatenate(block, axis=1))
+
+
+def _stars(edges: np.ndarray) -> Columns:
+    """Link each node straight to the smallest one that these edges connect it with."""
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(edges.shape), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = nodes[roots] != nodes
+    return {"node": nodes[below], "root": nodes[roots[below]]}
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether each node that has a root occurs in no other edge."""
+    ends = edges.select(as_rows({"id": F.col(end), "has_root": end == "node"} for end in edges.columns))
+    return ends.groupBy("id").agg((F.bool_or("has_root") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+
+
+def _hook_and_jump(edges: DataFrame) -> DataFrame:
+    """Move each node and its other neighbours to its smallest neighbour, and on to that one's."""
+    parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    moved = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
+    hooked = stage(salted_join(edges, parents, ["node"]).select(moved.alias("node"), "parent"))
+    jumped = salted_join(hooked, parents.toDF("parent", "grandparent"), ["parent"], "left")
+    return jumped.select("node", F.coalesce("grandparent", "parent").alias("root")).distinct()

@@ -56,11 +56,13 @@ def test_staging_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star():
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("block_links", [20, 1000])
+def test_components_of_a_long_shuffled_chain_and_a_star(block_links):
     chain = random.Random(1).sample(range(100, 300), 200)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 960)), (5, 5), (901, 1000)]
     expected = [(node, 100) for node in range(101, 300)] + [(node, 900) for node in (*range(901, 960), 1000)]
-    assert rows_of(connected_components(frame("a long, b long", links))) == expected
+    assert rows_of(connected_components(frame("a long, b long", links), block_links)) == expected
 
 
 def members_by_tile(tiles):
