@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def shared_postings(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], e
 
     ``post`` lists the postings of some rows, and ``expected`` is roughly their total. Equal keys stay equal, but are
     renumbered. ``first_holder`` and ``first_tag`` name one posting of the key, the same in all its rows: the smallest,
-    or for a hot key the smallest in a sample. Hot keys are known to be shared, so their postings never have to meet.
+    or for a hot key the smallest in a sample. Hot keys are taken for shared, so their postings never have to meet.
     """
     packed, hot, shards = _packed_by_shard(df, post, expected)
     schema = "key long, holder long, tag int, first_holder long, first_tag int"
@@ -92,10 +93,15 @@ def _hot_keys(df: DataFrame, post: Callable[[pa.RecordBatch], Postings], expecte
         return {"key": keys.view(np.int64), "holder": holders, "tag": tags}
 
     sample = map_chunks(df.sample(min(1.0, _HOT_SAMPLE_HITS / limit), 0), as_rows, "key long, holder long, tag int")
-    counted = sample.groupBy("key").agg(
-        F.count("*").alias("hits"), F.min(F.struct("holder", "tag")).alias("first"), F.max("holder").alias("last")
+    counted = sample.groupBy("key", "holder", "tag").count().groupBy("key").agg(
+        F.sum("count").alias("hits"),
+        F.max("count").alias("repeats"),
+        F.min(F.struct("holder", "tag")).alias("first"),
+        F.max("holder").alias("last"),
     )
-    hot = counted.where((F.col("hits") >= _HOT_SAMPLE_HITS) & (F.col("first.holder") < F.col("last")))
+    # The distinct postings of a single holder are no more than its input, and do not make a key shared.
+    telling_hits = F.when(F.col("first.holder") < F.col("last"), F.col("hits")).otherwise(F.col("repeats"))
+    hot = counted.where(telling_hits >= _HOT_SAMPLE_HITS)
     listed = hot.orderBy(F.desc("hits")).limit(_MAX_HOT_KEYS).select("key", "first.*").toArrow()
     keys, holders, tags = numpy_columns(listed, "key", "holder", "tag")
     order = np.argsort(keys.view(np.uint64))
@@ -114,7 +120,8 @@ def _address(parts: list[Postings], hot: Postings, shards: int) -> dict[str, np.
     if not sent.all():
         rows = np.flatnonzero(~sent)
         identities = mix(mix(keys[rows] ^ holders[rows].view(np.uint64)) + tags[rows].astype(np.uint64))
-        shard[rows], keys[rows] = shards + identities % np.uint64(shards), hot_number[rows]
+        dealt = (identities + np.uint64(TaskContext.get().partitionId())) % np.uint64(shards)
+        shard[rows], keys[rows] = shards + dealt, hot_number[rows]
         sent[rows[np.unique(identities, return_index=True)[1]]] = True
     columns = zip(_PACKED_TYPES.items(), (keys, holders, tags, shard))
     return {name: values[sent].astype(dtype, copy=False) for (name, dtype), values in columns}

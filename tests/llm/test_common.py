@@ -101,3 +101,13 @@ def test_postings_of_a_hot_key_are_all_found_and_spread_over_tasks(spark, monkey
     assert (shared.tag == shared.holder % 7).all()
     assert len(shared.drop_duplicates(["key", "first_holder", "first_tag"])) == 2
     assert shared.task.value_counts().max() < len(shared) * 0.6
+
+
+def test_a_posting_that_repeats_very_often_leaves_each_task_once(spark):
+    def post(rows):
+        holders = np.where(rows["id"].to_numpy() == 0, 7, 8)
+        return Postings(mix(np.ones(len(holders), np.uint64)), holders, np.zeros(len(holders), np.int32))
+
+    with settings(spark, {HOT_GROUP_ROWS: 2000}):
+        shared = shared_postings(spark.range(9000, numPartitions=4), post, 9000)
+    assert rows_of(shared, "holder") == [(7,), *[(8,)] * 4]
