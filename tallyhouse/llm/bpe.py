@@ -36,7 +36,7 @@ def encode(documents: DataFrame, tokenizer_path: str, round_trip: bool = False)
     ``decoded``, the text that the ids stand for. A null or empty text has no ids. Rows are not compared or shuffled.
     """
     codec = ByteBpe(tokenizer_path)
-    shared = documents.sparkSession.sparkContext.broadcast((codec, PieceCache(codec.encode_pieces, codec.added)))
+    shared = documents.sparkSession.sparkContext.broadcast((codec, PieceCache(codec.encode, codec.added)))
 
     def tokenize(texts: pa.Array) -> Columns:
         own_codec, cache = shared.value
@@ -85,18 +85,8 @@ class ByteBpe:
         # The last entry is empty and stands for all unknown ids.
         self._spellings = pa.array([spellings.get(id_, b"") for id_ in range(max(spellings) + 2)], pa.large_binary())
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Return the ids of each piece of text."""
-        return [self._encode(piece) for piece in pieces]
-
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
-        """Return the text of the ids between each two neighbouring offsets."""
-        unknown = len(self._spellings) - 1
-        data, token_offsets = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        borders = token_offsets[offsets].tolist()
-        return [str(data[start:end], "utf-8", "replace") for start, end in zip(borders, borders[1:])]
-
-    def _encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> list[int]:
+        """Return the ids of a text."""
         ids = []
         for index, section in enumerate(self._added_pattern.split(text)):
             if index % 2:
@@ -108,6 +98,13 @@ class ByteBpe:
                 ids += [self.vocabulary[word[start:end]] for start, end in zip(bounds, bounds[1:])]
         return ids
 
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """Return the text of the ids between each two neighbouring offsets."""
+        unknown = len(self._spellings) - 1
+        data, token_offsets = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        borders = token_offsets[offsets].tolist()
+        return [str(data[start:end], "utf-8", "replace") for start, end in zip(borders, borders[1:])]
+
 
 def merge_by_scanning(word: str, merge_ranks: dict[str, int]) -> list[int]:
     """Return the token boundaries of a word, given the rank of each pair ``"left right"``.

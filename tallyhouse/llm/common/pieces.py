@@ -1,13 +1,13 @@
 """Tokenizing each distinct word only once per worker."""
 
-import itertools
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyhouse.llm.common.arrays import binary_array, flat_bytes, offsets_of, ranges
+from tallyhouse.llm.common.hashing import GOLDEN_RATIO, mix
 
 CUT_CHARACTERS = " \n.,;:!?"
 
@@ -17,71 +17,72 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _SEPARATORS = _byte_set(b" \n")
-_MARKS = _byte_set(b".,;:!?")
+_CUT_BYTES = _byte_set(CUT_CHARACTERS.encode())
 _LETTERS = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 # The bytes with which a Unicode white space character can start.
 _MAY_START_SPACE = _byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
-_ENCODE_BATCH = 8192
+
+# A piece's key is its own bytes, filled up with 0xFF, which UTF-8 never uses. Longer pieces are too rare to remember.
+_KEY_BYTES = 24
+_FILLERS = (np.arange(_KEY_BYTES) >= np.arange(_KEY_BYTES + 1)[:, None]).astype(np.uint8) * np.uint8(0xFF)
+_IDS_PER_SLOT = 4
 
 
 class PieceCache:
-    """Cuts texts where no token can span the cut, and remembers the ids of up to ``capacity`` pieces.
+    """Cuts texts where no token can span the cut, and remembers the ids of pieces in a table of fixed size.
 
     Cuts lie before the last space or line break ahead of a word, and between a letter and a punctuation mark.
     That suits tokenizers which first split a text into words, and whose added tokens hold no ``CUT_CHARACTERS``.
     """
 
     def __init__(
-        self,
-        encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]],
-        added_tokens: Iterable[str] = (),
-        capacity: int = 600_000,
+        self, encode_piece: Callable[[str], Sequence[int]], added_tokens: Iterable[str] = (), slots: int = 1 << 21
     ):
-        self._encode_pieces = encode_pieces
+        self._encode_piece, self._slots = encode_piece, slots
         # White space ahead of an added token is split like that at the end of a text, not like that ahead of a word.
         self._starts_word = ~_MAY_START_SPACE & ~_byte_set(bytes(token.encode()[0] for token in added_tokens))
-        self._capacity = capacity
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, np.int32)
-        self._counts = np.empty(0, np.int32)
+        # Per slot, a key and the place of its ids. The table is allocated by the worker that uses it.
+        self._table, self._ids = None, array("i")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the token ids of all texts, and the offsets of each text among them."""
+        if self._table is None or len(self._ids) > _IDS_PER_SLOT * self._slots:
+            self._table, self._ids = np.full((self._slots, _KEY_BYTES // 8 + 1), -1), array("i")
         data, text_offsets = flat_bytes(texts)
+        borders = self._cut(data, text_offsets)
+        places = self._places(data, borders)
+        counts = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._ids, np.int32).take(ranges(places >> 32, counts))
+        return ids, offsets_of(counts)[np.searchsorted(borders, text_offsets)]
+
+    def _cut(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = _SEPARATORS.take(data[:-1]) & self._starts_word.take(data[1:])
-        # No word follows the last byte of a text, whatever the next text starts with.
-        cuts[text_offsets - 1] = False
-        cuts[1:-1] |= _LETTERS.take(data[:-1]) & _MARKS.take(data[1:])
         cuts[text_offsets] = True
-        borders = np.flatnonzero(cuts)
-        entries = self._entries(binary_array(data, borders))
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
-        self._forget_overflow()
-        return ids, offsets_of(counts)[np.searchsorted(borders, text_offsets)]
+        at = np.flatnonzero(_CUT_BYTES.take(data))
+        # No word follows the last byte of a text, whatever the next text starts with.
+        before_word = self._starts_word.take(data.take(at + 1, mode="clip")) & ~cuts[at + 1]
+        cuts[at[np.where(_SEPARATORS.take(data[at]), before_word, _LETTERS.take(data[at - 1]))]] = True
+        return np.flatnonzero(cuts)
+
+    def _places(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Return where each piece's ids start, in the upper 32 bits, and their number. New pieces take over a slot."""
+        lengths = np.diff(borders)
+        padded = np.concatenate([data, _FILLERS[0]])
+        leading = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))[borders[:-1]]
+        keys = (leading.view(np.uint8).reshape(-1, _KEY_BYTES) | _FILLERS.take(lengths, 0, mode="clip")).view(np.int64)
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.view(np.uint64).T:
+            hashes = hashes * GOLDEN_RATIO + part
+        slots = ((mix(hashes) >> np.uint64(32)) * np.uint64(self._slots) >> np.uint64(32)).view(np.int64)
 
-    def _entries(self, pieces: pa.Array) -> np.ndarray:
-        """Find each piece's place in the cache, adding those that are new."""
-        coded = pieces.dictionary_encode()
-        # Probing the few distinct pieces with the cache is cheaper than building a hash table of the cache.
-        matches = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(coded.dictionary), -1)
-        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = coded.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        ids, counts = [self._ids], [self._counts]
-        for start in range(0, len(new), _ENCODE_BATCH):
-            encoded = self._encode_pieces(new.slice(start, _ENCODE_BATCH).cast(pa.large_string()).to_pylist())
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.int32))
-            counts.append(np.fromiter(map(len, encoded), np.int32))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
-        return entries[coded.indices.to_numpy()]
-
-    def _forget_overflow(self) -> None:
-        """Keep the oldest entries, among which are all frequent pieces, within 32 bytes of text per entry."""
-        fitting = np.searchsorted(flat_bytes(self._pieces)[1], 32 * self._capacity, "right") - 1
-        kept = min(self._capacity, int(fitting))
-        self._pieces, self._counts = self._pieces[:kept], self._counts[:kept]
-        self._ids = self._ids[: self._counts.sum()]
+        *stored_keys, places = self._table.take(slots, axis=0).T
+        differs = np.logical_or.reduce([stored != part for stored, part in zip(stored_keys, keys.T)])
+        missed = np.flatnonzero(differs | (lengths > _KEY_BYTES))
+        new, ends = binary_array(data, borders).take(missed).dictionary_encode(), [len(self._ids)]
+        for piece in new.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            self._ids.extend(self._encode_piece(piece))
+            ends.append(len(self._ids))
+        places[missed] = (np.array(ends)[:-1] << 32 | np.diff(ends))[new.indices.to_numpy()]
+        short = missed[lengths[missed] <= _KEY_BYTES]
+        self._table[slots[short]] = np.column_stack([keys[short], places[short]])
+        return places

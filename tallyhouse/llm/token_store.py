@@ -13,6 +13,7 @@ import json
 import math
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tallyhouse.llm.bpe import BYTE_ALPHABET
 from tallyhouse.llm.common.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
@@ -165,7 +167,7 @@ class _LibraryTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
-        self._cache = PieceCache(self._encode_pieces) if _is_word_level(json.loads(definition)) else None
+        self._cache = PieceCache(self._encode_piece) if _is_word_level(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the token ids of all texts, and the offsets of each text among them."""
@@ -176,16 +178,16 @@ class _LibraryTokenizer:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Hand plain words straight to the library's model. The steps ahead of it take two thirds of its time."""
-        merge, encoded = self._tokenizer.model.tokenize, []
-        for piece in pieces:
-            if plain := _PLAIN_WORD.fullmatch(piece):
-                spelling, _ = codecs.charmap_decode(plain[1].lower().encode(), "strict", BYTE_ALPHABET)
-                encoded.append([token.id for token in merge(spelling)])
-            else:
-                encoded.append(self._encode_text(piece))
-        return encoded
+    def _encode_piece(self, piece: str) -> list[int]:
+        """Hand a plain word straight to the library's model. The steps ahead of it take two thirds of its time."""
+        if not (plain := _PLAIN_WORD.fullmatch(piece)):
+            return self._encode_text(piece)
+        spelling, _ = codecs.charmap_decode(plain[1].lower().encode(), "strict", BYTE_ALPHABET)
+        return [token.id for token in self._model.tokenize(spelling)]
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
 
 
 def _is_word_level(definition: dict) -> bool:

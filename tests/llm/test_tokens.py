@@ -55,9 +55,10 @@ def test_the_heap_for_long_words_merges_as_the_scan_does():
         assert bpe.merge_by_heap(word, ranks) == bpe.merge_by_scanning(word, ranks)
 
 
-def test_a_full_cache_changes_no_id():
-    cache, texts = PieceCache(lambda pieces: [list(piece.encode()) for piece in pieces], capacity=20), tricky_texts()
-    for start in range(0, 300, 50):
+@pytest.mark.parametrize("slots", [1, 20, 2000])
+def test_a_full_cache_changes_no_id(slots):
+    cache, texts = PieceCache(lambda piece: list(piece.encode()), slots=slots), tricky_texts()
+    for start in range(0, 3000, 50):
         ids, offsets = cache.encode(pa.array(texts[start : start + 50]))
         found = [bytes(part.tolist()).decode() for part in np.split(ids, offsets[1:-1])]
         assert found == texts[start : start + 50]
