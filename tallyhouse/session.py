@@ -5,6 +5,16 @@ from pyspark.sql import SparkSession
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 
+# Settings that can be made only when an application starts. They cut the fixed cost of jobs with many small steps.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Otherwise every operation on a column makes several more calls to the JVM, to record its line of Python.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A session of its own needs no class loader of its own, which would compile each generated class twice.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # For a caller's own SQL: broadcast by sizes measured at run time, never by estimates from file sizes.
@@ -25,7 +35,7 @@ def build_session(app_name: str) -> SparkSession:
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     submitted = spark.sparkContext.getConf()

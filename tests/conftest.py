@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES
+from tallyhouse.session import HOT_GROUP_ROWS, MAX_BROADCAST_BYTES, STARTUP_SETTINGS
 from tests.awkward import write_awkward_tables
 from tests.support import plan_of, settings
 
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone far from UTC, with daylight saving, exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
