@@ -30,6 +30,7 @@ from tallyhouse.plans.weather.trend import DEFAULT_WINDOW, WINDOWS
 from tallyhouse.reports import named_reports, summary
 from tallyhouse.sources.database import JDBC_PREFIX, Database, configured_database, run_sql
 from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming.flows import read_scores
 
 COMMANDS = Commands()
 
@@ -152,6 +153,12 @@ def attack_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_attack_report(spark, args.flows, args.output)
 
 
+@COMMANDS.add(path("--input", "the output folder of stream-flow-monitor"))
+def flow_scores(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the flow monitor's current scores per host."""
+    return read_scores(spark, args.input)
+
+
 @COMMANDS.add(
     path("--csv", "the customer export"), option("--multiline", "values may hold line breaks", action="store_true")
 )

@@ -140,7 +140,7 @@ def test_the_other_streams(spark, run, tmp_path):
         assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
 
 
-def test_the_module_runs_in_a_session_of_its_own(awkward_tables, tmp_path):
+def test_the_module_runs_in_a_session_of_its_own(run, awkward_tables, tmp_path):
     job = ["stream-flow-monitor", "--flows", f"{awkward_tables}/flows.parquet", "--output", "out"]
     environment = os.environ | {
         "PYTHONPATH": str(Path(cli.__file__).parents[2]),
@@ -148,4 +148,4 @@ def test_the_module_runs_in_a_session_of_its_own(awkward_tables, tmp_path):
     }
     command = [sys.executable, "-m", "tallyhouse", *job, "--checkpoint", "progress", "--once"]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
-    assert pd.read_parquet(tmp_path / "out/scores").n_flows.sum() == 700
+    assert run("flow-scores --input OUT/out").n_flows.sum() == 700
