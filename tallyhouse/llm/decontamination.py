@@ -40,7 +40,7 @@ _LEAK_FIELDS = {
     "item_id": "long",
     "cosine": "double",
     "overlap": "double",
-    "longest_run": "int",
+    "quoted": "boolean",
     "answer_found": "boolean",
 }
 _COSINES_AT_ONCE = 1 << 18
@@ -52,8 +52,8 @@ _ITEM_OVERHEAD_BYTES = 64
 class LeakRule:
     """When a stretch of a document gives an item away. ``overlap`` is the share of the item's words found in order.
 
-    A leak has an overlap of ``copy_overlap``, or ``excerpt_words`` of the item in a row, or an overlap of
-    ``paraphrase_overlap`` together with the answer. An item without an ``answer`` ends in it: its last
+    A leak has an overlap of ``copy_overlap``, or has ``quoted`` ``excerpt_words`` of the item in a row, or an overlap
+    of ``paraphrase_overlap`` together with the answer. An item without an ``answer`` ends in it: its last
     ``answer_words`` words stand in. Fewer than ``min_common_words`` count only if they are the whole item, unbroken,
     and an item under ``min_item_words`` is too short to be told from chance.
 
@@ -103,8 +103,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     return keep_rows(documents, lambda texts: find_contamination(texts, benchmark, rule), ~F.col("contaminated"))
 
 
-def common_subsequence(item: list[int], words: list[int]) -> tuple[int, int]:
-    """Return the lengths of the longest common subsequence and the longest common run of two lists.
+def common_subsequence(item: list[int], words: list[int], max_run: int) -> tuple[int, int]:
+    """Return the length of the longest common subsequence of two lists, and up to ``max_run`` that of such a run.
 
     Both are bit-parallel, with one bit per word of the item (Crochemore et al. 2001).
     """
@@ -119,7 +119,7 @@ def common_subsequence(item: list[int], words: list[int]) -> tuple[int, int]:
     # Each turn keeps the matches that end a run of one more word.
     run, ends = 0, {at: found for at, found in enumerate(matches) if found}
     matches.append(0)
-    while ends:
+    while ends and run < max_run:
         run, ends = run + 1, {at + 1: longer for at, found in ends.items() if (longer := found << 1 & matches[at + 1])}
     return len(item) - unmatched.bit_count(), run
 
@@ -169,36 +169,41 @@ class _BenchmarkIndex:
 
     def search(self, documents: pa.RecordBatch) -> Columns:
         """Return the strongest leak of each item in each document."""
-        words, strongest = split_words(documents["text"]), {}
-        for row, item, start, end, cosine in self._candidates(cut_passages(words)):
-            if evidence := self._check(item, words.of_text(row)[max(start, 0) : end].tolist()):
+        words, sizes, places, strongest = split_words(documents["text"]), self._words.counts.tolist(), {}, {}
+        # The many passages of a long item point to nearly the same place, which is checked once.
+        for row, item, origin, cosine in self._candidates(cut_passages(words)):
+            place = row, item, origin // (1 + sizes[item] // 8)
+            places[place] = max(places.get(place, ()), (cosine, origin))
+        for (row, item, _), (cosine, origin) in places.items():
+            margin = PASSAGE_WORDS + sizes[item] // 4
+            nearby = words.of_text(row)[max(origin - margin, 0) : origin + sizes[item] + margin]
+            if evidence := self._check(item, nearby.tolist()):
                 strongest[row, item] = max(strongest.get((row, item), ()), (*evidence, cosine))
         rows = documents.take(pa.array([row for row, _ in strongest], pa.int64()))
         leaks = [(self._ids[item], min(found[-1], 1.0), *found[:-1]) for (_, item), found in strongest.items()]
         fields = {name: [leak[index] for leak in leaks] for index, name in enumerate(_LEAK_FIELDS)}
         return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], **fields}
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
-        """Yield a document, an item, the words of the document among which the item would lie, and a cosine."""
-        vectors, sizes = self._space.embed(passages.terms), self._words.counts
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """Yield a document, an item, the word of the document at which the item would begin, and a cosine."""
+        vectors = self._space.embed(passages.terms)
         step = max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 1)
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self._vectors.T
             own, other = np.unravel_index(np.flatnonzero(cosines >= self._thresholds), cosines.shape)
-            items = self._passages.owners[other]
             origins = passages.starts[first + own] - self._passages.starts[other]
-            margins = PASSAGE_WORDS + sizes[items] // 4
-            columns = passages.owners[first + own], items, origins - margins, origins + sizes[items] + margins
-            yield from zip(*(values.tolist() for values in (*columns, cosines[own, other])))
+            columns = passages.owners[first + own], self._passages.owners[other], origins, cosines[own, other]
+            yield from zip(*(values.tolist() for values in columns))
 
-    def _check(self, item: int, words: list[int]) -> tuple[float, int, bool] | None:
-        """Return the overlap, the longest run and whether the answer is there, if these make a leak."""
+    def _check(self, item: int, words: list[int]) -> tuple[float, bool, bool] | None:
+        """Return the overlap, and whether the item is quoted and its answer there, if these make a leak."""
         rule, wanted = self._rule, self._words.of_text(item).tolist()
-        common, run = common_subsequence(wanted, words)
-        if common < rule.min_common_words and run < len(wanted):
+        common, run = common_subsequence(wanted, words, rule.excerpt_words)
+        quoted = run == min(rule.excerpt_words, len(wanted))
+        if common < rule.min_common_words and not quoted:
             return None
         answer = self._answers.of_text(item).tolist() or wanted[-rule.answer_words :]
         answered = any(word == answer[0] and words[at : at + len(answer)] == answer for at, word in enumerate(words))
         overlap = common / len(wanted)
-        leaked = overlap >= (rule.paraphrase_overlap if answered else rule.copy_overlap) or run >= rule.excerpt_words
-        return (overlap, run, answered) if leaked else None
+        leaked = quoted or overlap >= (rule.paraphrase_overlap if answered else rule.copy_overlap)
+        return (overlap, quoted, answered) if leaked else None

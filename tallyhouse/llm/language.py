@@ -39,20 +39,23 @@ def fit_language_model(
     """
     content = readable_text().cast("binary").alias("content")
     texts = labelled.select("lang", content).where(F.col("lang").isNotNull() & (F.length("content") > 0))
-    supply = texts.groupBy("lang").agg(F.sum(F.ceil(F.length("content") / WINDOW_BYTES))).take(MAX_LANGUAGES + 1)
+    texts, window_count = texts.withColumn("seed", F.xxhash64("content")), F.ceil(F.length("content") / WINDOW_BYTES)
+    supply = texts.groupBy("lang").agg(F.sum(window_count), F.min("seed")).take(MAX_LANGUAGES + 1)
     if len(supply) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     if not supply:
         return LanguageModel((), None)
-    languages, available = zip(*sorted(supply))
+    languages, available, first_seeds = zip(*sorted(supply))
 
     label = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
     chance = F.lit([max_windows / len(languages) / windows for windows in available])[label]
     starts = F.explode(F.sequence(F.lit(1), F.length("content"), F.lit(WINDOW_BYTES)))
+    # Copies are drawn together, so a language that consists of them could go without a window otherwise.
+    is_assured = F.col("seed").isin(*first_seeds) & (F.col("start") == 1)
     sample = (
-        texts.select("content", label.alias("label"), chance.alias("chance"), F.xxhash64("content").alias("seed"))
+        texts.select("content", label.alias("label"), chance.alias("chance"), "seed")
         .withColumn("start", starts)
-        .where(hash_fraction("seed", "start") < F.col("chance"))
+        .where((hash_fraction("seed", "start") < F.col("chance")) | is_assured)
         .select("label", F.substring("content", F.col("start"), WINDOW_BYTES).alias("window"))
         .distinct()
         .orderBy(F.xxhash64("window", "label"))

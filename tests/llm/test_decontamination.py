@@ -20,7 +20,7 @@ def test_bit_parallel_lengths_equal_the_full_table():
         for a, b in np.ndindex(len(item), len(words)):
             table[a + 1, b + 1] = max(table[a, b] + (item[a] == words[b]), table[a, b + 1], table[a + 1, b])
         run = difflib.SequenceMatcher(None, item, words, autojunk=False).find_longest_match().size
-        assert common_subsequence(item, words) == (table[-1, -1], run)
+        assert common_subsequence(item, words, 6) == (table[-1, -1], min(run, 6))
 
 
 def test_the_randomised_svd_captures_what_the_exact_one_does():
@@ -71,6 +71,14 @@ def test_a_loose_paraphrase_counts_only_with_the_answer():
     assert (row.doc_id, row.leaks[0].item_id, row.leaks[0].overlap, row.leaks[0].answer_found) == (0, 7, 0.65, True)
 
 
+def test_a_very_long_item_is_found_whole_and_in_part():
+    author = Author(5)
+    item = author.words(20_000)
+    docs = documents([" ".join(item), " ".join(item[9000:9200]), author.text(5000)])
+    checked = find_contamination(docs, frame("item_id long, text string", [(1, " ".join(item))])).collect()
+    assert {(row.doc_id, leak.overlap) for row in checked for leak in row.leaks} == {(0, 1.0), (1, 0.01)}
+
+
 def test_each_row_is_judged_by_its_own_whole_text():
     rows, docs = odd_rows(), odd_documents()
     items = [(1, rows[7][1]), (1, rows[7][1]), (None, rows[9][1]), (2, rows[11][1][-200:]), (3, None), (4, "12 34")]

@@ -63,3 +63,9 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(model):
     assert rows_of(identify_languages(docs, model).where("doc_id < 3"), "lang_pred", "score") == [("und", 0.0)] * 3
     assert rows_of(filter_languages(docs, model), "doc_id") == [(3,), (4,)]
     assert rows_of(filter_languages(docs, model, ["east"]), "doc_id") == [(4,)]
+
+
+def test_languages_that_consist_of_copies_are_learnt():
+    copies = frame("lang string, text string", [("north", "ka lo"), ("east", "ба ве")] * 500)
+    identified = identify_languages(copies.distinct(), fit_language_model(copies, max_windows=4, steps=20))
+    assert rows_of(identified, "lang", "lang_pred") == [("east", "east"), ("north", "north")]
