@@ -33,6 +33,7 @@ from tallyhouse.operators.reshape import union_all
 # Texts are cut into overlapping pieces. The address of a byte is its piece's number times this size, plus its offset.
 PIECE_BYTES = 1 << 16
 _HOME_BYTES = 1 << 12
+_POOL_BYTES = 1 << 8
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,13 @@ def _search(texts: DataFrame, step: _Pass) -> DataFrame:
     anchors = shared_postings(
         texts.drop("text_hash"), lambda rows: _post_anchors(rows, step), 2 * total // (step.choices + 1)
     )
-    around = anchors.select(
-        F.col("holder").alias("doc_id"),
-        _piece_of("tag").alias("piece"),
-        F.hash("first_holder", F.floor(F.col("first_tag") / _HOME_BYTES)).alias("home"),
-        (F.col("tag") - (step.choices - 1)).alias("start"),
-        (F.col("tag") + step.window).alias("end"),
-        ((F.col("holder") == F.col("first_holder")) & (F.col("tag") == F.col("first_tag"))).alias("leads"),
+    home = F.hash("first_holder", F.floor(F.col("first_tag") / _HOME_BYTES)).alias("home")
+    # Close anchors are pooled by an aggregate first, which leaves the sort a tenth of the rows.
+    around = anchors.groupBy(F.col("holder").alias("doc_id"), home, F.floor(F.col("tag") / _POOL_BYTES)).agg(
+        F.min(_piece_of("tag")).alias("piece"),
+        (F.min("tag") - (step.choices - 1)).alias("start"),
+        (F.max("tag") + step.window).alias("end"),
+        F.bool_or((F.col("holder") == F.col("first_holder")) & (F.col("tag") == F.col("first_tag"))).alias("leads"),
     )
     stretches = stage(_merge_ranges(around, ["doc_id", "piece", "home"], F.bool_or("leads").alias("leads")))
     orders = _assign_shards(stretches, step)
@@ -147,26 +148,29 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _judge_excerpts(rows: pa.RecordBatch, window: int) -> Columns:
-    data, offsets = flat_bytes(rows["content"])
+    """Find the earliest document of each window from a suffix array of the distinct excerpts."""
     doc_ids, text_hashes, addresses, split = numpy_columns(rows, "doc_id", "text_hash", "address", "split")
-    windows = np.diff(offsets) - window + 1
-    positions = ranges(offsets[:-1], windows)
-    order, agrees = sort_suffixes(data, positions, window)
-    holders, groups = np.repeat(doc_ids, np.diff(offsets))[order], np.flatnonzero(~agrees)
-    repeated = np.zeros(len(data), bool)
-    repeated[order] = holders > np.repeat(np.minimum.reduceat(holders, groups), np.diff(groups, append=len(order)))
-
-    owners = owners_of(windows)
-    firsts, counts = runs(owners, repeated[positions])
-    reported = repeated[positions[firsts]] | split[owners[firsts]]
-    starts, owners, sizes = positions[firsts[reported]], owners[firsts[reported]], counts[reported] + window - 1
-    in_doubt = np.where(repeated[starts], 0, sizes)
+    coded = rows["content"].dictionary_encode()
+    entries, (data, offsets) = coded.indices.to_numpy(), flat_bytes(coded.dictionary)
+    windows, first_holders = np.diff(offsets) - window + 1, np.full(len(coded.dictionary), doc_ids.max())
+    np.minimum.at(first_holders, entries, doc_ids)
+    order, agrees = sort_suffixes(data, ranges(offsets[:-1], windows), window)
+    holders, groups = np.repeat(first_holders, np.diff(offsets))[order], np.flatnonzero(~agrees)
+    earliest = np.zeros(len(data), np.int64)
+    earliest[order] = np.repeat(np.minimum.reduceat(holders, groups), np.diff(groups, append=len(order)))
+
+    owners, positions = owners_of(windows[entries]), ranges(offsets[entries], windows[entries])
+    repeated = doc_ids[owners] > earliest[positions]
+    firsts, counts = runs(owners, repeated)
+    reported = repeated[firsts] | split[owners[firsts]]
+    firsts, sizes = firsts[reported], counts[reported] + window - 1
+    owners, starts, in_doubt = owners[firsts], positions[firsts], np.where(repeated[firsts], 0, sizes)
     return {
         "doc_id": doc_ids[owners],
         "text_hash": text_hashes[owners],
-        "address": starts - offsets[owners] + addresses[owners],
+        "address": starts - offsets[entries[owners]] + addresses[owners],
         "size": sizes,
-        "repeated": repeated[starts],
+        "repeated": repeated[firsts],
         "content": binary_array(data[ranges(starts, in_doubt)], offsets_of(in_doubt)),
     }
 
