@@ -8,6 +8,7 @@ import math
 import string
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ _FEATURES = len(_CHARACTER_KINDS) + len(_REPEAT_LENGTHS) + 4
 _SCORE_BINS = 1024
 _SCORE_RANGE = 32
 _WEIGHT_DECAY = 1e-3
+_BOUND_RISK = 1e-6
+_MAX_COVERAGE = 0.95
+_UNTRUSTED = -1
 
 # Maps weights to a risk and its gradient.
 Risk = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -69,27 +73,25 @@ def fit_quality_model(
         return {"features": list_array(features.ravel(), np.arange(len(texts) + 1) * _FEATURES)}
 
     texts = spread(documents.select("doc_id", "text"))
-    measured = stage(with_computed(texts, readable_text(), measure, "features array<float>").drop("text"))
-    measured = measured.where(F.col("features")[0] > 0)
-    good = shuffle_join(measured, trusted.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    positives, unlabelled = (
-        _matrix(hash_sample(rows.select("features"), ["features"], max_sample).toArrow()["features"].combine_chunks())
-        for rows in (good, measured)
-    )
-    if not len(positives):
+    measured = with_computed(texts, readable_text(), measure, "features array<float>").drop("text")
+    marked = shuffle_join(measured, trusted.select("doc_id", F.lit(True).alias("good")).distinct(), ["doc_id"], "left")
+    own_fold = F.when(F.col("good"), F.pmod(F.hash("features"), F.lit(max(passes, 2)))).otherwise(_UNTRUSTED)
+    corpus = stage(marked.select("doc_id", "features", own_fold.alias("fold"))).where(F.col("features")[0] > 0)
+    positives, folds = _sample(corpus.where(F.col("fold") != _UNTRUSTED), max_sample)
+    unlabelled, _ = _sample(corpus, max_sample)
+    if not (len(positives) and len(unlabelled)):
         return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(2 * _FEATURES + 1), 0.5)
 
     model = QualityModel(positives.mean(axis=0), 3 * positives.std(axis=0) + 0.05, np.zeros(2 * _FEATURES + 1), 0.5)
     positives, unlabelled = model.inputs(positives), model.inputs(unlabelled)
-    # Positives that a model was fitted to outscore the others, so every third is spared for measuring the prior.
-    spared = positives[::3]
-    fitted = np.delete(positives, np.s_[::3], axis=0) if len(positives) > 1 else positives
-    model = _minimise_risk(model, fitted, lambda weights: _logistic_risk(unlabelled, weights, -1))
-    for remaining in reversed(range(passes)):
-        unlabelled_risk, histogram = _measure_corpus(measured.select("features"), model, unlabelled)
-        prior = estimate_prior(_score_histogram(spared @ model.weights), histogram)
-        model = _minimise_risk(replace(model, prior=prior), fitted if remaining else positives, unlabelled_risk)
-    return model
+    unlabelled_risk, estimates = partial(_logistic_risk, unlabelled, label=-1), []
+    # Positives that a model was fitted to outscore the others, so each pass spares some for measuring the prior.
+    for fold in np.unique(folds)[:passes] if np.ptp(folds) else ():
+        model = _minimise_risk(model, positives[folds != fold], unlabelled_risk)
+        unlabelled_risk, histograms = _measure_corpus(corpus.drop("doc_id"), model, unlabelled, fold)
+        estimates.append(estimate_prior(*histograms))
+        model = replace(model, prior=float(np.mean(estimates)))
+    return _minimise_risk(model, positives, unlabelled_risk)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -139,8 +141,10 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     # On average, k / (n + 1) of all positives reach the k-th best of n.
     positive = np.cumsum(positive_counts[::-1]) / (positive_counts.sum() + 1)
     unlabelled = np.cumsum(unlabelled_counts[::-1]) / unlabelled_counts.sum()
-    margin = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (positive_counts, unlabelled_counts))
-    positive, unlabelled = positive[positive > 0], unlabelled[positive > 0]
+    margin = sum(math.sqrt(-math.log(_BOUND_RISK) / (2 * each.sum())) for each in (positive_counts, unlabelled_counts))
+    # The last few positives may be outliers that lie among the negatives.
+    usable = (positive > 0) & (positive <= max(_MAX_COVERAGE, positive[positive > 0].min()))
+    positive, unlabelled = positive[usable], unlabelled[usable]
     best = np.argmin((unlabelled + margin) / positive)
     return float(min(unlabelled[best] / positive[best], 1))
 
@@ -162,23 +166,28 @@ def _minimise_risk(model: QualityModel, positives: np.ndarray, unlabelled_risk:
     return replace(model, weights=weights)
 
 
-def _measure_corpus(corpus: DataFrame, model: QualityModel, sample: np.ndarray) -> tuple[Risk, np.ndarray]:
-    """Return the corpus's risk of being called bad, exact to first order at the model's weights, and its scores."""
+def _measure_corpus(corpus: DataFrame, model: QualityModel, sample: np.ndarray, fold: int) -> tuple[Risk, np.ndarray]:
+    """Return the corpus's risk of being called bad, exact to first order at the model's weights.
+
+    With it come the histograms of the scores of one fold of all trusted documents, and of all documents.
+    """
 
     def summarise(chunk: pa.RecordBatch) -> np.ndarray:
         inputs = model.inputs(_matrix(chunk["features"]))
+        logits, spared = inputs @ model.weights, chunk["fold"].to_numpy() == fold
         risk_sums = np.append(*_logistic_risk(inputs, model.weights, -1)) * len(inputs)
-        return np.concatenate([_score_histogram(inputs @ model.weights), risk_sums])
+        return np.concatenate([_score_histogram(logits[spared]), _score_histogram(logits), risk_sums])
 
-    histogram, sums = np.split(sum_arrays(corpus, summarise, _SCORE_BINS + 1 + len(model.weights)), [_SCORE_BINS])
+    totals = sum_arrays(corpus, summarise, 2 * _SCORE_BINS + 1 + len(model.weights))
+    histograms, sums = totals[: 2 * _SCORE_BINS].reshape(2, -1), totals[2 * _SCORE_BINS :]
     # Rounding keeps the order in which tasks finish out of the model.
-    error = np.round(sums / histogram.sum() - np.append(*_logistic_risk(sample, model.weights, -1)), 8)
+    error = np.round(sums / histograms[1].sum() - np.append(*_logistic_risk(sample, model.weights, -1)), 8)
 
     def corrected(weights: np.ndarray) -> tuple[float, np.ndarray]:
         risk, gradient = _logistic_risk(sample, weights, -1)
         return risk + error[0] + error[1:] @ (weights - model.weights), gradient + error[1:]
 
-    return corrected, histogram
+    return corrected, histograms
 
 
 def _logistic_risk(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
@@ -194,5 +203,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits.clip(-700, 700)))
 
 
+def _sample(corpus: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return features and folds. They are drawn by id, to take copies one by one, but not ordered by it."""
+    drawn = hash_sample(corpus, ["doc_id", "features"], size).withColumn("rank", F.xxhash64("features"))
+    drawn = drawn.toArrow().sort_by("rank")
+    return _matrix(drawn["features"].combine_chunks()), drawn["fold"].to_numpy()
+
+
 def _matrix(features: pa.ListArray) -> np.ndarray:
     return flat_values(features)[0].reshape(-1, _FEATURES).astype(np.float64)
