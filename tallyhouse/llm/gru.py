@@ -4,7 +4,7 @@ Gates and candidates squash with ``x / (1 + |x|)``, which numpy evaluates five t
 Arrays are laid out as time, gate, direction, window, unit, leaving out the axes that they lack.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,14 +43,14 @@ class BiGru(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Return the probability of each class, at each time, in each row of ``windows``."""
-        return self._read_out(np.stack([step.state for step in self._unroll(_both_ways(windows))], axis=1))
+        return self._read_out(self._unroll(_both_ways(windows)))
 
     def loss_and_gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, "BiGru"]:
         """Backpropagate through time the mean cross-entropy of all bytes against their window's label."""
         symbols = _both_ways(windows)
         steps = list(self._unroll(symbols))
         states = np.stack([step.state for step in steps], axis=1)
-        probabilities = self._read_out(states)
+        probabilities = self._read_out(steps)
         counted = (windows.T != PADDING).astype(states.dtype)
         counted /= counted.sum()
         wanted = np.arange(len(self.bias))[:, None, None] == labels
@@ -98,9 +98,9 @@ class BiGru(NamedTuple):
             state = state + gates[_UPDATE] * (candidate - state)
             yield _Step(recurrent, gates, candidate, state)
 
-    def _read_out(self, states: np.ndarray) -> np.ndarray:
-        _, times, windows, units = states.shape
-        forward, backward = (self.readout @ states.reshape(2, -1, units).swapaxes(1, 2)).reshape(2, -1, times, windows)
+    def _read_out(self, steps: Iterable[_Step]) -> np.ndarray:
+        # Each state is read while it is still in the cache, and need not be kept.
+        forward, backward = np.stack([self.readout @ step.state.swapaxes(1, 2) for step in steps], axis=2)
         logits = forward + backward[:, ::-1] + self.bias[:, None, None]
         odds = np.exp(logits - logits.max(axis=0))
         return odds / odds.sum(axis=0)
