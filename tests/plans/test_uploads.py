@@ -212,6 +212,15 @@ def test_a_folder_gives_what_a_table_of_the_same_files_gives(spark, tmp_path, mo
         assert_same_table(found, expected)
 
 
+@pytest.mark.parametrize("names", [[], ["empty.csv"], ["a#b?c.csv", "day=1/x\\y;.csv", "_${x} %41.csv"]], ids=len)
+def test_a_folder_with_few_or_oddly_named_files(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("" if name == "empty.csv" else "a\n1\n")
+    found = rows_of(columns.file_inventory(Uploads.from_folder(spark, str(tmp_path)).chunks()), "file_name", "n_rows")
+    assert found == sorted((name.rpartition("/")[2], int(name != "empty.csv")) for name in names)
+
+
 def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(b"note;n\n" + b"".join(b'"a\n;b\n";%d\n' % n for n in range(1, 60_001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
