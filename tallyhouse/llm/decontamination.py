@@ -52,10 +52,10 @@ _ITEM_OVERHEAD_BYTES = 64
 class LeakRule:
     """When a stretch of a document gives an item away. ``overlap`` is the share of the item's words found in order.
 
-    A leak has an overlap of ``copy_overlap``, or has ``quoted`` ``excerpt_words`` of the item in a row, or an overlap
-    of ``paraphrase_overlap`` together with the answer. An item without an ``answer`` ends in it: its last
-    ``answer_words`` words stand in. Fewer than ``min_common_words`` count only if they are the whole item, unbroken,
-    and an item under ``min_item_words`` is too short to be told from chance.
+    A leak has an overlap of ``copy_overlap``, or one of ``paraphrase_overlap`` together with the answer, or it quotes
+    ``excerpt_words`` of the item in a row. If an item has no ``answer``, its last ``answer_words`` words stand in.
+    Fewer than ``min_common_words`` count only if they are the whole item, unbroken, and an item under
+    ``min_item_words`` is too short to be told from chance.
 
     Passages from ``min_cosine`` on are checked. The latent space has ``rank`` dimensions and is fitted on all passages
     of the benchmark and one each from at most ``max_sampled_documents``. The benchmark is searched in blocks of about
