@@ -1,6 +1,6 @@
 """The churn reports over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
@@ -23,10 +23,9 @@ NUMERIC_ATTRIBUTES = "credit_score age tenure balance num_of_products is_active_
 def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn overall and by gender, country, activity and products, from a CSV export of the customers."""
     customers, export = load(spark, data_dir, "churn"), new_folder(spark, "customer-export")
-    line_breaks = Observation()
-    has_break = F.concat_ws("", "geography", "gender").rlike(r"[\r\n]")
-    sink_csv(customers.observe(line_breaks, F.count_if(has_break).alias("rows")), export)
-    return segments.run_churn_report(spark, export, multiline=line_breaks.get["rows"] > 0)
+    sink_csv(customers, export)
+    with_line_breaks = customers.where(F.concat_ws("", "geography", "gender").rlike(r"[\r\n]"))
+    return segments.run_churn_report(spark, export, multiline=not with_line_breaks.isEmpty())
 
 
 def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

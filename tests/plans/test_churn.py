@@ -59,3 +59,8 @@ def test_a_single_class_and_unseen_values_still_give_a_risk():
     stayed = frame(SCHEMAS["churn"], [(at, 700, "France", "Male", 30, 1, 0.0, 1, 1, 5e4, 0) for at in range(50)])
     stranger = frame(SCHEMAS["churn"], [(99, -(2**31), "Atlantis", None, None, 99, math.inf, 1, 1, math.nan, None)])
     assert 0 <= score_customers(stranger, fit_risk_model(stayed)).first().risk < 0.5
+
+
+def test_the_report_leaves_the_session_usable_for_the_model(spark, awkward_tables):
+    queries.churn_report(spark, awkward_tables)
+    assert queries.churn_risk_model(spark, awkward_tables).collect()
