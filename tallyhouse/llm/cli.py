@@ -59,7 +59,7 @@ def near_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
 @COMMANDS.add(
     _DOCUMENTS,
     option("--max-edits", "most edits between repeats", type=int, default=LineRule.max_edits),
-    option("--min-chars", "shorter lines always stay", type=int, default=LineRule.min_chars),
+    option("--min-chars", "shorter lines go only as exact repeats", type=int, default=LineRule.min_chars),
 )
 def repeated_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove the lines that repeat an earlier one."""

@@ -38,7 +38,10 @@ _PAIRS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class LineRule:
-    """Which lines are repeats. Those under ``min_chars`` characters, such as blank ones, always stay."""
+    """Which lines are repeats: exact copies of any length, and near ones where both lines have ``min_chars`` or more.
+
+    In shorter lines a few edits make another line, as from "Yes" to "Yet". Blank lines are layout, and always stay.
+    """
 
     max_edits: int = 2
     min_chars: int = 20
@@ -50,7 +53,7 @@ class LineRule:
 
 
 def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """Remove from ``text`` each line within ``max_edits`` character edits of an earlier line, removed or not.
+    """Remove from ``text`` each line that by ``rule`` repeats an earlier line, removed or not.
 
     Lines lie between line feeds and are ordered by ``doc_id``, null first, then by their place in the text. Adds
     ``n_lines`` before removal, the zero-based ``removed_lines``, and how many of them were ``n_exact`` and ``n_near``
@@ -61,13 +64,13 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     lines = lines.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     # Two seeds make a 128-bit digest, which stands for the line when looking for exact repeats.
     digest = {"member": F.xxhash64("line"), "checksum": F.xxhash64(F.lit(1), "line")}
-    lines = lines.where(F.length("line") >= rule.min_chars).withColumns(digest)
+    lines = lines.where(~_is_blank("line")).withColumns({**digest, "is_long": F.length("line") >= rule.min_chars})
 
     places = stage(lines.drop("line"))
     repeated = stage(_distinct_lines(places).where(F.col("copies") > 1))
     exact = salted_join(places, repeated, _DIGEST, hot=HotKeys.from_sizes(repeated, _DIGEST, "copies"))
     exact = exact.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-    near = _near_repeats(_candidates(lines, places, rule), rule)
+    near = _near_repeats(_candidates(lines.where("is_long"), places.where("is_long"), rule), rule)
     removals = stage(exact.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False))))
     return with_findings(documents, removals, _without_lines)
 
@@ -77,13 +80,17 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
 
     A document goes if that leaves only white space of it.
     """
-    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
+    emptied = (F.size("removed_lines") > 0) & _is_blank("text")
     kept = beside_own_columns(documents, lambda rows: dedup_lines(rows, rule).where(~emptied))
     if "n_chars" not in kept.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
 
 
+def _is_blank(name: str) -> Column:
+    return ~F.col(name).rlike(r"\S")
+
+
 def _distinct_lines(places: DataFrame) -> DataFrame:
     return places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
 

@@ -37,13 +37,14 @@ def dedup_by_brute_force(texts, rule):
         kept, exact, near = [], 0, 0
         for line in text.split("\n"):
             rivals = (other for other in earlier if abs(len(other) - len(line)) <= rule.max_edits)
+            rivals = (other for other in rivals if len(other) >= rule.min_chars)
             if line in earlier:
                 exact += 1
             elif len(line) >= rule.min_chars and any(is_near(line, other, rule.max_edits) for other in rivals):
                 near += 1
             else:
                 kept.append(line)
-            if len(line) >= rule.min_chars:
+            if line.strip():
                 earlier.add(line)
         yield doc_id, "\n".join(kept), exact, near
 
@@ -94,6 +95,21 @@ def test_very_long_lines_are_compared_to_their_ends():
     assert rows_of(cleaned, "doc_id", "n_lines", "removed_lines") == [(0, 1, []), (1, 1, [0]), (2, 1, []), (3, 0, [])]
 
 
+def test_short_lines_go_as_exact_repeats_and_blank_ones_stay():
+    # The page texts are made up for this test.
+    texts = ["Read more\n\nYes\n \t\n*\n*", "Yet\n\nRead more\n \t\nPrivacy Policy", "Privacy Policy\nNo\nRead more"]
+    assert rows_of(dedup_lines(documents(texts)), "doc_id", "text", "removed_lines", "n_exact", "n_near") == [
+        (0, "Read more\n\nYes\n \t\n*", [5], 1, 0),
+        (1, "Yet\n\n \t\nPrivacy Policy", [2], 1, 0),
+        (2, "No", [0, 2], 2, 0),
+    ]
+
+
+def test_a_full_copy_leaves_no_stub_of_its_short_lines():
+    text = f"A title\n\n{Author(5).text(30)}\nThe end"
+    assert rows_of(drop_repeated_lines(documents([text, text]))) == [(0, text)]
+
+
 def test_emptied_documents_go_and_lengths_are_updated():
     line = "A line that is long enough"
     rows = [(1, line, 26), (1, line, 26), (2, f"{line}!\n", 28), (3, f"ok\n{line}", 29), (4, "", 0), (5, None, None)]
