@@ -1,6 +1,7 @@
 """Finding documents that hold a benchmark item, word for word or paraphrased.
 
-Every passage of every document is compared by cosine with the benchmark's passages in a latent semantic space. The
+Every passage of every document is compared by cosine with the benchmark's passages in a latent semantic space. A short
+quote fills too little of a passage to be sure to show there, so every run of words is also looked up by its hash. The
 words around each candidate are then checked against the whole item: by their longest common subsequence, by their
 longest common run, and for the item's answer. The benchmark goes to the documents, which are not shuffled for this.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import list_array, runs
+from tallyhouse.llm.common.arrays import list_array, owners_of, positions_in, ranges, runs, slices_by_weight
 from tallyhouse.llm.common.frames import (
     document_identity,
     hash_fraction,
@@ -24,10 +25,12 @@ from tallyhouse.llm.common.frames import (
     stage,
     with_findings,
 )
+from tallyhouse.llm.common.hashing import PrefixHashes
 from tallyhouse.llm.common.tasks import Columns, map_chunks
-from tallyhouse.llm.common.words import split_words
+from tallyhouse.llm.common.words import Words, split_words
 from tallyhouse.llm.latent import (
     PASSAGE_WORDS,
+    STRIDE,
     LatentSpace,
     Passages,
     cut_passages,
@@ -44,6 +47,7 @@ _LEAK_FIELDS = {
     "answer_found": "boolean",
 }
 _COSINES_AT_ONCE = 1 << 18
+_QUOTES_AT_ONCE = 1 << 13
 _PASSAGES_PER_TASK = 8192
 _ITEM_OVERHEAD_BYTES = 64
 
@@ -57,9 +61,9 @@ class LeakRule:
     Fewer than ``min_common_words`` count only if they are the whole item, unbroken, and an item under
     ``min_item_words`` is too short to be told from chance.
 
-    Passages from ``min_cosine`` on are checked. The latent space has ``rank`` dimensions and is fitted on all passages
-    of the benchmark and one each from at most ``max_sampled_documents``. The benchmark is searched in blocks of about
-    ``block_bytes``, with one scan of the corpus for each.
+    Every quote is checked, and other passages from ``min_cosine`` on. The latent space has ``rank`` dimensions and is
+    fitted on all passages of the benchmark and one each from at most ``max_sampled_documents``. The benchmark is
+    searched in blocks of about ``block_bytes``, with one scan of the corpus for each.
     """
 
     copy_overlap: float = 0.75
@@ -151,6 +155,45 @@ def _fit_space(texts: DataFrame, items: DataFrame, rule: LeakRule) -> LatentSpac
     return randomised_svd(matrix, inverse_frequencies(texts.select("text").union(items.select("text"))), rule.rank)
 
 
+def _passages_at(passages: Passages, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Return for each text and word the passage that holds at least a stride of words from there, or the text's end."""
+    first, end = np.searchsorted(passages.owners, texts), np.searchsorted(passages.owners, texts, "right")
+    return np.minimum(first + starts // STRIDE, end - 1)
+
+
+class _QuoteIndex:
+    """The hash of every run of ``excerpt_words`` in some items, and of each shorter item as a whole."""
+
+    def __init__(self, words: Words, rule: LeakRule):
+        sizes, hashes = words.counts, PrefixHashes(words.hashes)
+        lengths = np.minimum(sizes, rule.excerpt_words)
+        counts = np.where(sizes >= max(rule.min_item_words, 1), sizes - lengths + 1, 0)
+        items, at = owners_of(counts), ranges(words.offsets[:-1], counts)
+        keys = hashes.of(at, lengths[items])
+        # One place of a run in an item proves the quote, and keeps the work on repetitive texts linear.
+        order = np.argsort(keys, kind="stable")
+        order = order[runs(keys[order], items[order])[0]]
+        self._keys, self._items, self._starts = keys[order], items[order], ranges(0, counts)[order]
+        self._lengths = np.unique(lengths[items]).tolist()
+        self._shortest = min(self._lengths, default=rule.excerpt_words)
+        self._openings = np.unique(hashes.of(at, self._shortest))
+
+    def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield batches of quotes: their texts and first words there, and their items and first words there."""
+        hashes, counts = PrefixHashes(words.hashes), np.maximum(words.counts - self._shortest + 1, 0)
+        texts, at = owners_of(counts), ranges(words.offsets[:-1], counts)
+        # Only the few places that open like a quote are tried at each length.
+        opened = np.flatnonzero(positions_in(self._openings, hashes.of(at, self._shortest)) >= 0)
+        for length in self._lengths:
+            fitting = opened[at[opened] + length <= words.offsets[texts[opened] + 1]]
+            keys = hashes.of(at[fitting], length)
+            firsts = np.searchsorted(self._keys, keys)
+            hits = np.searchsorted(self._keys, keys, "right") - firsts
+            for part in slices_by_weight(hits, _QUOTES_AT_ONCE):
+                own, other = np.repeat(fitting[part], hits[part]), ranges(firsts[part], hits[part])
+                yield texts[own], at[own] - words.offsets[texts[own]], self._items[other], self._starts[other]
+
+
 class _BenchmarkIndex:
     """One block of the benchmark, ready to be searched for in chunks of documents."""
 
@@ -158,7 +201,7 @@ class _BenchmarkIndex:
         self._space, self._rule = space, rule
         self._ids = items["item_id"].to_pylist()
         self._words, self._answers = (split_words(items[name].combine_chunks()) for name in ("text", "answer"))
-        self._passages = cut_passages(self._words)
+        self._passages, self._quotes = cut_passages(self._words), _QuoteIndex(self._words, rule)
         vectors = space.embed(self._passages.terms)
         # The space keeps only part of each passage. Dividing by that part gives an exact copy a cosine of 1 again.
         self._vectors = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
@@ -171,7 +214,7 @@ class _BenchmarkIndex:
         """Return the strongest leak of each item in each document."""
         words, sizes, places, strongest = split_words(documents["text"]), self._words.counts.tolist(), {}, {}
         # The many passages of a long item point to nearly the same place, which is checked once.
-        for row, item, origin, cosine in self._candidates(cut_passages(words)):
+        for row, item, origin, cosine in self._candidates(words):
             place = row, item, origin // (1 + sizes[item] // 8)
             places[place] = max(places.get(place, ()), (cosine, origin))
         for (row, item, _), (cosine, origin) in places.items():
@@ -184,8 +227,9 @@ class _BenchmarkIndex:
         fields = {name: [leak[index] for leak in leaks] for index, name in enumerate(_LEAK_FIELDS)}
         return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], **fields}
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """Yield a document, an item, the word of the document at which the item would begin, and a cosine."""
+        passages = cut_passages(words)
         vectors = self._space.embed(passages.terms)
         step = max(_COSINES_AT_ONCE // max(len(self._vectors), 1), 1)
         for first in range(0, len(vectors), step):
@@ -194,6 +238,10 @@ class _BenchmarkIndex:
             origins = passages.starts[first + own] - self._passages.starts[other]
             columns = passages.owners[first + own], self._passages.owners[other], origins, cosines[own, other]
             yield from zip(*(values.tolist() for values in columns))
+        for rows, starts, items, item_starts in self._quotes.find(words):
+            own, other = _passages_at(passages, rows, starts), _passages_at(self._passages, items, item_starts)
+            columns = rows, items, starts - item_starts, np.vecdot(vectors[own], self._vectors[other])
+            yield from zip(*(values.tolist() for values in columns))
 
     def _check(self, item: int, words: list[int]) -> tuple[float, bool, bool] | None:
         """Return the overlap, and whether the item is quoted and its answer there, if these make a leak."""

@@ -61,6 +61,29 @@ def test_planted_items_are_found_and_nothing_else(rule):
     assert len(found) >= 0.97 * 300
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(rank=32, block_bytes=30_000)], ids=["default", "cramped"])
+def test_every_quote_of_13_to_16_words_is_found_and_none_of_12(rule):
+    author = Author(6)
+    items = [author.words(author.pick.randrange(40, 90)) for _ in range(300)]
+    starts = [author.pick.randrange(5, len(item) - 20) for item in items]
+    quotes = [" ".join(items[at][start : start + 12 + at % 5]) for at, start in enumerate(starts)]
+    docs = documents([f"{author.text(at % 47)} x {quote} x {author.text(at % 61)}" for at, quote in enumerate(quotes)])
+    benchmark = frame("item_id long, text string", list(enumerate(map(" ".join, items))))
+    checked = find_contamination(docs, benchmark, rule).collect()
+    found = {(row.doc_id, leak.item_id, leak.quoted) for row in checked for leak in row.leaks}
+    assert found == {(at, at, True) for at in range(300) if at % 5}
+
+
+def test_quotes_are_found_whatever_their_cosine():
+    author = Author(7)
+    shared, short, tiny, chant = author.text(13), author.text(5), author.text(4), "la " * 3000
+    items = [f"a {shared} {author.text(30)}", f"{author.text(30)} {shared} b", short, tiny, chant]
+    texts = [f"{author.text(70)} {shared}", f"{short} {author.text(70)}", tiny, f"{author.text(20)} {'la ' * 13}x"]
+    benchmark = frame("item_id long, text string", list(enumerate(items)))
+    checked = find_contamination(documents(texts), benchmark, LeakRule(min_cosine=0.99)).collect()
+    assert {(row.doc_id, leak.item_id) for row in checked for leak in row.leaks} == {(0, 0), (0, 1), (1, 2), (3, 4)}
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer():
     author = Author(4)
     question = author.words(40)
