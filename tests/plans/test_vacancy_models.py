@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +10,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.vacancies import queries
+from tallyhouse.plans.vacancies.recommendations import similar_vacancies
 from tallyhouse.plans.vacancies.salaries import salary_midpoint
 from tallyhouse.sources.tables import load
-from tests.support import arrow_table, assert_same_table, rows_of
+from tests.support import arrow_table, assert_same_table, frame, plan_of, rows_of
 
 
 def read_rows(data_dir, table):
@@ -65,6 +67,39 @@ def test_recommendations_are_complete_exactly_scored_and_nearly_the_best(spark,
     assert near_best >= 0.95 * len(found)
 
 
+def one_market(vacancies):
+    """Put vacancies, given as id and skills, into a single area and industry."""
+    rows = [(own, 1, 1, "\t".join(skills)) for own, skills in vacancies]
+    bridge = frame("employer_id long, industry_id long", [(1, 1)])
+    return frame("id long, area_id long, employer_id long, key_skills string", rows), bridge
+
+
+def test_recommendations_are_the_best_neighbours_of_all_lists_even_if_rows_repeat(any_group_size):
+    pick, names, k = random.Random(1), "abcdefghijklmn", 3
+    vacancies = [(own, frozenset(pick.sample(names, pick.choice([1, 2, 4, 10, 11])))) for own in range(-30, 60)]
+    vacancies += vacancies[:20] * 2
+    triples = frame("skill string, shuffle int, other string", list(itertools.product(names, (1, 2), names)))
+    hashed = F.hash(F.xxhash64("other"), F.xxhash64("skill"), F.lit(1).cast("long"), "shuffle")
+    order, rated = {row[:3]: row[3] for row in rows_of(triples.select("*", hashed))}, defaultdict(set)
+    for skill, shuffle in itertools.product(names, (1, 2)):
+        listed = [vacancy for vacancy in vacancies if skill in vacancy[1]]
+        listed.sort(key=lambda vacancy: (sorted(order[skill, shuffle, name] for name in vacancy[1]), vacancy[0]))
+        for at, (own, first) in enumerate(listed):
+            for other, second in listed[max(at - k, 0) : at + k + 1]:
+                if other != own:
+                    rated[own].add((-len(first & second) / len(first | second), other))
+    best = ((own, *place) for own in sorted(rated) for place in enumerate(sorted(rated[own])[:k], 1))
+    expected = [(own, position, other, -unlikeness) for own, position, (unlikeness, other) in best]
+    assert rows_of(similar_vacancies(*one_market(vacancies), k)) == expected
+
+
+def test_neighbours_are_not_gathered_into_objects_and_each_pair_is_rated_once():
+    plan = plan_of(similar_vacancies(*one_market([(1, "ab"), (2, "bc")]), k=2))
+    assert "collect_list" not in plan
+    assert plan.count("array_union") == 2
+    assert plan.count("Exchange") == 2
+
+
 def test_every_other_vacancy_gets_a_positive_estimate(spark, data_dir):
     vacancies = load(spark, data_dir, "vacancies").select("id", salary_midpoint().alias("salary")).toPandas()
     others = vacancies[~((vacancies.salary > 0) & (vacancies.id % 5 != 0))]
