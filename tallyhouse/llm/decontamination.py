@@ -15,16 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import list_array, owners_of, positions_in, ranges, runs, slices_by_weight
-from tallyhouse.llm.common.frames import (
-    document_identity,
-    hash_fraction,
-    keep_rows,
-    readable_text,
-    spread,
-    stage,
-    with_findings,
-)
+from tallyhouse.llm.common.arrays import owners_of, positions_in, ranges, runs, slices_by_weight
+from tallyhouse.llm.common.frames import document_identity, keep_rows, readable_text, spread, stage, with_findings
 from tallyhouse.llm.common.hashing import PrefixHashes
 from tallyhouse.llm.common.tasks import Columns, map_chunks
 from tallyhouse.llm.common.words import Words, split_words
@@ -35,7 +27,9 @@ from tallyhouse.llm.latent import (
     Passages,
     cut_passages,
     inverse_frequencies,
+    passage_terms,
     randomised_svd,
+    text_terms,
 )
 from tallyhouse.operators.reshape import union_all
 
@@ -48,7 +42,8 @@ _LEAK_FIELDS = {
 }
 _COSINES_AT_ONCE = 1 << 18
 _QUOTES_AT_ONCE = 1 << 13
-_PASSAGES_PER_TASK = 8192
+_MIN_TERMS_PER_TASK = 1 << 18
+_MAX_TERMS_PER_TASK = 1 << 23
 _ITEM_OVERHEAD_BYTES = 64
 
 
@@ -62,8 +57,8 @@ class LeakRule:
     ``min_item_words`` is too short to be told from chance.
 
     Every quote is checked, and other passages from ``min_cosine`` on. The latent space has ``rank`` dimensions and is
-    fitted on all passages of the benchmark and one each from at most ``max_sampled_documents``. The benchmark is
-    searched in blocks of about ``block_bytes``, with one scan of the corpus for each.
+    fitted on all passages of the benchmark and the whole text of every document. The benchmark is searched in blocks
+    of about ``block_bytes``, with one scan of the corpus for each.
     """
 
     copy_overlap: float = 0.75
@@ -74,7 +69,6 @@ class LeakRule:
     min_item_words: int = 5
     min_cosine: float = 0.3
     rank: int = 128
-    max_sampled_documents: int = 4096
     block_bytes: int = 4 << 20
 
 
@@ -129,30 +123,22 @@ def common_subsequence(item: list[int], words: list[int], max_run: int) -> tuple
 
 
 def _fit_space(texts: DataFrame, items: DataFrame, rule: LeakRule) -> LatentSpace | None:
-    """Fit the latent space, in which the sampled corpus weighs as much as the benchmark. None if that has no words."""
-
-    def passages(rows: DataFrame, one_per_text: bool) -> DataFrame:
-        def cut(chunk: pa.RecordBatch) -> Columns:
-            terms, owners, _ = cut_passages(split_words(chunk["text"]))
-            if one_per_text:
-                firsts, counts = runs(owners)
-                terms = terms[firsts + counts // 2]
-            return {"terms": list_array(terms.ravel(), np.arange(len(terms) + 1) * PASSAGE_WORDS)}
-
-        return map_chunks(rows.select("text"), cut, "terms array<int>")
-
-    of_items = stage(passages(items, one_per_text=False))
-    count, documents = of_items.count(), max(texts.count(), 1)
+    """Fit the latent space, in which the whole corpus weighs as much as the benchmark. None if that has no words."""
+    of_items = stage(passage_terms(items))
+    count = of_items.count()
     if not count:
         return None
-    sampled = texts.where(hash_fraction("text_hash") < rule.max_sampled_documents / documents)
-    sampled = passages(sampled, one_per_text=True).distinct().orderBy(F.hash("terms")).limit(rule.max_sampled_documents)
-    weight = min(1.0, math.sqrt(count / max(min(rule.max_sampled_documents, documents), 1)))
+    of_texts = stage(text_terms(texts))
+    documents, terms = of_texts.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    weight = min(1.0, math.sqrt(count / max(documents, 1)))
     matrix = union_all(
-        rows.withColumn("weight", F.lit(factor).cast("float")) for rows, factor in ((of_items, 1), (sampled, weight))
+        rows.withColumn("weight", F.lit(factor).cast("float")) for rows, factor in ((of_items, 1), (of_texts, weight))
     )
-    matrix = stage(matrix.repartition(math.ceil((count + rule.max_sampled_documents) / _PASSAGES_PER_TASK)))
-    return randomised_svd(matrix, inverse_frequencies(texts.select("text").union(items.select("text"))), rule.rank)
+    # Each task sends a product of some megabytes, however few terms it has, so small partitions are merged.
+    total, cores = count * PASSAGE_WORDS + (terms or 0), texts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(total / _MIN_TERMS_PER_TASK), cores * math.ceil(total / cores / _MAX_TERMS_PER_TASK))
+    idf = inverse_frequencies(texts.select("text").union(items.select("text")))
+    return randomised_svd(matrix.coalesce(tasks), idf, rule.rank)
 
 
 def _passages_at(passages: Passages, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 Words are hashed to ``TERMS`` terms. A passage is a row of ``PASSAGE_WORDS`` terms, in which ``NO_TERM`` stands for
 a repeat or a missing word, and its vector has the inverse passage frequency of each term that it holds.
+So has that of a whole text.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.common.arrays import flat_values, owners_of, ranges, runs, stable_order
-from tallyhouse.llm.common.tasks import sum_arrays
+from tallyhouse.llm.common.arrays import flat_values, list_array, offsets_of, owners_of, ranges, runs, stable_order
+from tallyhouse.llm.common.tasks import Columns, map_chunks, sum_arrays
 from tallyhouse.llm.common.words import Words, split_words
 
 PASSAGE_WORDS = 32
@@ -40,12 +41,7 @@ class LatentSpace:
 
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """Project the unit TF-IDF vectors of passages. Inner products of the results approximate their cosines."""
-        weighted = self.basis * self.idf[:, None]
-        vectors = np.zeros((len(terms), self.basis.shape[1]), np.float32)
-        for start in range(0, len(terms), _ROWS_AT_ONCE):
-            part = vectors[start : start + _ROWS_AT_ONCE]
-            for column in terms[start : start + _ROWS_AT_ONCE].T:
-                part += weighted.take(column, axis=0)
+        vectors = _sum_rows(self.basis * self.idf[:, None], terms)
         vectors /= self.norms(terms)[:, None]
         return vectors
 
@@ -60,7 +56,7 @@ def cut_passages(words: Words) -> Passages:
     counts = np.where(sizes > 0, 1 - (-np.maximum(sizes - PASSAGE_WORDS, 0) // STRIDE), 0)
     owners = owners_of(counts)
     starts = np.minimum(ranges(0, counts) * STRIDE, np.maximum(sizes - PASSAGE_WORDS, 0)[owners])
-    hashed = np.pad((words.hashes & np.uint64(TERMS - 1)).astype(np.int32), (0, PASSAGE_WORDS))
+    hashed = np.pad(_terms_of(words), (0, PASSAGE_WORDS))
     terms = sliding_window_view(hashed, PASSAGE_WORDS)[words.offsets[owners] + starts]
     terms[np.arange(PASSAGE_WORDS) >= sizes[owners][:, None]] = NO_TERM
     terms.sort(axis=1)
@@ -68,6 +64,28 @@ def cut_passages(words: Words) -> Passages:
     return Passages(terms, owners, starts)
 
 
+def passage_terms(texts: DataFrame) -> DataFrame:
+    """Return the ``terms`` of each passage of the column ``text``."""
+
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        terms = cut_passages(split_words(chunk["text"])).terms
+        return {"terms": list_array(terms.ravel().astype(np.int16), np.arange(len(terms) + 1) * PASSAGE_WORDS)}
+
+    return map_chunks(texts.select("text"), cut, "terms array<smallint>")
+
+
+def text_terms(texts: DataFrame) -> DataFrame:
+    """Return the distinct ``terms`` of each whole ``text`` that has words."""
+
+    def gather(chunk: pa.RecordBatch) -> Columns:
+        words = split_words(chunk["text"])
+        held = np.sort(owners_of(words.counts) * TERMS + _terms_of(words))
+        held = held[runs(held)[0]]
+        return {"terms": list_array((held & TERMS - 1).astype(np.int16), offsets_of(runs(held // TERMS)[1]))}
+
+    return map_chunks(texts.select("text"), gather, "terms array<smallint>")
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """Return each term's smoothed inverse frequency among all passages of the column ``text``."""
 
@@ -79,39 +97,63 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.append(np.log((counts[-1] + 2) / (counts[:-1] + 1)), 0).astype(np.float32)
 
 
-def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> LatentSpace:
+def randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> LatentSpace:
     """Find the top right singular vectors of the matrix ``A`` of unit TF-IDF rows, each scaled by its ``weight``.
 
     Each pass computes ``A.T @ A @ Q`` where the ``terms`` lie, and only that product, of fixed size, is collected.
     """
     width = min(rank + _OVERSAMPLING, TERMS)
-    product = _gram_product(passages, idf, np.random.default_rng(0).standard_normal((TERMS, width), np.float32))
-    for _ in range(power_iterations + 1):
+    basis = np.random.default_rng(0).standard_normal((TERMS, width), np.float32)
+    product = _gram_product(rows, idf, basis)
+    for _ in range(power_iterations):
         basis = _orthonormal(product)
-        product = _gram_product(passages, idf, basis)
-    _, rotation = np.linalg.eigh(basis.T @ product)
-    return LatentSpace(idf, np.pad(basis @ rotation[:, ::-1][:, :rank], ((0, 1), (0, 0))))
+        product = _gram_product(rows, idf, basis)
+    # The Nyström form (their algorithm 5.5) ranks the directions of the last product without a further pass.
+    energies, directions = np.linalg.eigh(basis.T.astype(np.float64) @ product)
+    real = energies > energies[-1] * 1e-6
+    vectors = _orthonormal(product @ (directions[:, real] / np.sqrt(energies[real])))
+    return LatentSpace(idf, np.pad(vectors[:, ::-1][:, :rank], ((0, 1), (0, 0))))
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """Return an orthonormal basis of what the columns span, which may have fewer dimensions than there are columns."""
+    """Return an orthonormal basis of what the columns span, weakest direction first. It may have fewer columns."""
     columns = columns.astype(np.float64)
     energies, directions = np.linalg.eigh(columns.T @ columns)
     real = energies > energies[-1] * 1e-11
     return (columns @ (directions[:, real] / np.sqrt(energies[real]))).astype(np.float32)
 
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    space = LatentSpace(idf, np.pad(basis, ((0, 1), (0, 0))))
+def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    weighted = np.pad(basis, ((0, 1), (0, 0))) * idf[:, None]
 
     def multiply(chunk: pa.RecordBatch) -> np.ndarray:
-        terms = flat_values(chunk["terms"])[0].reshape(-1, PASSAGE_WORDS)
-        images = space.embed(terms) * (chunk["weight"].to_numpy() ** 2 / space.norms(terms))[:, None]
-        product = np.zeros_like(space.basis)
-        for column in terms.T:
-            order = stable_order(column)
-            starts, _ = runs(column[order])
-            product[column[order[starts]]] += np.add.reduceat(images[order], starts)
-        return (product * space.idf[:, None])[:TERMS]
-
-    return sum_arrays(passages, multiply, basis.size, np.float32).reshape(basis.shape)
+        terms, offsets = flat_values(chunk["terms"])
+        sizes, squared_norms = np.diff(offsets), np.add.reduceat(np.square(idf).take(terms), offsets[:-1])
+        images = _sum_groups(weighted, terms, sizes)
+        images *= (chunk["weight"].to_numpy() ** 2 / squared_norms)[:, None]
+        holders = owners_of(sizes)[stable_order(terms)]
+        return _sum_groups(images, holders, np.bincount(terms, minlength=TERMS)[:TERMS]) * idf[:TERMS, None]
+
+    return sum_arrays(rows, multiply, basis.size, np.float32).reshape(basis.shape)
+
+
+def _terms_of(words: Words) -> np.ndarray:
+    return (words.hashes & np.uint64(TERMS - 1)).astype(np.int32)
+
+
+def _sum_rows(matrix: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Add up the rows of ``matrix`` that each row of ``picks`` names, so few at a time that they stay in the cache."""
+    sums, ones = np.empty((len(picks), matrix.shape[1]), np.float32), np.ones(picks.shape[1], np.float32)
+    step = max(_ROWS_AT_ONCE // len(ones), 1)
+    for start in range(0, len(picks), step):
+        np.matmul(ones, matrix.take(picks[start : start + step], axis=0), out=sums[start : start + step])
+    return sums
+
+
+def _sum_groups(matrix: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Like :func:`_sum_rows`, for consecutive groups of ``picks`` of these sizes. Equal sizes are done together."""
+    starts, sums = offsets_of(sizes), np.zeros((len(sizes), matrix.shape[1]), np.float32)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        sums[alike] = _sum_rows(matrix, picks[starts[alike, None] + np.arange(size)])
+    return sums

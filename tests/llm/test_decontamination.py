@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import latent
+from tallyhouse.llm import decontamination, latent
 from tallyhouse.llm.common.words import split_words
 from tallyhouse.llm.decontamination import LeakRule, common_subsequence, drop_contaminated, find_contamination
 from tests.llm.corpora import Author, documents, odd_documents, odd_rows
@@ -41,6 +41,25 @@ def test_the_randomised_svd_captures_what_the_exact_one_does():
     np.testing.assert_allclose(np.linalg.norm(space.embed(terms), axis=0), exact, rtol=0.01)
 
 
+def test_the_space_is_fitted_on_the_whole_text_of_every_document(monkeypatch):
+    author, spaces = Author(8), []
+    item, notice, rare = author.text(32), author.text(8), [author.text(150) for _ in range(12)]
+
+    def recorded(*arguments):
+        spaces.append(latent.randomised_svd(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recorded)
+    docs = documents([notice] * 10_000 + rare + ["", None])
+    find_contamination(docs, frame("item_id long, text string", [(1, item)]))
+    # There are fewer different texts than dimensions, so each must lie wholly inside the space.
+    (space,) = spaces
+    for text in [item, notice, *rare]:
+        terms = np.unique(latent.cut_passages(split_words(pa.array([text]))).terms)
+        vector = space.idf[terms] / np.linalg.norm(space.idf[terms])
+        assert np.linalg.norm(vector @ space.basis[terms]) == pytest.approx(1, abs=0.01)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(rank=32, block_bytes=30_000)], ids=["default", "cramped"])
 def test_planted_items_are_found_and_nothing_else(rule):
     author = Author(3)
